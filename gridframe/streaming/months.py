@@ -1,0 +1,45 @@
+"""Tables that are partitioned by calendar month, of which a batch rewrites only the months that it touches.
+
+A snapshot lists the folder of every month; the months that it left alone point into earlier snapshots.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridframe.functions.times import month_number
+from gridframe.operators.sets import constant_rows
+from gridframe.session import hadoop_path
+from gridframe.sources.snapshots import Snapshot
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """The name and schema of such a table, and the date or time column that decides a row's month."""
+
+    name: str
+    schema: str
+    time_column: str
+
+    def _folders(self, snapshot: Snapshot | None) -> dict[str, str]:
+        return snapshot.facts[self.name] if snapshot else {}
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months that ``rows`` fall in."""
+        return [str(month) for (month,) in rows.select(month_number(self.time_column)).distinct().collect()]
+
+    def read(self, spark: SparkSession, snapshot: Snapshot | None, months: Collection[str] | None = None) -> DataFrame:
+        """The table as of ``snapshot``, or only some of its months."""
+        folders = [folder for month, folder in self._folders(snapshot).items() if months is None or month in months]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else constant_rows(spark, self.schema, [])
+
+    def replace_months(self, rows: DataFrame, snapshot: Snapshot, previous: Snapshot | None) -> None:
+        """Let ``rows`` be the whole new content of the months that they fall in."""
+        by_month = rows.withColumn("month", month_number(self.time_column)).hint("rebalance", "month")
+        by_month.write.partitionBy("month").parquet(snapshot.folder(self.name))
+        files, written = hadoop_path(snapshot.spark, snapshot.folder(self.name))
+        paths = (status.getPath().toString() for status in files.listStatus(written) if status.isDirectory())
+        snapshot.facts[self.name] = self._folders(previous) | {path.rpartition("=")[2]: path for path in paths}
