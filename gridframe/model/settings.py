@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from gridframe.horizon import WEATHER_YEARS
 
@@ -65,6 +65,15 @@ class ModelSettings:
         if self.power_unit not in UNIT_FACTORS:
             raise ValueError(f"power_unit must be one of {sorted(UNIT_FACTORS)}")
 
+    @classmethod
+    def from_mapping(cls, plain: Mapping[str, Any]) -> ModelSettings:
+        """Settings from plain lists and dictionaries, such as a JSON file gives."""
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in plain.items()}
+        values["resolution"] = Resolution(**plain.get("resolution", {}))
+        values["sector_resolutions"] = {s: Resolution(**r) for s, r in plain.get("sector_resolutions", {}).items()}
+        values["periods"] = tuple(Period(**period) for period in plain.get("periods", ())) or PERIODS
+        return cls(**values)
+
     def resolution_of(self, sector: str) -> Resolution:
         """The sector's own resolution, else the model's."""
         return self.sector_resolutions.get(sector, self.resolution)
