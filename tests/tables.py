@@ -99,6 +99,13 @@ def point(dataset: str, entity_class: str, elements: str, param: str | None = No
     return {**labels, "alternative": param and "Base", **content, **index}
 
 
+def fact(quantity: float | None, cost: float | None, **others: object) -> dict:
+    """One biomass fact."""
+    place = {"nuts3": "DE000011", "nuts2": "DE00001", "nuts1": "DE0000", "nuts0": "DE"}
+    kind = {"type_code": 2141, "scenario": "high", "main_category": "agriculture"}
+    return {**place, **kind, "quantity": quantity, "cost": cost, **others}
+
+
 def choice(kind: str, item: str, enabled: bool = True, **others: object) -> dict:
     return {"kind": kind, "item": item, "enabled": enabled, **others}
 
