@@ -10,9 +10,8 @@ from gridframe.analytics import medoids
 from gridframe.analytics.holdout import publish_estimates
 from gridframe.functions.numbers import rounded
 from gridframe.functions.times import is_whole_hour
+from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each_hour, hour_rows
 from gridframe.operators.joins import spread
-from gridframe.operators.sets import first_per_key
-from gridframe.operators.timeseries import usable_readings
 from gridframe.sectors.demand import load_readings
 from gridframe.session import stage
 from gridframe.sources.snapshots import publishing
@@ -25,17 +24,10 @@ HOLD_OUT_ONE_IN = 10
 # A region's own daily shape is blended with this many days' worth of the shape of all regions.
 POOLED_SHAPE_DAYS = 1
 
-_DAY = ["region_code", "demand_day"]
 
-
-def demand_days(hourly_series: DataFrame) -> DataFrame:
-    """Each region's days, with a map ``hours`` from the hour of the day to its first ``reading_id`` and ``amount``."""
-    readings = usable_readings(load_readings(hourly_series)).where(is_whole_hour())
-    return (
-        first_per_key(readings, ["region_code", "ts"], "reading_id", ["reading_id", "amount"])
-        .groupBy("region_code", F.expr("CAST(ts AS date) AS demand_day"))
-        .agg(F.expr("map_from_entries(collect_list(struct(hour(ts), struct(reading_id, amount)))) AS hours"))
-    )
+def demand_days(hourly_series: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Day rows of each region's load at whole hours."""
+    return day_rows(load_readings(hourly_series).where(is_whole_hour()), ["region_code"], with_ids)
 
 
 def cluster_days(hourly_series: DataFrame, groups: int = 8) -> DataFrame:
@@ -43,54 +35,68 @@ def cluster_days(hourly_series: DataFrame, groups: int = 8) -> DataFrame:
 
     A task sees a region only after it has shrunk to one row per calendar day, some 70 kB per year on record.
     """
-    complete = demand_days(hourly_series).where("size(hours) = 24")
-    curves = complete.selectExpr(*_DAY, "transform(sequence(0, 23), hour -> hours[hour].amount) AS curve")
+    complete = demand_days(hourly_series).where(f"{HOURS_PRESENT} = 24")
+    curves = complete.selectExpr("region_code", "CAST(ts AS date) AS demand_day", "amounts AS curve")
     schema = "region_code string, demand_day date, curve array<double>, representative_day date, group_days int"
     by_region = spread(curves, "region_code").groupBy("region_code")
     return by_region.applyInArrow(lambda days: medoids.group_days(days, groups), schema)
 
 
+def _mean(values: str) -> str:
+    return f"try_divide({array_total(values)}, size(array_compact({values})))"
+
+
+def _training_days(hourly_series: DataFrame) -> DataFrame:
+    """Day rows with the ``known`` hours, which are not held out, their ``level`` and their relative ``deviations``."""
+    known = f"zip_with(amounts, reading_ids, (amount, id) -> IF(pmod(id, {HOLD_OUT_ONE_IN}) = 0, NULL, amount))"
+    deviations = "transform(known, amount -> IF(fillable, try_divide(amount - level, scale), NULL))"
+    return (
+        demand_days(hourly_series, with_ids=True)
+        .selectExpr("* EXCEPT (reading_ids)", f"{known} AS known", f"{HOURS_PRESENT} >= {MIN_READINGS_TO_FILL} AS fillable")
+        .selectExpr("*", f"{_mean('known')} AS level", f"{_mean('transform(known, amount -> abs(amount))')} AS scale")
+        .selectExpr("*", f"{deviations} AS deviations")
+    )
+
+
+def _regional_patterns(days: DataFrame) -> DataFrame:
+    """Each region's usual deviation at each hour as ``shape``, and its mean as ``baseline``."""
+    pooled = days.agg(F.expr(each_hour("coalesce(avg(deviations[{hour}]), 0D)"))).scalar()
+    blended = f"(coalesce(total, 0D) + {POOLED_SHAPE_DAYS} * pooled[hour]) / (counts[hour] + {POOLED_SHAPE_DAYS})"
+    return (
+        days.groupBy("region_code")
+        .agg(
+            F.expr(each_hour("sum(deviations[{hour}])")).alias("totals"),
+            F.expr(each_hour("count(deviations[{hour}])")).alias("counts"),
+            F.expr(f"try_divide(sum({array_total('known')}), sum(size(array_compact(known)))) AS baseline"),
+        )
+        .withColumn("pooled", pooled)
+        .selectExpr("region_code", "baseline", f"transform(totals, (total, hour) -> {blended}) AS shape")
+    )
+
+
 def estimate_hours(hourly_series: DataFrame) -> DataFrame:
     """Estimates for the absent hours of days that are at least half there, and for held-out hours as a test.
 
     An hour is the day's level plus the region's usual relative deviation at that time of day. Held-out
     readings take no part in either. They come back as ``actual``, beside the region's mean as ``baseline``.
     """
-    held_out = f"pmod(reading.reading_id, {HOLD_OUT_ONE_IN}) = 0"
-    of_day = f"OVER (PARTITION BY {', '.join(_DAY)})"
-    grid = (
-        demand_days(hourly_series)
-        .selectExpr(*_DAY, "hours", "explode(sequence(0, 23)) AS hour")
-        .selectExpr(*_DAY, "hour", f"size(hours) >= {MIN_READINGS_TO_FILL} AS fillable", "hours[hour] AS reading")
-        .withColumn("known", F.expr(f"IF({held_out}, NULL, reading.amount)"))
-        .withColumn("actual", F.expr(f"IF({held_out}, reading.amount, NULL)"))
-        .selectExpr("*", f"avg(known) {of_day} AS level", f"avg(abs(known)) {of_day} AS scale")
-        .withColumn("deviation", F.expr("IF(fillable, try_divide(known - level, scale), NULL)"))
+    days = stage(_training_days(hourly_series), "days")
+    # The level is a mean over the known hours only, so their share of the shape is taken out again.
+    shape_of_known = _mean("zip_with(known, shape, (amount, usual) -> IF(amount IS NULL, NULL, usual))")
+    estimate = "coalesce(level + scale * (usual - shape_of_known), baseline + abs(baseline) * usual, 0D)"
+    estimates = (
+        days.where("fillable")
+        .join(_regional_patterns(days), "region_code", "left")
+        .selectExpr("* EXCEPT (amounts)", "amounts AS delivered", f"{shape_of_known} AS shape_of_known")
+        .selectExpr("*", f"zip_with(known, shape, (amount, usual) -> IF(amount IS NULL, {estimate}, NULL)) AS amounts")
     )
-    hours = stage(grid.drop("reading"), "hours")
-    pooled = hours.groupBy("hour").agg(F.expr("coalesce(avg(deviation), 0D) AS pooled"))
-    own = hours.groupBy("region_code", "hour").agg(
-        F.expr("coalesce(sum(deviation), 0D) AS deviations"), F.expr("count(deviation) AS days")
-    )
-    means = hours.groupBy("region_code").agg(F.expr("avg(known) AS baseline"))
-    shaped = (
-        hours.where("fillable")
-        .join(own, ["region_code", "hour"], "left")
-        .join(pooled, "hour", "left")
-        .withColumn("shape", F.expr(f"(deviations + {POOLED_SHAPE_DAYS} * pooled) / (days + {POOLED_SHAPE_DAYS})"))
-        .withColumn("estimate", F.expr(f"level + scale * (shape - avg(IF(known IS NULL, NULL, shape)) {of_day})"))
-    )
-    return (
-        shaped.where("known IS NULL")
-        .join(means, "region_code", "left")
-        .select(
-            "region_code",
-            F.expr("CAST(demand_day AS timestamp_ntz) + hour * INTERVAL 1 HOUR AS ts"),
-            F.expr("IF(actual IS NULL, 'gap', 'test') AS usage"),
-            rounded("coalesce(estimate, baseline + abs(baseline) * shape, 0D)", 4).alias("predicted"),
-            "actual",
-            "baseline",
-        )
+    return hour_rows(estimates).select(
+        "region_code",
+        "ts",
+        F.expr("IF(delivered[hour] IS NULL, 'gap', 'test') AS usage"),
+        rounded("amount", 4).alias("predicted"),
+        F.expr("delivered[hour] AS actual"),
+        "baseline",
     )
 
 
@@ -101,7 +107,7 @@ def representative_days(
     with publishing(spark, output_dir, "representative_days", groups=groups) as snapshot:
         days = snapshot.write("days", cluster_days(read_table(spark, input_dir, "hourly_series"), groups))
         chosen = days.where("demand_day = representative_day")
-        snapshot.write("representatives", chosen.selectExpr(*_DAY, "curve", "group_days AS weight"))
+        snapshot.write("representatives", chosen.selectExpr("region_code", "demand_day", "curve", "group_days AS weight"))
     return days.drop("curve")
 
 

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.numbers import is_finite
 from gridframe.horizon import WEATHER_YEARS
 from gridframe.model.inputs import onshore_regions
-from gridframe.operators.regrid import crosswalk_links, regrid, source_counts
-from gridframe.operators.timeseries import first_readings, with_previous_hour
-from gridframe.sectors.demand import flow_profiles
+from gridframe.operators.daily import day_rows, each_hour, hour_rows, with_previous_day
+from gridframe.operators.regrid import crosswalk_links, regrid_days, source_counts, weighted
+from gridframe.sectors.demand import flow_days
 from gridframe.sectors.renewables import EXISTING_SOLAR, EXISTING_SOLAR_SERIES, series_of
 from gridframe.sources.sheets import sheet_table
 from gridframe.sources.tables import read_tables
@@ -27,38 +26,44 @@ def market_demand(
 ) -> DataFrame:
     """Hourly demand of each market in GW, negative as in the model, with how many of its zones reported."""
     links = crosswalk_links(crosswalk, ("zone", "market")).join(markets.toDF("target_code"), "target_code", "left_semi")
-    return (
-        regrid(flow_profiles(hourly_series, weather_years), links, ["ts"], "population")
-        .join(source_counts(links), "target_code")
-        .selectExpr(
-            "target_code AS market",
-            "ts",
-            "1e-3 * amount AS demand_gw",
-            "source_count AS zones_reporting",
-            "sources AS zones_expected",
-        )
+    days = regrid_days(flow_days(hourly_series, weather_years), links, [], "population")
+    return hour_rows(days.join(source_counts(links), "target_code")).selectExpr(
+        "target_code AS market",
+        "ts",
+        "1e-3 * amount AS demand_gw",
+        "source_counts[hour] AS zones_reporting",
+        "sources AS zones_expected",
     )
 
 
 def market_availability(hourly_series: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Wind and solar availability of markets and sea basins: existing plant by capacity, new plant by potential."""
-    readings = first_readings(hourly_series.where("dataset = 'vre'"), ["series", "region_code"])
+    days = day_rows(hourly_series.where("dataset = 'vre'"), ["series", "region_code"])
     links = crosswalk_links(crosswalk, ("zone", "market"), ("sea_zone", "sea_basin"))
-    merged = regrid(readings, links, ["series", "ts"], "IF(contains(series, 'existing'), capacity, potential)")
-    return merged.select("series", "target_code", "ts", "amount", "source_count")
+    merged = regrid_days(days, links, ["series"], "IF(contains(series, 'existing'), capacity, potential)")
+    return hour_rows(merged).selectExpr("series", "target_code", "ts", "amount", "source_counts[hour] AS source_count")
 
 
 def subregion_series(hourly_series: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Demand divided among NUTS2 regions by population, and normalised heat profiles copied to them."""
     series = ["dataset", "series"]
-    readings = first_readings(hourly_series.where("dataset IN ('demand', 'heat')"), [*series, "region_code"])
+    days = day_rows(hourly_series.where("dataset IN ('demand', 'heat')"), [*series, "region_code"])
     links = crosswalk_links(crosswalk, ("zone", "nuts2"))
-    split = regrid(readings, links, [*series, "ts"], "IF(dataset = 'heat', 1D, population)")
-    return split.select(*series, "target_code", "ts", "amount")
+    split = regrid_days(days, links, series, "IF(dataset = 'heat', 1D, population)")
+    return hour_rows(split).select(*series, "target_code", "ts", "amount")
+
+
+def _difference(left: str, right: str) -> str:
+    return f"IF(abs({left} - {right}) < {NEGLIGIBLE_MW}, 0D, {left} - {right})"
+
+
+def _residual(hour: str) -> str:
+    return _difference(f"demand[{hour}]", f"output[{hour}]")
 
 
 def market_residual_load(hourly_series: DataFrame, regional_cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The demand that existing onshore wind and solar leave to other plants, and its change from the hour before."""
+    site = ["series", "region_code"]
     fleets = (
         sheet_table(regional_cells, "vre_existing", ["gw_2030"])
         .where(F.col("item").isin(EXISTING_WIND, EXISTING_SOLAR))
@@ -67,27 +72,25 @@ def market_residual_load(hourly_series: DataFrame, regional_cells: DataFrame, cr
     relevant = hourly_series.where("dataset IN ('demand', 'vre')").where(
         F.col("series").isin("load", EXISTING_WIND, EXISTING_SOLAR_SERIES)
     )
-    links = crosswalk_links(crosswalk, ("zone", "market")).withColumnRenamed("source_code", "region_code")
+    days = day_rows(relevant, site).join(fleets, site, "left").withColumn("is_load", F.expr("series = 'load'"))
     balances = (
-        first_readings(relevant, ["series", "region_code"])
-        .join(fleets, ["series", "region_code"], "left")
-        .join(links, "region_code")
-        .withColumn("mw", F.expr("IF(series = 'load', population * amount, area * (amount * gw_2030 * 1000))"))
-        .where(is_finite("mw"))
+        weighted(days, crosswalk_links(crosswalk, ("zone", "market")), "IF(is_load, population, area * gw_2030 * 1000)")
         .groupBy(F.expr("target_code AS market"), "ts")
         .agg(
-            F.expr("sum(IF(series = 'load', mw, NULL)) AS demand_mw"),
-            F.expr("sum(IF(series = 'load', 0D, mw)) AS renewable_mw"),
+            F.expr(each_hour("sum(IF(is_load, link_weight * amounts[{hour}], NULL))")).alias("demand"),
+            F.expr(each_hour("sum(IF(is_load, 0D, link_weight * amounts[{hour}]))")).alias("output"),
         )
-        .where("demand_mw IS NOT NULL")
     )
-
-    def difference(left: str, right: str, name: str) -> str:
-        return f"IF(abs({left} - {right}) < {NEGLIGIBLE_MW}, 0D, {left} - {right}) AS {name}"
-
-    residuals = balances.selectExpr("*", difference("demand_mw", "renewable_mw", "residual_mw"))
-    paired = with_previous_hour(residuals, ["market"], "residual_mw", "previous_mw")
-    return paired.selectExpr(*residuals.columns, difference("residual_mw", "previous_mw", "ramp_mw"))
+    paired = with_previous_day(balances, ["market"], _residual("23"), "last_night")
+    earlier = f"IF(hour = 0, last_night, {_residual('hour - 1')})"
+    return hour_rows(paired.withColumn("amounts", F.col("demand"))).selectExpr(
+        "market",
+        "ts",
+        "amount AS demand_mw",
+        "output[hour] AS renewable_mw",
+        f"{_residual('hour')} AS residual_mw",
+        f"{_difference('residual_mw', earlier)} AS ramp_mw",
+    )
 
 
 def market_demand_gw(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.numbers import is_finite
-from gridframe.operators.timeseries import first_readings
+from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each_hour
 from gridframe.sources.tables import read_table
 
 LULL_BELOW = 0.1
@@ -21,26 +21,31 @@ SKETCH_BITS = 15
 def yields_and_lulls(hourly_series: DataFrame, threshold: float = LULL_BELOW) -> DataFrame:
     """Full-load hours and the longest run of hours below ``threshold``, per wind or solar site and year.
 
-    A gap ends a run, and the earliest of equally long runs counts. Copies are removed first,
-    so a window holds no more than one site's year.
+    A gap ends a run, and the earliest of equally long runs counts. A year's at most 366 day rows are spelled
+    as one text with a ``1`` for each low hour, in which the longest run is the largest word between zeros.
     """
     site_year = ["series", "region_code", "weather_year"]
-    in_order = f"OVER (PARTITION BY {', '.join(site_year)} ORDER BY ts)"
-    continues = f"lag(amount) {in_order} < {threshold}D AND ts - lag(ts) {in_order} = INTERVAL 1 HOUR"
-    return (
-        first_readings(hourly_series.where("dataset = 'vre'"), site_year[:2])
-        .selectExpr("*", "year(ts) AS weather_year")
-        .selectExpr("*", f"IF({continues}, NULL, ts) AS fresh_start")
-        .selectExpr("*", f"IF(amount < {threshold}D, max(fresh_start) {in_order}, NULL) AS start")
-        .selectExpr("*", "(ts - start) DIV INTERVAL 1 HOUR + 1 AS length")
-        .groupBy(*site_year)
+    flags = each_hour(f"IF(amounts[{{hour}}] < {threshold}D, '1', '0')")
+    skipped_days = "day.number - coalesce(get(days, i - 1).number, 0) - 1"
+    spelled = f"array_join(transform(days, (day, i) -> concat(repeat('0', 24 * ({skipped_days})), day.flags)), '')"
+    years = (
+        day_rows(hourly_series.where("dataset = 'vre'"), ["series", "region_code"])
+        .groupBy("series", "region_code", F.expr("ts - (dayofyear(ts) - 1) * INTERVAL 1 DAY AS new_year"))
         .agg(
-            F.expr("count(*) AS hour_count"),
-            F.expr("sum(amount) AS full_load_hours"),
-            F.expr("avg(amount) AS mean_availability"),
-            F.expr("coalesce(max(length), 0) AS longest_lull"),
-            F.expr("min(IF(start IS NULL, NULL, struct(-length, start))).start AS lull_start"),
+            F.expr(f"sum({HOURS_PRESENT}) AS hours"),
+            F.expr(f"sum({array_total('amounts')}) AS total"),
+            F.expr(f"sort_array(collect_list(struct(dayofyear(ts) AS number, array_join({flags}, '') AS flags))) AS days"),
         )
+        .selectExpr("*", "year(new_year) AS weather_year", f"{spelled} AS flags")
+        .selectExpr("*", "array_max(split(flags, '0+')) AS lull")
+    )
+    start = "IF(lull = '', NULL, new_year + (instr(flags, lull) - 1) * INTERVAL 1 HOUR)"
+    return years.groupBy(*site_year).agg(
+        F.expr("sum(hours) AS hour_count"),
+        F.expr("sum(total) AS full_load_hours"),
+        F.expr("sum(total) / sum(hours) AS mean_availability"),
+        F.expr("bigint(max(length(lull))) AS longest_lull"),
+        F.expr(f"min(struct(-length(lull), {start} AS start)).start AS lull_start"),
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.numbers import is_finite
+from gridframe.operators.daily import each_hour
 from gridframe.operators.sets import first_per_key
 
 WEIGHTS = ("population", "area", "potential", "capacity")
@@ -31,17 +32,31 @@ def source_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("target_code").agg(F.expr("int(count(*)) AS sources"))
 
 
-def regrid(values: DataFrame, links: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
+def weighted(values: DataFrame, links: DataFrame, weight: str) -> DataFrame:
+    """Each row once per link from its ``region_code`` that has a finite ``link_weight``.
+
+    ``weight`` is an expression over the columns of both frames.
+    """
+    joined = values.join(links.withColumnRenamed("source_code", "region_code"), "region_code")
+    return joined.withColumn("link_weight", F.expr(weight)).where(is_finite("link_weight"))
+
+
+def regrid(values: DataFrame, links: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Sum weight times ``amount`` from each ``region_code`` into its targets, per ``keys``.
 
-    ``weight`` may use columns of both frames. Missing and non-finite terms are skipped, and the weights
-    are never renormalised: ``source_count`` tells how many terms a result rests on.
+    Missing and non-finite terms are skipped, and the weights are never renormalised.
     """
-    weight = F.expr(weight) if isinstance(weight, str) else weight
+    terms = weighted(values.where(is_finite("amount")), links, weight)
+    return terms.groupBy(*keys, "target_code").agg(F.expr("sum(link_weight * amount) AS amount"))
+
+
+def regrid_days(days: DataFrame, links: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """:func:`regrid` for day rows. The array ``source_counts`` tells how many terms each hour rests on."""
     return (
-        values.join(links.withColumnRenamed("source_code", "region_code"), "region_code")
-        .withColumn("amount", weight * F.col("amount"))
-        .where(is_finite("amount"))
-        .groupBy(*keys, "target_code")
-        .agg(F.expr("sum(amount) AS amount"), F.expr("int(count(*)) AS source_count"))
+        weighted(days, links, weight)
+        .groupBy(*keys, "target_code", "ts")
+        .agg(
+            F.expr(each_hour("sum(link_weight * amounts[{hour}])")).alias("amounts"),
+            F.expr(each_hour("int(count(amounts[{hour}]))")).alias("source_counts"),
+        )
     )

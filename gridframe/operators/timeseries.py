@@ -1,4 +1,4 @@
-"""Hourly series: clean-up and alignment to the model's calendar.
+"""Aligning hourly series to the model's calendar.
 
 The calendar gives every weather year 8,760 hours and has no 29 February.
 """
@@ -12,11 +12,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.numbers import finite, is_finite
+from gridframe.functions.numbers import is_finite
 from gridframe.horizon import HOURS_PER_WEEK, HOURS_PER_YEAR
 from gridframe.operators.joins import spread
 from gridframe.operators.ordering import running_total
-from gridframe.operators.sets import first_per_key
 
 FULL_WEEK_HOURS = 52 * HOURS_PER_WEEK
 HOURS_BEFORE_LEAP_DAY = (31 + 28) * 24
@@ -24,16 +23,6 @@ HOURS_BEFORE_LEAP_DAY = (31 + 28) * 24
 MAX_BROADCAST_YEARS = 100
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
-    """Readings that have a time and a finite amount."""
-    return readings.where("ts IS NOT NULL").where(is_finite("amount"))
-
-
-def first_readings(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``amount`` per series key and ``ts``: the usable reading that was delivered first."""
-    return first_per_key(usable_readings(readings), [*keys, "ts"], "reading_id", ["amount"])
-
-
 def _between(start: date, end: date) -> str:
     return f"(ts >= TIMESTAMP_NTZ '{start}' AND ts < TIMESTAMP_NTZ '{end}')"
 
@@ -82,16 +71,23 @@ def align_by_position(readings: DataFrame, keys: Sequence[str], years: Sequence[
     """Label the first 8,760 lines of each yearly file with the hours of its year, ignoring its own labels.
 
     The first delivery of a line counts. A line without a finite amount uses up its hour and gives no row.
+    Lines are shuffled and counted in runs of 16 line numbers, and runs in blocks of 16,384, so that
+    no window grows beyond that many rows however long a file is.
     """
     file = [*keys, "weather_year"]
-    chosen = readings.where(F.col("file_year").isin(*years)).withColumnRenamed("file_year", "weather_year")
-    lines = first_per_key(chosen, [*file, "line_no"], "reading_id", ["amount"])
-    # A 32-bit line number gives at most 65,536 blocks of at most 65,536 lines, however long a file is.
-    numbered = running_total(lines, file, "line_no", F.shiftright("line_no", 16), F.lit(1), "position")
+    lines = (f"min_by(coalesce(amount, double('nan')), IF(line_no & 15 = {n}, reading_id, NULL))" for n in range(16))
+    runs = (
+        readings.where(F.col("file_year").isin(*years))
+        .groupBy(*keys, F.expr("file_year AS weather_year"), F.expr("shiftright(line_no, 4) AS run"))
+        .agg(F.expr(f"array({', '.join(lines)}) AS slots"))
+    )
+    counted = running_total(runs, file, "run", F.shiftright("run", 14), F.expr("size(array_compact(slots))"), "end")
     return (
-        numbered.join(hourly_calendar(readings.sparkSession, years), ["weather_year", "position"])
-        .select(*keys, "ts", finite("amount").alias("amount"))
-        .where("amount IS NOT NULL")
+        counted.selectExpr(*file, "end", "posexplode(reverse(array_compact(slots))) AS (from_end, amount)")
+        .where(is_finite("amount"))
+        .withColumn("position", F.expr("end - from_end"))
+        .join(hourly_calendar(readings.sparkSession, years), ["weather_year", "position"])
+        .select(*keys, "ts", "amount")
     )
 
 
@@ -110,7 +106,7 @@ def weekly_to_hourly(rates: DataFrame, keys: Sequence[str], years: Sequence[int]
     return _replay(rates, keys, "week_no", years)
 
 
-def peaks(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def peaks(series: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """The largest ``value`` of each key, as ``peak``."""
     return series.groupBy(*keys).agg(F.max(value).alias("peak"))
 
@@ -119,20 +115,3 @@ def normalise_by_peak(series: DataFrame, peak_by_key: DataFrame, value: str) ->
     """Divide ``value`` by its key's entry in :func:`peaks`; a peak of 0 gives null."""
     keys = [column for column in peak_by_key.columns if column != "peak"]
     return series.join(peak_by_key, keys, "left").withColumn(value, F.try_divide(value, "peak")).drop("peak")
-
-
-def with_previous_hour(series: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the non-null ``value`` of exactly one hour earlier, or null if that row is absent.
-
-    Each row sends its value to the next hour and an aggregate pairs them up, so no series is sorted in one task.
-    """
-    measures = [column for column in series.columns if column not in (*keys, "ts")]
-    doubled = series.selectExpr("*", "explode(array(true, false)) AS _own")
-    return (
-        doubled.groupBy(*keys, F.expr("IF(_own, ts, ts + INTERVAL 1 HOUR) AS ts"))
-        .agg(
-            *(F.expr(f"max(IF(_own, {measure}, NULL)) AS {measure}") for measure in measures),
-            F.expr(f"max(IF(_own, NULL, {value})) AS {name}"),
-        )
-        .where(f"{value} IS NOT NULL")
-    )

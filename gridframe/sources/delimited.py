@@ -75,6 +75,11 @@ def _rejected(lines: DataFrame, label: str) -> DataFrame:
     return lines.where(f"NOT is_complete OR {label} IS NULL").selectExpr("file_path", "line_no", "line", reason)
 
 
+def matrix_files(files: DataFrame) -> DataFrame:
+    """The time-by-region files, ``matrix/*.csv``."""
+    return files_matching(files, "matrix", "csv")
+
+
 def matrix_lines(files: DataFrame) -> DataFrame:
     """The lines of time-by-region files, with their time label as UTC ``ts``."""
     return scan_lines(files).withColumn("ts", parse_time_label("fields[0]"))
@@ -122,7 +127,7 @@ def skipped_weekly_lines(lines: DataFrame) -> DataFrame:
 
 def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines are published for review."""
-    lines = matrix_lines(files_matching(read_files(spark, input_dir), "matrix", "csv"))
+    lines = matrix_lines(matrix_files(read_files(spark, input_dir)))
     with publishing(spark, output_dir, "matrix_scan") as snapshot:
         snapshot.write("malformed_lines", malformed_matrix_lines(lines))
     return matrix_cells(lines)

@@ -7,32 +7,39 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators.joins import shuffle_width
 from gridframe.session import hadoop_path
 from gridframe.sources.snapshots import Snapshot, latest, publishing
-from gridframe.sources.tables import SCHEMAS, read_table, table_path
+from gridframe.sources.tables import read_table, table_path
+
+FILES_PER_BATCH = 6
 
 BatchStep = Callable[[DataFrame, Snapshot, Snapshot | None], None]
 
 
 def table_stream(
-    spark: SparkSession, input_dir: str, table: str, arrival: str, output_dir: str, batches: int
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    work_dir: str,
+    batches: int,
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """An input table as a stream that works off its present content in about ``batches`` batches.
+    """The rows of an input table that ``select`` picks, as a stream of about ``batches`` batches.
 
     A folder is watched in place, so files added later are picked up. A table that is one file cannot be taken
-    in parts; it is cut up by its ``arrival`` column into ``output_dir`` once, and a restart reuses those parts.
+    in parts; it is cut into several files in ``work_dir`` once, and a restart reuses those.
     """
     rows, folder = read_table(spark, input_dir, table), table_path(input_dir, table)
     files, location = hadoop_path(spark, folder)
     if files.getFileStatus(location).isFile():
-        landing = latest(spark, output_dir, f"landing/{table}")
+        landing = latest(spark, work_dir, "landing")
         if landing is None:
-            with publishing(spark, output_dir, f"landing/{table}") as landing:
-                landing.write(table, rows.repartitionByRange(batches * ceil(shuffle_width(rows) / 2), arrival))
-        rows, folder = landing.read(table), landing.folder(table)
-    files_per_batch = max(1, ceil(len(rows.inputFiles()) / batches))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+            with publishing(spark, work_dir, "landing") as landing:
+                rows_per_file = ceil(select(rows).count() / (batches * FILES_PER_BATCH))
+                select(rows).write.option("maxRecordsPerFile", rows_per_file).parquet(landing.folder(table))
+        folder = landing.folder(table)
+    files_per_batch = max(1, ceil(len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) / batches))
+    return select(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
 def apply_once(step: BatchStep, output_dir: str, name: str) -> Callable[[DataFrame, int], None]:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.operators.sets import constant_rows, union_sources
+from gridframe.operators.sets import union_sources
 from gridframe.session import scratch_folder
-from gridframe.sources.delimited import malformed_matrix_lines, matrix_cells, matrix_lines
-from gridframe.sources.files import files_matching
+from gridframe.sources.delimited import malformed_matrix_lines, matrix_cells, matrix_files, matrix_lines
 from gridframe.sources.snapshots import Snapshot, history
 from gridframe.streaming.batches import drain, table_stream
+from gridframe.streaming.merged import read_folders
 
 MATRIX_FILES = "matrix_files"
 SCHEMAS = {
@@ -51,8 +51,8 @@ def load_matrices(batch: DataFrame, snapshot: Snapshot, previous: Snapshot | Non
 
 def loaded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """The ``cells``, ``quarantine`` or ``report`` rows of all batches so far."""
-    folders = [snapshot.folder(table) for snapshot in history(spark, output_dir, MATRIX_FILES)]
-    return spark.read.schema(SCHEMAS[table]).parquet(*folders) if folders else constant_rows(spark, SCHEMAS[table], [])
+    folders = (snapshot.folder(table) for snapshot in history(spark, output_dir, MATRIX_FILES))
+    return read_folders(spark, SCHEMAS[table], folders)
 
 
 def stream_matrix_files(
@@ -60,6 +60,6 @@ def stream_matrix_files(
 ) -> DataFrame:
     """Load the files ``matrix/*.csv`` that are new since the last run and return the report on all loaded files."""
     output_dir = output_dir or scratch_folder(spark, "output")
-    files = table_stream(spark, input_dir, "source_files", "modified_at", output_dir, batches)
-    drain(files_matching(files, "matrix", "csv"), load_matrices, output_dir, MATRIX_FILES)
+    files = table_stream(spark, input_dir, "source_files", f"{output_dir}/{MATRIX_FILES}", batches, matrix_files)
+    drain(files, load_matrices, output_dir, MATRIX_FILES)
     return loaded(spark, output_dir, "report")

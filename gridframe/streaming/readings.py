@@ -9,104 +9,121 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.numbers import finite
 from gridframe.functions.times import to_utc
-from gridframe.operators.regrid import crosswalk_links, regrid
+from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each_hour, usable_readings
+from gridframe.operators.regrid import crosswalk_links, regrid_days
 from gridframe.operators.sets import first_per_key
-from gridframe.operators.timeseries import usable_readings
 from gridframe.sectors.demand import load_readings
 from gridframe.session import run_together, scratch_folder, stage
 from gridframe.sources.snapshots import Snapshot, latest
 from gridframe.sources.tables import read_table
 from gridframe.streaming.batches import drain, table_stream
-from gridframe.streaming.months import MonthlyTable
+from gridframe.streaming.merged import MergedTable
 
-HOURS = MonthlyTable(
+_HOUR = ["dataset", "series", "region_code", "ts"]
+
+
+def _combine_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_HOUR).agg(
+        F.expr("min(reading_id) AS reading_id"),
+        F.expr("min_by(amount, reading_id) AS amount"),
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr("max(last_received) AS last_received"),
+    )
+
+
+def _combine_zone_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("region_code", "ts").agg(
+        F.expr(each_hour("min_by(amounts[{hour}], reading_ids[{hour}])")).alias("amounts"),
+        F.expr(each_hour("min(reading_ids[{hour}])")).alias("reading_ids"),
+    )
+
+
+def _latest_market_days(rows: DataFrame) -> DataFrame:
+    measures = ["energy_mwh", "peak_mw", "hour_count", "batch_id"]
+    return first_per_key(rows, ["market", "demand_day"], "-batch_id", measures)
+
+
+HOURS = MergedTable(
     "hours",
     "dataset string, series string, region_code string, ts timestamp_ntz, reading_id bigint, amount double, "
     "deliveries bigint, last_received timestamp_ntz",
-    "ts",
+    _combine_hours,
 )
-ZONE_LOADS = MonthlyTable("zone_loads", "region_code string, ts timestamp_ntz, reading_id bigint, amount double", "ts")
-MARKET_DAYS = MonthlyTable(
-    "market_days", "market string, demand_day date, energy_mwh double, peak_mw double, hour_count int", "demand_day"
+ZONE_DAYS = MergedTable(
+    "zone_days",
+    "region_code string, ts timestamp_ntz, amounts array<double>, reading_ids array<bigint>",
+    _combine_zone_days,
+)
+MARKET_DAYS = MergedTable(
+    "market_days",
+    "market string, demand_day date, energy_mwh double, peak_mw double, hour_count int, batch_id bigint",
+    _latest_market_days,
 )
 
 
 def merge_readings(batch: DataFrame, snapshot: Snapshot, previous: Snapshot | None) -> None:
-    """Merge a batch into the table of UTC hours, and quarantine its readings that lack a time or an amount.
-
-    Stored rows and new readings go through one aggregate whose parts can be combined in any order.
-    """
-    key = ["dataset", "series", "region_code", "ts"]
+    """Merge a batch into the table of UTC hours, and quarantine its readings that lack a time or an amount."""
     arrived = (
         usable_readings(batch)
         .withColumn("ts", to_utc())
-        .selectExpr(*key, "reading_id", "amount", "1L AS deliveries", "received_at AS last_received")
+        .selectExpr(*_HOUR, "reading_id", "amount", "1L AS deliveries", "received_at AS last_received")
     )
-
-    def merge() -> None:
-        stored = HOURS.read(snapshot.spark, previous, HOURS.months_of(arrived) if previous else [])
-        merged = (
-            arrived.unionByName(stored)
-            .groupBy(*key)
-            .agg(
-                F.expr("min(reading_id) AS reading_id"),
-                F.expr("min_by(amount, reading_id) AS amount"),
-                F.expr("sum(deliveries) AS deliveries"),
-                F.expr("max(last_received) AS last_received"),
-            )
-        )
-        HOURS.replace_months(merged, snapshot, previous)
-
     unusable = batch.where(F.col("ts").isNull() | finite("amount").isNull())
-    run_together(snapshot.spark, merge, partial(snapshot.write, "quarantine", unusable))
+    run_together(
+        snapshot.spark, partial(HOURS.merge, arrived, snapshot, previous), partial(snapshot.write, "quarantine", unusable)
+    )
 
 
-def daily_demand(zone_loads: DataFrame, links: DataFrame) -> DataFrame:
-    """Energy, peak and number of hours of each market's days, from one load per zone and hour."""
-    hours = regrid(zone_loads, links, ["ts"], "population")
-    return hours.groupBy(F.expr("target_code AS market"), F.expr("CAST(ts AS date) AS demand_day")).agg(
-        F.expr("sum(amount) AS energy_mwh"), F.expr("max(amount) AS peak_mw"), F.expr("int(count(*)) AS hour_count")
+def daily_demand(zone_days: DataFrame, links: DataFrame) -> DataFrame:
+    """Energy, peak and number of hours of each market's days, from the day rows of its zones."""
+    loads = regrid_days(zone_days, links, [], "population")
+    return loads.groupBy(F.expr("target_code AS market"), F.expr("CAST(ts AS date) AS demand_day")).agg(
+        F.expr(f"sum({array_total('amounts')}) AS energy_mwh"),
+        F.expr("max(array_max(amounts)) AS peak_mw"),
+        F.expr(f"int(sum({HOURS_PRESENT})) AS hour_count"),
     )
 
 
 def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, previous: Snapshot | None) -> None:
-    """Merge a batch into the zone loads, then recompute the days that it touches.
+    """Merge a batch of load readings into the zones' days, and recompute the market days that it touches.
 
     A late reading may displace a stored one and lower a peak, so days are recomputed rather than added to.
     """
-    spark = snapshot.spark
-    arrived = usable_readings(load_readings(batch)).select("region_code", "ts", "reading_id", "amount")
-    months = ZONE_LOADS.months_of(arrived)
-    candidates = arrived.unionByName(ZONE_LOADS.read(spark, previous, months))
-    winners = first_per_key(candidates, ["region_code", "ts"], "reading_id", ["reading_id", "amount"])
-    ZONE_LOADS.replace_months(winners, snapshot, previous)
-
-    day = "CAST(ts AS date) AS demand_day"
-    touched = arrived.selectExpr(day).distinct()
-    loads = ZONE_LOADS.read(spark, snapshot, months).selectExpr("*", day).join(touched, "demand_day", "left_semi")
-    unchanged = MARKET_DAYS.read(spark, previous, months).join(touched, "demand_day", "left_anti")
-    MARKET_DAYS.replace_months(daily_demand(loads, links).unionByName(unchanged), snapshot, previous)
+    spark, day = snapshot.spark, "CAST(ts AS date) AS demand_day"
+    arrived = snapshot.write("arrived", day_rows(batch, ["region_code"], with_ids=True))
+    members = links.selectExpr("source_code AS region_code", "target_code AS market")
+    touched = arrived.join(members, "region_code").selectExpr("market", day).distinct()
+    needed = touched.join(members, "market").select("region_code", "demand_day")
+    known = ZONE_DAYS.uncombined(spark, previous).selectExpr("*", day).join(needed, needed.columns, "left_semi")
+    days = (
+        daily_demand(ZONE_DAYS.combine(arrived.unionByName(known.drop("demand_day"))), links)
+        .join(touched, touched.columns, "left_semi")
+        .withColumn("batch_id", F.lit(snapshot.facts["batch_id"]))
+    )
+    run_together(
+        spark, partial(ZONE_DAYS.merge, arrived, snapshot, previous), partial(MARKET_DAYS.merge, days, snapshot, previous)
+    )
 
 
 def stream_hourly_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Ingest the readings that are new since the last run and return the stored table of hours."""
-    output_dir = output_dir or scratch_folder(spark, "output")
-    readings = table_stream(spark, input_dir, "hourly_series", "received_at", output_dir, batches)
-    drain(readings, merge_readings, output_dir, "hourly_readings")
-    return HOURS.read(spark, latest(spark, output_dir, "hourly_readings"))
+    output_dir, name = output_dir or scratch_folder(spark, "output"), "hourly_readings"
+    readings = table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batches)
+    drain(readings, merge_readings, output_dir, name)
+    return HOURS.read(spark, latest(spark, output_dir, name))
 
 
 def stream_market_demand(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring daily energy and peak demand per market up to date with the new readings, and return all days."""
-    output_dir = output_dir or scratch_folder(spark, "output")
+    output_dir, name = output_dir or scratch_folder(spark, "output"), "market_demand"
     readings, links = run_together(
         spark,
-        lambda: table_stream(spark, input_dir, "hourly_series", "received_at", output_dir, batches),
+        lambda: table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batches, load_readings),
         lambda: stage(crosswalk_links(read_table(spark, input_dir, "crosswalk"), ("zone", "market")), "links"),
     )
-    drain(load_readings(readings), partial(update_market_days, links), output_dir, "market_demand")
-    return MARKET_DAYS.read(spark, latest(spark, output_dir, "market_demand"))
+    drain(readings, partial(update_market_days, links), output_dir, name)
+    return MARKET_DAYS.read(spark, latest(spark, output_dir, name)).drop("batch_id")

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridframe.analytics import days, efficiency, profiles
+from gridframe.analytics import days, efficiency, markets, profiles
 from gridframe.sources.snapshots import current
 from gridframe.sources.tables import read_table
-from tests.tables import INF, NAN, at, bag, hours_from, reading, rows_of
+from tests.tables import INF, NAN, at, bag, cells, hours_from, link, reading, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,18 @@ def test_lulls_end_at_gaps_and_years(folder):
     )
 
 
+def test_ramps_reach_back_exactly_one_hour(folder):
+    loads = {"01 23:00": 10, "01 23:30": 50, "02 00:00": 14, "02 01:00": 14 + 1e-9, "02 03:00": 1}
+    readings = [reading(f"1995-01-{time}", load) for time, load in loads.items()]
+    readings += [reading(f"1995-01-02 0{hour}:00", 0.5, dataset="vre", series="wind-on-existing") for hour in (2, 3)]
+    result = markets.market_residual_load(
+        folder.add("hourly_series", readings),
+        folder.add("regional_cells", cells("vre_existing", {"gw_2030": 0.01}, item="wind-on-existing", region_code="A")),
+        folder.add("crosswalk", [link("A", "M", population=1, area=1)]),
+    )
+    assert rows_of(result, "residual_mw", "ramp_mw") == bag([(10, None), (50, None), (14, 4), (14 + 1e-9, 0), (-4, None)])
+
+
 def test_representative_days_keep_most_of_the_variation(spark, medium_dir, loads, output_dir):
     curves = loads.pivot(index=["region_code", "day"], columns="hour", values="amount").dropna()
     result = days.representative_days(spark, medium_dir, output_dir)

@@ -8,21 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridframe.functions import numbers, times
+from gridframe.operators.daily import day_rows, hour_rows, with_previous_day
 from gridframe.operators.entities import implied_entities, remove_objects
 from gridframe.operators.filters import lenient_filter
 from gridframe.operators.joins import fan_out, hierarchical_fallback, nearest_key_join
 from gridframe.operators.ordering import number_rows, quantile_blocks, running_total
 from gridframe.operators.prices import with_price_factor
-from gridframe.operators.regrid import crosswalk_links, regrid
+from gridframe.operators.regrid import crosswalk_links, regrid, regrid_days
 from gridframe.operators.reshape import collapse_constant, unpivot_periods
 from gridframe.operators.sets import upsert
-from gridframe.operators.timeseries import (
-    align_by_position,
-    align_weather_years,
-    first_readings,
-    hourly_calendar,
-    with_previous_hour,
-)
+from gridframe.operators.timeseries import align_by_position, align_weather_years, hourly_calendar
 from tests.tables import INF, NAN, at, bag, cells, link, reading, rows_of
 
 
@@ -64,7 +59,13 @@ def test_time_labels_are_strict_and_become_utc(spark):
 def test_first_usable_reading_wins(folder):
     hour = "1995-01-01 00:00"
     readings = folder.add("hourly_series", [reading(hour, NAN), reading(hour, 2), reading(hour, 1), reading(None, 9)])
-    assert rows_of(first_readings(readings, ["region_code"])) == bag([("A", at(hour), 2.0)])
+    assert rows_of(hour_rows(day_rows(readings, ["region_code"])), "ts", "amount") == bag([(at(hour), 2.0)])
+
+
+def test_day_rows_keep_times_between_whole_hours(folder):
+    stamps = ["2008-03-30 03:00", "2008-03-30 03:30", "2008-03-30 23:59:59.000001", "1969-12-31 23:30"]
+    readings = folder.add("hourly_series", [reading(ts, number) for number, ts in enumerate(stamps)])
+    assert rows_of(hour_rows(day_rows(readings, ["series"])), "amount", "ts") == bag(enumerate(map(at, stamps)))
 
 
 def test_leap_year_moves_one_day_and_loses_its_last(folder):
@@ -96,11 +97,11 @@ def test_lines_are_labelled_by_position_across_blocks(folder):
     assert [labelled[2], labelled[1416], labelled[8759]] == [at("2008-01-01 02"), at("2008-03-01"), at("2008-12-31 23")]
 
 
-def test_previous_hour_is_exactly_one_hour_earlier(folder):
-    stamps = {"00:00": 1, "00:30": 2, "01:00": 3, "03:00": 4}
-    readings = folder.add("hourly_series", [reading(f"1995-01-01 {time}", value) for time, value in stamps.items()])
-    paired = with_previous_hour(readings.select("series", "ts", "amount"), ["series"], "amount", "before")
-    assert rows_of(paired, "amount", "before") == bag([(1, None), (2, None), (3, 1), (4, None)])
+def test_previous_day_is_exactly_one_day_earlier(folder):
+    stamps = {"01 00:00": 1, "01 00:30": 2, "02 00:00": 3, "04 00:00": 4}
+    readings = folder.add("hourly_series", [reading(f"1995-01-{time}", value) for time, value in stamps.items()])
+    paired = with_previous_day(day_rows(readings, ["series"]), ["series"], "amounts[0]", "before")
+    assert rows_of(hour_rows(paired), "amount", "before") == bag([(1, None), (2, None), (3, 1), (4, None)])
 
 
 def test_regrid_merges_and_splits_without_renormalising(spark, folder):
@@ -108,8 +109,11 @@ def test_regrid_merges_and_splits_without_renormalising(spark, folder):
     weights += [("c", "X", 0.3), ("c", "Y", 0.7)]
     crosswalk = folder.add("crosswalk", [link(source, target, area=weight) for source, target, weight in weights])
     values = spark.createDataFrame([("a", 10.0), ("b", 20.0), ("c", 100.0)], "region_code string, amount double")
-    merged = regrid(values, crosswalk_links(crosswalk, ("zone", "market")), [], "area")
-    assert rows_of(merged) == bag([("M", 17.5, 2), ("X", 30.0, 1), ("Y", 70.0, 1)])
+    links, expected = crosswalk_links(crosswalk, ("zone", "market")), [("M", 17.5, 2), ("X", 30.0, 1), ("Y", 70.0, 1)]
+    assert rows_of(regrid(values, links, [], "area")) == bag(row[:2] for row in expected)
+    readings = folder.add("hourly_series", [reading("1995-01-01 07:00", amount, code) for code, amount in values.collect()])
+    hours = hour_rows(regrid_days(day_rows(readings, ["region_code"]), links, [], "area"))
+    assert rows_of(hours.selectExpr("target_code", "amount", "source_counts[hour]")) == bag(expected)
 
 
 def test_price_factor_compounds_later_years(spark, folder):

@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, duckdb_result
 from tests.tables import NAN, at, bag, link, reading, rows_of
 
 
-def test_late_readings_are_merged_and_other_months_stay_untouched(spark, folder, output_dir):
+def test_late_readings_are_merged_without_rewriting_what_is_stored(spark, folder, output_dir):
     first = [reading("2009-01-31 23:00", 5, reading_id=20), reading("1995-06-01", 1), reading(None, 1)]
     folder.add("hourly_series", first)
     files = set(stream_hourly_ingest(spark, folder.path, output_dir).inputFiles())
@@ -22,10 +22,18 @@ def test_late_readings_are_merged_and_other_months_stay_untouched(spark, folder,
     assert rows_of(table.where("year(ts) = 2009"), "ts", "reading_id", "amount", "deliveries", "last_received") == bag(
         [(at("2009-01-31 23:00"), 10, 7, 2, at("2026-01-01"))]
     )
-    assert table.count() == 2 and len(files & set(table.inputFiles())) == 1
+    assert table.count() == 2 and files < set(table.inputFiles())
     assert sum(batch.read("quarantine").count() for batch in snapshots.history(spark, output_dir, "hourly_readings")) == 2
 
 
+def test_many_batches_leave_few_parts(spark, folder, output_dir):
+    for number in range(10):
+        folder.add("hourly_series", [reading("2009-01-01", number, reading_id=(number + 4) % 10)])
+    table = stream_hourly_ingest(spark, folder.path, output_dir, batches=10)
+    assert rows_of(table, "reading_id", "amount", "deliveries") == bag([(0, 6, 10)])
+    assert sorted(snapshots.current(spark, output_dir, "hourly_readings").facts["hours"].values()) == [0, 2]
+
+
 def test_a_late_reading_can_lower_a_peak(spark, folder, output_dir):
     folder.add("crosswalk", [link("A", "M", population=1), link("B", "M", population=0.5), link("C", "M")])
     day = [reading("2009-01-01 08:00", 100, zone, reading_id=50 + n) for n, zone in enumerate("ABC")]
