@@ -6,7 +6,6 @@ and a coarser third source fills what the other two lack.
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -25,8 +24,6 @@ from gridframe.sources.sheets import first_cell, is_labelled, number_cells, shee
 from gridframe.sources.snapshots import publishing
 from gridframe.sources.tables import read_tables
 
-log = logging.getLogger(__name__)
-
 
 class Scenario(NamedTuple):
     """What each source calls one of the fact table's scenarios."""
@@ -293,12 +290,10 @@ def biomass_harmonise(
         gap_fill = gap_fill_source(regional_cells, catalogue_cells, costs, year)
         facts = snapshot.write("facts", merge_sources(regional, cantonal, gap_fill, catalogue_cells, geo_regions))
         dry_mass = regional.selectExpr("region_code", "type_code", "scenario", "mass_kton", "cost * ncv AS cost_per_tonne")
-        uncosted, *_ = run_together(
+        run_together(
             spark,
-            lambda: snapshot.write("facts_without_cost", facts.where("cost IS NULL")).count(),
+            partial(snapshot.report, "facts_without_cost", facts.where("cost IS NULL")),
             partial(snapshot.export_csv, "energy_csv", facts),
             partial(snapshot.export_csv, "dry_mass_csv", dry_mass),
         )
-        if uncosted:
-            log.warning("%d biomass facts have no cost; see %s", uncosted, snapshot.folder("facts_without_cost"))
     return facts

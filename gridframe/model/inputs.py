@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.model.settings import Resolution
+from gridframe.functions.names import has_dimension
+from gridframe.model.settings import SECTORS, Resolution
 from gridframe.operators.regrid import WEIGHTS, between_levels, crosswalk_links, source_counts
 from gridframe.operators.sets import first_per_key
 from gridframe.session import stage_together
@@ -51,6 +52,11 @@ class ModelInputs:
     def _features(self, *levels: str) -> DataFrame:
         return self.geo_regions.where(F.col("geo_level").isin(*levels))
 
+    @cached_property
+    def region_free(self) -> DataFrame:
+        """The sectors' few rows that belong to no region: technologies, their flows and their costs."""
+        return self.store.where(F.col("dataset").isin(*SECTORS) & ~has_dimension("region"))
+
     @cached_property
     def onshore(self) -> DataFrame:
         """The ``region_code`` of each model region on land."""
@@ -93,10 +99,10 @@ class ModelInputs:
         return replace(self, resolution=resolution)
 
     def staged(self) -> ModelInputs:
-        """The same inputs with their geography computed once, for builds that use it many times."""
+        """The same inputs with their small derived tables computed once, for builds that use them many times."""
         inputs = replace(self)
-        inputs.onshore, inputs.regions, inputs.links = stage_together(
-            onshore=self.onshore, regions=self.regions, links=self.links
+        inputs.region_free, inputs.onshore, inputs.regions, inputs.links = stage_together(
+            region_free=self.region_free.distinct(), onshore=self.onshore, regions=self.regions, links=self.links
         )
         return inputs
 

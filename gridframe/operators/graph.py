@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.operators.sets import union_sources
-from gridframe.session import stage, stage_counting
+from gridframe.session import release, stage, stage_counting
 
 HOPS_PER_PASS = 5
 PASSES_BEFORE_SHORTCUTS = 3
@@ -114,9 +114,11 @@ def least_costs(edges: DataFrame, origins: DataFrame) -> DataFrame:
     legs = stage(cheapest.agg(F.expr("double(min(cost)) AS cost")), "edges")
     reached = origins.selectExpr("graph", "vertex", "0D AS total", "true AS improved").distinct()
     for done in count(1):
+        previous = reached
         for _ in range(HOPS_PER_PASS):
             reached = _relax(reached, legs)
         reached, improving = stage_counting(reached, "reached", "improved")
+        release(previous)
         if not improving:
             return reached.drop("improved")
         if done == PASSES_BEFORE_SHORTCUTS:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_SALTS = 4096
+
 
 def shuffle_width(frame: DataFrame) -> int:
     """The number of shuffle partitions that the session is sized for."""
@@ -34,7 +36,7 @@ def fan_out(places: DataFrame, options: DataFrame, spread_by: Sequence[str], on:
     ``on`` has at most a handful of values, which would put the whole result in a handful of tasks.
     So places are salted by a hash of ``spread_by``, and the options are repeated once per salt.
     """
-    salts = 4 * shuffle_width(places)
+    salts = min(4 * shuffle_width(places), MAX_SALTS)
     salted = spread(places.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts))), *on, "_salt")
     repeated = options.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(repeated.hint("shuffle_hash"), [*on, "_salt"]).drop("_salt")

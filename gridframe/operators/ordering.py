@@ -41,7 +41,8 @@ def running_total(
     running value equals the total exactly, because both are added up in the same order.
     """
     inside = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = frame.withColumn("_block", block).withColumn(name, F.sum(value).over(inside))
+    # A block that cannot be null leaves both uses of this frame with the same plan, so Spark computes it once.
+    local = frame.withColumn("_block", F.coalesce(block, F.lit(0))).withColumn(name, F.sum(value).over(inside))
     across = Window.partitionBy(*by).orderBy("_block")
     before = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
     overall = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

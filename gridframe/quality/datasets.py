@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.model.settings import SECTORS
 from gridframe.operators.entities import ENTITY_KEY, explode_elements
 from gridframe.operators.reshape import stack
-from gridframe.sources.tables import read_tables
+from gridframe.sources.tables import read_table, read_tables
 from gridframe.store.rows import read_store
 
 WORK_IN_PROGRESS = ("draft", "power_edits")
@@ -70,6 +71,24 @@ def integrity_problems(store: DataFrame, model_config: DataFrame, geo_regions: D
     return _unknown_elements(store, geo_regions).unionByName(declaration_problems).distinct()
 
 
+def unmapped_params(store: DataFrame, model_config: DataFrame) -> DataFrame:
+    """The sectors' params that no enabled rule reads, and that therefore never reach the model."""
+    key = ["dataset", "entity_class", "param"]
+    read = model_config.where("enabled AND kind IN ('entity', 'default', 'fixed', 'regional')")
+    return (
+        store.where(F.col("dataset").isin(*SECTORS))
+        .where("param IS NOT NULL")
+        .groupBy(*key)
+        .agg(F.expr("count(DISTINCT entity) AS entity_count"))
+        .join(read.select("dataset", "source_class", "source_param").toDF(*key), key, "left_anti")
+    )
+
+
+def check_unmapped_params(spark: SparkSession, input_dir: str) -> DataFrame:
+    """:func:`unmapped_params` for the tables in ``input_dir``."""
+    return unmapped_params(read_store(spark, input_dir), read_table(spark, input_dir, "model_config"))
+
+
 def check_missing_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """:func:`missing_values` for the tables in ``input_dir``."""
     return missing_values(read_store(spark, input_dir))

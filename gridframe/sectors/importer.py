@@ -10,32 +10,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.operators.entities import ENTITY_KEY, implied_entities
-from gridframe.operators.sets import union_sources
+from gridframe.operators.sets import constant_rows, union_sources
 from gridframe.session import run_together
 from gridframe.sources.snapshots import Snapshot, publishing
 from gridframe.sources.tables import read_tables
-
-# The columns of a stored point, with what stands in for those that a step does not give.
-_POINT_DEFAULTS = {
-    "param": "string(NULL)",
-    "alternative": "'Base'",
-    "period": "string(NULL)",
-    "ts": "CAST(NULL AS timestamp_ntz)",
-    "amount": "double(NULL)",
-    "text_value": "string(NULL)",
-}
+from gridframe.store.rows import POINT_TYPES
 
 
 def as_stored(rows: DataFrame, dataset: Column | str, owner: Column, stage: str | None = None) -> DataFrame:
-    """Attach each row to the entity that owns it (see ``entity_of``) and give it the store's columns.
+    """Attach each row to its dataset and to the entity that owns it (see ``entity_of``), by default in ``Base``.
 
     The rows keep their own columns, and ``stage`` records the step that computed them, so that every
     stored value can be traced back.
     """
-    owned = rows.select(F.lit(dataset).alias("dataset"), owner.alias("owner"), "*")
-    absent = [f"{default} AS {name}" for name, default in _POINT_DEFAULTS.items() if name not in rows.columns]
-    traced = [f"'{stage}' AS stage"] if stage else []
-    return owned.selectExpr("dataset", "owner.*", *traced, *rows.columns, *absent)
+    added = {"dataset": F.lit(dataset), "entity_class": owner["entity_class"], "entity": owner["entity"]}
+    if "alternative" not in rows.columns:
+        added["alternative"] = F.lit("Base")
+    if stage:
+        added["stage"] = F.lit(stage)
+    return rows.withColumns(added)
+
+
+def declared(spark: SparkSession, dataset: str, entities: Sequence[tuple[str, str]]) -> DataFrame:
+    """Entities, given as class and name, that a dataset has whatever the input."""
+    rows = ({"dataset": dataset, "entity_class": entity_class, "entity": entity} for entity_class, entity in entities)
+    return constant_rows(spark, "dataset string, entity_class string, entity string", rows)
 
 
 def stage_view(*columns: str) -> Callable[[DataFrame], DataFrame]:
@@ -45,9 +44,9 @@ def stage_view(*columns: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class SectorData:
-    """What an import computes: its values, entities that exist even without values, and reports on its input."""
+    """What an import computes: values step by step, entities that exist even without values, and reports."""
 
-    values: DataFrame
+    values: Sequence[DataFrame]
     declarations: Sequence[DataFrame] = ()
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -81,14 +80,17 @@ class SectorImport:
             options["weather_years"] = weather_years
         data = self.build(*read_tables(spark, input_dir, *self.tables), **options)
         with publishing(spark, output_dir, self.name, **self.stamp(version, weather_years)) as snapshot:
-            reports = (partial(snapshot.write, name, report) for name, report in data.reports.items())
+            reports = (partial(snapshot.report, name, findings) for name, findings in data.reports.items())
             run_together(spark, partial(self._write_dataset, snapshot, data), *reports)
         return snapshot
 
     def _write_dataset(self, snapshot: Snapshot, data: SectorData) -> None:
-        values = snapshot.write("values", data.values, self.partition_by)
+        values = snapshot.write_parts("values", data.values, POINT_TYPES, self.partition_by)
         named = union_sources(*(rows.select(*ENTITY_KEY) for rows in (values, *data.declarations)))
-        snapshot.write_together(entities=implied_entities(named), alternatives=values.select("alternative").distinct())
+        # Nearly all rows are in Base. Asking for the others lets Parquet skip those rows unread.
+        alternatives = values.select("alternative")
+        used = alternatives.where("alternative != 'Base'").union(alternatives.where("alternative = 'Base'").limit(1))
+        snapshot.write_together(entities=implied_entities(named), alternatives=used.distinct())
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The job's result, read back from a published dataset."""

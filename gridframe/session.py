@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
@@ -67,7 +70,16 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    staged = spark.read.schema(frame.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(staged: DataFrame) -> None:
+    """Free the scratch folder that :func:`stage` made for a frame that is no longer needed; ignore any other frame."""
+    if folder := _staged_folders.pop(staged, None):
+        files, location = hadoop_path(staged.sparkSession, folder)
+        files.delete(location, True)
 
 
 def stage_counting(frame: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:

@@ -17,6 +17,7 @@ from gridframe.functions.numbers import parse_decimal
 from gridframe.functions.times import parse_time_label
 from gridframe.operators.joins import spread
 from gridframe.operators.sets import first_per_key
+from gridframe.session import run_together, stage
 from gridframe.sources.files import files_matching, read_files
 from gridframe.sources.snapshots import publishing
 
@@ -119,7 +120,7 @@ def skipped_weekly_lines(lines: DataFrame) -> DataFrame:
     """Those :func:`weekly_lines` that give no cells, with the ``reason``."""
     usable = lines.where("is_complete AND week_no IS NOT NULL")
     firsts = usable.groupBy("file_path", "week_no").agg(F.expr("min(line_no) AS line_no"))
-    repeats = usable.join(firsts.hint("shuffle_hash"), ["file_path", "line_no"], "left_anti")
+    repeats = usable.join(firsts, ["file_path", "line_no"], "left_anti")
     return _rejected(lines, "week_no").unionByName(
         repeats.selectExpr("file_path", "line_no", "line", "'repeated week_no' AS reason")
     )
@@ -129,16 +130,18 @@ def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | Non
     """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines are published for review."""
     lines = matrix_lines(matrix_files(read_files(spark, input_dir)))
     with publishing(spark, output_dir, "matrix_scan") as snapshot:
-        snapshot.write("malformed_lines", malformed_matrix_lines(lines))
+        snapshot.report("malformed_lines", malformed_matrix_lines(lines))
     return matrix_cells(lines)
 
 
 def scan_file_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of the weekly fuel files. Misnamed files and skipped lines are published for review."""
     files = read_files(spark, input_dir).where("startswith(file_path, 'transport/')")
-    lines = weekly_lines(files)
+    lines = stage(weekly_lines(files), "lines")
     with publishing(spark, output_dir, "weekly_scan") as snapshot:
-        snapshot.write_together(
-            ignored_files=files.where(~_is_weekly_file()).select("file_path"), skipped_lines=skipped_weekly_lines(lines)
+        run_together(
+            spark,
+            lambda: snapshot.report("ignored_files", files.where(~_is_weekly_file()).select("file_path")),
+            lambda: snapshot.report("skipped_lines", skipped_weekly_lines(lines)),
         )
     return weekly_cells(lines)

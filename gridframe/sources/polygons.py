@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.documents import polygon_coordinates
+from gridframe.session import run_together
 from gridframe.sources.files import files_matching, json_members, read_files, unparseable_json
 from gridframe.sources.snapshots import publishing
 
@@ -42,7 +43,9 @@ def scan_polygons(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Publish one level of ``shapes/*.geojson`` as a typed table, with the unparseable files; return its summary."""
     files = files_matching(read_files(spark, input_dir), "shapes", "geojson")
     with publishing(spark, output_dir, "polygons", level=level) as snapshot:
-        polygons, _ = snapshot.write_together(
-            polygons=region_polygons(files, level), unparseable_files=unparseable_json(files, "features")
+        polygons, _ = run_together(
+            spark,
+            lambda: snapshot.write("polygons", region_polygons(files, level)),
+            lambda: snapshot.report("unparseable_files", unparseable_json(files, "features")),
         )
     return describe_polygons(polygons)

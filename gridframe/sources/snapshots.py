@@ -8,52 +8,77 @@ the previous output readable, a finished one replaces it in full, and nothing is
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.session import hadoop_path, run_together, scratch_folder
 
+log = logging.getLogger(__name__)
+
 MARKER = "published.json"
 _FOLDER_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 
 
 @dataclass
 class Snapshot:
-    """One run's output: named tables with their schemas, and a few ``facts`` such as the data version."""
+    """One run's output: named tables with their column types, and a few ``facts`` such as the data version."""
 
     spark: SparkSession
     path: str
-    schemas: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, dict[str, str]] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
 
     def folder(self, table: str) -> str:
         """Where a table or an export of this snapshot lies."""
         return f"{self.path}/{table}"
 
-    def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, table: str, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        frame.write.parquet(self.folder(table), partitionBy=list(partition_by) or None)
-        self.schemas[table] = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+        frame.write.parquet(self.folder(table))
+        self.schemas[table] = dict(frame.dtypes)
         return self.read(table)
 
     def write_together(self, **frames: DataFrame) -> list[DataFrame]:
         """Write independent tables side by side and return them as read back, in the order given."""
         return run_together(self.spark, *(partial(self.write, table, frame) for table, frame in frames.items()))
 
+    def write_parts(
+        self, table: str, parts: Sequence[DataFrame], columns: Mapping[str, str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write independent frames side by side as one table, and return it as read back.
+
+        Several small plans are optimised much faster than their union. The table has ``columns`` and those
+        of all parts; what a part lacks reads as null.
+        """
+        writers = (rows.write.partitionBy(*partition_by) for rows in parts)
+        run_together(self.spark, *(partial(w.parquet, f"{self.folder(table)}/part={n}") for n, w in enumerate(writers)))
+        self.schemas[table] = {**columns, **{name: kind for rows in parts for name, kind in rows.dtypes}}
+        return self.read(table)
+
+    def report(self, table: str, findings: DataFrame) -> None:
+        """Write a table of findings about the input, and log a warning if there are any."""
+        seen = Observation()
+        self.write(table, findings.observe(seen, F.expr("count(*) AS findings")))
+        if seen.get["findings"]:
+            log.warning("%s: %d rows, see %s", table, seen.get["findings"], self.folder(table))
+
     def export_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV files with a header, for tools outside Spark."""
         frame.write.partitionBy(*partition_by).csv(self.folder(name), header=True, escape='"')
 
     def read(self, table: str) -> DataFrame:
-        """A table of this snapshot, with the schema that it was written with."""
-        return self.spark.read.schema(self.schemas[table]).parquet(self.folder(table))
+        """A table of this snapshot, with the columns that it was written with."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in self.schemas[table].items())
+        return self.spark.read.schema(schema).parquet(self.folder(table)).drop("part")
 
 
 def _folders(spark: SparkSession, root: str) -> list[str]:

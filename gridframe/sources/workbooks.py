@@ -67,7 +67,7 @@ def _published_cells(spark: SparkSession, input_dir: str, output_dir: str | None
     with publishing(spark, output_dir, "workbook_scan") as snapshot:
         cells = snapshot.write("cells", workbook_cells(files_matching(read_files(spark, input_dir), "books", "xlsx")))
         failures = cells.where("kind = 'unreadable'")
-        snapshot.write("unreadable_files", failures.selectExpr("file_path", "text_value AS reason"))
+        snapshot.report("unreadable_files", failures.selectExpr("file_path", "text_value AS reason"))
     return cells.where("kind != 'unreadable'")
 
 

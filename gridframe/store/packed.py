@@ -104,5 +104,5 @@ def unpack_values(spark: SparkSession, input_dir: str, output_dir: str | None =
     """:func:`unpack` the files ``exports/*.json`` and publish a report of those that cannot be parsed."""
     files = files_matching(read_files(spark, input_dir), "exports", "json")
     with publishing(spark, output_dir, "unpacked_values") as snapshot:
-        snapshot.write("unparseable_files", unparseable_json(files, ENTRIES))
+        snapshot.report("unparseable_files", unparseable_json(files, ENTRIES))
     return unpack(files)

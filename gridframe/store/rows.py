@@ -9,6 +9,7 @@ from gridframe.sources.tables import read_table
 VALUE_KEY = ("entity_class", "entity", "param", "alternative")
 POINT_KEY = (*VALUE_KEY, "period", "ts")
 POINT = (*POINT_KEY, "amount", "text_value")
+POINT_TYPES = dict.fromkeys(POINT, "string") | {"ts": "timestamp_ntz", "amount": "double"}
 
 IS_BASE_SCALAR = "alternative = 'Base' AND period IS NULL AND ts IS NULL"
 

@@ -48,7 +48,7 @@ def test_three_sources_are_merged_exported_and_checked_for_costs(spark, folder,
     snapshot = current(spark, output_dir, "biomass_facts")
     assert len(csv_rows(snapshot.folder("energy_csv"))) == 4
     assert [row["mass_kton"] for row in csv_rows(snapshot.folder("dry_mass_csv"))] == ["200.0"]
-    assert "1 biomass facts have no cost" in caplog.text
+    assert "facts_without_cost: 1 rows" in caplog.text
 
 
 def test_a_fact_without_cost_dilutes_the_rollup(spark, folder, output_dir):
