@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.names import first_element, last_element, node_commodity
 from gridframe.operators.graph import both_ways, connected_components, least_costs
+from gridframe.operators.joins import skew_tolerant
 from gridframe.sectors.cargo import cargo_routes
 from gridframe.sectors.lines import closed_lines
 from gridframe.session import stage
@@ -30,7 +31,7 @@ def islands(network_lines: DataFrame) -> DataFrame:
     members = stage(labelled.withColumn("component", F.coalesce("component", "vertex")), "islands")
     component = ["graph", "component"]
     sizes = members.groupBy(*component).agg(F.expr("min(vertex) AS island"), F.expr("count(*) AS island_size"))
-    return members.join(sizes, component).selectExpr(
+    return members.join(skew_tolerant(sizes), component).selectExpr(
         "graph AS network", "vertex AS region_code", "island", "island_size"
     )
 

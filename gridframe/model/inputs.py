@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.names import has_dimension
 from gridframe.model.settings import SECTORS, Resolution
+from gridframe.operators.joins import skew_tolerant
 from gridframe.operators.regrid import WEIGHTS, between_levels, crosswalk_links, source_counts
 from gridframe.operators.sets import first_per_key
 from gridframe.session import stage_together
@@ -82,7 +83,7 @@ class ModelInputs:
 
     @cached_property
     def links(self) -> DataFrame:
-        """The weights from source regions to target regions, with each target's number of ``sources``.
+        """The weights from source regions to target regions.
 
         Where the data already has the model's level, every region is its own only source.
         """
@@ -92,7 +93,12 @@ class ModelInputs:
             ends = ("region_code AS source_code", "region_code AS target_code")
             own = self._features(*same).selectExpr(*ends, *(f"1D AS {weight}" for weight in WEIGHTS))
             links = links.unionByName(own.distinct())
-        return links.join(source_counts(links), "target_code", "left")
+        return links
+
+    @cached_property
+    def counted_links(self) -> DataFrame:
+        """The :attr:`links` with each target's number of ``sources``."""
+        return self.links.join(skew_tolerant(source_counts(self.links)), "target_code")
 
     def at(self, resolution: Resolution) -> ModelInputs:
         """The same inputs at another resolution."""
@@ -102,8 +108,9 @@ class ModelInputs:
         """The same inputs with their small derived tables computed once, for builds that use them many times."""
         inputs = replace(self)
         inputs.region_free, inputs.onshore, inputs.regions, inputs.links = stage_together(
-            region_free=self.region_free.distinct(), onshore=self.onshore, regions=self.regions, links=self.links
+            general=self.region_free.distinct(), onshore=self.onshore, regions=self.regions, links=self.counted_links
         )
+        inputs.counted_links = inputs.links
         return inputs
 
 

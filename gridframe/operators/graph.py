@@ -19,6 +19,9 @@ HOPS_PER_PASS = 5
 PASSES_BEFORE_SHORTCUTS = 3
 # Gains this small come from adding the same costs in another order, and are not worth passing on.
 ROUNDING_NOISE = 1e-13
+MAX_DEGREE = 100_000
+
+_RELAY_MARK = "chr(0)"
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     own = f"struct(xxhash64({seed}, src) AS rank, src AS name)"
     neighbour = f"struct(xxhash64({seed}, dst) AS rank, dst AS name)"
     best = F.expr(f"min(least({own}, {neighbour})).name AS component")
-    return edges.groupBy("graph", F.expr("src AS vertex")).agg(best)
+    return stage(edges.groupBy(F.expr("src AS vertex"), "graph").agg(best), "leaders")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,15 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges between merged groups form the next, smaller graph. A constant share of the vertices goes in
     each pass, so even a long chain takes a logarithmic number of them.
     """
-    remaining, size = stage_counting(both_ways(edges.where("src != dst")).distinct(), "edges")
-    merges = [_leaders(remaining, 0)]
-    while size:
+    remaining, merges, size = both_ways(edges.where("src != dst")), [], None
+    while size != 0:
+        merges.append(_leaders(remaining, seed=len(merges)))
+        previous = remaining
         for end in ("src", "dst"):
             leaders = merges[-1].withColumnRenamed("vertex", end)
-            remaining = remaining.join(leaders, ["graph", end]).drop(end).withColumnRenamed("component", end)
+            remaining = remaining.join(leaders, ["graph", end], "left").drop(end).withColumnRenamed("component", end)
         remaining, size = stage_counting(remaining.where("src != dst").distinct(), "edges")
-        if size:
-            merges.append(_leaders(remaining, len(merges)))
+        release(previous)
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -76,6 +79,15 @@ def _relax(reached: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _relay_hubs(edges: DataFrame) -> DataFrame:
+    """Share the edges of vertices that have very many among relay vertices, which the hub reaches at no cost."""
+    degrees = edges.groupBy("edge_graph", "src").agg(F.expr(f"ceil(count(*) / {MAX_DEGREE}) AS relays"))
+    relay = f"concat(src, {_RELAY_MARK}, pmod(xxhash64(dst), relays)) AS relay"
+    routed = edges.join(stage(degrees.where("relays > 1"), "hubs"), ["edge_graph", "src"], "left").selectExpr("*", relay)
+    feeders = routed.where("relay IS NOT NULL").selectExpr("edge_graph", "src", "relay AS dst", "0D AS cost").distinct()
+    return routed.selectExpr("edge_graph", "coalesce(relay, src) AS src", "dst", "cost").unionByName(feeders)
+
+
 def _chain_shortcuts(edges: DataFrame) -> DataFrame:
     """Extra edges that skip 2, 4, 8... steps along stretches without junctions. Each is a real path."""
     exits = (
@@ -111,7 +123,9 @@ def least_costs(edges: DataFrame, origins: DataFrame) -> DataFrame:
     improved. If that goes on for long the graph has long chains, and shortcuts along them are added.
     """
     cheapest = edges.where("src != dst").groupBy(F.expr("graph AS edge_graph"), "src", "dst")
-    legs = stage(cheapest.agg(F.expr("double(min(cost)) AS cost")), "edges")
+    legs, size = stage_counting(cheapest.agg(F.expr("double(min(cost)) AS cost")), "edges")
+    if size > MAX_DEGREE:
+        legs = stage(_relay_hubs(legs), "edges")
     reached = origins.selectExpr("graph", "vertex", "0D AS total", "true AS improved").distinct()
     for done in count(1):
         previous = reached
@@ -120,6 +134,6 @@ def least_costs(edges: DataFrame, origins: DataFrame) -> DataFrame:
         reached, improving = stage_counting(reached, "reached", "improved")
         release(previous)
         if not improving:
-            return reached.drop("improved")
+            return reached.where(f"NOT contains(vertex, {_RELAY_MARK})").drop("improved")
         if done == PASSES_BEFORE_SHORTCUTS:
             legs = stage(_chain_shortcuts(legs), "edges")

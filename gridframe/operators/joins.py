@@ -23,6 +23,15 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(shuffle_width(frame), *keys)
 
 
+def skew_tolerant(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup that was just aggregated by its join key for a join in which one key may be very common.
+
+    Adaptive execution splits a hot partition only if both sides of the join are shuffled for it.
+    Such a lookup would not be, since it already has the right partitioning; this makes Spark forget that.
+    """
+    return lookup.hint("rebalance")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null matches null and nothing else. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -42,9 +51,7 @@ def fan_out(places: DataFrame, options: DataFrame, spread_by: Sequence[str], on:
     return salted.join(repeated.hint("shuffle_hash"), [*on, "_salt"]).drop("_salt")
 
 
-def hierarchical_fallback(
-    frame: DataFrame, value: str, tiers: Sequence[Sequence[DataFrame]]
-) -> DataFrame:
+def hierarchical_fallback(frame: DataFrame, value: str, tiers: Sequence[Sequence[DataFrame]]) -> DataFrame:
     """Add column ``value`` from the first tier that gives something other than null or zero.
 
     A tier is a list of lookups, of which the first that has a row answers for the tier. Each lookup

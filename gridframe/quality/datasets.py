@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridframe.model.settings import SECTORS
 from gridframe.operators.entities import ENTITY_KEY, explode_elements
 from gridframe.operators.reshape import stack
+from gridframe.session import stage
 from gridframe.sources.tables import read_table, read_tables
 from gridframe.store.rows import read_store
 
@@ -19,7 +20,7 @@ def missing_values(store: DataFrame) -> DataFrame:
     missing = "nanvl(amount, NULL) IS NULL AND text_value IS NULL"
     key = [*ENTITY_KEY, "param"]
     # Gaps are rare. Finding them first spares all complete series the shuffle that removes copies.
-    affected = store.where(missing).select(*key).distinct()
+    affected = stage(store.where(f"param IS NOT NULL AND {missing}").select(*key).distinct(), "gaps")
     return (
         store.join(affected, key, "left_semi")
         .distinct()

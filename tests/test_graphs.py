@@ -58,6 +58,14 @@ def test_least_costs_along_long_chains_rings_and_junctions(spark):
     assert rows_of(found, "vertex", "total") == bag(dijkstra(edges, ["r0"]).items())
 
 
+def test_hubs_are_relayed_without_changing_costs(spark, monkeypatch):
+    monkeypatch.setattr("gridframe.operators.graph.MAX_DEGREE", 10)
+    edges = [("hub", f"s{n}", float(n)) for n in range(60)] + [("s1", "s50", 1.0), ("start", "hub", 2.0)]
+    frame = spark.createDataFrame(edges, "src string, dst string, cost double").selectExpr("1 AS graph", "*")
+    found = least_costs(frame, spark.sql("SELECT 1 AS graph, 'start' AS vertex"))
+    assert rows_of(found, "vertex", "total") == bag(dijkstra(edges, ["start"]).items())
+
+
 def test_cheapest_delivery_matches_dijkstra(spark, medium_dir):
     legs = defaultdict(list)
     for leg in duckdb_result(specifications.statement("cargo_legs"), medium_dir).to_pylist():

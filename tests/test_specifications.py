@@ -6,7 +6,9 @@ import pytest
 
 from gridframe import specifications
 from gridframe.cli import jobs
+from gridframe.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows, duckdb_result
+from tests.roughen import roughen
 
 SPECIFIED = sorted(set(jobs()) & set(specifications.available()))
 
@@ -15,9 +17,21 @@ def check(spark, name, input_dir):
     assert_same_rows(jobs()[name](spark, input_dir), duckdb_result(specifications.statement(name), input_dir))
 
 
+@pytest.fixture(scope="module")
+def rough_dir(medium_dir, tmp_path_factory):
+    return roughen(medium_dir, tmp_path_factory.mktemp("rough"), seed=1)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_statement(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+def test_job_matches_its_statement(spark, rough_dir, name):
+    check(spark, name, rough_dir)
+
+
+@pytest.mark.parametrize("name", ["refresh_all_sectors", "finish_model", "biomass_map_export", "network_islands"])
+def test_job_copes_with_empty_tables(spark, folder, name):
+    for table in SCHEMAS:
+        folder.add(table, [])
+    check(spark, name, folder.path)
 
 
 @pytest.mark.parametrize("name", ["locate_plants", "import_cargo", "model_regional_values", "biomass_gap_fill"])
