@@ -52,7 +52,8 @@ def _training_days(hourly_series: DataFrame) -> DataFrame:
     deviations = "transform(known, amount -> IF(fillable, try_divide(amount - level, scale), NULL))"
     return (
         demand_days(hourly_series, with_ids=True)
-        .selectExpr("* EXCEPT (reading_ids)", f"{known} AS known", f"{HOURS_PRESENT} >= {MIN_READINGS_TO_FILL} AS fillable")
+        .selectExpr("*", f"{known} AS known", f"{HOURS_PRESENT} >= {MIN_READINGS_TO_FILL} AS fillable")
+        .drop("reading_ids")
         .selectExpr("*", f"{_mean('known')} AS level", f"{_mean('transform(known, amount -> abs(amount))')} AS scale")
         .selectExpr("*", f"{deviations} AS deviations")
     )
@@ -107,7 +108,8 @@ def representative_days(
     with publishing(spark, output_dir, "representative_days", groups=groups) as snapshot:
         days = snapshot.write("days", cluster_days(read_table(spark, input_dir, "hourly_series"), groups))
         chosen = days.where("demand_day = representative_day")
-        snapshot.write("representatives", chosen.selectExpr("region_code", "demand_day", "curve", "group_days AS weight"))
+        weights = chosen.selectExpr("region_code", "demand_day", "curve", "group_days AS weight")
+        snapshot.write("representatives", weights)
     return days.drop("curve")
 
 

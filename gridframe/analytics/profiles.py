@@ -25,7 +25,8 @@ def yields_and_lulls(hourly_series: DataFrame, threshold: float = LULL_BELOW) ->
     as one text with a ``1`` for each low hour, in which the longest run is the largest word between zeros.
     """
     site_year = ["series", "region_code", "weather_year"]
-    flags = each_hour(f"IF(amounts[{{hour}}] < {threshold}D, '1', '0')")
+    is_low = f"IF(amounts[{{hour}}] < {threshold}D, '1', '0')"
+    flags = f"array_join({each_hour(is_low)}, '')"
     skipped_days = "day.number - coalesce(get(days, i - 1).number, 0) - 1"
     spelled = f"array_join(transform(days, (day, i) -> concat(repeat('0', 24 * ({skipped_days})), day.flags)), '')"
     years = (
@@ -34,7 +35,7 @@ def yields_and_lulls(hourly_series: DataFrame, threshold: float = LULL_BELOW) ->
         .agg(
             F.expr(f"sum({HOURS_PRESENT}) AS hours"),
             F.expr(f"sum({array_total('amounts')}) AS total"),
-            F.expr(f"sort_array(collect_list(struct(dayofyear(ts) AS number, array_join({flags}, '') AS flags))) AS days"),
+            F.expr(f"sort_array(collect_list(struct(dayofyear(ts) AS number, {flags} AS flags))) AS days"),
         )
         .selectExpr("*", "year(new_year) AS weather_year", f"{spelled} AS flags")
         .selectExpr("*", "array_max(split(flags, '0+')) AS lull")

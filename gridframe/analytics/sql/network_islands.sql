@@ -5,6 +5,7 @@ WITH RECURSIVE edges AS (
 ), reach(network, region_code, other) AS (
     SELECT network, a, a FROM edges
     UNION
-    SELECT r.network, b, other FROM reach r JOIN edges e ON e.network = r.network AND a = region_code AND connects AND other < b
+    SELECT r.network, b, other FROM reach r
+    JOIN edges e ON e.network = r.network AND a = region_code AND connects AND other < b
 ), labelled AS (SELECT network, region_code, min(other) AS island FROM reach GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY network, island) AS island_size FROM labelled

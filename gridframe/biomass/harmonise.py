@@ -142,7 +142,11 @@ def cantonal_source(regional_cells: DataFrame, catalogue_cells: DataFrame, costs
         .where("type_code IS NOT NULL")
         .join(text_table(catalogue_cells, "canton_types", ["energy_code", "bio_name"]), "item", "left")
         .selectExpr(
-            "item AS local_name", "try_cast(type_code AS int) AS type_code", "cost AS local_cost", "energy_code", "bio_name"
+            "item AS local_name",
+            "try_cast(type_code AS int) AS type_code",
+            "cost AS local_cost",
+            "energy_code",
+            "bio_name",
         )
     )
     typed = (
@@ -178,7 +182,7 @@ def gap_fill_source(
         )
     )
     listed = _calorific_values(catalogue_cells).withColumn("type_code", F.expr("try_cast(type_name AS int)"))
-    rated = nearest_key_join(commodities, listed.dropna(subset="type_code"), ["scenario"], "type_code", "cell_id", "ncv")
+    rated = nearest_key_join(commodities, listed.dropna(), ["scenario"], "type_code", "cell_id", "ncv")
     potentials = (
         _third_source_cells(regional_cells, "bio_potential", year)
         .withColumns({"nuts2": F.col("region_code"), "nuts0": country_of("region_code")})
@@ -289,7 +293,7 @@ def biomass_harmonise(
         cantonal = cantonal_source(regional_cells, catalogue_cells, costs)
         gap_fill = gap_fill_source(regional_cells, catalogue_cells, costs, year)
         facts = snapshot.write("facts", merge_sources(regional, cantonal, gap_fill, catalogue_cells, geo_regions))
-        dry_mass = regional.selectExpr("region_code", "type_code", "scenario", "mass_kton", "cost * ncv AS cost_per_tonne")
+        dry_mass = regional.withColumn("cost_per_tonne", F.expr("cost * ncv")).drop("quantity", "ncv", "cost")
         run_together(
             spark,
             partial(snapshot.report, "facts_without_cost", facts.where("cost IS NULL")),

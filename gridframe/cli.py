@@ -30,13 +30,14 @@ def _is_job(function: Callable) -> bool:
 @cache
 def jobs() -> dict[str, Job]:
     """Every job by name: the package's functions that need only a session and an input folder."""
-    modules = map(importlib.import_module, (found.name for found in pkgutil.walk_packages(gridframe.__path__, "gridframe.")))
+    found = pkgutil.walk_packages(gridframe.__path__, "gridframe.")
+    modules = (importlib.import_module(module.name) for module in found)
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
     return {name: function for name, function in functions if _is_job(function)}
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridframe", description=gridframe.__doc__, argument_default=argparse.SUPPRESS)
+    parser = argparse.ArgumentParser("gridframe", description=gridframe.__doc__, argument_default=argparse.SUPPRESS)
     parser.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
     parser.add_argument("--input", dest="input_dir", required=True, help="folder that holds the input tables")
     parser.add_argument("--output", dest="output_dir", required=True, help="folder to publish into")

@@ -2,7 +2,8 @@ WITH nodes AS {{model_type_nodes}},
 offers AS (
     SELECT *, 1 AS rank FROM {{model_rescale_units}} WHERE entity_class <> 'node' OR entity IN (SELECT node FROM nodes)
     UNION ALL
-    SELECT 'node', node, param, alternative, period, NULL, amount * if(param = 'commodity_price', 0.001, 1), text_value, 0 FROM nodes
+    SELECT 'node', node, param, alternative, period, NULL, amount * if(param = 'commodity_price', 0.001, 1), text_value,
+           0 FROM nodes
     UNION ALL
     SELECT 'node__link__node', from_node || '|' || link || '|' || to_node, 'efficiency', 'Base', NULL, NULL, 1, NULL, 0
     FROM {{model_couple_resolutions}}

@@ -1,8 +1,10 @@
 WITH grid AS (
     SELECT DISTINCT commodity, target, target[:2] AS country
-    FROM (SELECT commodity, unnest([a, b]) AS target, unnest([a_inside, b_inside]) AS inside FROM {{model_lines}}) WHERE inside
+    FROM (SELECT commodity, unnest([a, b]) AS target, unnest([a_inside, b_inside]) AS inside FROM {{model_lines}})
+    WHERE inside
 ), nodes AS (
-    SELECT regexp_extract(entity, '^([^_]*)_(.*)$', 1) AS commodity, regexp_extract(entity, '^([^_]*)_(.*)$', 2) AS region,
+    SELECT regexp_extract(entity, '^([^_]*)_(.*)$', 1) AS commodity,
+           regexp_extract(entity, '^([^_]*)_(.*)$', 2) AS region,
            region[:2] AS country
     FROM {{store_points}}
     WHERE dataset = 'draft' AND entity_class = 'node' AND param = 'node_type' AND alternative = 'Base'

@@ -1,7 +1,8 @@
 WITH places AS (
     SELECT * FROM {{model_markets}}, (
         SELECT DISTINCT dataset, entity_class AS dimension, elements AS item FROM sector_store
-        WHERE entity_class = 'technology' AND dataset IN ('power', 'gas', 'heat') OR entity_class = 'storage' AND dataset = 'gas')
+        WHERE entity_class = 'technology' AND dataset IN ('power', 'gas', 'heat') OR entity_class = 'storage'
+            AND dataset = 'gas')
 ), sums AS (
     SELECT dataset, dimension, item, region_code, coalesce(sum(if(dataset = 'heat', by_population, by_area)) FILTER (
         entity_class = 'technology__region' AND param = 'units_existing'

@@ -12,7 +12,8 @@ WITH places AS (
 SELECT dimension, item, region_code, if(dimension = 'technology_type', has_potential,
     has_profile
     AND EXISTS (FROM facts family JOIN sector_store ON dataset = 'vre' AND entity_class = 'technology_type__technology'
-                WHERE family.has_potential AND family.region_code = f.region_code AND elements = family.item || '|' || f.item)
+                WHERE family.has_potential AND family.region_code = f.region_code
+                    AND elements = family.item || '|' || f.item)
     AND NOT EXISTS (FROM model_config c WHERE kind = 'technology' AND c.item = f.item
                       AND (NOT enabled OR investment_method = 'not_allowed' AND existing = 0))) AS kept
 FROM facts f

@@ -8,6 +8,8 @@ UNION
 SELECT dataset, 'node__link__node', from_node || '|' || link || '|' || to_node,
        unnest(if(dataset = 'cargo', ['efficiency'], ['efficiency', 'capacity'])), 'Base', NULL, NULL, 1, NULL FROM links
 UNION
-SELECT dataset, 'link', link, 'investment_method', 'Base', NULL, NULL, NULL, investment_method FROM links WHERE dataset <> 'cargo'
+SELECT dataset, 'link', link, 'investment_method', 'Base', NULL, NULL, NULL, investment_method FROM links
+WHERE dataset <> 'cargo'
 UNION
-SELECT dataset, 'node', outside_node, 'node_type', 'Base', NULL, NULL, NULL, 'commodity' FROM links WHERE outside_node IS NOT NULL
+SELECT dataset, 'node', outside_node, 'node_type', 'Base', NULL, NULL, NULL, 'commodity' FROM links
+WHERE outside_node IS NOT NULL

@@ -1,4 +1,5 @@
-WITH links AS (SELECT *, count(*) OVER (PARTITION BY target_code) AS n FROM {{crosswalk_links}} WHERE route = 'to_model'),
+WITH links AS (SELECT *, count(*) OVER (PARTITION BY target_code) AS n FROM {{crosswalk_links}}
+    WHERE route = 'to_model'),
 terms AS (
     SELECT t.*, alternative, period, ts, amount * CASE weight
         WHEN 'population' THEN population WHEN 'area' THEN area WHEN 'capacity' THEN capacity

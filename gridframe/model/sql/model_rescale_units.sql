@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT *, bool_or(param = 'flow_profile') OVER owner AS has_profile, bool_or(param = 'flow_annual') OVER owner AS has_annual
+    SELECT *, bool_or(param = 'flow_profile') OVER owner AS has_profile,
+           bool_or(param = 'flow_annual') OVER owner AS has_annual
     FROM {{store_points}} WHERE dataset = 'draft' AND param IS NOT NULL
     WINDOW owner AS (PARTITION BY entity_class, entity)
 )

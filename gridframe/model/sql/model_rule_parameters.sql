@@ -1,4 +1,5 @@
-SELECT rule_name, t.dataset, t.source_class, source_entity, region_code, t.target_class, target_entity, t.target_param AS param,
+SELECT rule_name, t.dataset, t.source_class, source_entity, region_code, t.target_class, target_entity,
+       t.target_param AS param,
        'Base' AS alternative, if(t.kind = 'user', NULL, t.const_amount) AS amount,
        if(t.kind = 'user', c.investment_method, t.const_text) AS text_value
 FROM {{rule_targets}} t

@@ -4,7 +4,8 @@ WITH features AS (
 ), landed AS (
     SELECT region_code, if(geo_level = 'market', 'on', 'off') AS shore, country, if(geo_level = 'market', region_code,
            (SELECT arg_min(target_code, row_id) FROM crosswalk
-            WHERE source_level = 'sea_basin' AND target_level = 'market' AND source_code = region_code)) AS onshore_region
+            WHERE source_level = 'sea_basin' AND target_level = 'market' AND source_code = region_code))
+                AS onshore_region
     FROM features WHERE country IN (SELECT item FROM model_config WHERE kind = 'country' AND enabled)
 )
 SELECT * FROM landed WHERE onshore_region IS NOT NULL

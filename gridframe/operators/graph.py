@@ -83,7 +83,8 @@ def _relay_hubs(edges: DataFrame) -> DataFrame:
     """Share the edges of vertices that have very many among relay vertices, which the hub reaches at no cost."""
     degrees = edges.groupBy("edge_graph", "src").agg(F.expr(f"ceil(count(*) / {MAX_DEGREE}) AS relays"))
     relay = f"concat(src, {_RELAY_MARK}, pmod(xxhash64(dst), relays)) AS relay"
-    routed = edges.join(stage(degrees.where("relays > 1"), "hubs"), ["edge_graph", "src"], "left").selectExpr("*", relay)
+    hubs = stage(degrees.where("relays > 1"), "hubs")
+    routed = edges.join(hubs, ["edge_graph", "src"], "left").selectExpr("*", relay)
     feeders = routed.where("relay IS NOT NULL").selectExpr("edge_graph", "src", "relay AS dst", "0D AS cost").distinct()
     return routed.selectExpr("edge_graph", "coalesce(relay, src) AS src", "dst", "cost").unionByName(feeders)
 

@@ -1,5 +1,7 @@
-WITH judged AS (SELECT DISTINCT source_level, target_level FROM crosswalk WHERE NOT isnan(population) OR NOT isnan(area)),
-sources AS (SELECT DISTINCT judged.*, region_code AS source_code FROM judged JOIN geo_regions ON geo_level = source_level),
+WITH judged AS (SELECT DISTINCT source_level, target_level FROM crosswalk
+    WHERE NOT isnan(population) OR NOT isnan(area)),
+sources AS (SELECT DISTINCT judged.*, region_code AS source_code FROM judged
+    JOIN geo_regions ON geo_level = source_level),
 totals AS (
     SELECT source_level, target_level, source_code, count(target_code) AS targets,
            sum(if(isfinite(population), population, 0)) AS population, sum(if(isfinite(area), area, 0)) AS area

@@ -1,4 +1,5 @@
-WITH readings AS (SELECT dataset, series, region_code, ts - to_minutes(coalesce(utc_offset_min, 0)) AS utc FROM hourly_series),
+WITH readings AS (SELECT dataset, series, region_code, ts - to_minutes(coalesce(utc_offset_min, 0)) AS utc
+    FROM hourly_series),
 judged AS (SELECT dataset, series, region_code, count(*) - count(utc) AS bad_timestamps FROM readings GROUP BY ALL),
 expected AS (SELECT day + to_hours(h) AS utc FROM {{weather_days}}, range(24) hours(h)),
 absent AS (

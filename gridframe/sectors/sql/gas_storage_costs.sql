@@ -1,4 +1,5 @@
-WITH cells AS (SELECT * FROM {{catalogue_values}} WHERE sheet = 'gas_storage_costs' AND data_year IN (2030, 2040, 2050)),
+WITH cells AS (SELECT * FROM {{catalogue_values}}
+    WHERE sheet = 'gas_storage_costs' AND data_year IN (2030, 2040, 2050)),
 lifetimes AS (SELECT item, amount AS lifetime FROM cells WHERE heading = 'lifetime' AND data_year = 2030),
 years AS (
     SELECT sheet, item, data_year, max(amount) FILTER (heading = 'capex') AS capex,

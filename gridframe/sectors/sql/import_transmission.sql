@@ -5,7 +5,8 @@ WITH lines AS (
            if(isfinite(lifetime), lifetime, NULL) AS lifetime
     FROM network_lines WHERE network = 'power' AND from_code IS NOT NULL AND to_code IS NOT NULL
 ), firsts AS (
-    SELECT *, round_even(capacity * 10, 0) / 10 AS e, round_even(potential * 10, 0) / 10 AS p, round_even(cost * 10, 0) / 10 AS c
+    SELECT *, round_even(capacity * 10, 0) / 10 AS e, round_even(potential * 10, 0) / 10 AS p,
+           round_even(cost * 10, 0) / 10 AS c
     FROM lines WHERE capacity > 0 OR potential > 0
     QUALIFY row_number() OVER (PARTITION BY from_code, to_code ORDER BY line_id) = 1
 )

@@ -8,7 +8,8 @@ listed AS (
     WHERE c.sheet = 'cost_catalogue' AND c.data_year IN (2020, 2030, 2040, 2050)
     QUALIFY row_number() OVER (PARTITION BY t.text_value, p.text_value, c.data_year ORDER BY c.cell_id DESC) = 1
 ), catalogue AS (
-    SELECT technology, param, data_year, amount * if(param = 'investment_cost', 1000, 1) AS amount, 'catalogue' AS origin, 1 AS rank
+    SELECT technology, param, data_year, amount * if(param = 'investment_cost', 1000, 1) AS amount,
+           'catalogue' AS origin, 1 AS rank
     FROM listed WHERE amount IS NOT NULL
     QUALIFY data_year = 2020 OR count(*) FILTER (data_year > 2020) OVER (PARTITION BY technology, param) = 3
 ), assumed AS (
@@ -26,6 +27,7 @@ listed AS (
     FROM cells WHERE sheet = 'inflation' AND heading = 'rate_pct' AND data_year > 2020
 )
 SELECT technology, param, data_year,
-       amount * if(regexp_matches(param, '^(investment|operational)_cost'), (SELECT factor FROM inflation), 1) AS amount, origin
+       amount * if(regexp_matches(param, '^(investment|operational)_cost'), (SELECT factor FROM inflation), 1)
+           AS amount, origin
 FROM offers
 QUALIFY row_number() OVER (PARTITION BY technology, param, data_year ORDER BY rank) = 1

@@ -8,7 +8,8 @@ WITH labelled AS (
         WHEN sheet = 'biomass_commodities' THEN [item, key_a]
         ELSE [item] END AS labels
     FROM catalogue_cells
-    WHERE CASE WHEN heading IN ('technology', 'param', 'plant_set', 'geo_level', 'main_category', 'energy_code', 'bio_name')
+    WHERE CASE WHEN heading IN ('technology', 'param', 'plant_set', 'geo_level', 'main_category', 'energy_code',
+        'bio_name')
                THEN text_value IS NOT NULL ELSE isfinite(amount) END
 )
 SELECT * EXCLUDE (labels),

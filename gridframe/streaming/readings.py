@@ -70,7 +70,9 @@ def merge_readings(batch: DataFrame, snapshot: Snapshot, previous: Snapshot | No
     )
     unusable = batch.where(F.col("ts").isNull() | finite("amount").isNull())
     run_together(
-        snapshot.spark, partial(HOURS.merge, arrived, snapshot, previous), partial(snapshot.write, "quarantine", unusable)
+        snapshot.spark,
+        partial(HOURS.merge, arrived, snapshot, previous),
+        partial(snapshot.write, "quarantine", unusable),
     )
 
 
@@ -101,7 +103,9 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
         .withColumn("batch_id", F.lit(snapshot.facts["batch_id"]))
     )
     run_together(
-        spark, partial(ZONE_DAYS.merge, arrived, snapshot, previous), partial(MARKET_DAYS.merge, days, snapshot, previous)
+        spark,
+        partial(ZONE_DAYS.merge, arrived, snapshot, previous),
+        partial(MARKET_DAYS.merge, days, snapshot, previous),
     )
 
 

@@ -40,6 +40,5 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         else:
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         first = np.flatnonzero(~same)[:1]
-        assert same.all(), (
-            f"{name} differs in {(~same).sum()} rows: {got.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
-        )
+        example = f"{got.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
+        assert same.all(), f"{name} differs in {(~same).sum()} rows: {example}"

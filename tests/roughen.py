@@ -47,7 +47,8 @@ def roughen(input_dir: str, target: Path, seed: int, share: float = 0.02) -> str
     chance = np.random.default_rng(seed)
     for name, filled in ALWAYS_FILLED.items():
         clean = pq.read_table(f"{input_dir}/{name}.parquet")
-        table = pa.table({c: clean[c] if c in filled.split() else _spoil(clean[c], chance, share) for c in clean.column_names})
+        spoiled = {c: _spoil(clean[c], chance, share) for c in clean.column_names if c not in filled.split()}
+        table = pa.table({column: spoiled.get(column, clean[column]) for column in clean.column_names})
         if name == "hourly_series":
             first_year = pc.field("file_year") == 1995
             table = pa.concat_tables([clean.filter(first_year), table.filter(~first_year)])

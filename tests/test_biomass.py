@@ -64,7 +64,8 @@ def test_a_fact_without_cost_dilutes_the_rollup(spark, folder, output_dir):
 def test_map_features_are_valid_geojson(spark, folder, output_dir):
     folder.add("biomass_release", [fact(2, 4), fact(0, 4, nuts3="DE000012")])
     folder.add("geo_regions", [region(code, "nuts3", [square(0.1, 0, 1)]) for code in ("DE000012", "DE000011")])
-    assert rows_of(reports.biomass_map_export(spark, folder.path, output_dir), "feature_id", "feature_no") == {(2, 1): 1}
+    features = reports.biomass_map_export(spark, folder.path, output_dir)
+    assert rows_of(features, "feature_id", "feature_no") == bag([(2, 1)])
     parts = Path(current(spark, output_dir, "biomass_map").folder("geojson")).glob("part-*")
     assert [json.loads(line) for part in parts for line in part.read_text().splitlines()] == [
         {

@@ -69,12 +69,14 @@ def test_ramps_reach_back_exactly_one_hour(folder):
     loads = {"01 23:00": 10, "01 23:30": 50, "02 00:00": 14, "02 01:00": 14 + 1e-9, "02 03:00": 1}
     readings = [reading(f"1995-01-{time}", load) for time, load in loads.items()]
     readings += [reading(f"1995-01-02 0{hour}:00", 0.5, dataset="vre", series="wind-on-existing") for hour in (2, 3)]
+    fleet = cells("vre_existing", {"gw_2030": 0.01}, item="wind-on-existing", region_code="A")
     result = markets.market_residual_load(
         folder.add("hourly_series", readings),
-        folder.add("regional_cells", cells("vre_existing", {"gw_2030": 0.01}, item="wind-on-existing", region_code="A")),
+        folder.add("regional_cells", fleet),
         folder.add("crosswalk", [link("A", "M", population=1, area=1)]),
     )
-    assert rows_of(result, "residual_mw", "ramp_mw") == bag([(10, None), (50, None), (14, 4), (14 + 1e-9, 0), (-4, None)])
+    expected = [(10, None), (50, None), (14, 4), (14 + 1e-9, 0), (-4, None)]
+    assert rows_of(result, "residual_mw", "ramp_mw") == bag(expected)
 
 
 def test_representative_days_keep_most_of_the_variation(spark, medium_dir, loads, output_dir):

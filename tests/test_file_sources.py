@@ -21,7 +21,7 @@ from gridframe.streaming.files import loaded, stream_matrix_files
 from tests.tables import INF, at, bag, point, rows_of, square
 
 AWKWARD_FILES = {
-    "matrix/quoted.csv": '\ufefftime;"A;1";"B ""x"""\r\n"2009-01-01 00:00:00+01:00";"1,5";" 2.5 "\r\n\r\ntotal;1;\r\nx;1',
+    "matrix/quoted.csv": '﻿t;"A;1";"B ""x"""\r\n"2009-01-01 00:00:00+01:00";"1,5";" 2.5 "\r\n\r\ntotal;1;\r\nx;1',
     "matrix/empty.csv": "",
     "matrix/header_only.csv": ",A,B\n",
     "matrix/one_column.csv": "time\n2009-01-01 00:00:00\n",
@@ -226,7 +226,8 @@ def test_packed_values_parse_back_exactly(spark, folder, medium_dir, output_dir)
         index = row.get("plan_period") or (row.get("ts") and row["ts"].isoformat())
         amount = row.get("amount")
         key = (row["dataset"], row["entity_class"], row["elements"], row["param"], row["alternative"])
-        values.setdefault(key, {})[index] = amount if amount is not None and math.isfinite(amount) else row.get("text_value")
+        is_number = amount is not None and math.isfinite(amount)
+        values.setdefault(key, {})[index] = amount if is_number else row.get("text_value")
 
     result = packed.pack_values(spark, folder.path, output_dir).collect()
     assert len(result) == len(values)

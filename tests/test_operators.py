@@ -111,7 +111,7 @@ def test_regrid_merges_and_splits_without_renormalising(spark, folder):
     values = spark.createDataFrame([("a", 10.0), ("b", 20.0), ("c", 100.0)], "region_code string, amount double")
     links, expected = crosswalk_links(crosswalk, ("zone", "market")), [("M", 17.5, 2), ("X", 30.0, 1), ("Y", 70.0, 1)]
     assert rows_of(regrid(values, links, [], "area")) == bag(row[:2] for row in expected)
-    readings = folder.add("hourly_series", [reading("1995-01-01 07:00", amount, code) for code, amount in values.collect()])
+    readings = folder.add("hourly_series", [reading("1995-01-01 07:00", mw, zone) for zone, mw in values.collect()])
     hours = hour_rows(regrid_days(day_rows(readings, ["region_code"]), links, [], "area"))
     assert rows_of(hours.selectExpr("target_code", "amount", "source_counts[hour]")) == bag(expected)
 

@@ -23,7 +23,8 @@ def test_late_readings_are_merged_without_rewriting_what_is_stored(spark, folder
         [(at("2009-01-31 23:00"), 10, 7, 2, at("2026-01-01"))]
     )
     assert table.count() == 2 and files < set(table.inputFiles())
-    assert sum(batch.read("quarantine").count() for batch in snapshots.history(spark, output_dir, "hourly_readings")) == 2
+    batches = snapshots.history(spark, output_dir, "hourly_readings")
+    assert sum(batch.read("quarantine").count() for batch in batches) == 2
 
 
 def test_many_batches_leave_few_parts(spark, folder, output_dir):
@@ -61,4 +62,5 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, small_dir, outpu
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(snapshots, "_publish", stopping)
         job(spark, small_dir, output_dir)
-    assert_same_rows(job(spark, small_dir, output_dir), duckdb_result(specifications.statement(job.__name__), small_dir))
+    expected = duckdb_result(specifications.statement(job.__name__), small_dir)
+    assert_same_rows(job(spark, small_dir, output_dir), expected)
