@@ -91,19 +91,18 @@ def align_by_position(readings: DataFrame, keys: Sequence[str], years: Sequence[
     )
 
 
-def _replay(profile: DataFrame, keys: Sequence[str], step: str, years: Sequence[int]) -> DataFrame:
-    calendar = hourly_calendar(profile.sparkSession, years).select(step, "ts")
-    return spread(profile, *keys, step).join(calendar, step).drop(step)
-
-
-def rotate_to_weekday(profile: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
+def rotate_to_weekday(profile: DataFrame, years: Sequence[int]) -> DataFrame:
     """Replay a Monday-first profile in each weather year so that weekdays match: ``hour_no`` becomes ``ts``."""
-    return _replay(profile, keys, "hour_no", years)
+    return profile.join(hourly_calendar(profile.sparkSession, years).select("hour_no", "ts"), "hour_no").drop("hour_no")
 
 
 def weekly_to_hourly(rates: DataFrame, keys: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """Repeat each week's hourly rate over its hours in each weather year: ``week_no`` becomes ``ts``."""
-    return _replay(rates, keys, "week_no", years)
+    """Repeat each week's hourly rate over its hours in each weather year: ``week_no`` becomes ``ts``.
+
+    ``keys`` identify a series, which stays together so that it compresses well when stored.
+    """
+    calendar = hourly_calendar(rates.sparkSession, years).select("week_no", "ts")
+    return spread(rates, *keys).join(calendar, "week_no").drop("week_no")
 
 
 def peaks(series: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:

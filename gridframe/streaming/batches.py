@@ -16,6 +16,17 @@ FILES_PER_BATCH = 6
 BatchStep = Callable[[DataFrame, Snapshot, Snapshot | None], None]
 
 
+def _cut_up(rows: DataFrame, fingerprint: list[int], work_dir: str, pieces: int) -> str:
+    """The folder of a copy of a one-file table in several files. It is made once, and a restart reuses it."""
+    landing = latest(rows.sparkSession, work_dir, "landing")
+    if landing is None:
+        with publishing(rows.sparkSession, work_dir, "landing", fingerprint=fingerprint) as landing:
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / pieces)).parquet(landing.folder("rows"))
+    if landing.facts["fingerprint"] != fingerprint:
+        raise ValueError("The input file has changed since the stream began. Deliver new rows as files in a folder.")
+    return landing.folder("rows")
+
+
 def table_stream(
     spark: SparkSession,
     input_dir: str,
@@ -26,18 +37,15 @@ def table_stream(
 ) -> DataFrame:
     """The rows of an input table that ``select`` picks, as a stream of about ``batches`` batches.
 
-    A folder is watched in place, so files added later are picked up. A table that is one file cannot be taken
-    in parts; it is cut into several files in ``work_dir`` once, and a restart reuses those.
+    A folder is watched in place, so files added later are picked up. A table that is one file cannot be
+    taken in parts, and is cut up into ``work_dir`` first.
     """
     rows, folder = read_table(spark, input_dir, table), table_path(input_dir, table)
     files, location = hadoop_path(spark, folder)
-    if files.getFileStatus(location).isFile():
-        landing = latest(spark, work_dir, "landing")
-        if landing is None:
-            with publishing(spark, work_dir, "landing") as landing:
-                rows_per_file = ceil(select(rows).count() / (batches * FILES_PER_BATCH))
-                select(rows).write.option("maxRecordsPerFile", rows_per_file).parquet(landing.folder(table))
-        folder = landing.folder(table)
+    status = files.getFileStatus(location)
+    if status.isFile():
+        fingerprint = [status.getLen(), status.getModificationTime()]
+        folder = _cut_up(select(rows), fingerprint, work_dir, batches * FILES_PER_BATCH)
     files_per_batch = max(1, ceil(len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) / batches))
     return select(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
@@ -50,9 +58,13 @@ def apply_once(step: BatchStep, output_dir: str, name: str) -> Callable[[DataFra
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = latest(batch.sparkSession, output_dir, name)
+        spark = batch.sparkSession
+        previous = latest(spark, output_dir, name)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if previous and previous.facts["stream_id"] != stream_id:
+            raise RuntimeError(f"The progress folder of {name} was lost, so what has been applied is unknown.")
         if previous is None or previous.facts["batch_id"] < batch_id:
-            with publishing(batch.sparkSession, output_dir, name, batch_id=batch_id) as snapshot:
+            with publishing(spark, output_dir, name, stream_id=stream_id, batch_id=batch_id) as snapshot:
                 step(batch, snapshot, previous)
 
     return apply

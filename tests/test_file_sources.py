@@ -14,14 +14,17 @@ from zipfile import ZipFile
 import pyarrow.parquet as pq
 import pytest
 
-from gridframe.sources import delimited, polygons, workbooks
+from gridframe.biomass.harmonise import regional_source
+from gridframe.sectors.demand import import_electricity_demand
+from gridframe.sectors.transport import road_demand
+from gridframe.sources import delimited, loading, polygons, workbooks
 from gridframe.sources.snapshots import current
 from gridframe.store import packed
 from gridframe.streaming.files import loaded, stream_matrix_files
-from tests.tables import INF, at, bag, point, rows_of, square
+from tests.tables import INF, at, bag, cells, point, rows_of, square
 
 AWKWARD_FILES = {
-    "matrix/quoted.csv": '﻿t;"A;1";"B ""x"""\r\n"2009-01-01 00:00:00+01:00";"1,5";" 2.5 "\r\n\r\ntotal;1;\r\nx;1',
+    "matrix/quoted.csv": '\ufefft;"A;1";"B ""x"""\r\n"2009-01-01 00:00:00+01:00";"1,5";" 2.5 "\r\n\r\ntotal;1;\r\nx;1',
     "matrix/empty.csv": "",
     "matrix/header_only.csv": ",A,B\n",
     "matrix/one_column.csv": "time\n2009-01-01 00:00:00\n",
@@ -154,8 +157,8 @@ def test_weekly_files(spark, folder, files, output_dir):
         for week, fields in weeks.items():
             for fuel, cell in zip(header[1:], fields[1:]):
                 expected[match[1], match[2], int(match[3]), week, fuel] = number(cell)
-    cells = delimited.scan_file_set(spark, folder.path, output_dir)
-    assert rows_of(cells) == bag((*key, amount) for key, amount in expected.items())
+    result = delimited.scan_file_set(spark, folder.path, output_dir)
+    assert rows_of(result) == bag((*key, amount) for key, amount in expected.items())
     reports = current(spark, output_dir, "weekly_scan")
     assert reports.read("skipped_lines").count() == skipped
     assert ("transport/A_car_30_weekly.csv",) in rows_of(reports.read("ignored_files"))
@@ -170,8 +173,8 @@ def test_a_plain_folder_is_read_like_the_table(spark, tmp_path):
     root = tmp_path / "raw files"
     (root / "matrix").mkdir(parents=True)
     (root / "matrix" / "load 1.csv").write_text(",A\n2009-01-01 00:00:00,1.5\n")
-    cells = delimited.scan_csv_matrices(spark, str(root))
-    assert rows_of(cells) == bag([("matrix/load 1.csv", 2, "A", at("2009-01-01"), 1.5)])
+    result = delimited.scan_csv_matrices(spark, str(root))
+    assert rows_of(result) == bag([("matrix/load 1.csv", 2, "A", at("2009-01-01"), 1.5)])
 
 
 def test_polygons(spark, folder, files, output_dir):
@@ -304,3 +307,26 @@ def test_workbook_tables(spark, folder):
         [("A", "1131", 1.5), ("A", "flag", None), ("B", "1131", None), ("B", "flag", None)]
         + [("C", "wood", 4), ("D", "wood", None)]
     )
+
+
+def test_loaded_files_feed_the_sector_jobs(spark, folder, output_dir):
+    folder.add_files(
+        {
+            "matrix/load_wy2009_b.csv": ",A\n2009-01-01 00:00:00,9\n2009-01-01 01:00:00,2\n",
+            "matrix/load_wy2009_a.csv": ",A\n2009-01-01 01:00:00+01:00,1\n",
+            "matrix/res-space_wy1995.csv": ",A\nfirst hour,0.5\n",
+            "matrix/notes_wy2009.csv": ",A\n2009-01-01 00:00:00,7\n",
+            "transport/A_car_2030_weekly.csv": "week,diesel\n1,168\n",
+            "books/a.xlsx": workbook({"dm_BASE_2020_kton": grid({1: ["id", 1131], 2: ["A", 200], 3: ["A", 5]})}),
+        }
+    )
+    readings = loading.load_hourly_series(spark, folder.path, output_dir)
+    assert rows_of(readings, "dataset", "file_year") == {("demand", 2009): 3, ("heat", 1995): 1}
+    series = current(spark, output_dir, "loaded/hourly_series")
+    assert rows_of(series.read("misnamed_files")) == bag([("matrix/notes_wy2009.csv",)])
+    assert rows_of(import_electricity_demand(spark, series.path), "amount") == bag([(-1,), (-2,)])
+
+    regional_cells = loading.load_regional_cells(spark, folder.path, output_dir)
+    assert rows_of(road_demand(regional_cells, [2009]), "item", "amount") == {("car-diesel", -10): 168}
+    calorific_values = folder.add("catalogue_cells", cells("biomass_types", {"typical": 20}, item="1131"))
+    assert rows_of(regional_source(regional_cells, calorific_values), "scenario", "quantity") == bag([("medium", 4)])

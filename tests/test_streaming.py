@@ -47,6 +47,14 @@ def test_a_late_reading_can_lower_a_peak(spark, folder, output_dir):
     )
 
 
+def test_another_stream_may_not_continue_an_output(spark, folder, output_dir):
+    folder.add("hourly_series", [reading("2009-01-01", 1)])
+    with snapshots.publishing(spark, output_dir, "hourly_readings", stream_id=None, batch_id=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="progress folder"):
+        stream_hourly_ingest(spark, folder.path, output_dir)
+
+
 @pytest.mark.parametrize("job", [stream_hourly_ingest, stream_market_demand])
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, small_dir, output_dir, monkeypatch, job, published):
