@@ -14,7 +14,7 @@ from gridframe.analytics.holdout import publish_estimates
 from gridframe.functions.names import without_placeholder
 from gridframe.functions.numbers import finite, rounded
 from gridframe.sectors.plant_register import PLANT_KIND
-from gridframe.session import stage
+from gridframe.session import stage, stage_together
 from gridframe.sources.tables import read_table
 
 HOLD_OUT_ONE_IN = 5
@@ -64,6 +64,19 @@ def _fit_trend(train: DataFrame) -> tuple[float, Column]:
     return totals["actual"] or DEFAULT_EFFICIENCY, F.expr(" + ".join(terms))
 
 
+def _kind_levels(detrended: DataFrame, mean: float) -> DataFrame:
+    """The ``level`` of every kind of plant that occurs, also of those that have no training plants."""
+    residual = "IF(usage = 'train', actual - trend, NULL)"
+    sums = (F.expr(f"sum({residual}) AS total"), F.expr(f"count({residual}) AS plants"))
+    kinds = stage(detrended.groupBy(*PLANT_KIND).agg(*sums), "kinds")
+    blended = F.expr(f"coalesce((total + {PRIOR_PLANTS}D * level) / (plants + {PRIOR_PLANTS}D), level)")
+    levels = kinds.select(*PLANT_KIND, F.lit(mean).alias("level"))
+    for keys in LEVELS:
+        evidence = kinds.groupBy(*keys).agg(F.expr("sum(total) AS total"), F.expr("sum(plants) AS plants"))
+        levels = levels.join(evidence, list(keys)).select(*PLANT_KIND, blended.alias("level"))
+    return levels
+
+
 def estimate_efficiencies(plants: DataFrame) -> DataFrame:
     """A ``predicted`` efficiency for every plant, learned from the ``train`` plants only.
 
@@ -71,20 +84,17 @@ def estimate_efficiencies(plants: DataFrame) -> DataFrame:
     ``baseline`` is the mean of the plant's fuel.
     """
     examples = stage(_examples(plants), "plants")
-    mean, trend = _fit_trend(examples.where("usage = 'train'"))
+    train = examples.where("usage = 'train'")
+    mean, trend = _fit_trend(train)
     detrended = examples.withColumn("trend", trend)
-    train = detrended.where("usage = 'train'")
-    fitted = detrended.withColumn("level", F.lit(mean))
-    for keys in LEVELS:
-        evidence = train.groupBy(*keys).agg(F.expr("sum(actual - trend) AS total"), F.expr("count(*) AS plants"))
-        blended = F.expr(f"coalesce((total + {PRIOR_PLANTS}D * level) / (plants + {PRIOR_PLANTS}D), level)")
-        fitted = fitted.join(evidence, list(keys), "left").withColumn("level", blended).drop("total", "plants")
-    return fitted.join(train.groupBy("raw_fuel").agg(F.expr("avg(actual) AS fuel_mean")), "raw_fuel", "left").select(
-        "plant_id",
-        "usage",
-        rounded("least(greatest(level + trend, 0.01D), 0.99D)", 6).alias("predicted"),
-        "actual",
-        F.coalesce("fuel_mean", F.lit(mean)).alias("baseline"),
+    levels, fuel_means = stage_together(
+        levels=_kind_levels(detrended, mean), fuels=train.groupBy("raw_fuel").agg(F.expr("avg(actual) AS fuel_mean"))
+    )
+    return (
+        detrended.join(levels, list(PLANT_KIND), "left")
+        .join(fuel_means, "raw_fuel", "left")
+        .withColumn("predicted", rounded("least(greatest(level + trend, 0.01D), 0.99D)", 6))
+        .select("plant_id", "usage", "predicted", "actual", F.coalesce("fuel_mean", F.lit(mean)).alias("baseline"))
     )
 
 

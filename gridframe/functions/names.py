@@ -42,9 +42,13 @@ def dimensions(entity_class: str = "entity_class") -> Column:
 
 
 def has_dimension(dimension: str, entity_class: str = "entity_class") -> Column:
-    """True when the class has that dimension. Plain substring tests keep it cheap on hourly rows."""
-    padded = f"concat('__', {entity_class}, '__')"
-    return F.expr(f"contains({padded}, '__{dimension}__') OR contains({padded}, '__to_{dimension}__')")
+    """True when the class has that dimension. These are plain substring tests, which Parquet can evaluate."""
+    tests = (
+        f"endswith({entity_class}, '__{part}') OR startswith({entity_class}, '{part}__')"
+        f" OR contains({entity_class}, '__{part}__') OR {entity_class} = '{part}'"
+        for part in (dimension, f"to_{dimension}")
+    )
+    return F.expr(" OR ".join(tests))
 
 
 def entity_of(entity_class: str, *names: Column | str) -> Column:

@@ -10,7 +10,7 @@ from gridframe.operators.entities import ENTITY_KEY, explode_elements
 from gridframe.operators.reshape import stack
 from gridframe.session import stage
 from gridframe.sources.tables import read_table, read_tables
-from gridframe.store.rows import read_store
+from gridframe.store.rows import POINT_KEY, read_store
 
 WORK_IN_PROGRESS = ("draft", "power_edits")
 
@@ -35,8 +35,8 @@ def missing_values(store: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_elements(store: DataFrame, geo_regions: DataFrame) -> DataFrame:
-    entities = store.select(*ENTITY_KEY).distinct()
+def _unknown_elements(rows: DataFrame, geo_regions: DataFrame) -> DataFrame:
+    entities = rows.select(*ENTITY_KEY).distinct()
     members = explode_elements(entities.where("contains(entity, '|')"))
     objects = entities.where("NOT contains(entity, '|')").toDF("dataset", "dimension", "item")
     regions = geo_regions.selectExpr("region_code AS item")
@@ -54,14 +54,9 @@ def integrity_problems(store: DataFrame, model_config: DataFrame, geo_regions: D
     )
     classes = declared.selectExpr("dataset", "entity_class", "true AS known_class").distinct()
     params = declared.selectExpr("*", "true AS known_param").distinct()
-    used = (
-        store.groupBy(*ENTITY_KEY, "param", "alternative", "period", "ts")
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*ENTITY_KEY, "param")
-        .agg(F.expr("max(copies) AS copies"))
-        .join(classes, ["dataset", "entity_class"], "left")
-        .join(params, declared.columns, "left")
-    )
+    points = store.groupBy("dataset", *POINT_KEY).agg(F.expr("count(*) AS copies"))
+    summary = stage(points.groupBy(*ENTITY_KEY, "param").agg(F.expr("max(copies) AS copies")), "params")
+    used = summary.join(classes, ["dataset", "entity_class"], "left").join(params, declared.columns, "left")
     param = F.col("param")
     findings = [
         (param, F.expr("IF(copies > 1, 'duplicate_key', NULL)")),
@@ -69,7 +64,7 @@ def integrity_problems(store: DataFrame, model_config: DataFrame, geo_regions: D
         (param, F.expr("IF(known_class AND param IS NOT NULL AND known_param IS NULL, 'undeclared_param', NULL)")),
     ]
     declaration_problems = stack(used, ENTITY_KEY, ("detail", "problem"), findings)
-    return _unknown_elements(store, geo_regions).unionByName(declaration_problems).distinct()
+    return _unknown_elements(summary, geo_regions).unionByName(declaration_problems).distinct()
 
 
 def unmapped_params(store: DataFrame, model_config: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each
 from gridframe.operators.regrid import crosswalk_links, regrid_days
 from gridframe.operators.sets import first_per_key
 from gridframe.sectors.demand import load_readings
-from gridframe.session import run_together, scratch_folder, stage
+from gridframe.session import release, run_together, scratch_folder, stage
 from gridframe.sources.snapshots import Snapshot, latest
 from gridframe.sources.tables import read_table
 from gridframe.streaming.batches import drain, table_stream
@@ -92,14 +92,15 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
     A late reading may displace a stored one and lower a peak, so days are recomputed rather than added to.
     """
     spark, day = snapshot.spark, "CAST(ts AS date) AS demand_day"
-    arrived = snapshot.write("arrived", day_rows(batch, ["region_code"], with_ids=True))
+    arrived = stage(day_rows(batch, ["region_code"], with_ids=True), "arrived")
     members = links.selectExpr("source_code AS region_code", "target_code AS market")
-    touched = arrived.join(members, "region_code").selectExpr("market", day).distinct()
-    needed = touched.join(members, "market").select("region_code", "demand_day")
-    known = ZONE_DAYS.uncombined(spark, previous).selectExpr("*", day).join(needed, needed.columns, "left_semi")
+    market_days = arrived.join(members, "region_code").selectExpr("market", day).distinct()
+    touched = stage(market_days.join(members, "market"), "touched")
+    stored = ZONE_DAYS.uncombined(spark, previous).selectExpr("*", day)
+    known = stored.join(touched, ["region_code", "demand_day"], "left_semi")
     days = (
         daily_demand(ZONE_DAYS.combine(arrived.unionByName(known.drop("demand_day"))), links)
-        .join(touched, touched.columns, "left_semi")
+        .join(touched, ["market", "demand_day"], "left_semi")
         .withColumn("batch_id", F.lit(snapshot.facts["batch_id"]))
     )
     run_together(
@@ -107,6 +108,8 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
         partial(ZONE_DAYS.merge, arrived, snapshot, previous),
         partial(MARKET_DAYS.merge, days, snapshot, previous),
     )
+    release(arrived)
+    release(touched)
 
 
 def stream_hourly_ingest(
