@@ -127,7 +127,7 @@ def skipped_weekly_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines are published for review."""
+    """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines go to a published report."""
     lines = matrix_lines(matrix_files(read_files(spark, input_dir)))
     with publishing(spark, output_dir, "matrix_scan") as snapshot:
         snapshot.report("malformed_lines", malformed_matrix_lines(lines))
@@ -135,7 +135,7 @@ def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def scan_file_set(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cells of the weekly fuel files. Misnamed files and skipped lines are published for review."""
+    """The cells of the weekly fuel files. Misnamed files and skipped lines go to published reports."""
     files = read_files(spark, input_dir).where("startswith(file_path, 'transport/')")
     lines = stage(weekly_lines(files), "lines")
     with publishing(spark, output_dir, "weekly_scan") as snapshot:

@@ -50,38 +50,52 @@ def as_documents(packed: DataFrame) -> DataFrame:
     return packed.select("dataset", F.concat(F.lit(f'{{"{ENTRIES}":[['), entry, F.lit("]]}")).alias("document"))
 
 
-def unpack(files: DataFrame) -> DataFrame:
-    """One row per index point of every value in the documents, numbered in written order.
+def _entries(files: DataFrame) -> DataFrame:
+    """The labels of each entry, the ``data`` of a value that is an object, and any single ``content`` as JSON text.
 
-    A point travels as JSON text until the last step, where its quotes tell text from numbers.
+    An entry is parsed twice: as text, which keeps the order of keys, and as a variant, which keeps types.
+    The variant is null if a map repeats a key, and then the value can only be an object.
     """
-    entries = json_members(files, ENTRIES).selectExpr(
+    parsed = json_members(files, ENTRIES).selectExpr(
         "*", "from_json(member, 'array<string>') AS parts", "try_parse_json(member) AS typed"
     )
-    values = entries.selectExpr(
+    is_list = "typed IS NULL OR try_variant_get(typed, '$[1]', 'array<string>') IS NOT NULL"
+    joined = "array_join(from_json(get(parts, 1), 'array<string>'), '|')"
+    is_object = "typed IS NULL OR try_variant_get(typed, '$[3].type') IS NOT NULL"
+    return parsed.selectExpr("*", "from_json(get(parts, 3), 'type string, data string') AS object").selectExpr(
         "file_path",
         "member_no AS entry_no",
         "get(parts, 0) AS entity_class",
-        "coalesce(array_join(try_variant_get(typed, '$[1]', 'array<string>'), '|'), get(parts, 1)) AS entity",
+        f"coalesce(IF({is_list}, {joined}, NULL), get(parts, 1)) AS entity",
         "get(parts, 2) AS param",
         "get(parts, 4) AS alternative",
-        "to_json(try_variant_get(typed, '$[3]')) AS content",
-        "from_json(get(parts, 3), 'type string, data string') AS object",
-    ).selectExpr("*", "IF(startswith(content, '{'), object.type, 'scalar') AS value_type")
+        f"IF({is_object}, object.type, 'scalar') AS value_type",
+        "object.data",
+        "to_json(coalesce(try_variant_get(typed, '$[3].data'), try_variant_get(typed, '$[3]'))) AS content",
+    )
+
+
+def unpack(files: DataFrame) -> DataFrame:
+    """One row per index point of every value in the documents, numbered in written order.
+
+    A scalar is one point, and so is an object of another type, such as a duration. A point travels as
+    JSON text until the last step, where its quotes tell text from numbers.
+    """
     points = """CASE
-        WHEN value_type = 'scalar'
+        WHEN value_type NOT IN ('array', 'map', 'time_series')
             THEN array(struct(string(NULL) AS index, content))
         WHEN value_type = 'array'
-            THEN transform(from_json(object.data, 'array<variant>'),
+            THEN transform(from_json(data, 'array<variant>'),
                            point -> struct(string(NULL) AS index, to_json(point) AS content))
-        WHEN startswith(object.data, '[')
-            THEN transform(from_json(object.data, 'array<array<variant>>'),
+        WHEN startswith(data, '[')
+            THEN transform(from_json(data, 'array<array<variant>>'),
                            pair -> struct(string(get(pair, 0)) AS index, to_json(get(pair, 1)) AS content))
-        ELSE transform(map_entries(from_json(object.data, 'map<string, variant>')),
+        ELSE transform(map_entries(from_json(data, 'map<string, variant>')),
                        pair -> struct(pair.key AS index, to_json(pair.value) AS content))
     END"""
     labels = ["entity_class", "entity", "param", "alternative", "value_type"]
-    return values.selectExpr("file_path", "entry_no", *labels, f"posexplode({points}) AS (position, point)").selectExpr(
+    exploded = _entries(files).selectExpr("*", f"posexplode({points}) AS (position, point)")
+    return exploded.selectExpr(
         "file_path",
         "entry_no",
         "position + 1 AS point_no",

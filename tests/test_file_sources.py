@@ -215,6 +215,16 @@ def test_unpacking(spark, folder, files, output_dir):
     assert rows_of(current(spark, output_dir, "unpacked_values").read("unparseable_files")) == unparseable
 
 
+def test_unpacking_keeps_repeated_indexes_and_other_kinds_of_object(spark, folder):
+    repeated = '["c", ["a", "b"], "p", {"type": "map", "data": {"t": 1, "t": 2}}, "Base"]'
+    duration = '["c", "a", "step", {"type": "duration", "data": "1h"}, "Base"]'
+    folder.add_files({"exports/odd.json": f'{{"parameter_values": [{repeated}, {duration}]}}'})
+    points = packed.unpack_values(spark, folder.path)
+    assert rows_of(points, "entity", "value_type", "point_no", "amount", "text_value") == bag(
+        [("a|b", "map", 1, 1, None), ("a|b", "map", 2, 2, None), ("a", "duration", 1, None, "1h")]
+    )
+
+
 def test_packed_values_parse_back_exactly(spark, folder, medium_dir, output_dir):
     store = pq.read_table(f"{medium_dir}/sector_store.parquet").to_pylist() + [
         point("odd", "c", "e", "text", '[a "quoted"\\ line\n]'),

@@ -10,28 +10,16 @@ from gridframe.cli import main
 from gridframe.plans.refresh import refresh_all_sectors
 from gridframe.sectors.commodities import import_commodities
 from gridframe.session import CHECKPOINT_DIR, shared_dir, stage
-from gridframe.sources.snapshots import Snapshot, current, history, latest
+from gridframe.sources.snapshots import current, history, latest
+from gridframe.store.edits import upsert_values
+from tests.stopping import stopped_before_writing
 from tests.tables import bag, cells, rows_of
 
 
-def stop_before_writing(monkeypatch, table, within=""):
-    write = Snapshot.write
-
-    def failing(snapshot, name, *arguments):
-        if name == table and within in snapshot.path:
-            raise InterruptedError
-        return write(snapshot, name, *arguments)
-
-    monkeypatch.setattr(Snapshot, "write", failing)
-
-
-def test_a_stopped_import_leaves_the_previous_one_and_a_finished_one_replaces_it(
-    spark, small_dir, folder, output_dir, monkeypatch
-):
+def test_a_stopped_import_leaves_the_previous_one_and_a_finished_one_replaces_it(spark, small_dir, folder, output_dir):
     before = rows_of(import_commodities(spark, small_dir, output_dir, "1"), "item")
     folder.add("catalogue_cells", cells("commodities", {"co2": 1}, item="peat"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_writing(patch, "entities")
+    with stopped_before_writing("entities"):
         import_commodities(spark, folder.path, output_dir, "2")
     published = current(spark, output_dir, "commodities")
     assert published.facts["data_version"] == "v_1" and rows_of(published.read("values"), "item") == before
@@ -41,14 +29,13 @@ def test_a_stopped_import_leaves_the_previous_one_and_a_finished_one_replaces_it
     assert published.facts["data_version"] == "v_2" and rows_of(published.read("entities"), "entity") == {("peat",): 1}
 
 
-def test_a_refresh_redoes_only_what_is_unfinished_at_its_version(spark, small_dir, output_dir, monkeypatch):
+def test_a_refresh_redoes_only_what_is_unfinished_at_its_version(spark, small_dir, output_dir):
     sectors = ["cargo", "commodities"]
 
     def publications():
         return [len(list(history(spark, output_dir, name))) for name in sectors]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before_writing(patch, "entities", within="/cargo/")
+    with stopped_before_writing("entities", within="/cargo/"):
         refresh_all_sectors(spark, small_dir, output_dir, sectors=sectors)
     assert publications() == [0, 1]
     resumed = refresh_all_sectors(spark, small_dir, output_dir, sectors=sectors)
@@ -58,6 +45,15 @@ def test_a_refresh_redoes_only_what_is_unfinished_at_its_version(spark, small_di
     assert publications() == [2, 2] and rows_of(newer, "data_version") == {("v_2",): 2}
 
 
+def test_a_stopped_merge_leaves_the_old_table_and_merging_again_changes_nothing(spark, small_dir, output_dir):
+    merged = rows_of(upsert_values(spark, small_dir, output_dir).drop("outcome"))
+    published = current(spark, output_dir, "edited/power").path
+    with stopped_before_writing("rows"):
+        upsert_values(spark, small_dir, output_dir)
+    assert current(spark, output_dir, "edited/power").path == published
+    assert rows_of(upsert_values(spark, small_dir, output_dir).drop("outcome")) == merged
+
+
 def test_unknown_sectors_are_refused(spark, small_dir):
     with pytest.raises(ValueError, match="Unknown sectors"):
         refresh_all_sectors(spark, small_dir, sectors=["fusion"])
