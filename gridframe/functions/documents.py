@@ -13,6 +13,14 @@ _STRICT_JSON = {
 _POLYGON = "array<array<array<double>>>"
 
 
+def parsed_once(parse: Column) -> Column:
+    """The value of a costly expression as a column that later filters read instead of computing it again.
+
+    Spark pushes filters through projections by inlining their expressions, but not through a generator.
+    """
+    return F.explode(F.array(parse))
+
+
 def utf8_text(payload: str = "payload") -> Column:
     """File bytes as text, without a byte-order mark. Invalid bytes become U+FFFD instead of failing the job."""
     body = f"IF(substr({payload}, 1, 3) = X'EFBBBF', substr({payload}, 4), {payload})"

@@ -51,7 +51,7 @@ def day_rows(readings: DataFrame, keys: Sequence[str], with_ids: bool = False) -
 def hour_rows(days: DataFrame) -> DataFrame:
     """Day rows as one row per hour that has an ``amount``. ``hour`` indexes any other array of the day."""
     return (
-        days.selectExpr("* EXCEPT (amounts)", "posexplode(amounts) AS (hour, amount)")
+        days.selectExpr("* EXCEPT (amounts)", "posexplode_outer(amounts) AS (hour, amount)")
         .where("amount IS NOT NULL")
         .withColumn("ts", F.expr("ts + hour * INTERVAL 1 HOUR"))
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.documents import utf8_text
+from gridframe.functions.documents import parsed_once, utf8_text
 from gridframe.functions.numbers import parse_decimal
 from gridframe.functions.times import parse_time_label
 from gridframe.operators.joins import spread
@@ -59,7 +59,9 @@ def scan_lines(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_fields('first_line')} AS header")
         .selectExpr("file_path", "has_semicolons", "header", "start", "posexplode(block) AS (offset, line)")
         .where(r"trim(BOTH ' \t\r' FROM line) != ''")
-        .selectExpr("file_path", "start + offset AS line_no", "line", "header", f"{_fields('line')} AS fields")
+        .selectExpr("file_path", "start + offset AS line_no", "line", "header", "has_semicolons")
+        .withColumn("fields", parsed_once(F.expr(_fields("line"))))
+        .drop("has_semicolons")
         .selectExpr("*", "size(fields) = size(header) AS is_complete")
     )
 

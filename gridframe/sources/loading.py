@@ -7,14 +7,21 @@ counts. The folder of a published table is itself an input folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.operators.sets import union_sources
-from gridframe.session import stage
-from gridframe.sources.delimited import scan_csv_matrices, scan_file_set
+from gridframe.session import run_together, stage_together
+from gridframe.sources.delimited import (
+    malformed_matrix_lines,
+    matrix_files,
+    matrix_lines,
+    scan_file_set,
+    unpivot_matrix,
+)
 from gridframe.sources.files import read_files
 from gridframe.sources.snapshots import publishing
 from gridframe.sources.tables import SCHEMAS
@@ -33,11 +40,14 @@ DATASETS = {
 _MATRIX_NAME = r"^matrix/(.+)_wy(\d{4})(_[^/]*)?\.csv\z"
 
 
-def _as_table(rows: DataFrame, table: str, order: Sequence[str]) -> DataFrame:
-    """``rows`` with exactly the columns of an input table, its id rising with ``order``."""
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _as_table(ordered: DataFrame, table: str) -> DataFrame:
+    """Rows that are :func:`_in_order` with exactly the columns of an input table, its id rising with that order."""
     schema = StructType.fromDDL(SCHEMAS[table])
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn(schema.names[0], F.monotonically_increasing_id()).to(schema)
+    return ordered.withColumn(schema.names[0], F.monotonically_increasing_id()).to(schema)
 
 
 def matrix_labels(files: DataFrame) -> DataFrame:
@@ -54,21 +64,28 @@ def matrix_labels(files: DataFrame) -> DataFrame:
 
 
 def load_hourly_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the time-by-region files as the table ``hourly_series``, reporting those whose name tells no series."""
-    labels = matrix_labels(read_files(spark, input_dir))
-    cells = scan_csv_matrices(spark, input_dir, output_dir).join(stage(labels.dropna(), "labels"), "file_path")
-    readings = _as_table(cells, "hourly_series", ["file_path", "line_no", "region_code"])
+    """Publish the time-by-region files as the table ``hourly_series``; report misnamed files and malformed lines."""
+    files = read_files(spark, input_dir)
+    lines, labels = stage_together(lines=matrix_lines(matrix_files(files)), labels=matrix_labels(files))
+    labelled = lines.where("is_complete").join(labels.where("dataset IS NOT NULL"), "file_path")
+    ordered = _in_order(labelled, ["file_path", "line_no"])
+    readings = unpivot_matrix(ordered, [*labels.columns, "line_no", "ts"], "region_code")
     with publishing(spark, output_dir, "loaded/hourly_series") as snapshot:
-        snapshot.report("misnamed_files", labels.where("dataset IS NULL").select("file_path"))
-        return snapshot.write("hourly_series.parquet", readings)
+        table, *_ = run_together(
+            spark,
+            lambda: snapshot.write("hourly_series.parquet", _as_table(readings, "hourly_series")),
+            lambda: snapshot.report("misnamed_files", labels.where("dataset IS NULL").select("file_path")),
+            lambda: snapshot.report("malformed_lines", malformed_matrix_lines(lines)),
+        )
+    return table
 
 
 def load_regional_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the biomass workbooks and the weekly fuel files as the table ``regional_cells``."""
-    fuel = scan_file_set(spark, input_dir, output_dir).withColumnsRenamed(
-        {"vehicle": "item", "plan_year": "data_year", "fuel": "heading"}
-    )
-    cells = union_sources(workbook_tables(spark, input_dir, output_dir), fuel.withColumn("sheet", F.lit("fuel_weekly")))
+    scans = (partial(scan, spark, input_dir, output_dir) for scan in (workbook_tables, scan_file_set))
+    biomass, weekly = run_together(spark, *scans)
+    fuel = weekly.withColumnsRenamed({"vehicle": "item", "plan_year": "data_year", "fuel": "heading"})
+    cells = union_sources(biomass, fuel.withColumn("sheet", F.lit("fuel_weekly")))
     order = ["file_path", "sheet", "row_no", "col_no", "region_code", "item", "data_year", "week_no", "heading"]
     with publishing(spark, output_dir, "loaded/regional_cells") as snapshot:
-        return snapshot.write("regional_cells.parquet", _as_table(cells, "regional_cells", order))
+        return snapshot.write("regional_cells.parquet", _as_table(_in_order(cells, order), "regional_cells"))

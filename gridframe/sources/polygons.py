@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.documents import polygon_coordinates
+from gridframe.functions.documents import parsed_once, polygon_coordinates
 from gridframe.session import run_together
 from gridframe.sources.files import files_matching, json_members, read_files, unparseable_json
 from gridframe.sources.snapshots import publishing
@@ -17,7 +17,7 @@ def region_polygons(files: DataFrame, level: str) -> DataFrame:
     features = json_members(files, "features").selectExpr(
         "file_path", "member_no AS feature_no", f"inline(array(from_json(member, '{schema}')))"
     )
-    polygons = F.explode(F.array(polygon_coordinates("geometry"))).alias("polygons")
+    polygons = parsed_once(polygon_coordinates("geometry")).alias("polygons")
     return (
         features.where(F.col("properties.level") == level)
         .select("file_path", "feature_no", F.expr("properties.id AS region_code"), polygons)
