@@ -56,7 +56,10 @@ def running_total(
 
 
 def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
-    """Number all rows from 1 by the unique numeric column ``order``. ``frame`` is read three times."""
+    """Number all rows from 1 by the unique numeric column ``order``.
+
+    ``frame`` is read three times, so it should be staged. Only the sizes of at most ``MAX_BLOCKS`` blocks are fetched.
+    """
     blocked = frame.withColumn("_block", quantile_blocks(frame, order))
     sizes = dict(blocked.groupBy("_block").count().collect())
     offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)

@@ -8,12 +8,24 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridframe.cli import jobs
+from tests.tables import link, reading
 
 
 def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_shuffled(node) -> list[int]:
+    """The number of rows that each shuffle of an executed plan wrote."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [rows for index in range(children.size()) for rows in rows_shuffled(children.apply(index))]
+
+
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch, session_settings):
     """The plans of everything that a job writes and returns, when nothing is small enough to broadcast."""
@@ -54,6 +66,16 @@ def test_no_pairing_of_all_rows_no_forced_broadcast_and_no_python(plans_of, name
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plans), "a window has no partition"
 
 
+@pytest.mark.parametrize("name", ["regrid_availability", "heat_demand_profiles", "check_timestamp_coverage"])
+def test_copies_of_one_reading_collapse_before_any_shuffle(spark, folder, name):
+    copies = [reading("2009-01-01", 1, dataset=dataset) for dataset in ("vre", "heat")] * 20_000
+    folder.add("hourly_series", copies)
+    folder.add("crosswalk", [link("A", "M", potential=1)])
+    result = jobs()[name](spark, folder.path)
+    assert result.toArrow().num_rows
+    assert 0 < max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 10
+
+
 def test_filters_and_columns_reach_the_scan_of_the_readings(plans_of):
     scan = next(line for line in plans_of("market_demand_gw").splitlines() if "hourly_series" in line)
     assert "EqualTo(dataset,demand)" in scan and "EqualTo(series,load)" in scan
