@@ -17,6 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Helsinki",
         "spark.driver.memory": "8g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
