@@ -51,7 +51,7 @@ def has_dimension(dimension: str, entity_class: str = "entity_class") -> Column:
     return F.expr(" OR ".join(tests))
 
 
-def entity_of(entity_class: str, *names: Column | str) -> Column:
+def entity_of(entity_class: Column | str, *names: Column | str) -> Column:
     """A struct of ``entity_class`` and the ``entity`` that the given name columns spell."""
     return F.named_struct(F.lit("entity_class"), F.lit(entity_class), F.lit("entity"), F.concat_ws("|", *names))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.names import dimensions, elements, without_last_element
+from gridframe.functions.names import dimensions, elements, entity_of, without_last_element
 
 INPUT = "commodity__to_technology"
 OUTPUT = "technology__to_commodity"
@@ -29,18 +29,20 @@ def implied_entities(rows: DataFrame) -> DataFrame:
     Every element is an object of its dimension. A regional entity presupposes the same thing without
     the region, and a conversion presupposes its input flow and its output flow.
     """
-    named = rows.select(*ENTITY_KEY).distinct()
-    parts = named.withColumns({"dimensions": dimensions(), "names": elements(), "stem": without_last_element()})
-    regional = "array_position(dimensions, 'region') = size(dimensions) AND endswith(entity_class, '__region')"
-    conversion = f"entity_class = '{CONVERSION}'"
-    related_classes = f"""array(entity_class, IF({regional}, left(entity_class, length(entity_class) - 8), NULL),
-        IF({conversion}, '{INPUT}', NULL), IF({conversion}, '{OUTPUT}', NULL))"""
-    related = "array(entity, stem, stem, substring_index(entity, '|', -2))"
+    entity_class, stem = F.col("entity_class"), without_last_element()
+    is_regional = entity_class.endswith("__region") & ~entity_class.startswith("region__")
+    is_conversion = entity_class == CONVERSION
+    related = F.array(
+        entity_of(entity_class, "entity"),
+        F.when(is_regional, entity_of(F.regexp_replace(entity_class, "__region$", ""), stem)),
+        F.when(is_conversion, entity_of(INPUT, stem)),
+        F.when(is_conversion, entity_of(OUTPUT, F.substring_index("entity", "|", -2))),
+    )
     # A relationship between relationships has more elements than dimensions, and names no objects of its own.
-    objects = "IF(size(dimensions) = size(names), size(names), 0)"
-    classes = f"concat(slice(dimensions, 1, {objects}), {related_classes})"
-    implied = f"inline(arrays_zip({classes}, concat(slice(names, 1, {objects}), {related}))) AS (entity_class, entity)"
-    return parts.selectExpr("dataset", implied).where("entity_class IS NOT NULL").distinct()
+    names_objects = F.size(dimensions()) == F.size(elements())
+    objects = F.zip_with(dimensions(), elements(), lambda dimension, name: entity_of(dimension, name))
+    implied = F.when(names_objects, F.concat(related, objects)).otherwise(related)
+    return rows.select(*ENTITY_KEY).distinct().select("dataset", F.inline(F.array_compact(implied))).distinct()
 
 
 def remove_objects(rows: DataFrame, dimension: str, names: Sequence[str]) -> DataFrame:
