@@ -14,12 +14,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import gridframe
+from gridframe import analytics, biomass, model, plans, quality, sectors, sources, store, streaming
 from gridframe.model.settings import ModelSettings
 from gridframe.session import build_session
 from gridframe.sources.snapshots import publishing
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (analytics, biomass, model, plans, quality, sectors, sources, store, streaming)
+
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -29,9 +32,12 @@ def _is_job(function: Callable) -> bool:
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every job by name: the package's functions that need only a session and an input folder."""
-    found = pkgutil.walk_packages(gridframe.__path__, "gridframe.")
-    modules = (importlib.import_module(module.name) for module in found)
+    """Every job by name: the functions of the job packages that need only a session and an input folder."""
+    modules = (
+        importlib.import_module(f"{package.__name__}.{module.name}")
+        for package in JOB_PACKAGES
+        for module in pkgutil.iter_modules(package.__path__)
+    )
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
     return {name: function for name, function in functions if _is_job(function)}
 

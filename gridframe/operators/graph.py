@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gridframe.operators.sets import union_sources
 from gridframe.session import release, stage, stage_counting
 
+# A pass in name order collapses a whole star around its lowest vertex, which takes many in random order.
+PASSES_BY_NAME = 2
 HOPS_PER_PASS = 5
 PASSES_BEFORE_SHORTCUTS = 3
 # Gains this small come from adding the same costs in another order, and are not worth passing on.
@@ -31,11 +33,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the one with the lowest hash among itself and its neighbours."""
+    """For each vertex, the lowest among itself and its neighbours: by name in the first passes, then by hash."""
     own = f"struct(xxhash64({seed}, src) AS rank, src AS name)"
     neighbour = f"struct(xxhash64({seed}, dst) AS rank, dst AS name)"
-    best = F.expr(f"min(least({own}, {neighbour})).name AS component")
-    return stage(edges.groupBy(F.expr("src AS vertex"), "graph").agg(best), "leaders")
+    best = "min(least(src, dst))" if seed < PASSES_BY_NAME else f"min(least({own}, {neighbour})).name"
+    return stage(edges.groupBy(F.expr("src AS vertex"), "graph").agg(F.expr(f"{best} AS component")), "leaders")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
