@@ -74,19 +74,15 @@ def _group_copies(documents: DataFrame, width: int) -> DataFrame:
 def _contenders(documents: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The items whose prefix reaches past the shingles that only they hold. No other item can have a partner."""
 
-    def sized_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def find_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         tokens, offsets = _shingle_sets(batch, width)
-        sizes = np.diff(offsets)
-        return tokens.view(np.uint64), owners_of(sizes), np.repeat(sizes, sizes)
-
-    originals = documents.join(ids_of(members.where("doc_id != item")), "doc_id", "left_anti")
-    total = members.where("doc_id = item").agg(F.sum("n_shingles")).first()[0] or 0
-    counts = (
-        shared_slots(originals.select("text", "doc_id"), sized_shingles, total)
-        .groupBy("doc_id")
-        .agg(F.expr("sum(size(slots)) AS shared"), F.expr("bigint(max(slots[0])) AS size"))
-    )
-    return stage(counts.where(f"shared * {threshold.denominator} >= size * {threshold.numerator}"), "contenders")
+        return tokens.view(np.uint64), owners_of(np.diff(offsets)), np.zeros(len(tokens), np.uint8)
+
+    items = members.where("doc_id = item")
+    originals = documents.join(ids_of(members.where("doc_id != item")), "doc_id", "left_anti").select("text", "doc_id")
+    shared = shared_slots(originals, find_shingles, items.agg(F.sum("n_shingles")).first()[0] or 0)
+    enough = f"count * {threshold.denominator} >= n_shingles * {threshold.numerator}"
+    return stage(shared.groupBy("doc_id").count().join(items, "doc_id").where(enough), "contenders")
 
 
 def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -95,8 +91,8 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
     def listed(batch: pa.RecordBatch) -> Columns:
         return {"item": batch["doc_id"], "shingles": to_lists(*_shingle_sets(batch, width))}
 
-    contenders = ids_of(_contenders(documents, members, width, threshold))
-    texts = documents.join(contenders, "doc_id", "left_semi").select("text", "doc_id")
+    contenders = _contenders(documents, members, width, threshold)
+    texts = documents.join(ids_of(contenders), "doc_id", "left_semi").select("text", "doc_id")
     sets = stage(map_slices(texts, lambda parts: map(listed, parts), "item bigint, shingles array<bigint>"), "sets")
     postings = sets.select("item", F.explode("shingles").alias("shingle"))
     frequencies = stage(postings.groupBy("shingle").count().where("count > 1"), "frequencies")
@@ -107,7 +103,7 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
         .groupBy("item")
         .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"), F.expr("min(shingle) AS family"))
     )
-    sizes = members.where("doc_id = item").selectExpr("item", "copies", "n_shingles AS size")
+    sizes = contenders.selectExpr("item", "copies", "n_shingles AS size")
     least_overlap = f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     prefixed = (
         ranked.join(sizes, "item")

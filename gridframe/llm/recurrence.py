@@ -10,21 +10,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gridframe.llm.arrays import run_offsets, times_at_first, to_lists, unpacked
+from gridframe.llm.arrays import run_offsets, times_at_first, unpacked
 from gridframe.llm.frames import Columns, map_groups, map_slices
 from gridframe.llm.words import mix
 
 KEYS_PER_BUCKET = 1_000_000
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 # From a batch of documents: hashed keys, the row of each, and a number of the caller's (its "slot"), in that order.
 KeyFinder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def shared_slots(documents: DataFrame, find_keys: KeyFinder, most_keys: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``slots``, several per document, for all keys that occur more than once.
+    """The ``doc_id`` and ``slot`` of every occurrence of the keys that occur more than once.
 
     This is a sieve. Within a bucket keys are compared by 32 bits, so a few in ten thousand single keys come too.
     """
@@ -32,7 +33,7 @@ def shared_slots(documents: DataFrame, find_keys: KeyFinder, most_keys: int) ->
 
 
 def later_slots(documents: DataFrame, find_keys: KeyFinder, most_keys: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``slots`` for the keys that also occur in a lower document, or in a lower slot."""
+    """The ``doc_id`` and ``slot`` of the keys that also occur in a lower document, or in a lower slot."""
     return _select(documents, find_keys, most_keys, np.uint64, lambda times: times == 0)
 
 
@@ -45,33 +46,44 @@ def _select(
     bucket chosen by document, so a key that a third of all documents hold does not weigh on one task.
     """
     buckets = max(-(-most_keys // KEYS_PER_BUCKET), documents.sparkSession.sparkContext.defaultParallelism)
-    kinds = {"keys": width, "ids": np.int64, "slots": np.int32, "decided": bool}
 
     def scatter(batch: pa.RecordBatch) -> Columns:
         batch = batch.sort_by("doc_id")
         keys, rows, slots = find_keys(batch)
-        ids, times = batch["doc_id"].to_numpy()[rows], times_at_first(keys)
+        ids, times = batch["doc_id"].to_numpy().astype(np.int64)[rows], times_at_first(keys)
         later = np.flatnonzero(times == 0)
         routes = keys >> 32
         routes[later], keys[later] = mix(ids[later]), 0
         routes = (routes % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(routes, kind="stable")
+        keys, notes = keys.astype(width), (2 * slots + wanted(times)).astype(np.uint32)
         cuts = run_offsets(routes[order])
-        packed = {"bucket": routes[order[cuts[:-1]]]}
-        for name, values in zip(kinds, (keys, ids, slots, wanted(times))):
-            values = values.astype(kinds[name], copy=False)[order]
-            packed[name] = [values[start:end].tobytes() for start, end in zip(cuts[:-1], cuts[1:])]
-        return packed
+        parcels = [order[start:end] for start, end in zip(cuts[:-1], cuts[1:])]
+        return {
+            "bucket": routes[order[cuts[:-1]]],
+            "keys": [keys[parcel].tobytes() for parcel in parcels],
+            "senders": [_pack(ids[parcel], notes[parcel]) for parcel in parcels],
+        }
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         bucket = pa.Table.from_batches(batches)
-        keys, ids, slots, decided = (unpacked(bucket[name], kind) for name, kind in kinds.items())
+        keys, sizes = unpacked(bucket["keys"], width), pc.binary_length(bucket["keys"]).to_numpy() // width().itemsize
+        ids, notes = map(np.concatenate, zip(*map(_unpack, bucket["senders"].to_pylist(), sizes.tolist())))
         # A document lies in one slice, so its slots are in order already.
         order = np.argsort(ids, kind="stable")
-        hits = order[decided[order] | wanted(times_at_first(keys[order]))]
-        cuts = run_offsets(ids[hits])
-        yield {"doc_id": ids[hits[cuts[:-1]]], "slots": to_lists(slots[hits], cuts)}
+        hits = order[(notes[order] % 2 == 1) | wanted(times_at_first(keys[order]))]
+        yield {"doc_id": ids[hits], "slot": notes[hits] // 2}
 
-    schema = "bucket int, " + ", ".join(f"{name} binary" for name in kinds)
+    schema = "bucket int, keys binary, senders binary"
     scattered = map_slices(documents, lambda batches: map(scatter, batches), schema, _SLICE_BYTES)
-    return map_groups(scattered, "bucket", gather, "doc_id bigint, slots array<int>")
+    return map_groups(scattered, "bucket", gather, "doc_id bigint, slot int")
+
+
+def _pack(ids: np.ndarray, notes: np.ndarray) -> bytes:
+    """Rising ids shrink to a few bits each if their differences are compressed."""
+    return pa.compress(np.diff(ids, prepend=0).tobytes() + notes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    raw = pa.decompress(packed, 12 * size, "zstd", asbytes=True)
+    return np.frombuffer(raw, np.int64, size).cumsum(), np.frombuffer(raw[8 * size :], np.uint32)

@@ -71,7 +71,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     texts = documents.select("text", "doc_id")
     most_words = text_bytes(texts) // 2
     spans = _repeated_paragraphs(texts, most_words, settings).union(_repeated_runs(texts, most_words, settings))
-    merged = "struct(flatten(collect_list(starts)) AS starts, flatten(collect_list(ends)) AS ends) AS removed_spans"
+    merged = "struct(collect_list(start) AS starts, collect_list(end) AS ends) AS removed_spans"
     cuts = stage(spans.groupBy("doc_id").agg(F.expr(merged)), "cuts")
 
     ids, documents = ids_of(cuts), documents.drop("removed_words", "removed_spans")
@@ -84,8 +84,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
 
 def _by_document(slots: DataFrame) -> DataFrame:
-    distinct = slots.select("doc_id", F.explode("slots").alias("slot"))
-    return stage(distinct.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "slots")
+    return stage(slots.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "slots")
 
 
 def _batch_places(words: Words, places: pa.Array) -> np.ndarray:
@@ -142,15 +141,15 @@ def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSett
     """Word spans of the paragraphs that are not the first of their component."""
     paragraphs = _colliding_paragraphs(texts, most_words, settings)
     distinct = paragraphs.select("item", "tokens", "keys").dropDuplicates(["item"])
-    sets = stage(distinct.selectExpr("*", "1L AS copies", "bigint(size(tokens)) AS size", "tokens[0] AS family"), "sets")
+    traits = "1L AS copies", "bigint(size(tokens)) AS size", "tokens[0] AS family"
+    sets = stage(distinct.selectExpr("*", *traits), "sets")
     components = link_components(sets, exact_ratio(settings.threshold))
     placed = paragraphs.join(components, "item", "left")
     placed = stage(placed.selectExpr("doc_id", "start", "end", "nvl(component, item) AS component"), "placed")
     release(paragraphs)
     release(sets)
     keepers = stage(placed.groupBy("component").agg(F.expr("min(struct(doc_id, start)) AS keeper")), "keepers")
-    later = placed.join(keepers, "component").where("struct(doc_id, start) != keeper")
-    return later.selectExpr("doc_id", "array(start) AS starts", "array(end) AS ends")
+    return placed.join(keepers, "component").where("struct(doc_id, start) != keeper").select("doc_id", "start", "end")
 
 
 def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +186,7 @@ def _repeated_runs(texts: DataFrame, most_words: int, settings: RepeatSettings)
     recurring = _by_document(shared_slots(texts, distinct_anchors, most_words * 4 // width))
     most_windows = (recurring.agg(F.sum(F.size("slots"))).first()[0] or 0) * (width // 2 + 1)
     later = later_slots(with_details(texts, recurring), anchored_windows, most_windows)
-    return later.selectExpr("doc_id", "slots AS starts", f"transform(slots, slot -> slot + {width}) AS ends")
+    return later.selectExpr("doc_id", "slot AS start", f"slot + {width} AS end")
 
 
 def _cut_words(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:
