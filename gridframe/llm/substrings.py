@@ -71,7 +71,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     texts = documents.select("text", "doc_id")
     most_words = text_bytes(texts) // 2
     spans = _repeated_paragraphs(texts, most_words, settings).union(_repeated_runs(texts, most_words, settings))
-    merged = "struct(collect_list(start) AS starts, collect_list(end) AS ends) AS removed_spans"
+    merged = "struct(flatten(collect_list(starts)) AS starts, flatten(collect_list(ends)) AS ends) AS removed_spans"
     cuts = stage(spans.groupBy("doc_id").agg(F.expr(merged)), "cuts")
 
     ids, documents = ids_of(cuts), documents.drop("removed_words", "removed_spans")
@@ -149,7 +149,8 @@ def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSett
     release(paragraphs)
     release(sets)
     keepers = stage(placed.groupBy("component").agg(F.expr("min(struct(doc_id, start)) AS keeper")), "keepers")
-    return placed.join(keepers, "component").where("struct(doc_id, start) != keeper").select("doc_id", "start", "end")
+    later = placed.join(keepers, "component").where("struct(doc_id, start) != keeper")
+    return stage(later.selectExpr("doc_id", "array(start) AS starts", "array(end) AS ends"), "spans")
 
 
 def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +187,9 @@ def _repeated_runs(texts: DataFrame, most_words: int, settings: RepeatSettings)
     recurring = _by_document(shared_slots(texts, distinct_anchors, most_words * 4 // width))
     most_windows = (recurring.agg(F.sum(F.size("slots"))).first()[0] or 0) * (width // 2 + 1)
     later = later_slots(with_details(texts, recurring), anchored_windows, most_windows)
-    return later.selectExpr("doc_id", "slot AS start", f"slot + {width} AS end")
+    slots = later.groupBy("doc_id").agg(F.expr("sort_array(collect_list(slot)) AS slots"))
+    starts, lasts = (f"filter(slots, (slot, i) -> NOT get(slots, i {step}) <=> slot {step})" for step in ("- 1", "+ 1"))
+    return slots.selectExpr("doc_id", f"{starts} AS starts", f"transform({lasts}, slot -> slot + {width}) AS ends")
 
 
 def _cut_words(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:
