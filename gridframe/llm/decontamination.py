@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import covered, owners_of, places_in, ranges, run_offsets, segment_sums, tally
-from gridframe.llm.frames import Columns, identified, ids_of, map_slices
+from gridframe.llm.frames import Columns, identified, ids_of, map_slices, text_bytes
 from gridframe.llm.wand import BlockMaxIndex
 from gridframe.llm.words import Words, sequence_hashes
 from gridframe.session import stage
@@ -70,7 +70,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings =
     """
     items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
     items = stage(items.withColumn("key", F.monotonically_increasing_id()), "items")
-    shards = (items.agg(F.sum(F.octet_length(F.concat_ws("", "question", "answer")))).first()[0] or 0) // SHARD_BYTES + 1
+    shards = text_bytes(items.selectExpr("concat_ws('', question, answer) AS text")) // SHARD_BYTES + 1
     postings, schema = _postings(items, settings), ", ".join(map(" ".join, _MATCHES.items()))
 
     def search_shard(number: int) -> DataFrame:
@@ -150,7 +150,8 @@ class _Searcher:
         terms = places_in(self.index.terms, hashes.view(np.int64))
         terms, first = terms[terms >= 0], first[terms >= 0]
         place = first - words.offsets[np.searchsorted(words.offsets, first, "right") - 1]
-        starts, shared = first - place % PASSAGE_STRIDE, (place >= PASSAGE_STRIDE) & (place % PASSAGE_STRIDE < UNIT_TERMS)
+        passage, within = np.divmod(place, PASSAGE_STRIDE)
+        starts, shared = first - within, (passage > 0) & (within < UNIT_TERMS)
         cells = np.append(starts, starts[shared] - PASSAGE_STRIDE) << 32 | np.append(terms, terms[shared])
         starts, terms = np.divmod(tally(cells)[0], 1 << 32)
 

@@ -97,7 +97,9 @@ def _class_pairs(shards: DataFrame, classes: np.ndarray) -> np.ndarray:
     return unpacked(partial_pairs, np.float64).reshape(-1, size, size).sum(axis=0)
 
 
-def _moves(start: np.ndarray, start_pairs: np.ndarray, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _moves(
+    start: np.ndarray, start_pairs: np.ndarray, turn: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The best class for each word whose turn it is. Two passes in a row reach every word."""
     due = mix(np.arange(len(start)) + turn // 2 * len(start)) % 2 == turn % 2
     due[-FIXED:] = False

@@ -26,7 +26,12 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 # Action, host and path of the rules that apply unless others are given.
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -51,7 +56,9 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "held_out", "nearest_lang AS lang_pred", "cosine AS score", "rejected")
 
 
-def similar_documents(spark: SparkSession, input_dir: str, shingle_words: int = 4, threshold: float = 0.85) -> DataFrame:
+def similar_documents(
+    spark: SparkSession, input_dir: str, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
     """Every document's group of near copies and its number of links."""
     return jaccard_join(read_corpus(spark, input_dir), shingle_words, threshold)
 
@@ -110,5 +117,8 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
         F.expr("max(greatest(question_overlap, answer_overlap)) AS overlap"),
     )
     return documents.join(leaks, "doc_id", "left").selectExpr(
-        "doc_id", "overlap IS NOT NULL AS contaminated", "nvl(item_ids, array()) AS item_ids", "nvl(overlap, 0) AS overlap"
+        "doc_id",
+        "overlap IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(overlap, 0) AS overlap",
     )

@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 FEATURE_BITS = 15
 MAX_CENTROIDS = 1024
+# Texts much longer or shorter than those of the sample lie a little farther out, so a radius is widened.
+COSINE_SLACK = 0.8
 
 _FEATURES = 1 << FEATURE_BITS
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
@@ -47,7 +49,7 @@ def fit_languages(
     """Learn from ``text`` and ``lang``; rows without a language or a letter are ignored.
 
     Document frequencies are counted over all rows. Each language's centroids are fitted to at most ``sample_size``
-    of its distinct texts, and its radius takes in the share ``coverage`` of them. The model goes to every task, so
+    of its distinct texts, and its radius is set by the share ``coverage`` of them. The model goes to every task, so
     more than ``MAX_CENTROIDS`` in all are refused.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
@@ -68,7 +70,7 @@ def fit_languages(
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         texts = pa.Table.from_batches(batches).sort_by("draw")
         means, cosines = _spherical_k_means(from_lists(texts["features"])[0], *from_lists(texts["weights"]), centroids)
-        radius = 1 - np.quantile(cosines, 1 - coverage, method="lower")
+        radius = 1 - COSINE_SLACK * np.quantile(cosines, 1 - coverage, method="lower")
         yield {"lang": [texts["lang"][0].as_py()] * len(means), "mean": list(means), "radius": [radius] * len(means)}
 
     cutoff = F.create_map(*(F.lit(value) for row in known for value in row)).cast("map<string, bigint>")[F.col("lang")]

@@ -65,7 +65,7 @@ def fit_class_model(
         return count_neighbours(*_pairs(places_in(head[:clustered], hashes), offsets, clustered), clustered + FIXED)
 
     partial_counts = map_slices(texts, lambda parts: map(count_pairs, parts), NEIGHBOUR_COUNTS, _SLICE_BYTES)
-    start = np.append(np.minimum(ranks[:clustered], word_classes - 1), word_classes + np.arange(FIXED))
+    start = np.append(ranks[:clustered] % word_classes, word_classes + np.arange(FIXED))
     classes, pairs = exchange(partial_counts, start, passes)
 
     distinct_words, ends = vocabulary.count(), int(pairs[:, -1].sum())

@@ -11,6 +11,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -127,10 +128,11 @@ def _listed_features(texts: pa.Array, tags: pa.Array) -> Columns:
 
 
 def _train_shard(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One pass of AdaGrad on the logistic loss."""
+    """One pass of AdaGrad on the logistic loss. A small shard is gone through until it has had a full one's steps."""
     examples = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("label", "ascending")])
     parameters, squares = start.copy(), np.full_like(start, 0.01)
-    for first in range(0, len(examples), BATCH_SIZE):
+    firsts = range(0, len(examples), BATCH_SIZE)
+    for first in islice(cycle(firsts), max(len(firsts), EXAMPLES_PER_SHARD // BATCH_SIZE)):
         batch = examples.slice(first, BATCH_SIZE)
         (features, offsets), values = from_lists(batch["features"]), from_lists(batch["values"])[0]
         chances, sums = predict(parameters, features, values, offsets)
