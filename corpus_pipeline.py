@@ -32,8 +32,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     cut = F.col("removed_words") > 0
     n_chars = F.when(cut, F.length("text")).otherwise(F.col("rest.n_chars"))
-    kept = cleaned.where(~cut | F.col("text").rlike(r"\S")).withColumn("rest", F.col("rest").withField("n_chars", n_chars))
-    return kept.select("text", "rest.*").select(*docs.columns)
+    cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return cleaned.where(~cut | F.col("text").rlike(r"\S")).select("text", "rest.*").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
