@@ -16,6 +16,7 @@ from gridframe.llm.quality_model import fit_quality, score_quality
 from gridframe.llm.quality_rules import fit_line_labeller, judge_quality
 from gridframe.llm.substrings import remove_repeats
 from gridframe.llm.urls import ALLOW, BLOCK, declared_aliases, judge_urls
+from gridframe.operators.sets import constant_rows
 from gridframe.sources.tables import table_path
 
 SCHEMAS = {
@@ -76,12 +77,18 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select("doc_id", unseen, "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
-def url_verdicts(spark: SparkSession, input_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
-    """Allow or block for every page, by the rules and by the canonical links and redirects that the pages declare."""
+def url_verdicts(
+    spark: SparkSession,
+    input_dir: str,
+    rules: Sequence[tuple[str, str, str]] = URL_RULES,
+    redirects: DataFrame | None = None,
+) -> DataFrame:
+    """Allow or block for every page, by the rules, the aliases that the pages declare and a log of ``redirects``."""
     pages = read_corpus(spark, input_dir, "pages")
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    table = spark.range(1).select(F.inline(listed.cast("array<struct<action: string, host: string, path: string>>")))
-    judged = judge_urls(pages.select("page_id", "url"), table, declared_aliases(pages))
+    listed = ({"action": action, "host": host, "path": path} for action, host, path in rules)
+    table = constant_rows(spark, "action string, host string, path string", listed)
+    aliases = declared_aliases(pages).unionByName(redirects) if redirects else declared_aliases(pages)
+    judged = judge_urls(pages.select("page_id", "url"), table, aliases)
     return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
 
 

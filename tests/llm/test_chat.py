@@ -78,6 +78,6 @@ def test_threads_keep_every_row_and_no_text_can_forge_a_turn(spark):
 def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
     chance = random.Random(4)
     texts = ["".join(chance.choices("<|\\>$1a\n", k=chance.randrange(9))) for _ in range(3000)]
-    escaped = escape(F.col("text"))
-    for text, safe, back in frame(spark, "text string", zip(texts)).select("text", escaped, unescape(escaped)).collect():
+    rows, escaped = frame(spark, "text string", zip(texts)), escape(F.col("text"))
+    for text, safe, back in rows.select("text", escaped, unescape(escaped)).collect():
         assert back == text and "<|" not in safe and (safe == text or re.search(r"<\\*\|", text))

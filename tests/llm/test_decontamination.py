@@ -40,7 +40,8 @@ def test_the_job_finds_what_comparing_everything_finds(spark, medium_dir):
     found = by_id(jobs.benchmark_leaks(spark, medium_dir).join(jobs.read_corpus(spark, medium_dir), "doc_id"))
     for row in found.values():
         held = set(runs(row["text"], 5))
-        covered = {key: {at + n for at, run in enumerate(own) if run in held for n in range(5)} for key, own in items.items()}
+        starts = {key: [at for at, run in enumerate(own) if run in held] for key, own in items.items()}
+        covered = {key: {at + step for at in starts[key] for step in range(5)} for key in items}
         assert row["item_ids"] == sorted(key for key in items if 2 * len(covered[key]) >= len(items[key]) + 4)
     assert 5 < sum(row["contaminated"] for row in found.values()) < 100
 

@@ -30,7 +30,7 @@ from tests.test_recovery import losing_shuffle_output
 def mixed_corpus() -> list[str | None]:
     """A large loose family, small ones, a drifting chain, copies, a common passage, a long text and odd rows."""
     texts = [edited(prose(90, "large"), number % 5, number) for number in range(120)]
-    texts += [edited(prose(20 + 9 * kind, kind), number % 3, (kind, number)) for kind in range(15) for number in range(4)]
+    texts += [edited(prose(20 + 9 * kind, kind), n % 3, (kind, n)) for kind in range(15) for n in range(4)]
     texts += [" ".join(prose(400, "chain").split()[start : start + 100]) for start in range(0, 150, 5)]
     texts += [f"{prose(40, 'common')} {prose(number % 9, ('own', number))}" for number in range(40)]
     texts += [prose(9000, "long"), edited(prose(9000, "long"), 20, 0), "Two Words", "two  words", "É b", "é b"]

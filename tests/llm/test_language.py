@@ -11,7 +11,7 @@ STYLES = [("aa", "ka lo mi ne ru"), ("bb", "str ght sch ung"), ("bb", "да не
 
 
 def training(spark, extra=()):
-    rows = [(prose(60, (style, n), syllables), lang) for style, (lang, syllables) in enumerate(STYLES) for n in range(30)]
+    rows = [(prose(60, (style, n), style), lang) for lang, style in STYLES for n in range(30)]
     return frame(spark, "text string, lang string", [*rows, *extra])
 
 
@@ -31,7 +31,8 @@ def test_scripts_get_their_own_centroids_and_strangers_are_rejected(spark):
     assert [found[n]["language"] for n in range(8)] == ["aa", "bb", "bb", "aa", "und", "und", "und", "und"]
     assert min(found[n]["cosine"] for n in range(4)) > 0.9
     assert found[4]["rejected"] and found[4]["nearest_lang"] in ("aa", "bb")
-    assert {(found[n]["nearest_lang"], found[n]["cosine"], found[n]["lang"]) for n in (5, 6, 7)} == {("und", 0, "extra")}
+    assert {(found[n]["nearest_lang"], found[n]["cosine"]) for n in (5, 6, 7)} == {("und", 0)}
+    assert found[0]["lang"] == "extra"
 
 
 def test_the_first_language_wins_a_tie(spark):

@@ -34,7 +34,7 @@ def input_dir(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect(spark, input_dir):
     found = by_id(corpus_pipeline.run(spark, input_dir).withColumn("text", decode("ids", load_model())))
-    assert {doc_id: row["text"] for doc_id, row in found.items()} == {n: left for n, (_, left) in enumerate(CASES) if left}
+    assert {n: row["text"] for n, row in found.items()} == {n: left for n, (_, left) in enumerate(CASES) if left}
 
 
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)

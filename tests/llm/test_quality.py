@@ -78,7 +78,8 @@ def test_the_sum_of_squares_identity_gives_all_pairwise_interactions():
     chance = np.random.default_rng(2)
     parameters, features, values = chance.normal(0, 0.4, (30, 5)), chance.permutation(30)[:9], chance.random(9)
     terms = [(parameters[feature], value) for feature, value in zip(features, values)]
-    margin = sum(row[0] * x for row, x in terms) + sum(a[1:] @ b[1:] * x * y for (a, x), (b, y) in combinations(terms, 2))
+    margin = sum(row[0] * x for row, x in terms)
+    margin += sum(a[1:] @ b[1:] * x * y for (a, x), (b, y) in combinations(terms, 2))
     assert predict(parameters, features, values, np.array([0, 9]))[0] == pytest.approx([1 / (1 + np.exp(-margin))])
 
 

@@ -19,7 +19,8 @@ RULES, ALIASES = "action string, host string, path string", "url string, target
 def plain_verdict(url):
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda letter: letter[0].lower(), parts[1]), parts[2]) if parts else ("", "")
-    fitting = [(h + p, action) for action, h, p in jobs.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    on_host = [rule for rule in jobs.URL_RULES if f".{host}".endswith(f".{rule[1]}")]
+    fitting = [(suffix + prefix, action) for action, suffix, prefix in on_host if path.startswith(prefix)]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
 
 
@@ -71,7 +72,8 @@ def test_pages_declare_canonical_links_and_redirects(spark):
         None,
     ]
     found = declared_aliases(frame(spark, "url string, html string", (("http://a.test/x/y", body) for body in bodies)))
-    assert rows_of(found, "target") == bag(zip(["http://a.test/one?a=1&b=2", "http://a.test/x/two", "http://b.test/three"]))
+    targets = ["http://a.test/one?a=1&b=2", "http://a.test/x/two", "http://b.test/three"]
+    assert rows_of(found, "target") == bag(zip(targets))
 
 
 def test_links_resolve_as_in_the_standard_library(spark):
