@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gridframe.operators.entities import ENTITY_KEY, implied_entities
 from gridframe.operators.sets import constant_rows, union_sources
-from gridframe.session import run_together
+from gridframe.session import run_together, scratch_scope
 from gridframe.sources.snapshots import Snapshot, publishing
-from gridframe.sources.tables import read_tables
+from gridframe.sources.tables import read_tables, table_versions
 from gridframe.store.rows import POINT_TYPES
 
 
@@ -44,11 +44,15 @@ def stage_view(*columns: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class SectorData:
-    """What an import computes: values step by step, entities that exist even without values, and reports."""
+    """What an import computes: values step by step, entities that exist even without values, and reports.
+
+    With ``fully_declared`` the declarations name every entity, so the values need not be read again to list them.
+    """
 
     values: Sequence[DataFrame]
     declarations: Sequence[DataFrame] = ()
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
+    fully_declared: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,10 +66,15 @@ class SectorImport:
     hourly: bool = False
     partition_by: tuple[str, ...] = ()
 
-    def stamp(self, version: str, weather_years: Sequence[int] = ()) -> dict[str, object]:
+    def stamp(self, spark: SparkSession, input_dir: str, version: str, weather_years: Sequence[int]) -> dict:
         """The facts that tell whether a published dataset is the one asked for."""
-        return {"data_version": f"v_{version}", "weather_years": sorted(weather_years) if self.hourly else []}
+        return {
+            "data_version": f"v_{version}",
+            "weather_years": sorted(weather_years) if self.hourly else [],
+            "inputs": table_versions(spark, input_dir, *self.tables),
+        }
 
+    @scratch_scope()
     def publish(
         self,
         spark: SparkSession,
@@ -78,15 +87,17 @@ class SectorImport:
         """Replace the dataset by new tables ``values``, ``entities`` and ``alternatives`` and the job's reports."""
         if self.hourly:
             options["weather_years"] = weather_years
+        stamp = self.stamp(spark, input_dir, version, weather_years)
         data = self.build(*read_tables(spark, input_dir, *self.tables), **options)
-        with publishing(spark, output_dir, self.name, **self.stamp(version, weather_years)) as snapshot:
+        with publishing(spark, output_dir, self.name, **stamp) as snapshot:
             reports = (partial(snapshot.report, name, findings) for name, findings in data.reports.items())
             run_together(spark, partial(self._write_dataset, snapshot, data), *reports)
         return snapshot
 
     def _write_dataset(self, snapshot: Snapshot, data: SectorData) -> None:
         values = snapshot.write_parts("values", data.values, POINT_TYPES, self.partition_by)
-        named = union_sources(*(rows.select(*ENTITY_KEY) for rows in (values, *data.declarations)))
+        naming = data.declarations if data.fully_declared else (values, *data.declarations)
+        named = union_sources(*(rows.select(*ENTITY_KEY) for rows in naming))
         # Nearly all rows are in Base. Asking for the others lets Parquet skip those rows unread.
         alternatives = values.select("alternative")
         used = alternatives.where("alternative != 'Base'").union(alternatives.where("alternative = 'Base'").limit(1))

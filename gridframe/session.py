@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -27,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,6 +75,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     frame.write.mode("append").parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _staged_folders[staged] = folder
+    _scope.get([]).append(staged)
     return staged
 
 
@@ -82,6 +86,19 @@ def release(staged: DataFrame) -> None:
         files.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release whatever is staged inside the block when it ends. For steps whose results are all published."""
+    staged: list[DataFrame] = []
+    outer = _scope.set(staged)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for frame in staged:
+            release(frame)
+
+
 def stage_counting(frame: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`stage`, also counting the rows that meet ``condition`` during the same pass."""
     seen = Observation()
@@ -95,7 +112,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any], workers: int
     Results come back in the order given. A failure is raised once the other actions have ended.
     """
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

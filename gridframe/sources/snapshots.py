@@ -71,6 +71,10 @@ class Snapshot:
         if seen.get["findings"]:
             log.warning("%s: %d rows, see %s", table, seen.get["findings"], self.folder(table))
 
+    def report_together(self, **findings: DataFrame) -> None:
+        """Write independent reports side by side."""
+        run_together(self.spark, *(partial(self.report, table, rows) for table, rows in findings.items()))
+
     def export_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV files with a header, for tools outside Spark."""
         frame.write.partitionBy(*partition_by).csv(self.folder(name), header=True, escape='"')
@@ -81,13 +85,15 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(self.folder(table)).drop("part")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder of the output holds, in alphabetical order; nothing if it does not exist."""
+    files, location = hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(location)) if files.exists(location) else []
+
+
 def _folders(spark: SparkSession, root: str) -> list[str]:
     """The names of all snapshot folders under ``root``, published or not, newest first."""
-    files, location = hadoop_path(spark, root)
-    if not files.exists(location):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(filter(_FOLDER_NAME.fullmatch, names), reverse=True)
+    return list(filter(_FOLDER_NAME.fullmatch, reversed(names_in(spark, root))))
 
 
 def _publish(snapshot: Snapshot) -> None:
@@ -102,13 +108,17 @@ def _publish(snapshot: Snapshot) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, output_dir: str | None, name: str, **facts: Any) -> Iterator[Snapshot]:
+def publishing(
+    spark: SparkSession, output_dir: str | None, name: str, after: Snapshot | None = None, **facts: Any
+) -> Iterator[Snapshot]:
     """A new snapshot of ``name`` that becomes visible only if the block ends without an error.
 
     Without ``output_dir`` it goes to scratch space and lasts as long as the application.
+    A caller that knows the newest snapshot can pass it as ``after``, which saves listing all earlier ones.
     """
     root = f"{output_dir or scratch_folder(spark, 'output')}/{name}"
-    number = max((int(folder[:8]) for folder in _folders(spark, root)), default=0) + 1
+    earlier = [after.path.rpartition("/")[2]] if after else _folders(spark, root)
+    number = max((int(folder[:8]) for folder in earlier), default=0) + 1
     snapshot = Snapshot(spark, f"{root}/{number:08d}-{uuid.uuid4().hex[:8]}", facts=facts)
     yield snapshot
     _publish(snapshot)
@@ -128,6 +138,15 @@ def history(spark: SparkSession, output_dir: str, name: str) -> Iterator[Snapsho
             yield Snapshot(spark, path, described["schemas"], described["facts"])
 
 
+def read_history(snapshot: Snapshot, table: str) -> DataFrame:
+    """The rows of ``table`` in all published snapshots of the same name. Spark matches the files to their markers."""
+    spark, root = snapshot.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", snapshot.path.rpartition("/")[0])
+    folder = F.regexp_extract("_metadata.file_path", f".*/({_FOLDER_NAME.pattern})/", 1).alias("_folder")
+    published = spark.read.text(f"{root}/*/{MARKER}", wholetext=True).select(folder)
+    rows = spark.read.schema(snapshot.read(table).schema).parquet(f"{root}/*/{table}")
+    return rows.select("*", folder).join(published, "_folder", "left_semi").drop("_folder")
+
+
 def latest(spark: SparkSession, output_dir: str, name: str) -> Snapshot | None:
     """The newest published snapshot of ``name``, if there is one."""
     return next(history(spark, output_dir, name), None)

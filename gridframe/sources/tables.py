@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.operators.sets import constant_rows
+from gridframe.session import hadoop_path
+
 SCHEMAS = {
     "hourly_series": """reading_id bigint, dataset string, series string, region_code string, file_year int,
         line_no int, ts timestamp_ntz, utc_offset_min int, amount double, received_at timestamp_ntz""",
@@ -33,7 +36,12 @@ SCHEMAS = {
         target_class string, target_param string, positions string, factor double, weight string,
         const_amount double, const_text string""",
     "source_files": "file_path string, modified_at timestamp_ntz, payload binary",
+    "sea_landings": "row_id bigint, basin_code string, zone_code string",
+    "zone_sizes": "row_id bigint, zone_code string, country string, area double, potential double, capacity double",
+    "power_fuels": "row_id bigint, technology string, commodity string, plant_set string",
 }
+# These count as empty if the input folder lacks them.
+OPTIONAL_TABLES = ("sea_landings", "zone_sizes", "power_fuels")
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -41,8 +49,27 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether the input folder holds the table."""
+    files, location = hadoop_path(spark, table_path(input_dir, name))
+    return files.exists(location)
+
+
+def table_versions(spark: SparkSession, input_dir: str, *names: str) -> list[str]:
+    """Place, size, file count and time of each table that exists, to tell whether work was done on this input."""
+    versions = []
+    for files, location in (hadoop_path(spark, table_path(input_dir, name)) for name in names):
+        if files.exists(location):
+            status, content = files.getFileStatus(location), files.getContentSummary(location)
+            facts = status.getPath(), content.getLength(), content.getFileCount(), status.getModificationTime()
+            versions.append(" ".join(map(str, facts)))
+    return versions
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input table."""
+    if name in OPTIONAL_TABLES and not has_table(spark, input_dir, name):
+        return constant_rows(spark, SCHEMAS[name], [])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 

@@ -22,6 +22,9 @@ ALWAYS_FILLED = {
     "biomass_release": "type_code nuts3 nuts2 nuts1 nuts0 category subcategory scenario unit_name main_category",
     "sector_store": "dataset entity_class elements",
     "model_config": "kind item enabled",
+    "sea_landings": "row_id basin_code zone_code",
+    "zone_sizes": "row_id zone_code country",
+    "power_fuels": "row_id technology plant_set",
 }
 # Rows that agree in these columns are exact copies.
 COPY_KEYS = {

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from gridframe.cli import main
 from gridframe.plans.refresh import refresh_all_sectors
+from gridframe.sectors.biomass_supply import import_biomass_supply
 from gridframe.sectors.commodities import import_commodities
 from gridframe.session import CHECKPOINT_DIR, shared_dir, stage
 from gridframe.sources.snapshots import current, history, latest
-from gridframe.store.edits import upsert_values
+from gridframe.store.edits import cascade_delete, upsert_values
 from tests.stopping import stopped_before_writing
-from tests.tables import bag, cells, rows_of
+from tests.tables import bag, cells, point, rows_of
 
 
 def test_a_stopped_import_leaves_the_previous_one_and_a_finished_one_replaces_it(spark, small_dir, folder, output_dir):
@@ -54,6 +56,28 @@ def test_a_stopped_merge_leaves_the_old_table_and_merging_again_changes_nothing(
     assert rows_of(upsert_values(spark, small_dir, output_dir).drop("outcome")) == merged
 
 
+def test_each_edit_keeps_the_earlier_ones(spark, folder, output_dir):
+    prices = [point("power", "commodity", name, "price", 1) for name in ("steam", "heat", "elec")]
+    folder.add("sector_store", [*prices, point("power_edits", "commodity", "elec", "price", 2)])
+    upsert_values(spark, folder.path, output_dir)
+    cascade_delete(spark, folder.path, output_dir, "power", ["steam"])
+    left = cascade_delete(spark, folder.path, output_dir, "power", ["heat"])
+    assert rows_of(left, "entity", "amount") == bag([("elec", 2)])
+
+
+def test_a_refresh_notices_changed_input(spark, folder, output_dir):
+    for count, name in enumerate(["peat", "wood"], 1):
+        folder.add("catalogue_cells", cells("commodities", {"co2": 1}, item=name))
+        assert refresh_all_sectors(spark, folder.path, output_dir, sectors=["commodities"]).first().row_count == count
+
+
+def test_a_job_that_has_published_leaves_no_scratch_folder(spark, small_dir, output_dir):
+    scratch = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    assert not import_biomass_supply(spark, small_dir, output_dir).isEmpty()
+    assert set(scratch.iterdir()) == before
+
+
 def test_unknown_sectors_are_refused(spark, small_dir):
     with pytest.raises(ValueError, match="Unknown sectors"):
         refresh_all_sectors(spark, small_dir, sectors=["fusion"])
