@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", help="data version of an import")
     parser.add_argument("--weather-years", type=int, nargs="+", help="years of hourly data to import")
     parser.add_argument("--sectors", nargs="+", help="sectors to refresh")
+    parser.add_argument("--level", help="geographic level of a model, network or map")
+    parser.add_argument("--edits", dest="edits_dir", help="output folder of edits that a model build should use")
+    parser.add_argument("--batch-bytes", type=int, help="most input that a stream takes in one batch")
     parser.add_argument("--settings", type=Path, help="JSON file with the settings of a model build")
     return parser
 

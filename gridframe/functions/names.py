@@ -56,7 +56,7 @@ def entity_of(entity_class: Column | str, *names: Column | str) -> Column:
     return F.named_struct(F.lit("entity_class"), F.lit(entity_class), F.lit("entity"), F.concat_ws("|", *names))
 
 
-def node_commodity(node: str) -> Column:
+def node_commodity(node: Column | str) -> Column:
     """The commodity of a model node: its name up to the first ``_``, or all of a global node's name."""
     return F.substring_index(node, "_", 1)
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.names import has_dimension
+from gridframe.model.geography import Geography
 from gridframe.model.settings import SECTORS, Resolution
 from gridframe.operators.joins import skew_tolerant
-from gridframe.operators.regrid import WEIGHTS, between_levels, crosswalk_links, source_counts
+from gridframe.operators.regrid import source_counts
 from gridframe.operators.sets import first_per_key
 from gridframe.session import stage_together
-from gridframe.sources.tables import read_tables
+from gridframe.sources.tables import read_table
 from gridframe.store.rows import read_store
 
 CHOICE_KINDS = ("country", "commodity", "network", "technology", "storage", "vehicle")
@@ -32,26 +33,29 @@ def onshore_regions(geo_regions: DataFrame, config: DataFrame, level: str) -> Da
 
 @dataclass
 class ModelInputs:
-    """The sector datasets, the user's choices and rules, and the geography at one resolution."""
+    """The sector datasets, the user's choices and rules, and the geography at one resolution.
+
+    ``versions`` names the data behind these frames, so that a restarted build can tell whether it has changed.
+    """
 
     store: DataFrame
     config: DataFrame
-    geo_regions: DataFrame
-    crosswalk: DataFrame
+    geography: Geography
     resolution: Resolution = Resolution()
+    versions: tuple[str, ...] = ()
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str, store: DataFrame | None = None) -> ModelInputs:
         """The tables in ``input_dir``, optionally with sector datasets from elsewhere."""
-        others = read_tables(spark, input_dir, "model_config", "geo_regions", "crosswalk")
-        return cls(read_store(spark, input_dir) if store is None else store, *others)
+        store = read_store(spark, input_dir) if store is None else store
+        return cls(store, read_table(spark, input_dir, "model_config"), Geography.read(spark, input_dir))
 
     def choices(self, kind: str) -> DataFrame:
         """The configuration rows of one kind; ``item`` is unique among them."""
         return self.config.where(f"kind = '{kind}'")
 
     def _features(self, *levels: str) -> DataFrame:
-        return self.geo_regions.where(F.col("geo_level").isin(*levels))
+        return self.geography.regions.where(F.col("geo_level").isin(*levels))
 
     @cached_property
     def region_free(self) -> DataFrame:
@@ -61,21 +65,21 @@ class ModelInputs:
     @cached_property
     def onshore(self) -> DataFrame:
         """The ``region_code`` of each model region on land."""
-        return onshore_regions(self.geo_regions, self.config, self.resolution.target)
+        return onshore_regions(self.geography.regions, self.config, self.resolution.target)
 
     @cached_property
     def regions(self) -> DataFrame:
         """The model regions on land and at sea, with the ``onshore_region`` where their power arrives.
 
-        A sea region lands in the first onshore region that the crosswalk lists for it; without one it is left out.
+        A sea region lands in the first onshore region that is listed for it; without one it is left out.
         """
         land, sea = self.resolution.target, self.resolution.sea_target
         listed = first_per_key(self._features(land, sea), ["region_code"], "feature_id", ["geo_level", "country"])
-        coasts = between_levels(self.crosswalk, (sea, land)).withColumnRenamed("source_code", "region_code")
+        landings = self.geography.first_targets(sea, land).withColumnRenamed("source_code", "region_code")
         return (
             _in_chosen_countries(listed, self.config)
             .withColumn("shore", F.when(F.col("geo_level") == land, "on").otherwise("off"))
-            .join(first_per_key(coasts, ["region_code"], "row_id", ["target_code"]), "region_code", "left")
+            .join(landings, "region_code", "left")
             .withColumn("onshore_region", F.expr("IF(shore = 'on', region_code, target_code)"))
             .where("onshore_region IS NOT NULL")
             .select("region_code", "shore", "country", "onshore_region")
@@ -83,23 +87,22 @@ class ModelInputs:
 
     @cached_property
     def links(self) -> DataFrame:
-        """The weights from source regions to target regions.
-
-        Where the data already has the model's level, every region is its own only source.
-        """
-        pairs = [self.resolution[:2], self.resolution[2:]]
-        links = crosswalk_links(self.crosswalk, *((source, target) for source, target in pairs if source != target))
-        if same := [source for source, target in pairs if source == target]:
-            ends = ("region_code AS source_code", "region_code AS target_code")
-            own = self._features(*same).selectExpr(*ends, *(f"1D AS {weight}" for weight in WEIGHTS))
-            links = links.unionByName(own.distinct())
-        return links
+        """The weights from source regions to target regions, on land and at sea."""
+        return self.geography.links(*self.resolution[:2]).unionByName(self.geography.links(*self.resolution[2:]))
 
     @cached_property
     def counted_links(self) -> DataFrame:
         """The :attr:`links` with each target's number of ``sources``."""
         return self.links.join(skew_tolerant(source_counts(self.links)), "target_code")
 
+    def regions_left_out(self) -> DataFrame:
+        """The chosen countries' source regions that feed no model region, and their sea regions that land nowhere."""
+        placed = self.regions.select("region_code")
+        feeding = self.links.join(placed.toDF("target_code"), "target_code", "left_semi").select("source_code")
+        levels = self.resolution.source, self.resolution.sea_source, self.resolution.sea_target
+        expected = _in_chosen_countries(self._features(*levels), self.config).select("region_code", "geo_level")
+        return expected.join(placed.union(feeding), "region_code", "left_anti").distinct()
+
     def at(self, resolution: Resolution) -> ModelInputs:
         """The same inputs at another resolution."""
         return replace(self, resolution=resolution)

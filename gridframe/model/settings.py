@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 
 from gridframe.horizon import WEATHER_YEARS
 
-# Where two sectors give the same value to a shared entity, the earlier one counts.
+# Where two sectors disagree about a value that cannot be added up, the earlier one counts.
 SECTORS = ("power", "hydro", "vre", "demand", "industry", "biomass", "gas", "transport", "heat")
 NETWORKS = ("transmission", "gas_grid", "cargo")
 # Capacities shrink by this factor, and so do costs per capacity, since GW goes with million euro.
@@ -43,12 +43,13 @@ PERIODS = (
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """What to build, at which resolution and in which units. Networks must be stored at ``resolution.target``."""
+    """What to build, at which resolution and in which units. The stored lines join regions of ``network_level``."""
 
     sectors: tuple[str, ...] = SECTORS
     networks: tuple[str, ...] = NETWORKS
     resolution: Resolution = Resolution()
     sector_resolutions: Mapping[str, Resolution] = field(default_factory=dict)
+    network_level: str = "market"
     power_unit: str = "GW"
     periods: tuple[Period, ...] = PERIODS
     weather_years: tuple[int, ...] = WEATHER_YEARS

@@ -6,7 +6,7 @@ offers AS (
            0 FROM nodes
     UNION ALL
     SELECT 'node__link__node', from_node || '|' || link || '|' || to_node, 'efficiency', 'Base', NULL, NULL, 1, NULL, 0
-    FROM {{model_couple_resolutions}}
+    FROM {{possible_couplings}} WHERE node IN (SELECT node FROM nodes WHERE text_value = 'balance')
     UNION ALL
     SELECT 'set', 'atmosphere', 'co2_max_cumulative', 'Base', unnest(['y2030', 'y2040', 'y2050']), NULL,
            unnest([2200000, 550000, 0]), NULL, 0
