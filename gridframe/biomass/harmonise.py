@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.names import country_of, parent_region, recode
@@ -19,7 +19,7 @@ from gridframe.horizon import BASE_YEAR
 from gridframe.operators.joins import hierarchical_fallback, nearest_key_join
 from gridframe.operators.reshape import stack
 from gridframe.operators.sets import first_per_key, union_sources
-from gridframe.session import run_together
+from gridframe.session import run_together, scratch_scope, stage
 from gridframe.sources.sheets import first_cell, is_labelled, number_cells, sheet_cells, sheet_table, text_table
 from gridframe.sources.snapshots import publishing
 from gridframe.sources.tables import read_tables
@@ -40,13 +40,17 @@ SCENARIOS = {
     "medium": Scenario("typical", "BASE", "BASE", "SustainablePotential_GJ", "Med"),
     "low": Scenario("minimum", "UD06", "UD01", "SustainablePotential_GJ", "Low"),
 }
+YEARLY_FACTS = "biomass_yearly_facts"
+COST_SHEET = "rs_cost_2020_euro"
+CANTONAL_YEAR = 2018
 LOCAL_COST_PER_EURO = 0.8661
 MANURE_AND_SLUDGE = "61"
 # Countries that the third source reports as a whole, with the suffix that makes them a NUTS2 region.
 SINGLE_REGION_SUFFIX = {"ME": "11", "RS": "11", "UA": "11", "AL": "11", "BA": "11", "MK": "00", "XK": "00"}
 
 _TABLES = ("regional_cells", "catalogue_cells")
-_FACT = ("scenario", "type_code", "quantity", "ncv", "cost")
+_FACT = ("data_year", "scenario", "type_code", "quantity", "ncv", "cost")
+_MASS_SHEET = r"^dm_(.*)_(\d{4})_kton\z"
 
 
 class FallbackCosts(NamedTuple):
@@ -56,22 +60,33 @@ class FallbackCosts(NamedTuple):
     national: DataFrame
 
 
-def _third_source_cells(regional_cells: DataFrame, sheet: str, year: int) -> DataFrame:
+def _in_year(year: int | None) -> Column:
+    return F.col("data_year").isNotNull() if year is None else F.col("data_year") == year
+
+
+def _biomass_cells(regional_cells: DataFrame) -> DataFrame:
+    """The usable cells of all sheets that the three sources read."""
+    sheet = F.col("sheet")
+    named = sheet.isin(COST_SHEET, *(names.cantonal_sheet for names in SCENARIOS.values()))
+    return regional_cells.where((named | sheet.startswith("dm_") | sheet.startswith("bio_")) & is_finite("amount"))
+
+
+def _third_source_cells(regional_cells: DataFrame, sheet: str) -> DataFrame:
     scenario = recode("scenario", {names.cost_scenario: name for name, names in SCENARIOS.items()})
     return (
         sheet_cells(regional_cells, sheet)
         .withColumn("scenario", scenario)
-        .where(f"data_year = {year} AND scenario IS NOT NULL")
+        .where("scenario IS NOT NULL")
         .withColumnsRenamed({"item": "bio_name", "key_a": "energy_code"})
     )
 
 
-def fallback_costs(regional_cells: DataFrame, year: int = BASE_YEAR) -> FallbackCosts:
-    """Both cost tables for one year."""
+def fallback_costs(regional_cells: DataFrame) -> FallbackCosts:
+    """Both cost tables, for every year."""
 
     def costs(sheet: str, *keys: str) -> DataFrame:
-        cells = _third_source_cells(regional_cells, sheet, year).where("heading = 'cost'")
-        return cells.selectExpr(*keys, "energy_code", "scenario", "amount AS cost")
+        cells = _third_source_cells(regional_cells, sheet).where("heading = 'cost'")
+        return cells.selectExpr(*keys, "energy_code", "scenario", "data_year", "amount AS cost")
 
     return FallbackCosts(
         regional=costs("bio_cost", "region_code AS nuts2", "bio_name", "cell_id"),
@@ -86,34 +101,35 @@ def _calorific_values(catalogue_cells: DataFrame) -> DataFrame:
     return cells.where("scenario IS NOT NULL").selectExpr("item AS type_name", "scenario", "amount AS ncv", "cell_id")
 
 
-def regional_source(regional_cells: DataFrame, catalogue_cells: DataFrame, year: int = BASE_YEAR) -> DataFrame:
+def regional_source(regional_cells: DataFrame, catalogue_cells: DataFrame, year: int | None = BASE_YEAR) -> DataFrame:
     """Dry mass and cost per tonne by NUTS3 region and type, routed to scenarios and converted to energy.
 
     Forestry types, whose codes start with 1, take their high and low scenario from other sheets than the rest.
+    All years, which ``year=None`` asks for, share the one cost sheet.
     """
-
-    def sheet(code: str) -> str:
-        return f"dm_{code}_{year}_kton"
-
-    cost_sheet = f"rs_cost_{year}_euro"
-    wanted = {sheet(code) for names in SCENARIOS.values() for code in (names.forestry_code, names.other_code)}
+    cells = regional_cells.where(is_finite("amount")).where("region_code IS NOT NULL")
+    cells, place = cells.withColumnRenamed("heading", "type_name"), ["region_code", "type_name"]
+    code, sheet_year = (F.regexp_extract("sheet", _MASS_SHEET, group) for group in (1, 2))
     masses = (
-        first_cell(f"sheet = IF(startswith(heading, '1'), '{sheet(s.forestry_code)}', '{sheet(s.other_code)}')", name)
-        for name, s in SCENARIOS.items()
+        first_cell(f"code = IF(startswith(type_name, '1'), '{names.forestry_code}', '{names.other_code}')", name)
+        for name, names in SCENARIOS.items()
     )
+    costs = cells.where(F.col("sheet") == COST_SHEET).groupBy(place).agg(first_cell("true", "cost_per_tonne"))
     wide = (
-        regional_cells.where(F.col("sheet").isin(cost_sheet, *sorted(wanted)))
-        .where(is_finite("amount"))
-        .where("region_code IS NOT NULL")
-        .groupBy("region_code", F.expr("heading AS type_name"))
-        .agg(*masses, first_cell(f"sheet = '{cost_sheet}'", "cost_per_tonne"))
+        cells.where(F.col("sheet").startswith("dm_"))
+        .withColumns({"code": code, "data_year": sheet_year.try_cast("int")})
+        .where(_in_year(year))
+        .groupBy(*place, "data_year")
+        .agg(*masses)
+        .join(costs, place, "left")
     )
     rows = [(name, F.col(name)) for name in SCENARIOS]
     return (
-        stack(wide, ["region_code", "type_name", "cost_per_tonne"], ("scenario", "mass_kton"), rows)
+        stack(wide, [*place, "data_year", "cost_per_tonne"], ("scenario", "mass_kton"), rows)
         .join(_calorific_values(catalogue_cells).where("ncv > 0"), ["type_name", "scenario"])
         .selectExpr(
             "region_code",
+            "data_year",
             "try_cast(type_name AS int) AS type_code",
             "scenario",
             "mass_kton",
@@ -127,7 +143,7 @@ def regional_source(regional_cells: DataFrame, catalogue_cells: DataFrame, year:
 def cantonal_source(regional_cells: DataFrame, catalogue_cells: DataFrame, costs: FallbackCosts) -> DataFrame:
     """The cantonal inventory under common type codes.
 
-    A type that the third source knows takes its cost from there, by region or else by country.
+    A type that the third source knows takes its base-year cost from there, by region or else by country.
     Other types keep their local cost, in euro.
     """
     sheets = dict.fromkeys(names.cantonal_sheet for names in SCENARIOS.values())
@@ -154,16 +170,18 @@ def cantonal_source(regional_cells: DataFrame, catalogue_cells: DataFrame, costs
         .join(types.withColumn("type_name", F.expr("string(type_code)")), "local_name")
         .join(_calorific_values(catalogue_cells), ["type_name", "scenario"], "left")
         .withColumns({"nuts2": parent_region("region_code"), "nuts0": country_of("region_code")})
+        .withColumn("data_year", F.lit(BASE_YEAR))
     )
     return (
         hierarchical_fallback(typed, "cost", [[costs.regional.drop("cell_id")], [costs.national]])
         .withColumn("cost", F.expr(f"IF(energy_code IS NULL, local_cost / {LOCAL_COST_PER_EURO}D, cost)"))
+        .withColumn("data_year", F.lit(CANTONAL_YEAR))
         .select("region_code", "local_name", *_FACT)
     )
 
 
 def gap_fill_source(
-    regional_cells: DataFrame, catalogue_cells: DataFrame, costs: FallbackCosts, year: int = BASE_YEAR
+    regional_cells: DataFrame, catalogue_cells: DataFrame, costs: FallbackCosts, year: int | None = BASE_YEAR
 ) -> DataFrame:
     """What the other sources lack: all of Norway, and manure and sludge everywhere but in Switzerland.
 
@@ -184,13 +202,15 @@ def gap_fill_source(
     listed = _calorific_values(catalogue_cells).withColumn("type_code", F.expr("try_cast(type_name AS int)"))
     rated = nearest_key_join(commodities, listed.dropna(), ["scenario"], "type_code", "cell_id", "ncv")
     potentials = (
-        _third_source_cells(regional_cells, "bio_potential", year)
+        _third_source_cells(regional_cells, "bio_potential")
+        .where(_in_year(year))
         .withColumns({"nuts2": F.col("region_code"), "nuts0": country_of("region_code")})
         .join(rated, ["bio_name", "energy_code", "scenario"])
         .where(f"nuts0 = 'NO' OR nuts0 != 'CH' AND startswith(string(type_code), '{MANURE_AND_SLUDGE}')")
     )
     by_country = costs.regional.withColumn("nuts0", country_of("nuts2"))
-    borrowed = first_per_key(by_country, ["nuts0", "bio_name", "energy_code", "scenario"], "cell_id", ["cost"])
+    labels = ["nuts0", "bio_name", "energy_code", "scenario", "data_year"]
+    borrowed = first_per_key(by_country, labels, "cell_id", ["cost"])
     return (
         hierarchical_fallback(potentials, "cost", [[costs.regional.drop("cell_id"), borrowed], [costs.national]])
         .withColumn("region_code", F.concat_ws("", "region_code", recode("region_code", SINGLE_REGION_SUFFIX)))
@@ -255,35 +275,37 @@ def merge_sources(
         "nuts2": F.when(F.col("is_nuts3"), parent_region("region_code")).otherwise(coarse),
     }
     return _with_categories(_with_regions(facts.withColumns(levels), geo_regions), catalogue_cells).select(
-        *("stage", "type_code", "nuts3", "nuts2", "nuts1", "nuts0", "quantity", "category", "subcategory"),
-        *("scenario", "ncv", "bidding_zone", "main_category", "cost"),
+        *("stage", "data_year", "type_code", "nuts3", "nuts2", "nuts1", "nuts0", "quantity", "category"),
+        *("subcategory", "scenario", "ncv", "bidding_zone", "main_category", "cost"),
     )
 
 
 def biomass_regional(spark: SparkSession, input_dir: str) -> DataFrame:
     """:func:`regional_source` for the tables in ``input_dir``."""
-    return regional_source(*read_tables(spark, input_dir, *_TABLES))
+    return regional_source(*read_tables(spark, input_dir, *_TABLES)).drop("data_year")
 
 
 def biomass_cantonal(spark: SparkSession, input_dir: str) -> DataFrame:
     """:func:`cantonal_source` for the tables in ``input_dir``."""
     regional_cells, catalogue_cells = read_tables(spark, input_dir, *_TABLES)
-    return cantonal_source(regional_cells, catalogue_cells, fallback_costs(regional_cells))
+    return cantonal_source(regional_cells, catalogue_cells, fallback_costs(regional_cells)).drop("data_year")
 
 
 def biomass_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     """:func:`gap_fill_source` for the tables in ``input_dir``."""
     regional_cells, catalogue_cells = read_tables(spark, input_dir, *_TABLES)
-    return gap_fill_source(regional_cells, catalogue_cells, fallback_costs(regional_cells))
+    return gap_fill_source(regional_cells, catalogue_cells, fallback_costs(regional_cells)).drop("data_year")
 
 
-def biomass_harmonise(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = BASE_YEAR
+@scratch_scope()
+def _publish_facts(
+    spark: SparkSession, input_dir: str, output_dir: str | None, name: str, year: int | None
 ) -> DataFrame:
     """Publish the fact table with its two cost tables and CSV exports of energy and dry mass; return the facts."""
     regional_cells, catalogue_cells, geo_regions = read_tables(spark, input_dir, *_TABLES, "geo_regions")
-    with publishing(spark, output_dir, "biomass_facts", year=year) as snapshot:
-        computed = fallback_costs(regional_cells, year)
+    regional_cells = stage(_biomass_cells(regional_cells), "biomass")
+    with publishing(spark, output_dir, name, year=year) as snapshot:
+        computed = fallback_costs(regional_cells)
         regional, *staged = snapshot.write_together(
             dry_mass=regional_source(regional_cells, catalogue_cells, year),
             regional_costs=computed.regional,
@@ -301,3 +323,15 @@ def biomass_harmonise(
             partial(snapshot.export_csv, "dry_mass_csv", dry_mass),
         )
     return facts
+
+
+def biomass_harmonise(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, year: int = BASE_YEAR
+) -> DataFrame:
+    """Publish and return the facts of one year, together with those of the cantonal inventory."""
+    return _publish_facts(spark, input_dir, output_dir, "biomass_facts", year).drop("data_year")
+
+
+def biomass_yearly_facts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish and return the facts of every year that a source has. Nothing is carried from one year to another."""
+    return _publish_facts(spark, input_dir, output_dir, YEARLY_FACTS, None)

@@ -130,7 +130,7 @@ def skipped_weekly_lines(lines: DataFrame) -> DataFrame:
 
 def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines go to a published report."""
-    lines = matrix_lines(matrix_files(read_files(spark, input_dir)))
+    lines = stage(matrix_lines(matrix_files(read_files(spark, input_dir))), "lines")
     with publishing(spark, output_dir, "matrix_scan") as snapshot:
         snapshot.report("malformed_lines", malformed_matrix_lines(lines))
     return matrix_cells(lines)

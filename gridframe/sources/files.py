@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.documents import json_list, utf8_text
+from gridframe.functions.documents import json_list, parsed_once, utf8_text
 from gridframe.operators.joins import spread
-from gridframe.session import hadoop_path
-from gridframe.sources.tables import read_table, table_path
+from gridframe.session import hadoop_path, stage
+from gridframe.sources.tables import has_table, read_table
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ``source_files`` table of ``input_dir`` or, if it has none, the files below the folder itself."""
-    files, table = hadoop_path(spark, table_path(input_dir, "source_files"))
-    if files.exists(table):
-        return read_table(spark, input_dir, "source_files")
-    root = files.makeQualified(table.getParent()).toString()
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).selectExpr(
-        f"substr(path, {len(root) + 2}) AS file_path",
+
+def _as_source_files(binary_files: DataFrame, input_dir: str) -> DataFrame:
+    files, location = hadoop_path(binary_files.sparkSession, input_dir)
+    return binary_files.selectExpr(
+        f"substr(path, {len(files.makeQualified(location).toString()) + 2}) AS file_path",
         "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
         "content AS payload",
     )
 
 
+def read_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ``source_files`` table of ``input_dir`` or, if it has none, the files below the folder itself."""
+    if has_table(spark, input_dir, "source_files"):
+        return read_table(spark, input_dir, "source_files")
+    return _as_source_files(spark.read.load(input_dir, format="binaryFile", recursiveFileLookup=True), input_dir)
+
+
+def watch_files(spark: SparkSession, input_dir: str, pattern: str, batch_bytes: int) -> DataFrame:
+    """The files below ``input_dir`` that match a glob pattern, as a stream in batches of at most ``batch_bytes``."""
+    reader = spark.readStream.schema(_BINARY_FILE).option("maxBytesPerTrigger", batch_bytes)
+    return _as_source_files(reader.load(f"{input_dir}/{pattern}", format="binaryFile"), input_dir)
+
+
 def files_matching(files: DataFrame, folder: str, extension: str) -> DataFrame:
     """The files ``<folder>/*.<extension>``."""
     path = F.col("file_path")
@@ -31,15 +42,15 @@ def files_matching(files: DataFrame, folder: str, extension: str) -> DataFrame:
     return files.where(path.startswith(f"{folder}/") & path.endswith(f".{extension}") & ~in_subfolder)
 
 
-def json_members(files: DataFrame, field: str) -> DataFrame:
-    """Each ``member`` of the documents' top-level list ``field`` as JSON text, with its ``member_no`` from 1.
+def json_members(files: DataFrame, field: str, text: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse each document once: its members, and the paths of the files without a top-level list ``field``.
 
-    Members are spread over all tasks, so one large file does not hold up the work that follows.
+    Each ``member`` is JSON text, with its ``member_no`` from 1. ``text`` stands in for a file's own. Members are
+    spread over all tasks, so one large file does not hold up the work that follows.
     """
-    members = files.select("file_path", F.posexplode(json_list(utf8_text(), field)).alias("position", "member"))
-    return spread(members.selectExpr("file_path", "position + 1 AS member_no", "member"), "file_path", "member_no")
-
-
-def unparseable_json(files: DataFrame, field: str) -> DataFrame:
-    """The paths of the files that are not a JSON document with a top-level list ``field``."""
-    return files.where(json_list(utf8_text(), field).isNull()).select("file_path")
+    parsed = parsed_once(json_list(utf8_text() if text is None else text, field))
+    lists = files.select("file_path", parsed.alias("list")).selectExpr("*", "list IS NULL AS failed")
+    rows = lists.selectExpr("file_path", "failed", "posexplode(nvl(list, array(NULL))) AS (position, member)")
+    rows = stage(rows, "members")
+    members = rows.where("NOT failed").selectExpr("file_path", "position + 1 AS member_no", "member")
+    return spread(members, "file_path", "member_no"), rows.where("failed").select("file_path")

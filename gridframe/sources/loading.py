@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridframe.functions.names import country_of
+from gridframe.operators.ordering import number_rows
 from gridframe.operators.sets import union_sources
-from gridframe.session import run_together, stage_together
+from gridframe.sectors.plant_register import plant_regions
+from gridframe.session import run_together, scratch_scope, stage, stage_together
 from gridframe.sources.delimited import (
     malformed_matrix_lines,
     matrix_files,
@@ -23,9 +26,10 @@ from gridframe.sources.delimited import (
     unpivot_matrix,
 )
 from gridframe.sources.files import read_files
+from gridframe.sources.polygons import read_features
 from gridframe.sources.snapshots import publishing
-from gridframe.sources.tables import SCHEMAS
-from gridframe.sources.workbooks import workbook_tables
+from gridframe.sources.tables import SCHEMAS, read_table
+from gridframe.sources.workbooks import Layout, cells_to_table, left_out, published_cells
 
 # The dataset of a series, by the first of these patterns that its name matches.
 DATASETS = {
@@ -36,6 +40,9 @@ DATASETS = {
     "cop": "^(air|ground)-",
     "vre": "^(wind|solar)-",
 }
+WORKBOOK_LAYOUTS = (Layout("^(dm|rs_cost)_", header_row=1), Layout("_(GJ|t)$", header_row=6))
+# How a row that sums up a sheet begins.
+FOOTER = r"(?i)^\s*(sum|(sub|grand )?total)\b"
 
 _MATRIX_NAME = r"^matrix/(.+)_wy(\d{4})(_[^/]*)?\.csv\z"
 
@@ -63,6 +70,7 @@ def matrix_labels(files: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_hourly_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the time-by-region files as the table ``hourly_series``; report misnamed files and malformed lines."""
     files = read_files(spark, input_dir)
@@ -80,12 +88,67 @@ def load_hourly_series(spark: SparkSession, input_dir: str, output_dir: str | No
     return table
 
 
-def load_regional_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the biomass workbooks and the weekly fuel files as the table ``regional_cells``."""
-    scans = (partial(scan, spark, input_dir, output_dir) for scan in (workbook_tables, scan_file_set))
-    biomass, weekly = run_together(spark, *scans)
+@scratch_scope()
+def load_regional_cells(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, layouts: Sequence[Layout] = WORKBOOK_LAYOUTS
+) -> DataFrame:
+    """Publish the biomass workbooks and the weekly fuel files as the table ``regional_cells``.
+
+    A sheet is read to its end. Its footers, its other rows without data and the sheets without a layout are reported.
+    """
+    scans = (partial(scan, spark, input_dir, output_dir) for scan in (published_cells, scan_file_set))
+    workbooks, weekly = run_together(spark, *scans)
+    biomass = stage(cells_to_table(workbooks, layouts).where(~F.col("region_code").rlike(FOOTER)), "workbooks")
     fuel = weekly.withColumnsRenamed({"vehicle": "item", "plan_year": "data_year", "fuel": "heading"})
     cells = union_sources(biomass, fuel.withColumn("sheet", F.lit("fuel_weekly")))
     order = ["file_path", "sheet", "row_no", "col_no", "region_code", "item", "data_year", "week_no", "heading"]
     with publishing(spark, output_dir, "loaded/regional_cells") as snapshot:
+        snapshot.report("left_out", left_out(workbooks, biomass, layouts))
         return snapshot.write("regional_cells.parquet", _as_table(_in_order(cells, order), "regional_cells"))
+
+
+def _as_regions(features: DataFrame) -> DataFrame:
+    """Features with the columns of a region. Only an area has a ``geojson``, of just its type and coordinates."""
+    shape = F.col("shape")
+    coordinates = F.coalesce(shape["coordinates"], F.lit("null"))
+    geojson = F.format_string('{"type":"%s","coordinates":%s}', shape["type"], coordinates)
+    return features.withColumn("shape", F.from_json("geometry", "type string, coordinates string")).select(
+        "file_path",
+        "feature_no",
+        F.col("properties.level").alias("geo_level"),
+        F.col("properties.id").alias("region_code"),
+        country_of("properties.id").alias("country"),
+        F.col("properties.name").alias("region_name"),
+        "properties.bidding_zone",
+        F.when(shape["type"].isin("Polygon", "MultiPolygon"), geojson).alias("geojson"),
+    )
+
+
+@scratch_scope()
+def _publish_regions(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
+    features, unparseable = read_features(spark, input_dir)
+    ordered = _in_order(stage(_as_regions(features), "features"), ["file_path", "feature_no"])
+    regions = stage(ordered.withColumn("place", F.monotonically_increasing_id()), "regions")
+    named = F.expr("geo_level IS NOT NULL AND region_code IS NOT NULL")
+    table = number_rows(regions.where(named), "place", "feature_id").to(StructType.fromDDL(SCHEMAS["geo_regions"]))
+    labels = ["file_path", "feature_no", "geo_level", "region_code"]
+    with publishing(spark, output_dir, "loaded/geo_regions") as snapshot:
+        snapshot.report_together(
+            unparseable_files=unparseable,
+            features_left_out=regions.where(~named).select(labels),
+            features_without_shape=regions.where(named).where("geojson IS NULL").select(labels),
+        )
+        return snapshot.write("geo_regions.parquet", table)
+
+
+def load_geo_regions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the features of ``shapes/*.geojson`` that have an id and a level as the table ``geo_regions``.
+
+    Returns them with the number of plants that each region is given, which shows whether shapes and register fit.
+    """
+    regions, region = _publish_regions(spark, input_dir, output_dir), ["geo_level", "region_code"]
+    located = plant_regions(read_table(spark, input_dir, "plants"), regions).groupBy(region).count()
+    kind = "get_json_object(geojson, '$.type') AS geometry_type"
+    return regions.join(located, region, "left").selectExpr(
+        "feature_id", *region, "country", kind, "geojson", "coalesce(count, 0) AS plant_count"
+    )

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.documents import parsed_once, polygon_coordinates
-from gridframe.session import run_together
-from gridframe.sources.files import files_matching, json_members, read_files, unparseable_json
+from gridframe.session import run_together, scratch_scope
+from gridframe.sources.files import files_matching, json_members, read_files
 from gridframe.sources.snapshots import publishing
 
 
-def region_polygons(files: DataFrame, level: str) -> DataFrame:
-    """The area features of one level, with their position in the file and their ``polygons`` as nested arrays."""
-    schema = "properties struct<id: string, level: string>, geometry string"
-    features = json_members(files, "features").selectExpr(
-        "file_path", "member_no AS feature_no", f"inline(array(from_json(member, '{schema}')))"
-    )
+def read_features(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The features of ``shapes/*.geojson`` with their ``feature_no`` in the file, and the unparseable files."""
+    members, unparseable = json_members(files_matching(read_files(spark, input_dir), "shapes", "geojson"), "features")
+    schema = "properties struct<id: string, level: string, name: string, bidding_zone: string>, geometry string"
+    fields = f"inline(array(from_json(member, '{schema}')))"
+    return members.selectExpr("file_path", "member_no AS feature_no", fields), unparseable
+
+
+def region_polygons(features: DataFrame, level: str) -> DataFrame:
+    """The area features of one level, with their ``polygons`` as nested arrays."""
     polygons = parsed_once(polygon_coordinates("geometry")).alias("polygons")
     return (
         features.where(F.col("properties.level") == level)
@@ -39,13 +43,14 @@ def describe_polygons(polygons: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def scan_polygons(spark: SparkSession, input_dir: str, output_dir: str | None = None, level: str = "zone") -> DataFrame:
     """Publish one level of ``shapes/*.geojson`` as a typed table, with the unparseable files; return its summary."""
-    files = files_matching(read_files(spark, input_dir), "shapes", "geojson")
+    features, unparseable = read_features(spark, input_dir)
     with publishing(spark, output_dir, "polygons", level=level) as snapshot:
         polygons, _ = run_together(
             spark,
-            lambda: snapshot.write("polygons", region_polygons(files, level)),
-            lambda: snapshot.report("unparseable_files", unparseable_json(files, "features")),
+            lambda: snapshot.write("polygons", region_polygons(features, level)),
+            lambda: snapshot.report("unparseable_files", unparseable),
         )
     return describe_polygons(polygons)

@@ -38,17 +38,34 @@ def workbook_cells(files: DataFrame) -> DataFrame:
     return books.mapInArrow(xlsx.read_batches, from_arrow_schema(xlsx.SCHEMA))
 
 
+def _with_ranges(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add the ``range`` of the first layout that fits each cell's sheet; null if none does."""
+    ranges = (
+        F.when(F.col("sheet").rlike(pattern), F.expr(f"struct({header} AS header, {last} AS last)"))
+        for pattern, header, last in layouts
+    )
+    return cells.withColumn("range", F.coalesce(*ranges))
+
+
+def left_out(cells: DataFrame, table: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """What gave no line of ``table``: sheets without a layout (null ``row_no``), and rows with their first text."""
+    row = ["file_path", "sheet", "row_no"]
+    return (
+        _with_ranges(cells, layouts)
+        .where("row_no IS DISTINCT FROM range.header")
+        .groupBy("file_path", "sheet", F.expr("IF(range IS NULL, NULL, row_no) AS row_no"))
+        .agg(F.expr("max(IF(col_no = 1 AND range IS NOT NULL, text_value, NULL)) AS label"))
+        .join(table, row, "left_anti")
+    )
+
+
 def cells_to_table(cells: DataFrame, layouts: Sequence[Layout] = BIOMASS_LAYOUTS) -> DataFrame:
     """The data range of each sheet that has a layout, as one row per region and heading.
 
     A body row counts if its first cell holds text, the region. A column counts if it has a header and
     a value in such a row. Cells of the range that hold no number have a null ``amount``.
     """
-    ranges = (
-        F.when(F.col("sheet").rlike(pattern), F.expr(f"struct({header} AS header, {last} AS last)"))
-        for pattern, header, last in layouts
-    )
-    placed = cells.withColumn("range", F.coalesce(*ranges))
+    placed = _with_ranges(cells, layouts)
     body = placed.where("row_no > range.header AND row_no <= range.last")
     sheet = ["file_path", "sheet"]
     heading = "coalesce(text_value, string(try_cast(IF(amount % 1 = 0, amount, NULL) AS bigint)), string(amount))"
@@ -62,7 +79,7 @@ def cells_to_table(cells: DataFrame, layouts: Sequence[Layout] = BIOMASS_LAYOUTS
     )
 
 
-def _published_cells(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
+def published_cells(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
     """Unzip ``books/*.xlsx`` once, publishing the cells and the list of unreadable workbooks."""
     with publishing(spark, output_dir, "workbook_scan") as snapshot:
         cells = snapshot.write("cells", workbook_cells(files_matching(read_files(spark, input_dir), "books", "xlsx")))
@@ -73,9 +90,9 @@ def _published_cells(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def scan_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every stored cell of ``books/*.xlsx``. An unreadable workbook is reported and does not stop the job."""
-    return _published_cells(spark, input_dir, output_dir).drop("kind")
+    return published_cells(spark, input_dir, output_dir).drop("kind")
 
 
 def workbook_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """:func:`cells_to_table` for the biomass sheets of ``books/*.xlsx``."""
-    return cells_to_table(_published_cells(spark, input_dir, output_dir))
+    return cells_to_table(published_cells(spark, input_dir, output_dir))

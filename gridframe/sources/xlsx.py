@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -78,23 +79,21 @@ def stored_cells(payload: bytes) -> Iterator[Cell]:
                         yield tab.get("name"), row_no, col_no, *value
 
 
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows)], schema=SCHEMA)
+def _as_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+    """Rows in Arrow form, of which only a batch at a time is held as Python objects."""
+    rows = iter(rows)
+    chunks = iter(lambda: list(islice(rows, ROWS_PER_BATCH)), [])
+    return [pa.record_batch([list(column) for column in zip(*chunk)], schema=SCHEMA) for chunk in chunks]
 
 
 def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cells for batches of files. A file that fails, however late, gives only one row, of kind ``unreadable``."""
-    rows: list[tuple] = []
     for batch in batches:
         for path, payload in zip(batch["file_path"].to_pylist(), batch["payload"]):
             try:
-                rows += [(path, *cell) for cell in stored_cells(payload.as_py())]
+                cells = _as_batches((path, *cell) for cell in stored_cells(payload.as_py()))
             except MemoryError:
                 raise
             except Exception as error:
-                rows.append((path, None, None, None, "unreadable", None, f"{type(error).__name__}: {error}"))
-            if len(rows) >= ROWS_PER_BATCH:
-                yield from (_as_batch(rows[at : at + ROWS_PER_BATCH]) for at in range(0, len(rows), ROWS_PER_BATCH))
-                rows = []
-    if rows:
-        yield _as_batch(rows)
+                cells = _as_batches([(path, None, None, None, "unreadable", None, f"{type(error).__name__}: {error}")])
+            yield from cells

@@ -5,18 +5,20 @@ A document is ``{"parameter_values": [[entity_class, elements, param, value, alt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.documents import json_string
+from gridframe.functions.documents import json_string, utf8_text
 from gridframe.functions.names import elements
 from gridframe.functions.numbers import finite
 from gridframe.functions.times import iso_label
-from gridframe.sources.files import files_matching, json_members, read_files, unparseable_json
+from gridframe.sources.files import files_matching, json_members, read_files
 from gridframe.sources.snapshots import publishing
 from gridframe.store.rows import VALUE_KEY, read_store
 
 ENTRIES = "parameter_values"
+# A noncharacter, which Unicode reserves for marks like this one.
+_NUMBER_MARK = "\ufdd0"
 
 
 def pack(store: DataFrame) -> DataFrame:
@@ -50,15 +52,20 @@ def as_documents(packed: DataFrame) -> DataFrame:
     return packed.select("dataset", F.concat(F.lit(f'{{"{ENTRIES}":[['), entry, F.lit("]]}")).alias("document"))
 
 
-def _entries(files: DataFrame) -> DataFrame:
-    """The labels of each entry, the ``data`` of a value that is an object, and any single ``content`` as JSON text.
+def _with_numbers_as_written(text: Column) -> Column:
+    """JSON text with each number turned into a marked string, which no parser will respell or round."""
+    string, number = r'"(?:[^"\\]++|\\.)*+"', r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+    pattern = rf'\G((?:[^"\d-]++|{string})*+)({number})(?!\s*:)'
+    return F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _entries(members: DataFrame) -> DataFrame:
+    """The labels of each entry, the ``data`` of a value that is an object, and any single ``content``.
 
     An entry is parsed twice: as text, which keeps the order of keys, and as a variant, which keeps types.
     The variant is null if a map repeats a key, and then the value can only be an object.
     """
-    parsed = json_members(files, ENTRIES).selectExpr(
-        "*", "from_json(member, 'array<string>') AS parts", "try_parse_json(member) AS typed"
-    )
+    parsed = members.selectExpr("*", "from_json(member, 'array<string>') AS parts", "try_parse_json(member) AS typed")
     is_list = "typed IS NULL OR try_variant_get(typed, '$[1]', 'array<string>') IS NOT NULL"
     joined = "array_join(from_json(get(parts, 1), 'array<string>'), '|')"
     is_object = "typed IS NULL OR try_variant_get(typed, '$[3].type') IS NOT NULL"
@@ -71,39 +78,34 @@ def _entries(files: DataFrame) -> DataFrame:
         "get(parts, 4) AS alternative",
         f"IF({is_object}, object.type, 'scalar') AS value_type",
         "object.data",
-        "to_json(coalesce(try_variant_get(typed, '$[3].data'), try_variant_get(typed, '$[3]'))) AS content",
+        f"IF({is_object}, object.data, get(parts, 3)) AS content",
     )
 
 
-def unpack(files: DataFrame) -> DataFrame:
-    """One row per index point of every value in the documents, numbered in written order.
+def unpack(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per index point of every value in the documents, numbered in written order; and the unparseable files.
 
-    A scalar is one point, and so is an object of another type, such as a duration. A point travels as
-    JSON text until the last step, where its quotes tell text from numbers.
+    A scalar is one point, and so is an object of another type, such as a duration. An index keeps its spelling.
     """
     points = """CASE
-        WHEN value_type NOT IN ('array', 'map', 'time_series')
-            THEN array(struct(string(NULL) AS index, content))
-        WHEN value_type = 'array'
-            THEN transform(from_json(data, 'array<variant>'),
-                           point -> struct(string(NULL) AS index, to_json(point) AS content))
-        WHEN startswith(data, '[')
-            THEN transform(from_json(data, 'array<array<variant>>'),
-                           pair -> struct(string(get(pair, 0)) AS index, to_json(get(pair, 1)) AS content))
-        ELSE transform(map_entries(from_json(data, 'map<string, variant>')),
-                       pair -> struct(pair.key AS index, to_json(pair.value) AS content))
+        WHEN value_type NOT IN ('array', 'map', 'time_series') THEN array(array(NULL, content))
+        WHEN value_type = 'array' THEN transform(from_json(data, 'array<string>'), point -> array(NULL, point))
+        WHEN startswith(data, '[') THEN from_json(data, 'array<array<string>>')
+        ELSE transform(map_entries(from_json(data, 'map<string, string>')), pair -> array(pair.key, pair.value))
     END"""
-    labels = ["entity_class", "entity", "param", "alternative", "value_type"]
-    exploded = _entries(files).selectExpr("*", f"posexplode({points}) AS (position, point)")
-    return exploded.selectExpr(
+    members, unparseable = json_members(files, ENTRIES, _with_numbers_as_written(utf8_text()))
+    labels = ("entity_class", "entity", "param", "alternative", "value_type", "point_index")
+    is_number = f"startswith(get(point, 1), '{_NUMBER_MARK}')"
+    exploded = _entries(members).selectExpr("*", f"posexplode({points}) AS (position, point)")
+    unpacked = exploded.withColumn("point_index", F.get("point", 0)).selectExpr(
         "file_path",
         "entry_no",
         "position + 1 AS point_no",
-        *labels,
-        "point.index AS point_index",
-        "try_cast(point.content AS double) AS amount",
-        """IF(startswith(point.content, '"'), string(parse_json(point.content)), NULL) AS text_value""",
+        *(f"replace({name}, '{_NUMBER_MARK}') AS {name}" for name in labels),
+        f"IF({is_number}, try_cast(substr(get(point, 1), 2) AS double), NULL) AS amount",
+        f"IF({is_number}, NULL, get(point, 1)) AS text_value",
     )
+    return unpacked, unparseable
 
 
 def pack_values(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,7 +118,7 @@ def pack_values(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 def unpack_values(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """:func:`unpack` the files ``exports/*.json`` and publish a report of those that cannot be parsed."""
-    files = files_matching(read_files(spark, input_dir), "exports", "json")
+    points, unparseable = unpack(files_matching(read_files(spark, input_dir), "exports", "json"))
     with publishing(spark, output_dir, "unpacked_values") as snapshot:
-        snapshot.report("unparseable_files", unparseable_json(files, ENTRIES))
-    return unpack(files)
+        snapshot.report("unparseable_files", unparseable)
+    return points

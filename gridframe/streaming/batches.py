@@ -7,10 +7,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.session import hadoop_path
+from gridframe.session import hadoop_path, scratch_scope
 from gridframe.sources.snapshots import Snapshot, latest, publishing
 from gridframe.sources.tables import read_table, table_path
 
+BATCH_BYTES = 16 << 30
+FEWEST_BATCHES = 3
 FILES_PER_BATCH = 6
 
 BatchStep = Callable[[DataFrame, Snapshot, Snapshot | None], None]
@@ -32,48 +34,49 @@ def table_stream(
     input_dir: str,
     table: str,
     work_dir: str,
-    batches: int,
+    batch_bytes: int,
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The rows of an input table that ``select`` picks, as a stream of about ``batches`` batches.
+    """The rows of an input table that ``select`` picks, in batches of at most ``batch_bytes`` or of one larger file.
 
     A folder is watched in place, so files added later are picked up. A table that is one file cannot be
-    taken in parts, and is cut up into ``work_dir`` first.
+    taken in parts, and is first cut up into ``work_dir``, for at least ``FEWEST_BATCHES``.
     """
     rows, folder = read_table(spark, input_dir, table), table_path(input_dir, table)
     files, location = hadoop_path(spark, folder)
-    status = files.getFileStatus(location)
+    status, limit = files.getFileStatus(location), {"maxBytesPerTrigger": batch_bytes}
     if status.isFile():
-        fingerprint = [status.getLen(), status.getModificationTime()]
-        folder = _cut_up(select(rows), fingerprint, work_dir, batches * FILES_PER_BATCH)
-    files_per_batch = max(1, ceil(len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) / batches))
-    return select(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        pieces = FILES_PER_BATCH * max(FEWEST_BATCHES, ceil(status.getLen() / batch_bytes))
+        folder = _cut_up(select(rows), [status.getLen(), status.getModificationTime()], work_dir, pieces)
+        limit = {"maxFilesPerTrigger": FILES_PER_BATCH}
+    return select(spark.readStream.schema(rows.schema).options(**limit).parquet(folder))
 
 
-def apply_once(step: BatchStep, output_dir: str, name: str) -> Callable[[DataFrame, int], None]:
+def apply_once(spark: SparkSession, step: BatchStep, output_dir: str, name: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that lets ``step`` write a batch into a new snapshot, given the previous one.
 
     The batch number is published with the data. So a batch that is offered again after a stop is skipped
     if it was published, and is redone from the previous snapshot if it was not.
     """
+    previous = latest(spark, output_dir, name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest(spark, output_dir, name)
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if previous and previous.facts["stream_id"] != stream_id:
+        nonlocal previous
+        facts = {"stream_id": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch_id": batch_id}
+        if previous and previous.facts["stream_id"] != facts["stream_id"]:
             raise RuntimeError(f"The progress folder of {name} was lost, so what has been applied is unknown.")
         if previous is None or previous.facts["batch_id"] < batch_id:
-            with publishing(spark, output_dir, name, stream_id=stream_id, batch_id=batch_id) as snapshot:
+            with scratch_scope(), publishing(batch.sparkSession, output_dir, name, previous, **facts) as snapshot:
                 step(batch, snapshot, previous)
+            previous = snapshot
 
     return apply
 
 
 def drain(stream: DataFrame, step: BatchStep, output_dir: str, name: str) -> None:
     """Apply everything that has arrived since the last run to the output ``name``, then stop."""
-    writer = stream.writeStream.foreachBatch(apply_once(step, output_dir, name)).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{output_dir}/{name}/progress")
+    writer = stream.writeStream.foreachBatch(apply_once(stream.sparkSession, step, output_dir, name))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/{name}/progress")
     try:
         query.awaitTermination()
     finally:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.operators.sets import union_sources
-from gridframe.session import scratch_folder
+from gridframe.operators.sets import constant_rows, union_sources
+from gridframe.session import scratch_folder, stage
 from gridframe.sources.delimited import malformed_matrix_lines, matrix_cells, matrix_files, matrix_lines
-from gridframe.sources.snapshots import Snapshot, history
-from gridframe.streaming.batches import drain, table_stream
-from gridframe.streaming.merged import read_folders
+from gridframe.sources.files import watch_files
+from gridframe.sources.snapshots import Snapshot, latest, read_history
+from gridframe.sources.tables import has_table
+from gridframe.streaming.batches import BATCH_BYTES, drain, table_stream
 
 MATRIX_FILES = "matrix_files"
 SCHEMAS = {
@@ -39,27 +40,30 @@ def load_report(files: DataFrame, lines: DataFrame, cells: DataFrame) -> DataFra
 
 def load_matrices(batch: DataFrame, snapshot: Snapshot, previous: Snapshot | None) -> None:
     """Append a batch of files: its cells, its rejected lines and its report. Earlier batches play no part."""
-    lines = matrix_lines(batch).persist()
-    try:
-        cells = matrix_cells(lines.where("ts IS NOT NULL"))
-        snapshot.write_together(
-            cells=cells, quarantine=malformed_matrix_lines(lines), report=load_report(batch, lines, cells)
-        )
-    finally:
-        lines.unpersist()
+    lines = stage(matrix_lines(batch), "lines")
+    cells = matrix_cells(lines.where("ts IS NOT NULL"))
+    quarantine, report = malformed_matrix_lines(lines), load_report(batch, lines, cells)
+    snapshot.write_together(cells=cells, quarantine=quarantine, report=report)
 
 
 def loaded(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """The ``cells``, ``quarantine`` or ``report`` rows of all batches so far."""
-    folders = (snapshot.folder(table) for snapshot in history(spark, output_dir, MATRIX_FILES))
-    return read_folders(spark, SCHEMAS[table], folders)
+    newest = latest(spark, output_dir, MATRIX_FILES)
+    return read_history(newest, table) if newest else constant_rows(spark, SCHEMAS[table], [])
 
 
 def stream_matrix_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Load the files ``matrix/*.csv`` that are new since the last run and return the report on all loaded files."""
+    """Load the files ``matrix/*.csv`` that are new since the last run and return the report on all loaded files.
+
+    They come from the ``source_files`` table or, if there is none, from the input folder itself.
+    """
     output_dir = output_dir or scratch_folder(spark, "output")
-    files = table_stream(spark, input_dir, "source_files", f"{output_dir}/{MATRIX_FILES}", batches, matrix_files)
+    if has_table(spark, input_dir, "source_files"):
+        work_dir = f"{output_dir}/{MATRIX_FILES}"
+        files = table_stream(spark, input_dir, "source_files", work_dir, batch_bytes, matrix_files)
+    else:
+        files = watch_files(spark, input_dir, "matrix/*.csv", batch_bytes)
     drain(files, load_matrices, output_dir, MATRIX_FILES)
     return loaded(spark, output_dir, "report")

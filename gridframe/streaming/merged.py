@@ -8,13 +8,13 @@ and a row is rewritten a logarithmic number of times.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators.sets import constant_rows
-from gridframe.sources.snapshots import Snapshot
+from gridframe.sources.snapshots import Snapshot, names_in
 
 PARTS_PER_GENERATION = 2
 
@@ -22,28 +22,35 @@ PARTS_PER_GENERATION = 2
 def read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
     """The rows of any number of Parquet folders, even none."""
     folders = list(folders)
-    return spark.read.schema(schema).parquet(*folders) if folders else constant_rows(spark, schema, [])
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*folders) if folders else constant_rows(spark, schema, [])
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table's name and schema, and ``combine``: an aggregate to one row per key that may be applied in stages."""
+    """A table's name and schema, and ``combine``: an aggregate to one row per key that may be applied in stages.
+
+    With ``bucket``, an expression of a bounded number of values, each part is written as one folder per value.
+    """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    bucket: str | None = None
 
     def _generations(self, snapshot: Snapshot | None) -> dict[str, int]:
         """The generation of each part, by folder."""
         return dict(snapshot.facts[self.name]) if snapshot else {}
 
-    def uncombined(self, spark: SparkSession, snapshot: Snapshot | None) -> DataFrame:
-        """The rows of all parts, so that a caller can filter them before it pays for ``combine``."""
-        return read_folders(spark, self.schema, self._generations(snapshot))
+    def in_buckets(self, spark: SparkSession, snapshot: Snapshot | None, buckets: Collection[int]) -> DataFrame:
+        """The rows that the parts hold in these buckets, not yet combined. No file of another bucket is opened."""
+        wanted, parts = {f"bucket={number}" for number in buckets}, self._generations(snapshot)
+        folders = (f"{part}/{name}" for part in parts for name in names_in(spark, part) if name in wanted)
+        return read_folders(spark, self.schema, folders)
 
     def read(self, spark: SparkSession, snapshot: Snapshot | None) -> DataFrame:
         """The table as of ``snapshot``, with one row per key."""
-        rows = self.uncombined(spark, snapshot)
+        rows = read_folders(spark, self.schema, self._generations(snapshot))
         return self.combine(rows) if len(self._generations(snapshot)) > 1 else rows
 
     def merge(self, rows: DataFrame, snapshot: Snapshot, previous: Snapshot | None) -> None:
@@ -53,5 +60,10 @@ class MergedTable:
             generation += 1
         kept = {folder: age for folder, age in parts.items() if age >= generation}
         taken_in = read_folders(snapshot.spark, self.schema, sorted(parts.keys() - kept.keys()))
-        snapshot.write(self.name, self.combine(taken_in.unionByName(rows)))
+        merged = self.combine(taken_in.unionByName(rows))
+        if self.bucket:
+            bucketed = merged.selectExpr("*", f"{self.bucket} AS bucket").hint("rebalance", "bucket")
+            bucketed.write.partitionBy("bucket").parquet(snapshot.folder(self.name))
+        else:
+            snapshot.write(self.name, merged)
         snapshot.facts[self.name] = kept | {snapshot.folder(self.name): generation}

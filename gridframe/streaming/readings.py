@@ -13,12 +13,14 @@ from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each
 from gridframe.operators.regrid import crosswalk_links, regrid_days
 from gridframe.operators.sets import first_per_key
 from gridframe.sectors.demand import load_readings
-from gridframe.session import release, run_together, scratch_folder, stage
+from gridframe.session import run_together, scratch_folder, stage
 from gridframe.sources.snapshots import Snapshot, latest
 from gridframe.sources.tables import read_table
-from gridframe.streaming.batches import drain, table_stream
+from gridframe.streaming.batches import BATCH_BYTES, drain, table_stream
 from gridframe.streaming.merged import MergedTable
 
+ZONE_BUCKETS = 256
+
 _HOUR = ["dataset", "series", "region_code", "ts"]
 
 
@@ -53,6 +55,7 @@ ZONE_DAYS = MergedTable(
     "zone_days",
     "region_code string, ts timestamp_ntz, amounts array<double>, reading_ids array<bigint>",
     _combine_zone_days,
+    bucket=f"pmod(hash(region_code), {ZONE_BUCKETS})",
 )
 MARKET_DAYS = MergedTable(
     "market_days",
@@ -90,13 +93,15 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
     """Merge a batch of load readings into the zones' days, and recompute the market days that it touches.
 
     A late reading may displace a stored one and lower a peak, so days are recomputed rather than added to.
+    Of the stored days, only the buckets of the touched markets' zones are read.
     """
     spark, day = snapshot.spark, "CAST(ts AS date) AS demand_day"
     arrived = stage(day_rows(batch, ["region_code"], with_ids=True), "arrived")
     members = links.selectExpr("source_code AS region_code", "target_code AS market")
     market_days = arrived.join(members, "region_code").selectExpr("market", day).distinct()
     touched = stage(market_days.join(members, "market"), "touched")
-    stored = ZONE_DAYS.uncombined(spark, previous).selectExpr("*", day)
+    buckets = touched.agg(F.collect_set(F.expr(ZONE_DAYS.bucket))).first()[0]
+    stored = ZONE_DAYS.in_buckets(spark, previous, buckets).selectExpr("*", day)
     known = stored.join(touched, ["region_code", "demand_day"], "left_semi")
     days = (
         daily_demand(ZONE_DAYS.combine(arrived.unionByName(known.drop("demand_day"))), links)
@@ -108,28 +113,26 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
         partial(ZONE_DAYS.merge, arrived, snapshot, previous),
         partial(MARKET_DAYS.merge, days, snapshot, previous),
     )
-    release(arrived)
-    release(touched)
 
 
 def stream_hourly_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Ingest the readings that are new since the last run and return the stored table of hours."""
     output_dir, name = output_dir or scratch_folder(spark, "output"), "hourly_readings"
-    readings = table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batches)
+    readings = table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batch_bytes)
     drain(readings, merge_readings, output_dir, name)
     return HOURS.read(spark, latest(spark, output_dir, name))
 
 
 def stream_market_demand(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Bring daily energy and peak demand per market up to date with the new readings, and return all days."""
     output_dir, name = output_dir or scratch_folder(spark, "output"), "market_demand"
     readings, links = run_together(
         spark,
-        lambda: table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batches, load_readings),
+        lambda: table_stream(spark, input_dir, "hourly_series", f"{output_dir}/{name}", batch_bytes, load_readings),
         lambda: stage(crosswalk_links(read_table(spark, input_dir, "crosswalk"), ("zone", "market")), "links"),
     )
     drain(readings, partial(update_market_days, links), output_dir, name)

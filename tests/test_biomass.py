@@ -86,3 +86,25 @@ def test_supply_curves_rise_to_exactly_one(spark, medium_dir):
 def test_a_region_of_no_known_level_is_refused(folder):
     with pytest.raises(ValueError, match="region level"):
         reports.look_up(folder["biomass_release"], {"odd": {"region": "DE1"}})
+
+
+def test_each_year_has_its_own_facts_and_can_be_looked_up(spark, folder, output_dir):
+    slurry = {"region_code": "NO", "item": "slurry", "key_a": "GAS", "scenario": "Med"}
+    types = cells("biomass_types", {"typical": 20}, item="1131")
+    folder.add("catalogue_cells", types + cells("biomass_commodities", {"code": 61}, item="slurry", key_a="GAS"))
+    masses = {"dm_BASE_2020_kton": 100, "dm_BASE_2030_kton": 300, "dm_BASE_30_kton": 1, "rs_cost_2020_euro": 40}
+    folder.add(
+        "regional_cells",
+        [cell for sheet, amount in masses.items() for cell in cells(sheet, {"1131": amount}, region_code="DE000011")]
+        + cells("bio_potential", {"PJ": 3}, data_year=2030, **slurry)
+        + cells("bio_potential", {"PJ": 4}, data_year=2040, **slurry)
+        + cells("bio_country_cost", {"cost": 5}, data_year=2030, **slurry),
+    )
+    facts = harmonise.biomass_yearly_facts(spark, folder.path, output_dir)
+    expected = [(2020, 2, 2), (2030, 6, 2), (2030, 3, 5), (2040, 4, None)]
+    assert rows_of(facts, "data_year", "quantity", "cost") == bag(expected)
+    exported = csv_rows(current(spark, output_dir, harmonise.YEARLY_FACTS).folder("dry_mass_csv"))
+    assert sorted(row["data_year"] for row in exported) == ["2020", "2030"]
+    requests = {"known": {"data_year": 2030}, "unknown": {"data_year": 1999}}
+    found = reports.biomass_lookup(spark, folder.path, requests, facts_dir=output_dir)
+    assert rows_of(found, "request_name") == {("known",): 2, ("unknown",): 4}

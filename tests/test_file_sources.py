@@ -16,9 +16,11 @@ import pytest
 
 from gridframe.biomass.harmonise import regional_source
 from gridframe.sectors.demand import import_electricity_demand
+from gridframe.sectors.plant_register import plant_regions
 from gridframe.sectors.transport import road_demand
 from gridframe.sources import delimited, loading, polygons, workbooks
 from gridframe.sources.snapshots import current
+from gridframe.sources.tables import read_table
 from gridframe.store import packed
 from gridframe.streaming.files import loaded, stream_matrix_files
 from tests.tables import INF, at, bag, cells, point, rows_of, square
@@ -225,6 +227,19 @@ def test_unpacking_keeps_repeated_indexes_and_other_kinds_of_object(spark, folde
     )
 
 
+def test_unpacking_keeps_the_spelling_of_numeric_indexes_and_huge_numbers_stay_numbers(spark, folder):
+    pairs = r'[[2030.0, 1e400], [1e3, "1e400"], [-0, 12345678901234567890123], ["say \"7\"", "Infinity"]]'
+    entry = f'["c", ["a", 5], "p", {{"type": "map", "data": {pairs}}}, "Base"]'
+    broken = {"exports/key.json": '{"parameter_values": [], 1: 2}', "exports/zero.json": '{"parameter_values": [01]}'}
+    folder.add_files({"exports/odd.json": f'{{"parameter_values": [{entry}]}}'} | broken)
+    points, unparseable = packed.unpack(folder["source_files"])
+    assert rows_of(points.where("entity = 'a|5'"), "point_index", "amount", "text_value") == bag(
+        [("2030.0", INF, None), ("1e3", None, "1e400"), ("-0", 1.2345678901234568e22, None)]
+        + [('say "7"', None, "Infinity")]
+    )
+    assert rows_of(unparseable) == bag(zip(broken))
+
+
 def test_packed_values_parse_back_exactly(spark, folder, medium_dir, output_dir):
     store = pq.read_table(f"{medium_dir}/sector_store.parquet").to_pylist() + [
         point("odd", "c", "e", "text", '[a "quoted"\\ line\n]'),
@@ -340,3 +355,49 @@ def test_loaded_files_feed_the_sector_jobs(spark, folder, output_dir):
     assert rows_of(road_demand(regional_cells, [2009]), "item", "amount") == {("car-diesel", -10): 168}
     calorific_values = folder.add("catalogue_cells", cells("biomass_types", {"typical": 20}, item="1131"))
     assert rows_of(regional_source(regional_cells, calorific_values), "scenario", "quantity") == bag([("medium", 4)])
+
+
+def test_whole_sheets_and_their_costs_are_loaded_and_the_rest_is_reported(spark, folder, output_dir):
+    def sheet(header_row, amount):
+        regions = {header_row + 1 + number: [f"DE0000{number:02d}", amount] for number in range(40)}
+        return grid({1: ["Title"], header_row: ["id", 1131], **regions, 50: ["Sum", 40 * amount]})
+
+    sheets = {"dm_BASE_2020_kton": sheet(1, 200), "rs_cost_2020_euro": sheet(1, 60), "Wood_GJ": sheet(6, 1)}
+    folder.add_files({"books/a.xlsx": workbook(sheets | {"Read me": grid({1: ["a"], 2: ["b"]})})})
+    regional_cells = loading.load_regional_cells(spark, folder.path, output_dir)
+    assert rows_of(regional_cells, "sheet") == dict.fromkeys(zip(sheets), 40)
+    calorific_values = folder.add("catalogue_cells", cells("biomass_types", {"typical": 20}, item="1131"))
+    assert rows_of(regional_source(regional_cells, calorific_values), "quantity", "cost") == {(4, 3): 40}
+    left_out = current(spark, output_dir, "loaded/regional_cells").read("left_out").drop("file_path")
+    footers = [(name, 50, "Sum") for name in sheets]
+    assert rows_of(left_out) == bag([*footers, ("Wood_GJ", 1, "Title"), ("Read me", None, None)])
+
+
+def test_loaded_shapes_are_numbered_and_locate_the_plants(spark, folder, output_dir):
+    def feature(code, level, kind, coordinates):
+        geometry = kind and {"bbox": [0, 0, 9, 9], "type": kind, "coordinates": coordinates}
+        return {"properties": {"id": code, "level": level}, "geometry": geometry}
+
+    first = [feature("AA1", "zone", "Polygon", [square(0, 0, 2.5)]), feature(None, "zone", None, None), None]
+    first += [feature("AA9", "harbour", "Point", [1, 1])]
+    second = [feature("AA2", "zone", "MultiPolygon", [[square(0, 0, 4)]]), feature("AA1", "zone", None, None)]
+    files = {"shapes/a.geojson": second, "shapes/Z.geojson": first, "shapes/none.geojson": []}
+    folder.add_files({path: json.dumps({"features": listed}) for path, listed in files.items()})
+    folder.add_files({"shapes/cut.geojson": "{"})
+    plants = folder.add("plants", [{"lon": at, "lat": at} for at in (1, 2, 3, 8)])
+    found = loading.load_geo_regions(spark, folder.path, output_dir)
+    assert rows_of(found.drop("geojson")) == bag(
+        [
+            (1, "zone", "AA1", "AA", "Polygon", 2),
+            (2, "harbour", "AA9", "AA", None, 0),
+            (3, "zone", "AA2", "AA", "MultiPolygon", 1),
+            (4, "zone", "AA1", "AA", None, 2),
+        ]
+    )
+    shape = json.loads(found.where("feature_id = 1").first().geojson)
+    assert shape == {"type": "Polygon", "coordinates": [square(0, 0, 2.5)]}
+    snapshot = current(spark, output_dir, "loaded/geo_regions")
+    reports = ("unparseable_files", "features_left_out", "features_without_shape")
+    assert [snapshot.read(name).count() for name in reports] == [1, 2, 2]
+    located = plant_regions(plants, read_table(spark, snapshot.path, "geo_regions"), ["zone"])
+    assert rows_of(located, "region_code", "match_count") == {("AA1", 2): 2, ("AA2", 1): 1, (None, 0): 1}

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from gridframe import specifications
 from gridframe.sources import snapshots
+from gridframe.streaming import merged
+from gridframe.streaming.files import loaded, stream_matrix_files
 from gridframe.streaming.readings import stream_hourly_ingest, stream_market_demand
 from tests.comparison import assert_same_rows, duckdb_result
 from tests.tables import NAN, at, bag, link, reading, rows_of
@@ -30,7 +32,7 @@ def test_late_readings_are_merged_without_rewriting_what_is_stored(spark, folder
 def test_many_batches_leave_few_parts(spark, folder, output_dir):
     for number in range(10):
         folder.add("hourly_series", [reading("2009-01-01", number, reading_id=(number + 4) % 10)])
-    table = stream_hourly_ingest(spark, folder.path, output_dir, batches=10)
+    table = stream_hourly_ingest(spark, folder.path, output_dir, batch_bytes=1)
     assert rows_of(table, "reading_id", "amount", "deliveries") == bag([(0, 6, 10)])
     assert sorted(snapshots.current(spark, output_dir, "hourly_readings").facts["hours"].values()) == [0, 2]
 
@@ -47,6 +49,49 @@ def test_a_late_reading_can_lower_a_peak(spark, folder, output_dir):
     )
 
 
+def test_the_size_of_a_batch_does_not_depend_on_the_backlog(spark, folder, output_dir):
+    for number in range(8):
+        folder.add("hourly_series", [reading(None, number)])
+    file_size = max(path.stat().st_size for path in (folder.root / "hourly_series.parquet").iterdir())
+    stream_hourly_ingest(spark, folder.path, output_dir, batch_bytes=2 * file_size)
+    batches = snapshots.history(spark, output_dir, "hourly_readings")
+    assert [batch.read("quarantine").count() for batch in batches] == [2] * 4
+
+
+def test_a_batch_reads_only_the_stored_zones_of_the_markets_it_touches(spark, folder, output_dir, monkeypatch):
+    markets = {"A": "M", "B": "M", "C": "N", "D": "O"}
+    folder.add("crosswalk", [link(zone, market, population=1) for zone, market in markets.items()])
+    folder.add("hourly_series", [reading("2009-01-01", 1, zone) for zone in markets])
+    stream_market_demand(spark, folder.path, output_dir)
+    zones_read, in_buckets = [], merged.MergedTable.in_buckets
+
+    def recording(*arguments):
+        zones_read.extend(row.region_code for row in in_buckets(*arguments).collect())
+        return in_buckets(*arguments)
+
+    monkeypatch.setattr(merged.MergedTable, "in_buckets", recording)
+    folder.add("hourly_series", [reading("2009-01-01 01:00", 5)])
+    found = stream_market_demand(spark, folder.path, output_dir)
+    assert rows_of(found, "market", "energy_mwh") == bag([("M", 7), ("N", 1), ("O", 1)])
+    assert sorted(zones_read) == ["A", "B"]
+
+
+def test_a_plain_folder_is_watched_and_unpublished_batches_stay_hidden(spark, tmp_path, output_dir, monkeypatch):
+    root = tmp_path / "raw files"
+    (root / "matrix").mkdir(parents=True)
+    assert stream_matrix_files(spark, str(root), output_dir).isEmpty()
+    (root / "matrix" / "a 1.csv").write_text(",A\n2009-01-01 00:00:00,1.5\n")
+    (root / "matrix" / "notes.txt").write_text("not a matrix")
+    stream_matrix_files(spark, str(root), output_dir)
+    (root / "matrix" / "b.csv").write_text(",A\n2009-01-01 00:00:00,2\nnoon,3\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(snapshots, "_publish")
+        stream_matrix_files(spark, str(root), output_dir)
+    report = rows_of(stream_matrix_files(spark, str(root), output_dir), "file_path", "lines_loaded", "lines_rejected")
+    assert report == bag([("matrix/a 1.csv", 1, 0), ("matrix/b.csv", 1, 1)])
+    assert rows_of(loaded(spark, output_dir, "cells"), "amount") == bag([(1.5,), (2,)])
+
+
 def test_another_stream_may_not_continue_an_output(spark, folder, output_dir):
     folder.add("hourly_series", [reading("2009-01-01", 1)])
     with snapshots.publishing(spark, output_dir, "hourly_readings", stream_id=None, batch_id=5):
