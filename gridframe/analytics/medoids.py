@@ -5,8 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-MAX_REFINEMENTS = 50
-
 
 def _distances(curves: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((curves - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
@@ -29,11 +27,11 @@ def representatives(curves: np.ndarray, groups: int) -> np.ndarray:
     if len(curves) <= groups:
         return np.arange(len(curves))
     curves = curves / (np.abs(curves).max() or 1.0)
-    labels = _split_widest(curves, groups)
-    for _ in range(MAX_REFINEMENTS):
+    labels, error = _split_widest(curves, groups), np.inf
+    while True:
         distances = _distances(curves, np.stack([curves[labels == label].mean(axis=0) for label in np.unique(labels)]))
-        previous, labels = labels, distances.argmin(axis=1)
-        if np.array_equal(previous, labels):
+        labels, before, error = distances.argmin(axis=1), error, distances.min(axis=1).sum()
+        if not error < before:
             break
     medoids = np.unique(distances.argmin(axis=0))
     return medoids[_distances(curves, curves[medoids]).argmin(axis=1)]

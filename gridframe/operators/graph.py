@@ -7,7 +7,7 @@ limits what a lost executor can undo. Both operators run until they converge and
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from gridframe.session import release, stage, stage_counting
 
 # A pass in name order collapses a whole star around its lowest vertex, which takes many in random order.
 PASSES_BY_NAME = 2
-HOPS_PER_PASS = 5
-PASSES_BEFORE_SHORTCUTS = 3
+HOPS_BEFORE_SHORTCUTS = 15
+PARTS_PER_MERGE = 6
 # Gains this small come from adding the same costs in another order, and are not worth passing on.
 ROUNDING_NOISE = 1e-13
 MAX_DEGREE = 100_000
@@ -66,21 +66,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _relax(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Let the vertices whose cost just fell offer it to their neighbours."""
-    offers = reached.join(edges, F.expr("graph = edge_graph AND vertex = src AND improved"), "left").selectExpr(
-        "graph", "stack(2, vertex, total, total, dst, total + cost, NULL) AS (vertex, total, known)"
-    )
+def _next_offers(offers: DataFrame, earlier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Let the vertices whose offer beats all ``earlier`` ones pass it on to their neighbours.
+
+    ``offers`` is staged, so Spark knows its size. While it is small it is broadcast, and neither the earlier offers
+    nor the edges are shuffled.
+    """
+    known = earlier.join(offers, ["graph", "vertex"], "left_semi").toDF("known_graph", "known_vertex", "known")
+    beaten = f"graph = known_graph AND vertex = known_vertex AND known * (1 - {ROUNDING_NOISE}) <= total"
     return (
-        offers.where("vertex IS NOT NULL")
-        .groupBy("graph", "vertex")
-        .agg(
-            F.expr("min(total) AS total"),
-            F.expr(f"coalesce(min(total) < min(known) * (1 - {ROUNDING_NOISE}), true) AS improved"),
-        )
+        offers.join(known, F.expr(beaten), "left_anti")
+        .join(edges, F.expr("graph = edge_graph AND vertex = src"))
+        .groupBy("graph", F.expr("dst AS vertex"))
+        .agg(F.expr("min(total + cost) AS total"))
     )
 
 
+def _best_offers(parts: Sequence[tuple[DataFrame, int]]) -> DataFrame:
+    return union_sources(*(part for part, _ in parts)).groupBy("graph", "vertex").agg(F.expr("min(total) AS total"))
+
+
 def _relay_hubs(edges: DataFrame) -> DataFrame:
     """Share the edges of vertices that have very many among relay vertices, which the hub reaches at no cost."""
     degrees = edges.groupBy("edge_graph", "src").agg(F.expr(f"ceil(count(*) / {MAX_DEGREE}) AS relays"))
@@ -122,21 +127,25 @@ def _chain_shortcuts(edges: DataFrame) -> DataFrame:
 def least_costs(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least ``total`` of non-negative edge ``cost`` from any origin to each reachable ``vertex``.
 
-    ``origins`` has ``graph`` and ``vertex``. Costs spread one hop at a time from the vertices that last
-    improved. If that goes on for long the graph has long chains, and shortcuts along them are added.
+    ``origins`` has ``graph`` and ``vertex``. Costs spread one hop at a time, and only from the frontier of vertices
+    that have just improved. Each hop's offers are added to the earlier ones, of which only the smallest are merged
+    now and then. If that goes on for long the graph has long chains, and shortcuts along them are added.
     """
     cheapest = edges.where("src != dst").groupBy(F.expr("graph AS edge_graph"), "src", "dst")
     legs, size = stage_counting(cheapest.agg(F.expr("double(min(cost)) AS cost")), "edges")
     if size > MAX_DEGREE:
         legs = stage(_relay_hubs(legs), "edges")
-    reached = origins.selectExpr("graph", "vertex", "0D AS total", "true AS improved").distinct()
-    for done in count(1):
-        previous = reached
-        for _ in range(HOPS_PER_PASS):
-            reached = _relax(reached, legs)
-        reached, improving = stage_counting(reached, "reached", "improved")
-        release(previous)
-        if not improving:
-            return reached.where(f"NOT contains(vertex, {_RELAY_MARK})").drop("improved")
-        if done == PASSES_BEFORE_SHORTCUTS:
+    offers, size = stage_counting(origins.selectExpr("graph", "vertex", "0D AS total").distinct(), "offers")
+    parts, hops = [(offers.limit(0), 0)], 0
+    while size:
+        following = stage_counting(_next_offers(offers, union_sources(*(part for part, _ in parts)), legs), "offers")
+        parts = sorted([*parts, (offers, size)], key=lambda part: part[1])
+        if len(parts) >= 2 * PARTS_PER_MERGE:
+            smallest, parts = parts[:PARTS_PER_MERGE], parts[PARTS_PER_MERGE:]
+            parts.append(stage_counting(_best_offers(smallest), "offers"))
+            for part, _ in smallest:
+                release(part)
+        (offers, size), hops = following, hops + 1
+        if size and hops == HOPS_BEFORE_SHORTCUTS:
             legs = stage(_chain_shortcuts(legs), "edges")
+    return _best_offers(parts).where(f"NOT contains(vertex, {_RELAY_MARK})")

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 
 from gridframe import specifications
 from gridframe.analytics import networks
+from gridframe.operators import graph
 from gridframe.operators.graph import least_costs
 from tests.comparison import assert_same_rows, duckdb_result
 from tests.tables import NAN, bag, cells, choice, point, rows_of
+from tests.test_plans import rows_shuffled
 
 
 def dijkstra(edges, origins):
@@ -58,6 +60,25 @@ def test_least_costs_along_long_chains_rings_and_junctions(spark):
     assert rows_of(found, "vertex", "total") == bag(dijkstra(edges, ["r0"]).items())
 
 
+def test_a_hop_through_a_mesh_shuffles_no_more_than_its_frontier(spark, monkeypatch):
+    side, shuffled, next_offers = 8, [], graph._next_offers
+    edges = [(f"{x},{y}", f"{x + 1},{y}", 1.0) for x in range(side - 1) for y in range(side)]
+    edges += [(a[::-1], b[::-1], cost) for a, b, cost in edges]
+    edges += [(b, a, cost) for a, b, cost in edges]
+
+    def measuring(*frames):
+        offers = next_offers(*frames)
+        offers.toArrow()
+        shuffled.append(sum(rows_shuffled(offers._jdf.queryExecution().executedPlan())))
+        return offers
+
+    monkeypatch.setattr(graph, "_next_offers", measuring)
+    frame = spark.createDataFrame(edges, "src string, dst string, cost double").selectExpr("1 AS graph", "*")
+    found = least_costs(frame, spark.sql("SELECT 1 AS graph, '0,0' AS vertex"))
+    assert rows_of(found, "vertex", "total") == bag(dijkstra(edges, ["0,0"]).items())
+    assert 0 < max(shuffled) <= 2 * side and shuffled[-1] <= 2
+
+
 def test_hubs_are_relayed_without_changing_costs(spark, monkeypatch):
     monkeypatch.setattr("gridframe.operators.graph.MAX_DEGREE", 10)
     edges = [("hub", f"s{n}", float(n)) for n in range(60)] + [("s1", "s50", 1.0), ("start", "hub", 2.0)]
