@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.numbers import is_finite
 
 # How many of a day row's hours have an amount.
 HOURS_PRESENT = "size(array_compact(amounts))"
+_CANDIDATE = "IF(hour = {hour}, reading_id, NULL)"
 
 
 def each_hour(term: str) -> str:
@@ -38,13 +39,16 @@ def day_rows(readings: DataFrame, keys: Sequence[str], with_ids: bool = False) -
 
     ``with_ids`` adds the array ``reading_ids`` of those that did.
     """
-    candidate = "IF(hour = {hour}, reading_id, NULL)"
-    arrays = {"amounts": f"min_by(amount, {candidate})"} | ({"reading_ids": f"min({candidate})"} if with_ids else {})
+    ids = [F.expr(f"{each_hour(f'min({_CANDIDATE})')} AS reading_ids")] if with_ids else []
+    return fold_days(usable_readings(readings), keys, *ids)
+
+
+def fold_days(readings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Day rows with further ``aggregates``. The readings of a key whose ``ts`` is null become one row without hours."""
     return (
-        usable_readings(readings)
-        .withColumn("hour", F.hour("ts"))
+        readings.withColumn("hour", F.hour("ts"))
         .groupBy(*keys, F.expr("ts - hour * INTERVAL 1 HOUR AS ts"))
-        .agg(*(F.expr(f"{each_hour(term)} AS {name}") for name, term in arrays.items()))
+        .agg(F.expr(f"{each_hour(f'min_by(amount, {_CANDIDATE})')} AS amounts"), *aggregates)
     )
 
 

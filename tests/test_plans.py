@@ -88,3 +88,24 @@ def test_the_readings_are_scanned_once(spark, medium_dir, session_settings, name
     result = jobs()[name](spark, medium_dir)
     assert result.toArrow().num_rows
     assert executed_plan(result).count("hourly_series.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("locate_plants", "plants"),
+        ("import_electricity_demand", "hourly_series"),
+        ("renewable_sites", "hourly_series"),
+        ("nonroad_demand", "regional_cells"),
+        ("biomass_harmonise", "regional_cells"),
+        ("scan_csv_matrices", "source_files"),
+        ("scan_polygons", "source_files"),
+        ("unpack_values", "source_files"),
+    ],
+)
+def test_a_whole_job_scans_its_large_table_once(plans_of, name, table):
+    assert plans_of(name).count(f"/{table}.parquet") == 1
+
+
+def test_finishing_reads_the_draft_once_in_outline_and_once_for_its_hours(plans_of):
+    assert plans_of("finish_model").count("EqualTo(dataset,draft)") == 2
