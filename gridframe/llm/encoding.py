@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +30,28 @@ def load_model(path: str | None = None) -> PieceModel:
     return PieceModel(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
-def encode(documents: DataFrame, model: PieceModel, chunk_chars: int = 32_768) -> DataFrame:
-    """Every row with the piece ``ids`` of its ``text``, in place of any column so named.
+def encode(documents: DataFrame, model: PieceModel, chunk_chars: int = 32_768, verify: bool = False) -> DataFrame:
+    """Every row with the piece ``ids`` of its ``text`` and, with ``verify``, ``round_trip``: whether they decode to it.
 
     A text of up to ``chunk_chars`` is a single chunk, whose two states are known. A null or empty text has no ids.
-    Copies of a giant text are encoded once.
+    Copies of a giant text are encoded once. Added columns replace their namesakes.
     """
     if chunk_chars < model.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {model.longest} characters.")
+
+    def single_chunks(texts: pa.Array) -> Columns:
+        ids = model.encode_words(model.normalise(texts))
+        restored = pa.array(model.decode(ids), texts.type) if verify else texts
+        return {"ids": ids, "round_trip": pc.equal(restored, texts.fill_null(""))}
+
     documents, giant = documents.drop("ids"), F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    whole = row_function(lambda texts: {"ids": model.encode_words(model.normalise(texts))}, "ids array<int>")
+    whole = row_function(single_chunks, "ids array<int>, round_trip boolean" if verify else "ids array<int>")
     scanned = _scan(documents.where(giant), model, chunk_chars).select(F.struct("digest", "ids").alias("ids"))
     giants = documents.where(giant).join(scanned.hint("merge"), F.sha1("text") == F.col("ids.digest"))
-    return with_fields(documents.where(~giant), whole("text")).unionByName(giants.withColumn("ids", F.col("ids.ids")))
+    giants = giants.withColumn("ids", F.col("ids.ids"))
+    if verify:
+        giants = giants.withColumn("round_trip", decode("ids", model) == F.col("text"))
+    return with_fields(documents.where(~giant), whole("text")).unionByName(giants)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -84,7 +94,7 @@ class _Chunk:
         searches = (self.model.best_paths(self.rim, entry, self.last_cut) for entry in self.entries)
         return [[reached.get(state, (-np.inf,))[0] for state in self.exits] for reached in searches]
 
-    def backtrace(self, entry: int, leave: int) -> np.ndarray:
+    def backtrace(self, core_ids: pa.Array, entry: int, leave: int) -> np.ndarray:
         """The ids after the entry piece, up to and including the exit piece."""
         reached = self.model.best_paths(self.rim, self.entries[entry], self.last_cut)
         head, tail, span = [], [], self.exits[leave]
@@ -92,7 +102,7 @@ class _Chunk:
             ids = self.model.piece_ids(self.rim[slice(*previous)], self.rim[slice(*span)])
             (tail if span[0] >= self.seam else head).extend(reversed(ids))
             span = previous
-        return np.concatenate([head[::-1], self.model.encode_words([self.core]).flatten(), tail[::-1]]).astype(np.int32)
+        return np.concatenate([head[::-1], core_ids, tail[::-1]]).astype(np.int32)
 
 
 def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
@@ -119,7 +129,9 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
         yield {"digest": text["digest"], "place": text["place"], "route": list(zip(states, states[1:]))}
 
     def backtrace(*columns: pa.Array) -> Columns:
-        return {"ids": [chunk.backtrace(*route) for chunk, route in zip(parsed(*columns[:3]), columns[3].to_pylist())]}
+        chunks, routes = list(parsed(*columns[:3])), columns[3].to_pylist()
+        cores = model.encode_words([chunk.core for chunk in chunks])
+        return {"ids": [chunk.backtrace(core.values, *route) for chunk, core, route in zip(chunks, cores, routes)]}
 
     schema, stretch = "digest string, place int, text string, first_cut int, last_cut int", ("first_cut", "last_cut")
     chunks = map_slices(giants.select("text", F.sha1("text").alias("digest")), split, schema)

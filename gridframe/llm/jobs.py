@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.llm.decontamination import find_leaks
-from gridframe.llm.encoding import decode, encode, load_model
+from gridframe.llm.encoding import encode, load_model
 from gridframe.llm.jaccard import jaccard_join
 from gridframe.llm.language import fit_languages, identify_languages
 from gridframe.llm.perplexity import fit_class_model, score_texts
@@ -100,10 +100,8 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    model = load_model(model_path)
-    encoded = encode(read_corpus(spark, input_dir).select("doc_id", "text"), model)
-    round_trip = decode("ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", F.expr("bigint(size(ids)) AS n_tokens"), round_trip.alias("round_trip"))
+    encoded = encode(read_corpus(spark, input_dir).select("doc_id", "text"), load_model(model_path), verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
 def document_perplexities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,14 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from gridframe.llm.arrays import to_lists
 from gridframe.llm.words import utf8_of
 
 SPACE = "▁"
-CACHE_SIZE = 300_000
+CACHED_PAIRS = 100_000
 
 # Field numbers and values of the SentencePiece model format.
 _PIECES, _TRAINER, _TYPE = 1, 2, 3
@@ -65,9 +64,9 @@ class PieceModel:
         if kind not in (_UNIGRAM, _BPE) or (_PIECES, _USER_DEFINED) in types or spans_words:
             raise ValueError(f"Unsupported model. {type(self).__doc__}")
         self._is_bpe, self.longest = kind == _BPE, max(map(len, self._ids))
-        self._spellings = [self._spelling(number, name) for number, name in enumerate(names)]
+        self._spellings = pa.array([self._spelling(number, name) for number, name in enumerate(names)], pa.binary())
+        self._prefix = " " if self._whole.normalize("a").startswith(SPACE) else ""
         self._neighbours: dict[tuple[str, str], bool] = {}
-        self._forget_words()
 
     def normalise(self, texts: pa.Array) -> list[str]:
         """The texts as the model sees them, with their spaces marked. Null counts as empty."""
@@ -82,17 +81,15 @@ class PieceModel:
         borders = np.sort(np.append(marks[np.diff(marks, prepend=-4) != 3], text_offsets))
         words = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
         words = words.dictionary_encode()
-        ids = self._word_ids(words.dictionary).take(words.indices)
+        distinct = self._bare.encode(words.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+        ids = pa.array(distinct, pa.list_(pa.int32())).take(words.indices)
         return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)])
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids; null for a null list or one with an id that the model lacks."""
-        spellings, texts = pa.array(self._spellings, pa.binary()), []
-        for row in ids:
-            numbers = np.array([-1]) if row.values is None else row.values.fill_null(-1).to_numpy()
-            valid = ((numbers >= 0) & (numbers < len(spellings))).all()
-            texts.append(self._spell(numbers, spellings) if valid else None)
-        return texts
+        rows = (None if row.values is None else row.values.to_numpy(zero_copy_only=False) for row in ids)
+        size = len(self._spellings)
+        return [self._spell(row) if row is not None and ((row >= 0) & (row < size)).all() else None for row in rows]
 
     def states(self, text: str, cut: int) -> list[Span]:
         """The pieces that can cover the character before ``cut``; at the very start, the empty piece."""
@@ -131,37 +128,22 @@ class PieceModel:
         if not self._is_bpe:
             return True
         if (before, piece) not in self._neighbours:
-            if len(self._neighbours) > CACHE_SIZE:
+            if len(self._neighbours) > CACHED_PAIRS:
                 self._neighbours.clear()
             known = [name for name in (before, piece) if name in self._ids]
             self._neighbours[before, piece] = self._bare.encode("".join(known)) == [self._ids[name] for name in known]
         return self._neighbours[before, piece]
 
-    def _forget_words(self) -> None:
-        self._words, self._encodings = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-
-    def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > CACHE_SIZE or self._words.nbytes > 100 * CACHE_SIZE:
-            self._forget_words()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encodings = pa.array(self._bare.encode(new.to_pylist(), num_threads=1), self._encodings.type)
-        self._words = pa.concat_arrays([self._words, new])
-        self._encodings = pa.concat_arrays([self._encodings, encodings])
-        return self._encodings.take(places)
-
     def _spelling(self, number: int, name: str) -> bytes | None:
         if self._whole.is_byte(number):
             return bytes.fromhex(name[3:5])
         return name.replace(SPACE, " ").encode() if name in self._ids else None
 
-    def _spell(self, numbers: np.ndarray, spellings: pa.Array) -> str:
+    def _spell(self, numbers: np.ndarray) -> str:
         """Look the pieces up. The model itself settles leading spaces, special ids and broken characters."""
-        parts = spellings.take(numbers)
+        parts = self._spellings.take(numbers)
         if len(parts) and not parts.null_count:
             text = parts.buffers()[2][: parts.total_values_length].to_pybytes().decode(errors="replace")
-            lead = parts[0].as_py().decode(errors="replace")
-            if lead.strip() and "\N{REPLACEMENT CHARACTER}" not in lead + text:
-                return self._whole.decode(numbers[:1].tolist()) + text[len(lead) :]
+            if parts[0].as_py().strip() and "\N{REPLACEMENT CHARACTER}" not in text:
+                return text.removeprefix(self._prefix)
         return self._whole.decode(numbers.tolist()) if len(numbers) else ""
