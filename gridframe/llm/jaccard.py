@@ -108,6 +108,7 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
     prefixed = (
         ranked.join(sizes, "item")
         .where(f"size(tokens) >= {least_overlap}")
+        .withColumn("unshared", F.expr("size - size(tokens)"))
         .withColumn("keys", F.expr(f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))"))
     )
     prefixed = stage(prefixed, "prefixed-sets")

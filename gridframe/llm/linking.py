@@ -5,7 +5,7 @@ The input has one row per distinct set:
 - ``item``: its bigint id, and ``copies``: how many originals it stands for;
 - ``size`` and the sorted ``tokens``;
 - ``keys``: at least one; only sets with a common key are compared;
-- ``family``: a min-hash, on which similar sets mostly agree.
+- ``family``: a min-hash, on which similar sets mostly agree, and ``unshared``: how much of the set is its own.
 
 A family lives in blocks of bounded load. Its members meet there, and a join on the keys tells each set which
 heavier families it has to visit. So every candidate pair meets in exactly one *tile*: a block and a bounded share
@@ -51,7 +51,7 @@ def link_components(sets: DataFrame, threshold: Fraction, keys_are_prefix: bool
     """For each linked ``item`` of the staged sets, the lowest item that it reaches by links, as ``component``.
 
     A family of several blocks is first compared block by block, with its most typical member visiting all of them.
-    What that connects is a *settled* family, whose members need not meet each other. The work on a large group of
+    Those connected to it form a *settled* family, and need not meet each other. The work on a large group of
     near copies thus grows with its size and not with its square, and the components are the same.
     """
     homes, crowded = _house(_members(sets))
@@ -62,20 +62,20 @@ def link_components(sets: DataFrame, threshold: Fraction, keys_are_prefix: bool
     crowd = homes.where("blocks > 1")
     envoys = crowd.groupBy("family", "blocks").agg(F.expr("min(struct(unshared, item, load)) AS envoy"))
     tours = envoys.selectExpr("envoy.item", "envoy.load", "family", "explode(sequence(0L, blocks - 1)) AS block")
-    early = _components(_compare(sets, crowd, tours, kernel))
+    met = _compare(sets, crowd, tours, kernel)
+    reached = met.join(tours, "item", "left_semi").selectExpr("root", "item AS envoy").distinct()
+    early = stage(met.join(reached, "root").select("item", "envoy").distinct(), "settled")
     regrouped = _members(sets).join(early, "item", "left")
-    regrouped = regrouped.withColumns(
-        {"settled": F.expr("component IS NOT NULL"), "family": F.xxhash64("family", "component")}
-    )
-    homes, _ = _house(regrouped.drop("component"))
+    regrouped = regrouped.withColumns({"settled": F.expr("envoy IS NOT NULL"), "family": F.xxhash64("family", "envoy")})
+    homes, _ = _house(regrouped.drop("envoy"))
     found = _compare(sets, homes, _visits(homes, threshold), kernel)
     return _components(found.select("item", "root").union(early))
 
 
 def _members(sets: DataFrame) -> DataFrame:
     """All that is needed to route the sets, which is far smaller than their tokens."""
-    weights = f"size(tokens) + {SET_LOAD} AS load", "size - size(tokens) AS unshared"
-    return sets.selectExpr("item", "family", "size", "keys", *weights, "false AS settled")
+    load = f"size(tokens) + {SET_LOAD} AS load"
+    return sets.selectExpr("item", "family", "size", "keys", "unshared", load, "false AS settled")
 
 
 def _house(members: DataFrame) -> tuple[DataFrame, int]:

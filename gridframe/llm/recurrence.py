@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from gridframe.llm.arrays import run_offsets, times_at_first, unpacked
 from gridframe.llm.frames import Columns, map_groups, map_slices
 from gridframe.llm.words import mix
+from gridframe.operators.joins import shuffle_width
 
 KEYS_PER_BUCKET = 1_000_000
 _SLICE_BYTES = 2 << 20
@@ -45,7 +46,7 @@ def _select(
     Each slice sends a key to its bucket once. Its further occurrences are decided already and pass through a
     bucket chosen by document, so a key that a third of all documents hold does not weigh on one task.
     """
-    buckets = max(-(-most_keys // KEYS_PER_BUCKET), documents.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(-(-most_keys // KEYS_PER_BUCKET), shuffle_width(documents))
 
     def scatter(batch: pa.RecordBatch) -> Columns:
         batch = batch.sort_by("doc_id")

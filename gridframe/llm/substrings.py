@@ -19,7 +19,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import covered, from_lists, offsets_of, owners_of, ranges, run_offsets, segment_sums, to_lists
+from gridframe.llm.arrays import (
+    covered,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    segment_sums,
+    tally,
+    to_lists,
+)
 from gridframe.llm.frames import (
     Columns,
     identified,
@@ -87,10 +97,18 @@ def _by_document(slots: DataFrame) -> DataFrame:
     return stage(slots.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "slots")
 
 
-def _batch_places(words: Words, places: pa.Array) -> np.ndarray:
-    """Lists of word positions, one list per text, as positions among all words of the batch."""
+def _batch_places(text_offsets: np.ndarray, places: pa.Array) -> np.ndarray:
+    """Lists of positions, each counted within its text, as positions in the whole batch."""
     within, offsets = from_lists(places)
-    return within + np.repeat(words.offsets[:-1], np.diff(offsets))
+    return within + np.repeat(text_offsets[:-1], np.diff(offsets))
+
+
+def _paragraphs(batch: pa.RecordBatch, settings: RepeatSettings) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a batch, and the row, first word and size of each line that is long enough."""
+    words = Words(pc.ascii_lower(batch["text"]))
+    lines = Lines(words)
+    long = lines.word_counts >= settings.min_words
+    return words, lines.text[long], lines.word_offsets[:-1][long], lines.word_counts[long]
 
 
 def _band_keys(hashes: np.ndarray, offsets: np.ndarray, settings: RepeatSettings) -> np.ndarray:
@@ -106,33 +124,31 @@ def _band_keys(hashes: np.ndarray, offsets: np.ndarray, settings: RepeatSettings
 
 
 def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:
-    """The paragraphs that share a band with another: their place, their shingle set and its band keys."""
+    """The paragraphs that share a band with another: their place, their shingle set and the keys of those bands."""
+    bands = settings.bands
 
     def sketch(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        words = Words(pc.ascii_lower(batch["text"]))
-        lines = Lines(words)
-        long = lines.word_counts >= settings.min_words
-        first, rows = lines.word_offsets[:-1][long], lines.text[long]
-        keys = _band_keys(*shingles(words.hashes, first, lines.word_counts[long], settings.shingle_words), settings)
-        return keys.ravel(), np.repeat(rows, settings.bands), np.repeat(first - words.offsets[rows], settings.bands)
+        words, rows, first, sizes = _paragraphs(batch, settings)
+        keys = _band_keys(*shingles(words.hashes, first, sizes, settings.shingle_words), settings)
+        return keys.ravel(), np.repeat(rows, bands), ranges(0, np.bincount(rows) * bands)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        words = Words(pc.ascii_lower(batch["text"]))
-        lines, first = Lines(words), _batch_places(words, batch["slots"])
-        chosen = np.searchsorted(lines.word_offsets, first)
-        rows, sizes = lines.text[chosen], lines.word_counts[chosen]
-        tokens, offsets = as_sets(*shingles(words.hashes, first, sizes, settings.shingle_words))
-        keys = _band_keys(tokens, offsets, settings).view(np.int64)
+        words, rows, first, sizes = _paragraphs(batch, settings)
+        slots = _batch_places(np.searchsorted(rows, np.arange(len(batch) + 1)) * bands, batch["slots"])
+        chosen, counts = tally(slots // bands)
+        tokens, offsets = as_sets(*shingles(words.hashes, first[chosen], sizes[chosen], settings.shingle_words))
+        keys = _band_keys(tokens, offsets, settings).view(np.int64)[owners_of(counts), np.sort(slots) % bands]
+        starts = (first - words.offsets[rows])[chosen]
         return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": first - words.offsets[rows],
-            "end": first - words.offsets[rows] + sizes,
+            "doc_id": batch["doc_id"].take(rows[chosen]),
+            "start": starts,
+            "end": starts + sizes[chosen],
             "item": segment_sums(tokens, offsets),
             "tokens": to_lists(tokens, offsets),
-            "keys": to_lists(keys.ravel(), np.arange(len(keys) + 1) * settings.bands),
+            "keys": to_lists(keys, offsets_of(counts)),
         }
 
-    collisions = _by_document(shared_slots(texts, sketch, most_words * settings.bands // settings.min_words))
+    collisions = _by_document(shared_slots(texts, sketch, most_words * bands // settings.min_words))
     schema = "doc_id bigint, start int, end int, item bigint, tokens array<bigint>, keys array<bigint>"
     return stage(map_slices(with_details(texts, collisions), lambda parts: map(describe, parts), schema), "paragraphs")
 
@@ -141,8 +157,8 @@ def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSett
     """Word spans of the paragraphs that are not the first of their component."""
     paragraphs = _colliding_paragraphs(texts, most_words, settings)
     distinct = paragraphs.select("item", "tokens", "keys").dropDuplicates(["item"])
-    traits = "1L AS copies", "bigint(size(tokens)) AS size", "tokens[0] AS family"
-    sets = stage(distinct.selectExpr("*", *traits), "sets")
+    traits = "bigint(size(tokens)) AS size", "keys[0] AS family", f"{settings.bands} - size(keys) AS unshared"
+    sets = stage(distinct.selectExpr("*", "1L AS copies", *traits), "sets")
     components = link_components(sets, exact_ratio(settings.threshold))
     placed = paragraphs.join(components, "item", "left")
     placed = stage(placed.selectExpr("doc_id", "start", "end", "nvl(component, item) AS component"), "placed")
@@ -179,7 +195,7 @@ def _repeated_runs(texts: DataFrame, most_words: int, settings: RepeatSettings)
 
     def anchored_windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         words = Words(pc.ascii_lower(batch["text"]))
-        chosen = np.isin(_anchors(words, width)[1], _batch_places(words, batch["slots"]))
+        chosen = np.isin(_anchors(words, width)[1], _batch_places(words.offsets, batch["slots"]))
         hashes, first, counts = words.windows(width)
         rows = owners_of(counts)[chosen]
         return hashes[chosen], rows, first[chosen] - words.offsets[rows]
@@ -195,7 +211,7 @@ def _repeated_runs(texts: DataFrame, most_words: int, settings: RepeatSettings)
 def _cut_words(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:
     """Take the given spans of words, which may overlap, out of each text."""
     words = Words(texts)
-    gone = covered(_batch_places(words, starts), _batch_places(words, ends), len(words.starts))
+    gone = covered(_batch_places(words.offsets, starts), _batch_places(words.offsets, ends), len(words.starts))
     data, cleaned, spans = words.data.tobytes(), [], []
     for row in range(len(texts)):
         kept, removed, at, characters = [], [], words.text_offsets[row], 0
