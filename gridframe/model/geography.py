@@ -24,7 +24,7 @@ _SIZED: Step = ("zone", "country")
 
 @dataclass(frozen=True)
 class Geography:
-    """The geographic tables. Levels are chained only along the known ``steps``, which :meth:`surveyed` fills in."""
+    """The geographic tables. Levels are chained only along the known ``steps``; see :meth:`with_steps`."""
 
     regions: DataFrame
     crosswalk: DataFrame
@@ -37,7 +37,7 @@ class Geography:
         """The tables in ``input_dir``."""
         return cls(*read_tables(spark, input_dir, *TABLES))
 
-    def surveyed(self) -> Geography:
+    def with_steps(self) -> Geography:
         """The same geography, knowing between which levels it has rows."""
         pairs = self.crosswalk.select("source_level", "target_level").distinct().limit(MAX_LEVEL_PAIRS + 1).collect()
         if len(pairs) > MAX_LEVEL_PAIRS:

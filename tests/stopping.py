@@ -1,9 +1,10 @@
-"""Stopping a job part of the way through."""
+"""Stopping or disturbing a job part of the way through."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
 
@@ -23,3 +24,24 @@ def stopped_before_writing(table: str, within: str = "") -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Snapshot, "write", failing)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Forget all shuffle output again and again. The pauses grow, so that even a slow machine gets through."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose():
+        pause = 0.2
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+        assert saboteur.is_alive()
+    finally:
+        done.set()
+        saboteur.join()

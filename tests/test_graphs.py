@@ -12,8 +12,8 @@ from gridframe.analytics import networks
 from gridframe.operators import graph
 from gridframe.operators.graph import least_costs
 from tests.comparison import assert_same_rows, duckdb_result
+from tests.execution import rows_shuffled
 from tests.tables import NAN, bag, cells, choice, point, rows_of
-from tests.test_plans import rows_shuffled
 
 
 def dijkstra(edges, origins):

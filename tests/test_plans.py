@@ -5,27 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from gridframe.cli import jobs
+from tests.execution import executed_plan, rows_shuffled
 from tests.tables import link, reading
 
 
-def executed_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-def rows_shuffled(node) -> list[int]:
-    """The number of rows that each shuffle of an executed plan wrote."""
-    if node.nodeName() == "AdaptiveSparkPlan":
-        return rows_shuffled(node.executedPlan())
-    if node.nodeName().endswith("QueryStage"):
-        return rows_shuffled(node.plan())
-    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
-    children = node.children()
-    return own + [rows for index in range(children.size()) for rows in rows_shuffled(children.apply(index))]
-
-
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch, session_settings):
     """The plans of everything that a job writes and returns, when nothing is small enough to broadcast."""

@@ -2,35 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from gridframe import specifications
 from gridframe.cli import jobs
 from tests.comparison import assert_same_rows, duckdb_result
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Forget all shuffle output again and again. The pauses grow, so that even a slow machine gets through."""
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
-
-    def lose():
-        pause = 0.2
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-        assert saboteur.is_alive()
-    finally:
-        done.set()
-        saboteur.join()
+from tests.stopping import losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["network_islands", "model_regional_values", "stream_hourly_ingest"])
