@@ -31,8 +31,9 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Cut repeated paragraphs and passages and correct ``n_chars``. A document that loses all its words goes."""
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     cut = F.col("removed_words") > 0
-    n_chars = F.when(cut, F.length("text")).otherwise(F.col("rest.n_chars"))
-    cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(cut, F.length("text")).otherwise(F.col("rest.n_chars"))
+        cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
     return cleaned.where(~cut | F.col("text").rlike(r"\S")).select("text", "rest.*").select(*docs.columns)
 
 
