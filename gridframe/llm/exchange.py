@@ -15,10 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import run_offsets, tally, unpacked
 from gridframe.llm.frames import Columns, map_groups, map_slices
 from gridframe.llm.words import mix
+from gridframe.operators.joins import shuffle_width
 from gridframe.session import release, stage
 
 FIXED = 2
@@ -35,14 +37,18 @@ def count_neighbours(left: np.ndarray, right: np.ndarray, words: int) -> Columns
     shards, cells = np.divmod(cells, 2 * words * WORDS_PER_SHARD)
     order = np.argsort(shards.astype(np.uint16), kind="stable")
     cuts = run_offsets(shards[order])
-    columns = {"cells": cells.astype(np.uint32)[order], "counts": np.tile(counts, 2).astype(np.uint32)[order]}
+    columns = {"cells": cells.astype(np.uint32)[order], "counts": np.tile(counts, 2)[order]}
     packed = {name: [part.tobytes() for part in np.split(values, cuts[1:-1])] for name, values in columns.items()}
     return packed | {"shard": shards[order[cuts[:-1]]]}
 
 
 def exchange(partial_counts: DataFrame, classes: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """Improve the words' ``classes``. Gives the best assignment met and the counts of its class pairs."""
-    merge = partial(_merge, len(classes))
+    merge, salts = partial(_merge, len(classes)), shuffle_width(partial_counts) // -(-len(classes) // WORDS_PER_SHARD)
+    if salts > 1:
+        # The number of shards is fixed, so a wider cluster first merges each of them in several parts.
+        salted = partial_counts.withColumn("part", F.expr(f"shard * {salts} + pmod(hash(cells), {salts})"))
+        partial_counts = map_groups(salted, "part", merge, NEIGHBOUR_COUNTS)
     shards = stage(map_groups(partial_counts, "shard", merge, NEIGHBOUR_COUNTS), "neighbours")
     pairs = _class_pairs(shards, classes)
     best = classes, pairs
@@ -68,7 +74,7 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 def _merge(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals = np.zeros(2 * words * WORDS_PER_SHARD, np.int64)
     for batch in batches:
-        np.add.at(totals, unpacked(batch["cells"], np.uint32), unpacked(batch["counts"], np.uint32).astype(np.int64))
+        np.add.at(totals, unpacked(batch["cells"], np.uint32), unpacked(batch["counts"], np.int64))
         shard = batch["shard"][:1]
     cells = np.flatnonzero(totals)
     yield {"cells": [cells.astype(np.uint32).tobytes()], "counts": [totals[cells].tobytes()], "shard": shard}

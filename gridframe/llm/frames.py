@@ -104,9 +104,20 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def hash_sample(frame: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, drawn evenly and repeatably by the hash of ``keys``."""
-    return frame.orderBy(F.xxhash64(*keys), *keys).limit(size)
+def hash_share(*keys: str) -> Column:
+    """A repeatable number from 0 to 1 for each value of ``keys``."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
+def pool_share(size: int, population: int) -> float:
+    """A share of a population that all but surely holds ``size`` members, and not many more."""
+    return (2 * size + 50) / max(population, 1)
+
+
+def hash_sample(frame: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, drawn evenly and repeatably. Only about twice as many leave the scan."""
+    draw = hash_share(*frame.columns)
+    return frame.where(draw <= pool_share(size, frame.count())).distinct().orderBy(draw, *frame.columns).limit(size)
 
 
 def lowest_reachable(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ has none and links with nothing. Rows are first reduced to one per ``doc_id`` (s
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def _group_copies(documents: DataFrame, width: int) -> DataFrame:
         return {"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "low": low, "high": high}
 
     schema, same_set = "doc_id bigint, n_shingles bigint, low bigint, high bigint", ["n_shingles", "low", "high"]
-    digests = stage(map_slices(documents.select("text", "doc_id"), lambda parts: map(digest, parts), schema), "digests")
+    digests = stage(map_slices(documents.select("text", "doc_id"), partial(map, digest), schema), "digests")
     groups = digests.groupBy(*same_set).agg(F.expr("min(doc_id) AS item"), F.expr("count(*) AS copies"))
     members = digests.join(stage(groups.where("copies > 1 AND n_shingles > 0"), "copies"), same_set, "left")
     members = members.selectExpr("doc_id", "n_shingles", "nvl(item, doc_id) AS item", "nvl(copies, 1) AS copies")
@@ -93,7 +94,7 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
 
     contenders = _contenders(documents, members, width, threshold)
     texts = documents.join(ids_of(contenders), "doc_id", "left_semi").select("text", "doc_id")
-    sets = stage(map_slices(texts, lambda parts: map(listed, parts), "item bigint, shingles array<bigint>"), "sets")
+    sets = stage(map_slices(texts, partial(map, listed), "item bigint, shingles array<bigint>"), "sets")
     postings = sets.select("item", F.explode("shingles").alias("shingle"))
     frequencies = stage(postings.groupBy("shingle").count().where("count > 1"), "frequencies")
     # The top byte holds the frequency on a log scale, so one sorted array gives both rarity and identity.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import from_lists, owners_of, segment_sums, tally, to_lists
-from gridframe.llm.frames import Columns, map_groups, map_slices, row_function, with_fields
+from gridframe.llm.frames import Columns, hash_share, map_groups, map_slices, pool_share, row_function, with_fields
 from gridframe.llm.words import utf8_of
 
 UNDETERMINED = "und"
@@ -53,11 +54,7 @@ def fit_languages(
     more than ``MAX_CENTROIDS`` in all are refused.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    draws = labelled.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = draws.withColumn("rank", rank).where(F.col("rank") <= sample_size)
-    cutoffs = drawn.groupBy("lang").agg(F.max("draw").alias("cutoff"))
-    known = cutoffs.limit(MAX_CENTROIDS + 1).collect()
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_CENTROIDS + 1).collect()
     if len(known) * centroids > MAX_CENTROIDS:
         raise ValueError(f"{len(known)} languages of {centroids} centroids exceed the limit of {MAX_CENTROIDS}.")
     idf = _inverse_frequencies(labelled)
@@ -68,15 +65,16 @@ def fit_languages(
         return columns | {"lang": batch["lang"], "draw": batch["draw"]}
 
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        texts = pa.Table.from_batches(batches).sort_by("draw")
+        texts = pa.Table.from_batches(batches).sort_by("draw")[:sample_size]
         means, cosines = _spherical_k_means(from_lists(texts["features"])[0], *from_lists(texts["weights"]), centroids)
         radius = 1 - COSINE_SLACK * np.quantile(cosines, 1 - coverage, method="lower")
         yield {"lang": [texts["lang"][0].as_py()] * len(means), "mean": list(means), "radius": [radius] * len(means)}
 
-    cutoff = F.create_map(*(F.lit(value) for row in known for value in row)).cast("map<string, bigint>")[F.col("lang")]
-    sample = labelled.withColumn("draw", F.xxhash64("text")).where(F.col("draw") <= cutoff).distinct()
-    schema = "features array<int>, weights array<float>, lang string, draw bigint"
-    vectors = map_slices(sample, lambda parts: map(vectorise, parts), schema)
+    shares = (F.lit(value) for lang, texts in known for value in (lang, pool_share(sample_size, texts)))
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
+    sample = labelled.withColumn("draw", hash_share("text")).where(F.col("draw") <= share).distinct()
+    schema = "features array<int>, weights array<float>, lang string, draw double"
+    vectors = map_slices(sample, partial(map, vectorise), schema)
     fitted = map_groups(vectors, "lang", cluster, "lang string, mean array<float>, radius float").toArrow()
     fitted = fitted.sort_by("lang")
     means = from_lists(fitted["mean"])[0].reshape(-1, _FEATURES)

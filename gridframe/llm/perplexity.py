@@ -11,6 +11,7 @@ adding one, and transitions by the Witten-Bell method, so the probabilities afte
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def fit_class_model(
 ) -> ClassModel:
     """Count every token and pair of tokens of every ``text``, a null one being empty, and cluster the words."""
     texts = documents.select("text")
-    counted = map_slices(texts, lambda parts: map(_count_words, parts), "word bigint, count bigint", _SLICE_BYTES)
+    counted = map_slices(texts, partial(map, _count_words), "word bigint, count bigint", _SLICE_BYTES)
     vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     top = vocabulary.orderBy(F.desc("count"), "word").limit(max(HEAD_WORDS, clustered_words)).toArrow()
     clustered = min(clustered_words, len(top))
@@ -64,7 +65,7 @@ def fit_class_model(
         hashes, offsets = _word_hashes(batch)
         return count_neighbours(*_pairs(places_in(head[:clustered], hashes), offsets, clustered), clustered + FIXED)
 
-    partial_counts = map_slices(texts, lambda parts: map(count_pairs, parts), NEIGHBOUR_COUNTS, _SLICE_BYTES)
+    partial_counts = map_slices(texts, partial(map, count_pairs), NEIGHBOUR_COUNTS, _SLICE_BYTES)
     start = np.append(ranks[:clustered] % word_classes, word_classes + np.arange(FIXED))
     classes, pairs = exchange(partial_counts, start, passes)
 
@@ -99,7 +100,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         }
 
     schema = "doc_id bigint, n_words bigint, steps double, head_logs double, tail array<bigint>"
-    rows = map_slices(documents.select("text", "doc_id"), lambda parts: map(score_head, parts), schema, _SLICE_BYTES)
+    rows = map_slices(documents.select("text", "doc_id"), partial(map, score_head), schema, _SLICE_BYTES)
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "head-scores")
     tails = (
         rows.select("row", F.explode("tail").alias("word"))

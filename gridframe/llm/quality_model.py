@@ -49,11 +49,11 @@ def fit_quality(
     """Learn from at most ``sample_size`` rows of ``labels`` (``doc_id``, ``label``); labels but 0 and 1 are ignored.
 
     ``metadata`` are SQL expressions over the documents, each used as a category, null included. In every epoch the
-    shards of the sample run AdaGrad side by side and their parameters are averaged. A document with several labels
+    shards of the sample run AdaGrad side by side and their parameters are averaged. A document with both labels
     is an example for each. With no example, every score is one half.
     """
     usable = labels.select("doc_id", "label").where("label IN (0, 1)")
-    chosen = F.broadcast(hash_sample(usable, sample_size, "doc_id", "label"))
+    chosen = F.broadcast(hash_sample(usable, sample_size))
     rows = documents.select("doc_id", "text", _tags(metadata).alias("tags")).join(chosen, "doc_id")
     vectorise = row_function(_listed_features, "features array<int>, values array<float>")
     examples = rows.select("label", F.xxhash64("text", "doc_id").alias("draw"), vectorise("text", "tags").alias("x"))

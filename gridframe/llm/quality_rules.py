@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +75,11 @@ def fit_line_labeller(documents: DataFrame, sample_size: int = 2000) -> ChainCrf
             "labels": to_lists(_clear_labels(features, lines.word_counts), offsets),
         }
 
-    ids = F.broadcast(hash_sample(documents.select("doc_id"), sample_size, "doc_id"))
+    ids = F.broadcast(hash_sample(documents.select("doc_id"), sample_size))
     texts = documents.join(ids, "doc_id", "left_semi").select("text", F.xxhash64("text").alias("draw"))
     schema = "draw bigint, place bigint, features array<double>, labels array<int>"
-    examples = map_slices(texts, lambda parts: map(stretches, parts), schema)
-    sample = hash_sample(examples, sample_size, "draw", "place").toArrow()
+    examples = map_slices(texts, partial(map, stretches), schema)
+    sample = examples.orderBy(F.xxhash64("draw", "place")).limit(sample_size).toArrow()
     features = from_lists(sample["features"])[0].reshape(-1, len(PRIOR_WEIGHTS))
     return UNTRAINED.fit(features, *from_lists(sample["labels"]))
 

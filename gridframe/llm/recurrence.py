@@ -1,12 +1,15 @@
 """Which of a corpus's hashed keys occur more than once.
 
 A corpus has about as many shingles as words, and most occur once. One Spark row for each would make the shuffle
-several times larger than the texts, so keys travel as packed arrays, one row per slice of text and hash bucket.
+several times larger than the texts, so keys travel as packed arrays, one parcel per slice of text and hash bucket.
+Where there are so many buckets that parcels would be tiny, they are relayed, one digit of the bucket's number per hop.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,9 @@ from gridframe.llm.words import mix
 from gridframe.operators.joins import shuffle_width
 
 KEYS_PER_BUCKET = 1_000_000
+MAX_FAN_OUT = 8192
 _SLICE_BYTES = 2 << 20
+_PARCELS = "bucket bigint, keys binary, senders binary"
 
 # From a batch of documents: hashed keys, the row of each, and a number of the caller's (its "slot"), in that order.
 KeyFinder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -47,37 +52,51 @@ def _select(
     bucket chosen by document, so a key that a third of all documents hold does not weigh on one task.
     """
     buckets = max(-(-most_keys // KEYS_PER_BUCKET), shuffle_width(documents))
-
-    def scatter(batch: pa.RecordBatch) -> Columns:
-        batch = batch.sort_by("doc_id")
-        keys, rows, slots = find_keys(batch)
-        ids, times = batch["doc_id"].to_numpy().astype(np.int64)[rows], times_at_first(keys)
-        later = np.flatnonzero(times == 0)
-        routes = keys >> 32
-        routes[later], keys[later] = mix(ids[later]), 0
-        routes = (routes % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(routes, kind="stable")
-        keys, notes = keys.astype(width), (2 * slots + wanted(times)).astype(np.uint32)
-        cuts = run_offsets(routes[order])
+    hops = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(buckets ** (1 / hops))
+    widths = [np.uint64] * (hops - 1) + [width]
+
+    def send(keys: np.ndarray, ids: np.ndarray, notes: np.ndarray, origin: int, hop: int) -> Columns:
+        times = times_at_first(keys)
+        notes = (notes | wanted(times)).astype(np.uint32)
+        keys[times == 0] = mix(ids[times == 0]) << 32
+        digits = ((keys >> 32) // fan_out**hop % fan_out).astype(np.uint16)
+        order, keys = np.argsort(digits, kind="stable"), keys.astype(widths[hop])
+        cuts = run_offsets(digits[order])
         parcels = [order[start:end] for start, end in zip(cuts[:-1], cuts[1:])]
         return {
-            "bucket": routes[order[cuts[:-1]]],
+            "bucket": [(origin * fan_out + int(digits[parcel[0]])) % fan_out**hops for parcel in parcels],
             "keys": [keys[parcel].tobytes() for parcel in parcels],
             "senders": [_pack(ids[parcel], notes[parcel]) for parcel in parcels],
         }
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        bucket = pa.Table.from_batches(batches)
-        keys, sizes = unpacked(bucket["keys"], width), pc.binary_length(bucket["keys"]).to_numpy() // width().itemsize
-        ids, notes = map(np.concatenate, zip(*map(_unpack, bucket["senders"].to_pylist(), sizes.tolist())))
-        # A document lies in one slice, so its slots are in order already.
-        order = np.argsort(ids, kind="stable")
-        hits = order[(notes[order] % 2 == 1) | wanted(times_at_first(keys[order]))]
+    def start(batch: pa.RecordBatch) -> Columns:
+        batch = batch.sort_by("doc_id")
+        (keys, rows, slots), ids = find_keys(batch), batch["doc_id"].to_numpy().astype(np.int64)
+        return send(keys, ids[rows], 2 * slots, int(mix(ids[:1])[0]), hop=0)
+
+    def relay(hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield send(*_receive(batches, np.uint64), hop)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        keys, ids, notes, _ = _receive(batches, width)
+        hits = (notes % 2 == 1) | wanted(times_at_first(keys))
         yield {"doc_id": ids[hits], "slot": notes[hits] // 2}
 
-    schema = "bucket int, keys binary, senders binary"
-    scattered = map_slices(documents, lambda batches: map(scatter, batches), schema, _SLICE_BYTES)
-    return map_groups(scattered, "bucket", gather, "doc_id bigint, slot int")
+    sent = map_slices(documents, partial(map, start), _PARCELS, _SLICE_BYTES)
+    for later_hop in range(1, hops):
+        sent = map_groups(sent, "bucket", partial(relay, later_hop), _PARCELS)
+    return map_groups(sent, "bucket", finish, "doc_id bigint, slot int")
+
+
+def _receive(batches: Iterator[pa.RecordBatch], width: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """A bucket's keys, ids and notes in the order of documents, and its number. A note is a slot and a decided bit."""
+    bucket = pa.Table.from_batches(batches)
+    keys, sizes = unpacked(bucket["keys"], width), pc.binary_length(bucket["keys"]).to_numpy() // width().itemsize
+    ids, notes = map(np.concatenate, zip(*map(_unpack, bucket["senders"].to_pylist(), sizes.tolist())))
+    # A document's keys arrive in one parcel, so its slots are in order already.
+    order = np.argsort(ids, kind="stable")
+    return keys[order], ids[order], notes[order], bucket["bucket"][0].as_py()
 
 
 def _pack(ids: np.ndarray, notes: np.ndarray) -> bytes:

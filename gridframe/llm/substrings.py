@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,9 @@ class RepeatSettings:
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """The documents with repeats cut from ``text``, and with ``removed_words`` and ``removed_spans`` added.
 
-    The first occurrence, by ``doc_id`` and then by position, stays. Case from A to Z and spacing do not count.
+    The first occurrence, by ``doc_id`` and then by position, stays, unless its whole paragraph is a near copy of an
+    earlier one. Case from A to Z and spacing do not count.
+
     Spans are code point offsets into the original text, ends excluded; each takes along the blanks on one side.
     Null, empty and short texts stay as they are, and a text that is all repeat becomes blank. Rows are first reduced
     to one per ``doc_id`` (see :func:`frames.identified`); other columns pass through, unless they bear an added name.
@@ -150,7 +153,7 @@ def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSet
 
     collisions = _by_document(shared_slots(texts, sketch, most_words * bands // settings.min_words))
     schema = "doc_id bigint, start int, end int, item bigint, tokens array<bigint>, keys array<bigint>"
-    return stage(map_slices(with_details(texts, collisions), lambda parts: map(describe, parts), schema), "paragraphs")
+    return stage(map_slices(with_details(texts, collisions), partial(map, describe), schema), "paragraphs")
 
 
 def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:

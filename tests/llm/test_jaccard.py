@@ -7,7 +7,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from gridframe.llm import frames, jobs, linking, tiles
+from gridframe.llm import frames, jobs, linking, recurrence, tiles
 from gridframe.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
@@ -23,8 +23,8 @@ from tests.llm.corpus import (
     stated_result,
     with_clashes,
 )
+from tests.stopping import losing_shuffle_output
 from tests.tables import bag, rows_of
-from tests.test_recovery import losing_shuffle_output
 
 
 def mixed_corpus() -> list[str | None]:
@@ -57,6 +57,7 @@ def test_the_join_matches_brute_force_however_families_are_split(spark, monkeypa
 def test_settling_large_families_early_changes_no_component(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_LOAD", 4000)
     monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(recurrence, "MAX_FAN_OUT", 3)
     texts = mixed_corpus()
     rows = with_clashes(documents(spark, texts), "item size count n_shingles component_id")
     kept = drop_near_duplicates(rows)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridframe.llm import linking
+from gridframe.llm import linking, recurrence
 from gridframe.llm.substrings import RepeatSettings, remove_repeats
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -37,9 +37,10 @@ def brute_force(texts):
     return [[word for at, word in enumerate(words_of(text)) if at not in out] for text, out in zip(texts, gone)]
 
 
-@pytest.mark.parametrize("block_load", [linking.BLOCK_LOAD, 3000])
-def test_removals_match_brute_force(spark, monkeypatch, block_load):
+@pytest.mark.parametrize(("block_load", "fan_out"), [(linking.BLOCK_LOAD, recurrence.MAX_FAN_OUT), (3000, 2)])
+def test_removals_match_brute_force_however_work_is_split_and_relayed(spark, monkeypatch, block_load, fan_out):
     monkeypatch.setattr(linking, "BLOCK_LOAD", block_load)
+    monkeypatch.setattr(recurrence, "MAX_FAN_OUT", fan_out)
     passage, verses = prose(70, "passage"), "\n".join(prose(9, ("verse", line)) for line in range(7))
     texts = [f"{prose(30, n)}\n{edited(prose(110, 'notice'), n % 6, n)}\n{prose(60, -n - 1)}" for n in range(70)]
     texts += [f"é{prose(n, ('a', n))} {' '.join(passage.split()[n:])} {prose(80, ('b', n))}" for n in range(30)]
