@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.frames import Columns, map_groups, map_slices, row_function, with_fields
-from gridframe.llm.pieces import SPACE, PieceModel
+from gridframe.llm.pieces import PieceModel
+from gridframe.operators.joins import spread
 from gridframe.session import stage
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# A noncharacter, which no model has a piece for.
+_STAND_IN = "\uffff"
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -77,16 +81,16 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 class _Chunk:
     """A stretch of text from ``first_cut`` to ``last_cut``, with a piece's length of margin on either side.
 
-    Its whole words are encoded alike in every state. They are set aside as the ``core``, and the lattice is
-    searched on the ``rim`` that is left.
+    What lies between its first and last break is encoded alike in every state. It is set aside as the ``core``, and
+    the lattice is searched on the ``rim``, in which one unknown character stands for it.
     """
 
     def __init__(self, model: PieceModel, text: str, first_cut: int, last_cut: int) -> None:
-        inside = text[first_cut:last_cut]
-        opening, closing = inside.find(SPACE, len(inside) - len(inside.lstrip(SPACE))), inside.rfind(SPACE)
-        begin, end = (opening, len(inside[:closing].rstrip(SPACE))) if opening >= 0 else (0, 0)
-        self.model, self.core, self.seam = model, inside[begin:end], first_cut + begin
-        self.rim, self.last_cut = text[: self.seam] + text[first_cut + end :], last_cut - len(self.core)
+        inside, is_break = range(first_cut + 1, last_cut), partial(model.is_break, text)
+        begin, end = (next(filter(is_break, places), 0) for places in (inside, reversed(inside)))
+        self.model, self.core, self.seam = model, text[begin:end], begin if begin < end else None
+        self.rim = text[:begin] + _STAND_IN + text[end:] if self.core else text
+        self.last_cut = last_cut + len(self.rim) - len(text)
         self.entries, self.exits = model.states(self.rim, first_cut), model.states(self.rim, self.last_cut)
 
     def transfer(self) -> list[list[float]]:
@@ -97,12 +101,12 @@ class _Chunk:
     def backtrace(self, core_ids: pa.Array, entry: int, leave: int) -> np.ndarray:
         """The ids after the entry piece, up to and including the exit piece."""
         reached = self.model.best_paths(self.rim, self.entries[entry], self.last_cut)
-        head, tail, span = [], [], self.exits[leave]
+        parts, span = [], self.exits[leave]
         while (previous := reached[span][1]) is not None:
-            ids = self.model.piece_ids(self.rim[slice(*previous)], self.rim[slice(*span)])
-            (tail if span[0] >= self.seam else head).extend(reversed(ids))
+            pieces = self.rim[slice(*previous)], self.rim[slice(*span)]
+            parts.append(core_ids if span[0] == self.seam else self.model.piece_ids(*pieces))
             span = previous
-        return np.concatenate([head[::-1], core_ids, tail[::-1]]).astype(np.int32)
+        return np.concatenate([[], *reversed(parts)]).astype(np.int32)
 
 
 def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
@@ -117,11 +121,12 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
                 bounds = {"first_cut": cuts[:-1] - begins, "last_cut": cuts[1:] - begins}
                 yield {"digest": [digest] * len(texts), "place": np.arange(len(texts)), "text": texts} | bounds
 
-    def parsed(*columns: pa.Array) -> Iterator[_Chunk]:
-        return (_Chunk(model, *row) for row in zip(*(column.to_pylist() for column in columns)))
+    def parsed(*columns: pa.Array) -> list[_Chunk]:
+        """Equal chunks, as a long run of one character gives, are one object, and so are searched once."""
+        return list(map(cache(partial(_Chunk, model)), *(column.to_pylist() for column in columns)))
 
     def transfer(*columns: pa.Array) -> Columns:
-        return {"matrix": [chunk.transfer() for chunk in parsed(*columns)]}
+        return {"matrix": list(map(cache(_Chunk.transfer), parsed(*columns)))}
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         text = pa.Table.from_batches(batches).sort_by("place").combine_chunks().to_batches()[0]
@@ -129,13 +134,13 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
         yield {"digest": text["digest"], "place": text["place"], "route": list(zip(states, states[1:]))}
 
     def backtrace(*columns: pa.Array) -> Columns:
-        chunks, routes = list(parsed(*columns[:3])), columns[3].to_pylist()
+        chunks, routes = parsed(*columns[:3]), columns[3].to_pylist()
         cores = model.encode_words([chunk.core for chunk in chunks])
         return {"ids": [chunk.backtrace(core.values, *route) for chunk, core, route in zip(chunks, cores, routes)]}
 
     schema, stretch = "digest string, place int, text string, first_cut int, last_cut int", ("first_cut", "last_cut")
     chunks = map_slices(giants.select("text", F.sha1("text").alias("digest")), split, schema)
-    chunks = stage(chunks.distinct(), "chunks")
+    chunks = stage(spread(chunks, "digest", "place").distinct(), "chunks")
     matrices = with_fields(chunks, row_function(transfer, "matrix array<array<double>>")("text", *stretch))
     routes = map_groups(matrices.drop("text"), "digest", combine, "digest string, place int, route array<int>")
     routed = chunks.join(routes, ["digest", "place"])

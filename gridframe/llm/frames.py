@@ -26,9 +26,19 @@ Columns = Mapping[str, Any]
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 
+def _repaired(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spark lets a string hold broken UTF-8. In the first column, such bytes become replacement characters."""
+    try:
+        batch[0].validate(full=True)
+    except pa.ArrowInvalid:
+        texts = [text and text.decode(errors="replace") for text in batch[0].cast(pa.large_binary()).to_pylist()]
+        return batch.set_column(0, batch.field(0), pa.array(texts, batch[0].type))
+    return batch
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the length of their first column, so that none exceeds ``size`` by more than one row."""
-    for batch in batches:
+    for batch in map(_repaired, batches):
         measure = pc.list_value_length if pa.types.is_nested(batch[0].type) else pc.binary_length
         before = offsets_of(measure(batch[0]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)[:-1]
         cuts = run_offsets(before // size)

@@ -22,7 +22,7 @@ from gridframe.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string, answer string",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -41,8 +41,10 @@ def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") ->
 
 
 def read_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The test items. Their text is the question; the table need not have answers."""
-    return read_corpus(spark, input_dir, "benchmark").withColumnRenamed("text", "question")
+    """The test items. A text is a question, followed by its answer if it holds the mark ``Answer:``."""
+    parts = F.split("text", r"\bAnswer:", 2)
+    items = read_corpus(spark, input_dir, "benchmark")
+    return items.select("item_id", parts[0].alias("question"), F.get(parts, 1).alias("answer"))
 
 
 def held_out(folds: int, fold: int) -> Column:

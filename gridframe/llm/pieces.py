@@ -66,6 +66,7 @@ class PieceModel:
         self._is_bpe, self.longest = kind == _BPE, max(map(len, self._ids))
         self._spellings = pa.array([self._spelling(number, name) for number, name in enumerate(names)], pa.binary())
         self._prefix = " " if self._whole.normalize("a").startswith(SPACE) else ""
+        self._joints = {name[place : place + 2] for name in self._ids for place in range(len(name) - 1)}
         self._neighbours: dict[tuple[str, str], bool] = {}
 
     def normalise(self, texts: pa.Array) -> list[str]:
@@ -73,7 +74,7 @@ class PieceModel:
         return [self._whole.normalize(text or "") for text in texts.to_pylist()]
 
     def encode_words(self, normalised: list[str]) -> pa.ListArray:
-        """The ids of texts that begin and end with a word. All paths meet between words, so each is encoded once."""
+        """The ids of texts that begin and end at a break. Words do too, so each distinct one is encoded once."""
         data, text_offsets = utf8_of(pa.array(normalised, pa.large_string()))
         marks = np.flatnonzero(data == SPACE.encode()[0])
         for place in (1, 2):
@@ -91,6 +92,10 @@ class PieceModel:
         size = len(self._spellings)
         return [self._spell(row) if row is not None and ((row >= 0) & (row < size)).all() else None for row in rows]
 
+    def is_break(self, text: str, place: int) -> bool:
+        """Whether all paths meet here, because no piece holds the two characters around ``place``."""
+        return text[place] in self._ids and text[place - 1 : place + 1] not in self._joints
+
     def states(self, text: str, cut: int) -> list[Span]:
         """The pieces that can cover the character before ``cut``; at the very start, the empty piece."""
         starts = range(max(cut - self.longest, 0), cut)

@@ -82,7 +82,7 @@ def test_the_job_encodes_and_restores_every_text(spark, medium_dir, library):
 
 
 def test_giant_copies_without_ids_and_no_rows(spark, library):
-    text, model = prose(120_000, "giant"), load_model()
+    text, model = prose(100_000, "giant") + "x" * 100_000 + "漢字" * 100_000, load_model()
     rows = frame(spark, "doc_id bigint, text string", [(None, text)] * 2)
     assert encode(rows, model).toArrow()["ids"].to_pylist() == [library.encode(text)] * 2
     assert encode(rows.limit(0), model).isEmpty()

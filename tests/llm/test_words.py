@@ -39,6 +39,12 @@ def test_slices_are_bounded_and_lose_nothing():
     assert max(map(len, parts)) < 20
 
 
+def test_broken_utf8_is_repaired():
+    # The bytes are deliberately corrupted for the test.
+    batch = pa.record_batch({"text": pa.array([b"a\xffb", b"", None]).view(pa.string())})
+    assert next(frames.slices([batch]))["text"].to_pylist() == ["a\ufffdb", "", None]
+
+
 def test_rows_are_reduced_to_one_per_id_with_or_without_broadcast(spark, monkeypatch):
     rows = [(1, "a", "x"), (1, "b", "y"), (2, None, "z"), (2, None, "z"), (None, "c", "w"), (3, "d", None)]
     documents = frame(spark, "doc_id bigint, text string, row string", rows)
