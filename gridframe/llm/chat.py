@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.session import release, stage, stage_counting
+from gridframe.session import stage, stage_counting
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -107,9 +107,7 @@ def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     paths = leaves.selectExpr("*", "leaf AS node", "0L AS height")
     for level in reversed(range(len(jumps) - 1)):
         both = f"stack(2, node, height, up, height + {1 << level}) AS (node, height)"
-        longer = paths.join(jumps[level], "node").selectExpr(*leaves.columns, both).where("node IS NOT NULL")
-        shorter, paths = paths, stage(longer, "paths")
-        release(shorter)
+        paths = paths.join(jumps[level], "node").selectExpr(*leaves.columns, both).where("node IS NOT NULL")
     return paths
 
 
