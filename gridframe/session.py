@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -99,6 +99,18 @@ def scratch_scope() -> Iterator[None]:
             release(frame)
 
 
+def staging(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function's result be staged, and whatever it staged on the way be released."""
+
+    @wraps(compute)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(stage, compute(*arguments, **options), compute.__name__.strip("_"))
+
+    return run
+
+
 def stage_counting(frame: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`stage`, also counting the rows that meet ``condition`` during the same pass."""
     seen = Observation()

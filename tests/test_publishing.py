@@ -11,7 +11,7 @@ from gridframe.cli import main
 from gridframe.plans.refresh import refresh_all_sectors
 from gridframe.sectors.biomass_supply import import_biomass_supply
 from gridframe.sectors.commodities import import_commodities
-from gridframe.session import CHECKPOINT_DIR, shared_dir, stage
+from gridframe.session import CHECKPOINT_DIR, shared_dir, stage, staging
 from gridframe.sources.snapshots import current, history, latest
 from gridframe.store.edits import cascade_delete, upsert_values
 from tests.stopping import stopped_before_writing
@@ -78,6 +78,13 @@ def test_a_job_that_has_published_leaves_no_scratch_folder(spark, small_dir, out
     assert set(scratch.iterdir()) == before
 
 
+def test_a_staging_function_keeps_only_its_result(spark):
+    scratch = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    result = staging(lambda size: stage(spark.range(size), "step").where("id > 0"))(3)
+    assert result.count() == 2 and len(set(scratch.iterdir()) - before) == 1
+
+
 def test_unknown_sectors_are_refused(spark, small_dir):
     with pytest.raises(ValueError, match="Unknown sectors"):
         refresh_all_sectors(spark, small_dir, sectors=["fusion"])
