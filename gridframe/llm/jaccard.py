@@ -24,7 +24,7 @@ from gridframe.llm.frames import Columns, identified, ids_of, map_slices
 from gridframe.llm.linking import exact_ratio, link_components, link_counts
 from gridframe.llm.recurrence import shared_slots
 from gridframe.llm.words import Words, as_sets, mix, shingles
-from gridframe.session import release, stage
+from gridframe.session import stage, staging
 
 
 def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -37,7 +37,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
     ratio, texts = exact_ratio(threshold), identified(documents.select("doc_id", "text"))
     members = _group_copies(texts, shingle_words)
     links = link_counts(_prefixed_sets(texts, members, shingle_words, ratio), ratio, keys_are_prefix=True)
-    return members.join(stage(links, "link-counts"), "item", "left").selectExpr(
+    return members.join(links, "item", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, item) AS component_id", "copies - 1 + nvl(links, 0) AS n_links"
     )
 
@@ -56,6 +56,7 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nda
     return as_sets(*shingles(words.hashes, words.offsets[:-1], words.counts, width))
 
 
+@staging
 def _group_copies(documents: DataFrame, width: int) -> DataFrame:
     """Each document's ``n_shingles``, the lowest document with the same set as ``item``, and that set's ``copies``."""
 
@@ -68,8 +69,7 @@ def _group_copies(documents: DataFrame, width: int) -> DataFrame:
     digests = stage(map_slices(documents.select("text", "doc_id"), partial(map, digest), schema), "digests")
     groups = digests.groupBy(*same_set).agg(F.expr("min(doc_id) AS item"), F.expr("count(*) AS copies"))
     members = digests.join(stage(groups.where("copies > 1 AND n_shingles > 0"), "copies"), same_set, "left")
-    members = members.selectExpr("doc_id", "n_shingles", "nvl(item, doc_id) AS item", "nvl(copies, 1) AS copies")
-    return stage(members, "members")
+    return members.selectExpr("doc_id", "n_shingles", "nvl(item, doc_id) AS item", "nvl(copies, 1) AS copies")
 
 
 def _contenders(documents: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -86,6 +86,7 @@ def _contenders(documents: DataFrame, members: DataFrame, width: int, threshold:
     return stage(shared.groupBy("doc_id").count().join(items, "doc_id").where(enough), "contenders")
 
 
+@staging
 def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The contenders as input for linking: their shared shingles rarest first, keyed by those of the prefix."""
 
@@ -106,13 +107,9 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
     )
     sizes = contenders.selectExpr("item", "copies", "n_shingles AS size")
     least_overlap = f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
-    prefixed = (
+    return (
         ranked.join(sizes, "item")
         .where(f"size(tokens) >= {least_overlap}")
         .withColumn("unshared", F.expr("size - size(tokens)"))
         .withColumn("keys", F.expr(f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))"))
     )
-    prefixed = stage(prefixed, "prefixed-sets")
-    release(sets)
-    release(frequencies)
-    return prefixed

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridframe.llm.frames import Kernel, lowest_reachable, map_groups
 from gridframe.llm.tiles import compare_tiles
-from gridframe.session import release, stage, stage_counting
+from gridframe.session import stage, stage_counting, staging
 
 BLOCK_LOAD = 300_000
 # A set weighs its tokens and this much more, which bounds the number of small sets in a block.
@@ -36,6 +36,7 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
+@staging
 def link_counts(sets: DataFrame, threshold: Fraction, keys_are_prefix: bool = False) -> DataFrame:
     """For each linked ``item`` of the staged sets: its ``component``, and ``links``, the copies of its partners.
 
@@ -108,6 +109,7 @@ def _visits(homes: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+@staging
 def _compare(sets: DataFrame, homes: DataFrame, visits: DataFrame, kernel: Kernel) -> DataFrame:
     """Seat residents and visitors in tiles and compare them. A block with many visitors is copied to more lanes."""
     visits = stage(visits, "visits")
@@ -127,10 +129,7 @@ def _compare(sets: DataFrame, homes: DataFrame, visits: DataFrame, kernel: Kerne
     # Most tiles hold two or three sets, so a call of the kernel takes many.
     batches = (seats.agg(F.sum("load")).first()[0] or 0) // BLOCK_LOAD + 1
     seated = seats.join(sets.drop("family"), "item").withColumn("batch", F.pmod("tile", F.lit(batches)))
-    found = stage(map_groups(seated, "batch", kernel, "item bigint, root bigint, links bigint"), "links")
-    for staged in (visits, lanes, seats):
-        release(staged)
-    return found
+    return map_groups(seated, "batch", kernel, "item bigint, root bigint, links bigint")
 
 
 def _components(found: DataFrame) -> DataFrame:

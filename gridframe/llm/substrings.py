@@ -44,7 +44,7 @@ from gridframe.llm.frames import (
 from gridframe.llm.linking import exact_ratio, link_components
 from gridframe.llm.recurrence import later_slots, shared_slots
 from gridframe.llm.words import Lines, Words, as_sets, mix, shingles
-from gridframe.session import release, stage
+from gridframe.session import stage, staging
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -81,12 +81,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     to one per ``doc_id`` (see :func:`frames.identified`); other columns pass through, unless they bear an added name.
     """
     documents = identified(documents)
-    texts = documents.select("text", "doc_id")
-    most_words = text_bytes(texts) // 2
-    spans = _repeated_paragraphs(texts, most_words, settings).union(_repeated_runs(texts, most_words, settings))
-    merged = "struct(flatten(collect_list(starts)) AS starts, flatten(collect_list(ends)) AS ends) AS removed_spans"
-    cuts = stage(spans.groupBy("doc_id").agg(F.expr(merged)), "cuts")
-
+    cuts = _cuts(documents.select("text", "doc_id"), settings)
     ids, documents = ids_of(cuts), documents.drop("removed_words", "removed_spans")
     cut = row_function(_cut_words, f"text string, removed_words bigint, removed_spans {_SPANS}")
     affected = documents.join(ids, "doc_id", "left_semi").join(cuts, "doc_id")
@@ -96,6 +91,15 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     return untouched.unionByName(with_fields(affected, cut("text", "removed_spans.starts", "removed_spans.ends")))
 
 
+@staging
+def _cuts(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """For each document with repeats, the first words of their spans and the words after them."""
+    most_words = text_bytes(texts) // 2
+    spans = _repeated_paragraphs(texts, most_words, settings).union(_repeated_runs(texts, most_words, settings))
+    merged = "struct(flatten(collect_list(starts)) AS starts, flatten(collect_list(ends)) AS ends) AS removed_spans"
+    return spans.groupBy("doc_id").agg(F.expr(merged))
+
+
 def _by_document(slots: DataFrame) -> DataFrame:
     return stage(slots.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "slots")
 
@@ -126,6 +130,7 @@ def _band_keys(hashes: np.ndarray, offsets: np.ndarray, settings: RepeatSettings
     return keys
 
 
+@staging
 def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:
     """The paragraphs that share a band with another: their place, their shingle set and the keys of those bands."""
     bands = settings.bands
@@ -153,9 +158,10 @@ def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSet
 
     collisions = _by_document(shared_slots(texts, sketch, most_words * bands // settings.min_words))
     schema = "doc_id bigint, start int, end int, item bigint, tokens array<bigint>, keys array<bigint>"
-    return stage(map_slices(with_details(texts, collisions), partial(map, describe), schema), "paragraphs")
+    return map_slices(with_details(texts, collisions), partial(map, describe), schema)
 
 
+@staging
 def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:
     """Word spans of the paragraphs that are not the first of their component."""
     paragraphs = _colliding_paragraphs(texts, most_words, settings)
@@ -165,11 +171,9 @@ def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSett
     components = link_components(sets, exact_ratio(settings.threshold))
     placed = paragraphs.join(components, "item", "left")
     placed = stage(placed.selectExpr("doc_id", "start", "end", "nvl(component, item) AS component"), "placed")
-    release(paragraphs)
-    release(sets)
     keepers = stage(placed.groupBy("component").agg(F.expr("min(struct(doc_id, start)) AS keeper")), "keepers")
     later = placed.join(keepers, "component").where("struct(doc_id, start) != keeper")
-    return stage(later.selectExpr("doc_id", "array(start) AS starts", "array(end) AS ends"), "spans")
+    return later.selectExpr("doc_id", "array(start) AS starts", "array(end) AS ends")
 
 
 def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
