@@ -14,7 +14,7 @@ from gridframe.llm.jaccard import drop_near_duplicates
 from gridframe.llm.jobs import read_benchmark, read_corpus
 from gridframe.llm.quality_rules import fit_line_labeller, keep_quality
 from gridframe.llm.substrings import remove_repeats
-from gridframe.session import release, stage
+from gridframe.session import release, staging
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table. Each result is written as Parquet and read again for the next."""
     docs = read_corpus(spark, sf_dir)
-    for name, step in STAGES:
-        previous, docs = docs, stage(step(spark, docs, sf_dir), name)
+    for _, step in STAGES:
+        previous, docs = docs, staging(step)(spark, docs, sf_dir)
         release(previous)
     return docs
