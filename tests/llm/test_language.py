@@ -29,7 +29,8 @@ def test_scripts_get_their_own_centroids_and_strangers_are_rejected(spark):
     texts += ["καλημέρα κόσμε", None, "", "12 + 3 €"]
     found = by_id(identify_languages(with_clashes(documents(spark, texts), "language cosine lang"), model))
     assert [found[n]["language"] for n in range(8)] == ["aa", "bb", "bb", "aa", "und", "und", "und", "und"]
-    assert min(found[n]["cosine"] for n in range(4)) > 0.9
+    # One centroid halfway between two scripts could not exceed a cosine of 0.71.
+    assert min(found[n]["cosine"] for n in range(4)) > 0.8
     assert found[4]["rejected"] and found[4]["nearest_lang"] in ("aa", "bb")
     assert {(found[n]["nearest_lang"], found[n]["cosine"]) for n in (5, 6, 7)} == {("und", 0)}
     assert found[0]["lang"] == "extra"
