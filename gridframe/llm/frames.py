@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,9 +18,11 @@ from gridframe.operators.graph import connected_components
 from gridframe.session import stage, stage_counting
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
 BROADCAST_IDS = 2_000_000
 # What a row weighs besides its first column, so that a slice of short rows is bounded too.
 _ROW_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -44,6 +46,13 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         cuts = run_offsets(before // size)
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, let Spark send small batches. Both sides hold several copies of each."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
@@ -53,6 +62,7 @@ def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
 def row_function(kernel: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives one struct per row. ``kernel`` gets slices of the arguments as Arrow arrays."""
+    _bound_batches(SparkSession.active())
     as_batch = _batch_maker(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -71,6 +81,7 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 def map_slices(frame: DataFrame, kernel: Kernel, schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """The rows that ``kernel`` makes from the :func:`slices` of each partition."""
+    _bound_batches(frame.sparkSession)
     as_batch = _batch_maker(schema)
     return frame.mapInArrow(lambda batches: map(as_batch, kernel(slices(batches, size))), schema)
 
@@ -81,6 +92,7 @@ def map_groups(frame: DataFrame, key: str, kernel: Kernel, schema: str) -> DataF
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, kernel(batches))
+        pa.default_memory_pool().release_unused()
 
     return frame.groupBy(key).applyInArrow(apply, schema)
 
