@@ -7,6 +7,7 @@ as it is, and the change can be undone. Roles are percent-encoded.
 
 from __future__ import annotations
 
+import codecs
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from gridframe.session import stage, stage_counting
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+# Decoding drops one leading byte order mark, so one is supplied and a text keeps its own.
+_UTF32_BYTES, _UTF32_MARK = 4, codecs.BOM_UTF32_BE
 
 
 def escape(text: Column) -> Column:
@@ -71,8 +74,18 @@ def read_turns(text: Column) -> Column:
 
 
 def loss_text(text: Column, spans: Column) -> Column:
-    """All that lies under the loss mask, unescaped and with nothing in between."""
-    return F.array_join(F.transform(spans, lambda span: unescape(F.substr(text, span.start + 1, span.length))), "")
+    """All that lies under the loss mask, unescaped and with nothing in between.
+
+    Spans are cut from a fixed-width copy. In UTF-8 each would be sought from the start, which takes quadratic time.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substr(wide, _UTF32_BYTES * span.start + 1, _UTF32_BYTES * span.length)
+        return unescape(F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32"))
+
+    # As the only element of an array, the copy is made once and not once per span.
+    once = F.array(F.encode(text, "UTF-32"))
+    return F.transform(once, lambda wide: F.array_join(F.transform(spans, lambda span: cut(wide, span)), ""))[0]
 
 
 def _jump_tables(nodes: DataFrame) -> list[DataFrame]:

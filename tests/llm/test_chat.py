@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_threads_keep_every_row_and_no_text_can_forge_a_turn(spark):
     assert list(map(tuple, simple.loss_spans)) == [(52, 2)]
 
 
+def test_the_loss_mask_of_a_very_long_conversation_is_read_exactly(spark):
+    replies = ["\ufeffmark", "\ufffeswapped", "", "é😀", "\x00"] * 10_000
+    ends = accumulate(len(reply) + 1 for reply in replies)
+    spans = [(end - len(reply), len(reply)) for end, reply in zip(ends, replies)]
+    rows = [(1, "".join(f"😀{reply}" for reply in replies), spans), (2, "no mask", []), (3, None, None)]
+    masked = frame(spark, "id int, text string, spans array<struct<start: int, length: int>>", rows)
+    found = masked.select("id", loss_text(F.col("text"), F.col("spans")))
+    assert dict(found.collect()) == {1: "".join(replies), 2: "", 3: None}
+
+
 def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
     chance = random.Random(4)
     texts = ["".join(chance.choices("<|\\>$1a\n", k=chance.randrange(9))) for _ in range(3000)]
