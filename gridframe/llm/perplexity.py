@@ -3,9 +3,10 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words of a text, lower-cased from A to Z, and then an end token, whose class also starts a text.
-Frequent words get their class by exchange clustering. All others share the class of rare words, in which each
-still has its own count, and every unseen word counts as one more word with count 0. Emissions are smoothed by
-adding one, and transitions by the Witten-Bell method, so the probabilities after any word add up to one.
+Exchange clustering forms the classes from the most frequent words, and one more exchange step gives every other word
+its best class. An unseen word counts as one more word with count 0, which the classes share by their numbers of words.
+Emissions are smoothed by adding one, and transitions by the Witten-Bell method, so the probabilities after any word
+add up to one.
 """
 
 from __future__ import annotations
@@ -19,23 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import offsets_of, places_in, segment_sums, tally, to_lists
-from gridframe.llm.exchange import FIXED, NEIGHBOUR_COUNTS, count_neighbours, exchange
+from gridframe.llm.arrays import from_lists, offsets_of, places_in, segment_sums, tally, to_lists, unpacked
+from gridframe.llm.exchange import (
+    CONTACT_COUNTS,
+    FIXED,
+    NEIGHBOUR_COUNTS,
+    WORDS_PER_BUCKET,
+    count_contacts,
+    count_neighbours,
+    exchange,
+    place_words,
+)
 from gridframe.llm.frames import Columns, map_slices
 from gridframe.llm.words import Words
-from gridframe.session import stage
+from gridframe.operators.joins import shuffle_width
+from gridframe.session import release, scratch_scope, stage
 
 HEAD_WORDS = 1 << 18
+SEED_WORDS = 8192
 _SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``count`` of every ``word`` hash as the table ``vocabulary``, and the bounded rest of the model.
+    """The ``count`` and ``word_class`` of every ``word`` hash as the table ``vocabulary``, and the bounded rest.
 
-    The most frequent words are also held as ``head`` and ``head_counts``, clustered ones first. ``classes`` has an
-    entry for each clustered word, then for all rare words, then for the end. ``log_steps[a, b]`` is the log10
-    probability of class b after class a, less that of the denominator of b's emissions.
+    The most frequent words are also held as ``head``, ``head_counts`` and ``classes``. ``log_steps[a, b]`` is the log10
+    probability of class b after class a, less that of the denominator of b's emissions. Its last two classes stand
+    for the words without a learned class and for the end.
     """
 
     vocabulary: DataFrame
@@ -49,74 +61,157 @@ class ClassModel:
 
 
 def fit_class_model(
-    documents: DataFrame, word_classes: int = 32, clustered_words: int = 8192, passes: int = 8
+    documents: DataFrame, word_classes: int = 32, clustered_words: int | None = None, passes: int = 8
 ) -> ClassModel:
-    """Count every token and pair of tokens of every ``text``, a null one being empty, and cluster the words."""
-    texts = documents.select("text")
+    """Count every token and pair of tokens of every ``text``, a null one being empty, and cluster all words.
+
+    If ``clustered_words`` is given, only so many are clustered, and rarer ones share a class with the unseen words.
+    """
+    texts, size = documents.select("text"), word_classes + FIXED
     counted = map_slices(texts, partial(map, _count_words), "word bigint, count bigint", _SLICE_BYTES)
-    vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(max(HEAD_WORDS, clustered_words)).toArrow()
-    clustered = min(clustered_words, len(top))
+    counted = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    seeds = _most_frequent(counted, SEED_WORDS if clustered_words is None else clustered_words)
+    seeds, pairs = _cluster_seeds(texts, seeds, word_classes, passes)
+    seeded = documents.sparkSession.createDataFrame(seeds)
+    if clustered_words is None:
+        others = _cluster_others(texts, seeds, pairs, counted.count())
+    else:
+        others = counted.join(seeded, "word", "left_anti").withColumn("word_class", F.lit(word_classes))
+    vocabulary = stage(others.unionByName(seeded), "vocabulary")
+    release(counted)
+
+    top = _most_frequent(vocabulary, HEAD_WORDS)
+    head = [top[name].to_numpy() for name in ("word", "count", "word_class")]
+    with scratch_scope():
+        pairs = _count_class_pairs(_look_up(texts.withColumn("doc_id", F.expr("0L")), vocabulary, *head, size), size)
+    members = np.zeros(size, np.int64)
+    for word_class, words in vocabulary.groupBy("word_class").count().collect():
+        members[word_class] = words
+    ends = int(pairs[:, -1].sum())
+    distinct_tokens = int(members.sum()) + (ends > 0)
+    return ClassModel(vocabulary, *head, _log_steps(pairs, members), ends, int(pairs.sum()), distinct_tokens)
+
+
+def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
+    """For every row its ``doc_id``, ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``base_score``.
+
+    ``score`` is the log10 probability of the text, and ``base_score`` that under an add-one unigram model. A null
+    text is the end token alone. Rows are scored one by one, whatever their ids; other columns are ignored.
+    """
+    log_steps, ends, size = model.log_steps, model.texts, len(model.log_steps)
+
+    def add_steps(batch: pa.RecordBatch) -> Columns:
+        left, right = _token_classes(batch, size)
+        steps = segment_sums(log_steps[left, right], offsets_of(batch["n_words"].to_numpy() + 1))
+        return {name: batch[name] for name in ("doc_id", "n_words", "known", "logs")} | {"steps": steps}
+
+    rows = _look_up(documents, model.vocabulary, model.head, model.head_counts, model.classes, size)
+    schema = "doc_id bigint, n_words bigint, known bigint, logs double, steps double"
+    logs = f"logs + log10({ends + 1})"
+    return map_slices(rows, partial(map, add_steps), schema).selectExpr(
+        "doc_id",
+        "n_words + 1 AS n_tokens",
+        f"known + {int(ends > 0)} AS n_known",
+        f"{logs} + steps AS score",
+        "pow(10, -score / n_tokens) AS perplexity",
+        f"{logs} - n_tokens * log10({model.tokens + model.distinct_tokens + 1}) AS base_score",
+    )
+
+
+def _most_frequent(words: DataFrame, number: int) -> pa.Table:
+    return words.orderBy(F.desc("count"), "word").limit(number).toArrow()
+
+
+def _cluster_seeds(texts: DataFrame, seeds: pa.Table, word_classes: int, passes: int) -> tuple[pa.Table, np.ndarray]:
+    """The seeds with their ``word_class``, and the counts of class pairs while all other words wait in one class."""
     # In the order of their hashes, frequent and rare words spread evenly over the shards.
-    ranks = np.append(np.argsort(top["word"].to_numpy()[:clustered]), np.arange(clustered, len(top)))
-    head, head_counts = top["word"].to_numpy()[ranks], top["count"].to_numpy()[ranks]
+    ranks = np.argsort(seeds["word"].to_numpy())
+    words = seeds["word"].to_numpy()[ranks]
 
     def count_pairs(batch: pa.RecordBatch) -> Columns:
         hashes, offsets = _word_hashes(batch)
-        return count_neighbours(*_pairs(places_in(head[:clustered], hashes), offsets, clustered), clustered + FIXED)
+        places = places_in(words, hashes).astype(np.int64)
+        symbols = np.where(places < 0, len(words), places)
+        return count_neighbours(*_pairs(symbols, offsets, len(words) + 1), len(words) + FIXED)
 
     partial_counts = map_slices(texts, partial(map, count_pairs), NEIGHBOUR_COUNTS, _SLICE_BYTES)
-    start = np.append(ranks[:clustered] % word_classes, word_classes + np.arange(FIXED))
-    classes, pairs = exchange(partial_counts, start, passes)
+    classes, pairs = exchange(partial_counts, np.append(ranks % word_classes, word_classes + np.arange(FIXED)), passes)
+    return seeds.take(ranks).append_column("word_class", pa.array(classes[:-FIXED], pa.int32())), pairs
 
-    distinct_words, ends = vocabulary.count(), int(pairs[:, -1].sum())
-    members = np.bincount(classes)
-    members[word_classes] = distinct_words - clustered + 1
-    log_steps = np.log10(_transitions(pairs, members > 0) / np.maximum(pairs.sum(axis=0) + members, 1))
-    distinct_tokens = distinct_words + (ends > 0)
-    return ClassModel(vocabulary, head, head_counts, classes, log_steps, ends, int(pairs.sum()), distinct_tokens)
 
+def _cluster_others(texts: DataFrame, seeds: pa.Table, pairs: np.ndarray, distinct_words: int) -> DataFrame:
+    """The vocabulary rows of all words but the seeds, each placed by the classes next to all its occurrences."""
+    size, buckets = len(pairs), max(-(-distinct_words // WORDS_PER_BUCKET), shuffle_width(texts))
+    words, classes = seeds["word"].to_numpy(), np.append(seeds["word_class"].to_numpy(), size - FIXED)
 
-def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
-    """For every row its ``doc_id``, ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``base_score``.
+    def count(batch: pa.RecordBatch) -> Columns:
+        hashes, offsets = _word_hashes(batch)
+        token_classes = np.insert(classes[places_in(words, hashes)], offsets, size - 1)
+        return count_contacts(np.insert(hashes, offsets, 0), token_classes, size, buckets)
 
-    ``score`` is the log10 probability of the text, and ``base_score`` that under an add-one unigram model. A null
-    text is the end token alone. Rows are scored one by one, whatever their ids; other columns are ignored.
-    Frequent words are looked up in the task. The others, of which none can be a hot key, are joined to the vocabulary.
+    return place_words(map_slices(texts, partial(map, count), CONTACT_COUNTS, _SLICE_BYTES), pairs)
+
+
+def _look_up(
+    documents: DataFrame, vocabulary: DataFrame, head: np.ndarray, counts: np.ndarray, classes: np.ndarray, size: int
+) -> DataFrame:
+    """For each text: how many words are ``known``, the sum of their counts' ``logs``, and their classes.
+
+    Frequent words are looked up in the task. The others, of which none can be a hot key, are joined to the vocabulary,
+    and each comes back in ``tail_classes`` as its position times ``size`` plus its class.
     """
-    head, classes, log_steps, ends = model.head, model.classes, model.log_steps, model.texts
-    log_counts = np.log10(np.append(model.head_counts, 0) + 1)
+    log_counts = np.log10(np.append(counts, 0) + 1)
+    classes = np.append(classes, size - FIXED).astype(np.min_scalar_type(size))
 
-    def score_head(batch: pa.RecordBatch) -> Columns:
+    def look_up_head(batch: pa.RecordBatch) -> Columns:
         hashes, offsets = _word_hashes(batch)
         places = places_in(head, hashes)
-        left, right = _pairs(places, offsets, len(classes) - FIXED)
+        found, tail, tail_sizes = classes[places], np.flatnonzero(places < 0), segment_sums(places < 0, offsets)
         return {
             "doc_id": batch["doc_id"],
             "n_words": np.diff(offsets),
-            "steps": segment_sums(log_steps[classes[left], classes[right]], offsets + np.arange(len(offsets))),
+            "head_known": np.diff(offsets) - tail_sizes,
             "head_logs": segment_sums(log_counts[places], offsets),
-            "tail": to_lists(hashes[places < 0], offsets_of(segment_sums(places < 0, offsets))),
+            "head_classes": [found[start:end].tobytes() for start, end in zip(offsets[:-1], offsets[1:])],
+            "word": to_lists(hashes[tail], offsets_of(tail_sizes)),
+            "place": to_lists(tail - np.repeat(offsets[:-1], tail_sizes), offsets_of(tail_sizes)),
         }
 
-    schema = "doc_id bigint, n_words bigint, steps double, head_logs double, tail array<bigint>"
-    rows = map_slices(documents.select("text", "doc_id"), partial(map, score_head), schema, _SLICE_BYTES)
+    schema = (
+        "doc_id bigint, n_words bigint, head_known bigint, head_logs double, head_classes binary, "
+        "word array<bigint>, place array<bigint>"
+    )
+    rows = map_slices(documents.select("text", "doc_id"), partial(map, look_up_head), schema, _SLICE_BYTES)
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "head-scores")
     tails = (
-        rows.select("row", F.explode("tail").alias("word"))
-        .join(model.vocabulary, "word")
+        rows.select("row", F.inline(F.arrays_zip("word", "place")))
+        .join(vocabulary, "word")
         .groupBy("row")
-        .agg(F.expr("count(*) AS tail_known"), F.expr("sum(log10(count + 1)) AS tail_logs"))
-    )
-    logs = f"head_logs + nvl(tail_logs, 0) + log10({ends + 1})"
-    return rows.join(tails, "row", "left").selectExpr(
-        "doc_id",
-        "n_words + 1 AS n_tokens",
-        f"n_words - size(tail) + nvl(tail_known, 0) + {int(ends > 0)} AS n_known",
-        f"{logs} + steps AS score",
-        "pow(10, -score / n_tokens) AS perplexity",
-        f"{logs} - n_tokens * log10({model.tokens + model.distinct_tokens + 1}) AS base_score",
+        .agg(
+            F.expr("count(*) AS tail_known"),
+            F.expr("sum(log10(count + 1)) AS tail_logs"),
+            F.expr(f"collect_list(place * {size} + word_class) AS tail_classes"),
+        )
     )
+    totals = "head_known + nvl(tail_known, 0) AS known", "head_logs + nvl(tail_logs, 0) AS logs"
+    return rows.join(tails, "row", "left").selectExpr("head_classes", "tail_classes", "doc_id", "n_words", *totals)
+
+
+def _token_classes(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """From rows of :func:`_look_up`: the class before each token and the token's own."""
+    classes = unpacked(batch["head_classes"], np.min_scalar_type(size)).astype(np.int64)
+    offsets, (tail, tail_offsets) = offsets_of(batch["n_words"].to_numpy()), from_lists(batch["tail_classes"])
+    classes[np.repeat(offsets[:-1], np.diff(tail_offsets)) + tail // size] = tail % size
+    return _pairs(classes, offsets, size - 1)
+
+
+def _count_class_pairs(rows: DataFrame, size: int) -> np.ndarray:
+    def count(batch: pa.RecordBatch) -> Columns:
+        left, right = _token_classes(batch, size)
+        return {"cell": np.arange(size * size), "count": np.bincount(left * size + right, minlength=size * size)}
+
+    totals = map_slices(rows, partial(map, count), "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size * size).reshape(size, size)
 
 
 def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -128,10 +223,20 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     return dict(zip(("word", "count"), tally(_word_hashes(batch)[0])))
 
 
-def _pairs(places: np.ndarray, offsets: np.ndarray, clustered: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each token and the token's own. Rare words are ``clustered``, and the end is one more."""
-    symbols = np.where((places < 0) | (places > clustered), clustered, places).astype(np.int64)
-    return np.insert(symbols, offsets[:-1], clustered + 1), np.insert(symbols, offsets[1:], clustered + 1)
+def _pairs(symbols: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol before each token and the token's own."""
+    return np.insert(symbols, offsets[:-1], end), np.insert(symbols, offsets[1:], end)
+
+
+def _log_steps(pairs: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``ClassModel.log_steps`` from the counts of class pairs and the number of words in each class."""
+    unclustered, end = np.eye(len(pairs))[-FIXED:]
+    unseen = unclustered if members[-FIXED] or not members.any() else members / members.sum()
+    members = members + unseen + end
+    steps = _transitions(pairs, members > 0) / np.maximum(pairs.sum(axis=0) + members, 1)
+    steps[:, -FIXED] = steps @ unseen
+    steps[-FIXED] = unseen @ steps
+    return np.log10(steps)
 
 
 def _transitions(pairs: np.ndarray, inhabited: np.ndarray) -> np.ndarray:

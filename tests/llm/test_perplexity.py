@@ -65,6 +65,55 @@ def test_a_move_gains_what_the_likelihood_gains():
     assert np.ptp(likelihoods - exchange._gains(members.T @ bigrams[1:, 1:] @ members, *contacts)) < 1e-9
 
 
+def test_the_order_of_rare_words_counts_wherever_they_are_looked_up(spark, monkeypatch):
+    # Made-up words of two kinds, so many that those seen once are not among the 8,192 most frequent.
+    texts = [f"the noun{n} will verb{n} it" for n in [*range(4200), *range(4300)]]
+    asked = documents(spark, ["the noun4250 will verb4250 it", "the verb4250 will noun4250 it"])
+    scores = []
+    for head_words in (perplexity.HEAD_WORDS, 2):
+        monkeypatch.setattr(perplexity, "HEAD_WORDS", head_words)
+        found = by_id(score_texts(asked, fit_class_model(documents(spark, texts))))
+        scores.append([found[0]["score"], found[1]["score"]])
+        assert found[0]["score"] > found[1]["score"] + 2
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_scores_follow_the_final_classes_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "SEED_WORDS", 5)
+    monkeypatch.setattr(perplexity, "HEAD_WORDS", 7)
+    chance = random.Random(7)
+    texts = [sentence(chance) for _ in range(200)] + ["very very rare words", ""]
+    model = fit_class_model(documents(spark, texts), word_classes=3)
+    known, pairs = by_id(model.vocabulary, "word"), np.zeros((5, 5))
+    classes, counts = (np.array([row[name] for row in known.values()]) for name in ("word_class", "count"))
+    assert classes.max() < 3 and counts.sum() == 1004
+    weights = np.append(counts, [0, len(texts)]) + 1
+    assert (10 ** model.log_steps[:, [*classes, 3, 4]] * weights).sum(axis=1) == pytest.approx(1)
+
+    found = by_id(score_texts(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        rows = [known[word] for word in Words(pa.array([text])).hashes.view(np.int64)]
+        path = [4, *(row["word_class"] for row in rows), 4]
+        np.add.at(pairs, (path[:-1], path[1:]), 1)
+        emissions = np.log10([*(row["count"] + 1 for row in rows), len(texts) + 1]).sum()
+        assert found[doc_id]["score"] == pytest.approx(emissions + model.log_steps[path[:-1], path[1:]].sum())
+    assert model.log_steps == pytest.approx(perplexity._log_steps(pairs, np.bincount(classes, minlength=5)))
+
+
+def test_each_waiting_word_gets_its_most_likely_class():
+    tokens = np.concatenate([[0], np.random.default_rng(5).integers(1, 30, 900), [0]])
+    classes = np.array([5, *range(4), *range(4), *[4] * 21])
+
+    def pairs_with(word, target):
+        path = np.where(tokens == word, target, classes[tokens])
+        return np.bincount(path[:-1] * 6 + path[1:], minlength=36).reshape(6, 6)
+
+    parcels = pa.record_batch(exchange.count_contacts(tokens, classes[tokens], 6, 1))
+    (placed,) = exchange._place(2 * pairs_with(0, 5), [parcels, parcels])
+    likelihoods = {word: [exchange.log_likelihood(pairs_with(word, to)) for to in range(4)] for word in range(9, 30)}
+    assert dict(zip(placed["word"], placed["word_class"])) == {word: np.argmax(of) for word, of in likelihoods.items()}
+
+
 def test_nothing_learned_and_odd_ids(spark):
     model = fit_class_model(documents(spark, []), passes=1)
     rows = frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, "c")])
