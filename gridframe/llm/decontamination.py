@@ -3,7 +3,8 @@
 Questions and answers are cut into *units* of bounded length and indexed with BM25 weights. The terms are word
 trigrams, so that prose in the same language does not score by its small words. Every passage of every document
 is a query, answered by block-max WAND. What it retrieves is then verified by the share of the question and of the
-answer that the document really holds. Case and punctuation do not count anywhere.
+answer that the document really holds. Long verbatim runs are also looked up directly, as one may be too small a part
+of its units to retrieve them. Case and punctuation do not count anywhere.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import covered, owners_of, places_in, ranges, run_offsets, segment_sums, tally
+from gridframe.llm.arrays import covered, offsets_of, owners_of, places_in, ranges, run_offsets, segment_sums, tally
 from gridframe.llm.frames import Columns, identified, ids_of, map_slices, text_bytes
 from gridframe.llm.wand import BlockMaxIndex
 from gridframe.llm.words import Words, sequence_hashes
@@ -49,8 +50,9 @@ class LeakSettings:
 
     A unit is retrieved if a passage gives it ``min_score`` of the BM25 score that it would give itself. An overlap
     is the share of words that lie in runs of ``run_words`` found in the document; a shorter text must be found
-    whole. A question or answer leaks at an overlap of ``min_overlap`` that amounts to ``min_words`` words. A shorter
-    question leaks if it is found whole, and a shorter answer never leaks alone.
+    whole. A question or answer leaks if it, or any one of its units, has an overlap of ``min_overlap`` that amounts to
+    ``min_words`` words, or if ``quote_words`` of its words are found in a row. A question under ``min_words`` leaks if
+    it is found whole, and such an answer never leaks alone.
     """
 
     term_words: int = 3
@@ -58,6 +60,7 @@ class LeakSettings:
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
+    quote_words: int = 13
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -67,6 +70,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings =
     texts are empty, and an empty part has overlap 0. An item without a term cannot be retrieved. Repeated items
     count once, and document rows are searched one by one. The index goes to every task, so a benchmark of more than
     ``SHARD_BYTES`` is split into shards that each take a pass over the documents; the result is the same.
+    ``bm25`` is null for a quoted run that retrieved no unit.
     """
     items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
     items = stage(items.withColumn("key", F.monotonically_increasing_id()), "items")
@@ -123,25 +127,33 @@ class _Searcher:
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> None:
         self.settings, self.item_ids = settings, items["item_id"].to_pylist()
-        parts = (_plain_words(items[name].combine_chunks()) for name in ("question", "answer"))
+        parts = [_plain_words(items[name].combine_chunks()) for name in ("question", "answer")]
         self.parts = [(words.hashes, words.offsets) for words in parts]
         owners = places_in(items["key"].to_numpy(), postings["key"].to_numpy()).astype(np.int64)
         units, numbers = np.unique(owners << 32 | postings["unit"].to_numpy(), return_inverse=True)
         self.unit_items = units >> 32
         self.index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["score"].to_numpy())
+        quotes = [words.windows(settings.quote_words) for words in parts]
+        runs = np.concatenate([hashes for hashes, _, _ in quotes])
+        self.quote_items = np.concatenate([owners_of(counts) for _, _, counts in quotes])[np.argsort(runs)]
+        self.quotes, holders = tally(runs)
+        self.quote_offsets = offsets_of(holders)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The verified matches in a batch of documents."""
         words, found = _plain_words(batch["text"]), []
-        for (row, item), hits in self._retrieve(words).items():
+        retrieved, quoted = self._retrieve(words), self._find_quotes(words)
+        for row, item in sorted(retrieved.keys() | quoted.keys()):
             question, answer = (hashes[offsets[item] : offsets[item + 1]] for hashes, offsets in self.parts)
-            (starts, scores), reach = zip(*hits), len(question) + len(answer) + UNIT_TERMS
+            hits, quotes = retrieved[row, item], quoted[row, item]
+            starts, reach = [start for start, _ in hits] + quotes, len(question) + len(answer) + UNIT_TERMS
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             near = text[max(min(starts) - reach, 0) : max(starts) + PASSAGE_STRIDE + reach]
             asked, answered = self._words_found(question, near), self._words_found(answer, near)
-            if 0 < asked == len(question) or self._leaks(asked, question) or self._leaks(answered, answer):
-                overlaps = asked / max(len(question), 1), answered / max(len(answer), 1)
-                found.append((batch["doc_id"][row].as_py(), self.item_ids[item], max(scores), *overlaps))
+            if quotes or 0 < asked.sum() == len(question) or self._leaks(asked) or self._leaks(answered):
+                best = max((score for _, score in hits), default=None)
+                overlaps = asked.sum() / max(len(question), 1), answered.sum() / max(len(answer), 1)
+                found.append((batch["doc_id"][row].as_py(), self.item_ids[item], best, *overlaps))
         return {name: [match[place] for match in found] for place, name in enumerate(_MATCHES)}
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], list[tuple[int, float]]]:
@@ -164,13 +176,28 @@ class _Searcher:
                 hits[row, self.unit_items[unit]].append((start - words.offsets[row], score))
         return hits
 
-    def _words_found(self, part: np.ndarray, near: np.ndarray) -> int:
+    def _find_quotes(self, words: Words) -> dict[tuple[int, int], list[int]]:
+        """By text and item: the first word of each run of ``quote_words`` that both hold."""
+        hashes, first, counts = words.windows(self.settings.quote_words)
+        runs, quoted = places_in(self.quotes, hashes), defaultdict(list)
+        for run, row, start in zip(runs[runs >= 0], owners_of(counts)[runs >= 0], first[runs >= 0]):
+            for item in set(self.quote_items[self.quote_offsets[run] : self.quote_offsets[run + 1]]):
+                quoted[row, item].append(start - words.offsets[row])
+        return quoted
+
+    def _words_found(self, part: np.ndarray, near: np.ndarray) -> np.ndarray:
         if not len(part):
-            return 0
+            return np.zeros(0, bool)
         width = min(self.settings.run_words, len(part))
         own, other = np.arange(len(part) - width + 1), np.arange(len(near) - width + 1)
         own = own[np.isin(sequence_hashes(part, own, own + width), sequence_hashes(near, other, other + width))]
-        return int(covered(own, own + width, len(part)).sum())
-
-    def _leaks(self, found: int, part: np.ndarray) -> bool:
-        return found >= max(self.settings.min_overlap * len(part), self.settings.min_words)
+        return covered(own, own + width, len(part))
+
+    def _leaks(self, found: np.ndarray) -> bool:
+        """Whether enough words are found of a whole question or answer, or of one of its units."""
+        settings = self.settings
+        terms = max(len(found) - settings.term_words + 1, 1)
+        units = -(-terms // UNIT_TERMS)
+        cuts = -(-np.arange(units + 1) * terms // units)
+        spans = [found, *(found[start : end + settings.term_words - 1] for start, end in zip(cuts[:-1], cuts[1:]))]
+        return any(span.sum() >= max(settings.min_overlap * len(span), settings.min_words) for span in spans)

@@ -59,9 +59,27 @@ def test_questions_and_answers_are_found_anywhere_and_verified(spark, monkeypatc
     texts += [*ODD_TEXTS, *(f"{prose(shift, shift)} {question}" for shift in range(80, 260, 7))]
     leaks = find_leaks(with_clashes(documents(spark, texts), "item_id key"), frame(spark, ITEMS, items))
     expected = [(0, 1, 1, 1), (1, 1, 0.5, 0), (2, 1, 0, 1), (3, 2, 1, 0), (4, 3, 1, 0), (5, None, 0, 1)]
+    expected += [(7, 1, 19 / 40, 0)]
     expected += [(doc_id, 1, 1, 0) for doc_id in range(9 + len(ODD_TEXTS), len(texts))]
     assert rows_of(leaks.drop("bm25")) == bag(expected)
-    assert set(rows_of(leaks.where("doc_id != 1"), "bm25")) == {(1,)}
+    assert set(rows_of(leaks.where("doc_id NOT IN (1, 7)"), "bm25")) == {(1,)}
+
+
+def test_a_long_run_or_half_a_unit_leaks_however_long_the_item(spark):
+    short, essay = prose(59, "short").split(), prose(900, "essay").split()
+    items = frame(spark, ITEMS, [(1, " ".join(short), None), (2, None, " ".join(essay))])
+
+    def in_tens(words):
+        return " stop ".join(" ".join(words[at : at + 10]) for at in range(0, len(words), 10))
+
+    cases = [(" ".join(short[:29]), 29), (" ".join(essay[:449]), 449), (in_tens(essay[:40]), 40)]
+    cases += [(in_tens(short[:30]), 30), (in_tens(short[:29]), 0), (in_tens(essay[:30]), 0)]
+    for at in [*range(45, 65), 887]:
+        cases += [(" ".join(essay[at : at + 13]), 13), (" ".join(essay[at : at + 12]), 0)]
+    texts = [f"{prose(100 + n, n)} {quote} {prose(20, -n - 1)}" for n, (quote, _) in enumerate(cases)]
+    found = by_id(find_leaks(documents(spark, texts), items))
+    words = {n: round(59 * row["question_overlap"] + 900 * row["answer_overlap"]) for n, row in found.items()}
+    assert words == {n: leaked for n, (_, leaked) in enumerate(cases) if leaked}
 
 
 def test_scores_are_bm25_shares(spark):
