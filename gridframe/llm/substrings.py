@@ -2,8 +2,9 @@
 
 Paragraphs (lines) are sketched by MinHash and banded. Those that collide in a band are verified by their exact
 Jaccard similarity, the links are closed into components, and each component keeps its first paragraph.
+Paragraphs of any length take part. The later ones go where, alone or next to each other, they have ``min_words`` words.
 
-A passage pasted into the middle of a paragraph, or spread over short lines, makes no two paragraphs similar.
+A passage pasted into the middle of a paragraph, or broken into other lines, makes no two paragraphs similar.
 An exact check therefore follows for any run of ``min_words`` words that occurred before, wherever it begins.
 """
 
@@ -37,7 +38,6 @@ from gridframe.llm.frames import (
     ids_of,
     map_slices,
     row_function,
-    text_bytes,
     with_details,
     with_fields,
 )
@@ -94,8 +94,9 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 @staging
 def _cuts(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """For each document with repeats, the first words of their spans and the words after them."""
-    most_words = text_bytes(texts) // 2
-    spans = _repeated_paragraphs(texts, most_words, settings).union(_repeated_runs(texts, most_words, settings))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    size, lines = (total or 0 for total in texts.agg(F.sum(F.octet_length("text")), F.sum(breaks + 1)).first())
+    spans = _repeated_paragraphs(texts, lines, settings).union(_repeated_runs(texts, size // 2, settings))
     merged = "struct(flatten(collect_list(starts)) AS starts, flatten(collect_list(ends)) AS ends) AS removed_spans"
     return spans.groupBy("doc_id").agg(F.expr(merged))
 
@@ -111,11 +112,10 @@ def _batch_places(text_offsets: np.ndarray, places: pa.Array) -> np.ndarray:
 
 
 def _paragraphs(batch: pa.RecordBatch, settings: RepeatSettings) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a batch, and the row, first word and size of each line that is long enough."""
+    """The words of a batch, and the row, first word and size of each line."""
     words = Words(pc.ascii_lower(batch["text"]))
     lines = Lines(words)
-    long = lines.word_counts >= settings.min_words
-    return words, lines.text[long], lines.word_offsets[:-1][long], lines.word_counts[long]
+    return words, lines.text, lines.word_offsets[:-1], lines.word_counts
 
 
 def _band_keys(hashes: np.ndarray, offsets: np.ndarray, settings: RepeatSettings) -> np.ndarray:
@@ -131,7 +131,7 @@ def _band_keys(hashes: np.ndarray, offsets: np.ndarray, settings: RepeatSettings
 
 
 @staging
-def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:
+def _colliding_paragraphs(texts: DataFrame, most_lines: int, settings: RepeatSettings) -> DataFrame:
     """The paragraphs that share a band with another: their place, their shingle set and the keys of those bands."""
     bands = settings.bands
 
@@ -156,15 +156,15 @@ def _colliding_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSet
             "keys": to_lists(keys, offsets_of(counts)),
         }
 
-    collisions = _by_document(shared_slots(texts, sketch, most_words * bands // settings.min_words))
+    collisions = _by_document(shared_slots(texts, sketch, most_lines * bands))
     schema = "doc_id bigint, start int, end int, item bigint, tokens array<bigint>, keys array<bigint>"
     return map_slices(with_details(texts, collisions), partial(map, describe), schema)
 
 
 @staging
-def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSettings) -> DataFrame:
-    """Word spans of the paragraphs that are not the first of their component."""
-    paragraphs = _colliding_paragraphs(texts, most_words, settings)
+def _repeated_paragraphs(texts: DataFrame, most_lines: int, settings: RepeatSettings) -> DataFrame:
+    """Word spans of the long enough runs of adjacent paragraphs that are not the first of their component."""
+    paragraphs = _colliding_paragraphs(texts, most_lines, settings)
     distinct = paragraphs.select("item", "tokens", "keys").dropDuplicates(["item"])
     traits = "bigint(size(tokens)) AS size", "keys[0] AS family", f"{settings.bands} - size(keys) AS unshared"
     sets = stage(distinct.selectExpr("*", "1L AS copies", *traits), "sets")
@@ -173,7 +173,11 @@ def _repeated_paragraphs(texts: DataFrame, most_words: int, settings: RepeatSett
     placed = stage(placed.selectExpr("doc_id", "start", "end", "nvl(component, item) AS component"), "placed")
     keepers = stage(placed.groupBy("component").agg(F.expr("min(struct(doc_id, start)) AS keeper")), "keepers")
     later = placed.join(keepers, "component").where("struct(doc_id, start) != keeper")
-    return later.selectExpr("doc_id", "array(start) AS starts", "array(end) AS ends")
+    borders = later.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(at)).alias(at) for at in ("start", "end")))
+    # Where one paragraph ends and the next starts, the run goes on.
+    runs = F.arrays_zip(F.array_except("start", "end").alias("starts"), F.array_except("end", "start").alias("ends"))
+    long = borders.withColumn("runs", F.filter(runs, lambda run: run["ends"] - run["starts"] >= settings.min_words))
+    return long.where("size(runs) > 0").select("doc_id", "runs.starts", "runs.ends")
 
 
 def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import groupby
+
 import pytest
 
 from gridframe.llm import linking, recurrence
@@ -30,10 +32,11 @@ def brute_force(texts):
             seen.add(window)
         for line in (text or "").split("\n"):
             span, start = range(start, start + len(words_of(line))), start + len(words_of(line))
-            paragraphs += [(doc_id, span, shingle_set(line, 5))] if len(span) >= 50 else []
+            paragraphs += [(doc_id, span, shingle_set(line, 5))] if span else []
     lowest = lowest_linked(len(paragraphs), linked_pairs([shingles for _, _, shingles in paragraphs], 80))
-    for number, (doc_id, span, _) in enumerate(paragraphs):
-        gone[doc_id].update(span if lowest[number] != number else ())
+    for (doc_id, later), run in groupby(range(len(paragraphs)), lambda n: (paragraphs[n][0], lowest[n] != n)):
+        places = [at for number in run for at in paragraphs[number][1]]
+        gone[doc_id].update(places if later and len(places) >= 50 else ())
     return [[word for at, word in enumerate(words_of(text)) if at not in out] for text, out in zip(texts, gone)]
 
 
@@ -56,6 +59,18 @@ def test_removals_match_brute_force_however_work_is_split_and_relayed(spark, mon
         assert text == row["text"]
 
 
+def test_adjacent_short_near_copies_go_once_they_are_long_enough_together(spark):
+    lines = [prose(size, ("line", n)) for n, size in enumerate([40, 40, 40, 2, 10, 9])]
+    a, b, c = (f"{line.rpartition(' ')[0]} changed" for line in lines[:3])
+    title, ten, nine = lines[3:]
+    staying = ["\n".join(lines), f"{a}\nsomething new\n{c}", f"{b}\n{nine}"]
+    texts = [*staying, f"x\n{a}\n{b}\n\n{c}\ny", f"{c}\n{title}\n{a}", f"{a}\n{ten}\nz\n{b}"]
+    found = by_id(remove_repeats(documents(spark, texts)))
+    kept = [found[doc_id]["text"] for doc_id in range(len(texts))]
+    assert kept == [*staying, "x\ny", "", f"z\n{b}"]
+    assert [words_of(text) for text in kept] == brute_force(texts)
+
+
 def test_layout_other_columns_and_odd_ids(spark):
     shared, short, c, e = prose(50, "shared"), prose(49, "short"), prose(30, "c"), prose(30, "e")
     texts = [shared, f"a\n{shared}\nb", f"{c} {shared} d", f"{e} {shared}\nf", shared, f"g\n{short}", f"h\n{short}"]
