@@ -73,10 +73,18 @@ def row_function(kernel: Callable[..., Columns], schema: str) -> Callable[..., C
     return F.arrow_udf(apply, schema).asNondeterministic()
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """``name`` with as many leading underscores as it takes to differ from all columns of ``frame``."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """``frame`` with the fields of ``struct`` as further columns; they replace columns of the same name."""
-    added = frame.select(struct).schema[0].dataType.names
-    return frame.withColumn("_fields", struct).drop(*added).select("*", "_fields.*").drop("_fields")
+    added, fields = frame.select(struct).schema[0].dataType.names, spare_name(frame, "_fields")
+    return frame.withColumn(fields, struct).drop(*added).select("*", f"{fields}.*").drop(fields)
 
 
 def map_slices(frame: DataFrame, kernel: Kernel, schema: str, size: int = SLICE_BYTES) -> DataFrame:
