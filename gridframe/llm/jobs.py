@@ -11,6 +11,7 @@ from gridframe.llm.decontamination import find_leaks
 from gridframe.llm.encoding import encode, load_model
 from gridframe.llm.jaccard import jaccard_join
 from gridframe.llm.language import fit_languages, identify_languages
+from gridframe.llm.lines import remove_common_lines
 from gridframe.llm.perplexity import fit_class_model, score_texts
 from gridframe.llm.quality_model import fit_quality, score_quality
 from gridframe.llm.quality_rules import fit_line_labeller, judge_quality
@@ -25,6 +26,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 # Action, host and path of the rules that apply unless others are given.
 URL_RULES = (
@@ -129,3 +131,11 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
         "coalesce(item_ids, array()) AS item_ids",
         "coalesce(overlap, 0) AS overlap",
     )
+
+
+def documents_without_common_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every document, how many of its lines go because many documents hold them, and a digest of what stays."""
+    cleaned = remove_common_lines(read_corpus(spark, input_dir).select("doc_id", "text"))
+    return cleaned.selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped_lines)) AS n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    )
