@@ -13,8 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.operators.joins import shuffle_width
+from gridframe.session import stage
 
 MAX_BLOCKS = 1024
+# The low bits of ``monotonically_increasing_id`` that count within a partition.
+PLACE_BITS = 33
+
+
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted across and within partitions, so that ``monotonically_increasing_id`` rises with ``order``."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def quantile_blocks(frame: DataFrame, order: str) -> Column:
@@ -66,3 +74,16 @@ def number_rows(frame: DataFrame, order: str, name: str) -> DataFrame:
     offset = f"array({', '.join(f'{rows}L' for rows in offsets)})[_block]"
     number = F.expr(f"{offset} + row_number() OVER (PARTITION BY _block ORDER BY {order})")
     return blocked.withColumn(name, number).drop("_block")
+
+
+def number_in_blocks(frame: DataFrame, block: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number all rows from 1 by the columns ``block`` and then by ``order``, where a block's size is bounded.
+
+    A row's number is its rank in its block plus a prefix sum of the blocks' sizes. ``frame`` is read twice.
+    """
+    sizes = in_order(frame.groupBy(*block).agg(F.count("*").alias("_size")), block)
+    placed = stage(sizes.withColumn("_place", F.monotonically_increasing_id()), "block-sizes")
+    totals = running_total(placed, [], "_place", F.shiftright("_place", PLACE_BITS), "_size", "_through")
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy(order))
+    offset = frame.join(totals.selectExpr(*block, "_through - _size AS _before"), list(block))
+    return offset.withColumn(name, F.col("_before") + rank).drop("_before")

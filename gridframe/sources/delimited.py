@@ -2,7 +2,8 @@
 
 Spark's CSV source needs one dialect and one schema per scan, so these files are split with column
 expressions instead. Files are UTF-8 with an optional byte-order mark, LF or CRLF line ends and optionally
-quoted fields. The delimiter is ``;`` if the header holds one, and ``,`` otherwise.
+quoted fields. The delimiter is ``;`` if the header holds one, and ``,`` otherwise. Each file holds one year of
+one series and arrives as one value; record files without such a bound are read by :mod:`records`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.functions.csv_text import split_fields
 from gridframe.functions.documents import parsed_once, utf8_text
 from gridframe.functions.numbers import parse_decimal
 from gridframe.functions.times import parse_time_label
@@ -27,18 +29,6 @@ _WEEKLY_FILE = r"^transport/([^_/]+)_([^_/]+)_(\d{4})_weekly\.csv\z"
 _WEEK = ["region_code", "vehicle", "plan_year", "week_no"]
 
 
-def _fields(line: str) -> str:
-    """SQL that splits a line at the file's delimiter. Only lines that hold a quote need a regular expression."""
-
-    def split_at(mark: str) -> str:
-        field = rf'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
-        unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-        quoted = f"transform(regexp_extract_all(concat({line}, '{mark}'), r'{field}', 1), field -> {unquoted})"
-        return f"""IF(contains({line}, '"'), {quoted}, split({line}, '{mark}'))"""
-
-    return f"IF(has_semicolons, {split_at(';')}, {split_at(',')})"
-
-
 def scan_lines(files: DataFrame) -> DataFrame:
     """The lines after the header that are not blank.
 
@@ -56,11 +46,11 @@ def scan_lines(files: DataFrame) -> DataFrame:
     return (
         spread(cut, "file_path", "start")
         .selectExpr("*", "contains(first_line, ';') AS has_semicolons")
-        .selectExpr("*", f"{_fields('first_line')} AS header")
+        .selectExpr("*", f"{split_fields('first_line')} AS header")
         .selectExpr("file_path", "has_semicolons", "header", "start", "posexplode(block) AS (offset, line)")
         .where(r"trim(BOTH ' \t\r' FROM line) != ''")
         .selectExpr("file_path", "start + offset AS line_no", "line", "header", "has_semicolons")
-        .withColumn("fields", parsed_once(F.expr(_fields("line"))))
+        .withColumn("fields", parsed_once(F.expr(split_fields("line"))))
         .drop("has_semicolons")
         .selectExpr("*", "size(fields) = size(header) AS is_complete")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,26 @@ def read_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return _as_source_files(spark.read.load(input_dir, format="binaryFile", recursiveFileLookup=True), input_dir)
 
 
+def find_path(spark: SparkSession, input_dir: str, path: str) -> str | None:
+    """A file or folder that is named in full or from ``input_dir``, if it exists."""
+    full = path if path.startswith("/") or ":/" in path else f"{input_dir.rstrip('/')}/{path}"
+    files, location = hadoop_path(spark, full)
+    return full if files.exists(location) else None
+
+
+def existing_path(spark: SparkSession, input_dir: str, path: str) -> str:
+    """:func:`find_path` for what must exist."""
+    if found := find_path(spark, input_dir, path):
+        return found
+    raise FileNotFoundError(f"{path} is not in {input_dir}")
+
+
+def files_at(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
+    """The files at or below ``paths`` whose name matches a glob pattern. Asking only for ``file_path`` opens none."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.selectExpr("path AS file_path", "content AS payload")
+
+
 def watch_files(spark: SparkSession, input_dir: str, pattern: str, batch_bytes: int) -> DataFrame:
     """The files below ``input_dir`` that match a glob pattern, as a stream in batches of at most ``batch_bytes``."""
     reader = spark.readStream.schema(_BINARY_FILE).option("maxBytesPerTrigger", batch_bytes)

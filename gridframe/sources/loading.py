@@ -1,7 +1,7 @@
 """Raw files as the input tables that the sector imports read.
 
 Ids give reading order: by file, and within a file from top to bottom. So among repeats the first file's value
-counts. The folder of a published table is itself an input folder.
+counts. A loader's output folder is itself an input folder, and so is the folder of each published table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.functions.names import country_of
-from gridframe.operators.ordering import number_rows
+from gridframe.operators.ordering import in_order, number_rows
 from gridframe.operators.sets import union_sources
 from gridframe.sectors.plant_register import plant_regions
 from gridframe.session import run_together, scratch_scope, stage, stage_together
@@ -47,12 +47,8 @@ FOOTER = r"(?i)^\s*(sum|(sub|grand )?total)\b"
 _MATRIX_NAME = r"^matrix/(.+)_wy(\d{4})(_[^/]*)?\.csv\z"
 
 
-def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def _as_table(ordered: DataFrame, table: str) -> DataFrame:
-    """Rows that are :func:`_in_order` with exactly the columns of an input table, its id rising with that order."""
+    """Rows that are ``in_order`` with exactly the columns of an input table, its id rising with that order."""
     schema = StructType.fromDDL(SCHEMAS[table])
     return ordered.withColumn(schema.names[0], F.monotonically_increasing_id()).to(schema)
 
@@ -76,7 +72,7 @@ def load_hourly_series(spark: SparkSession, input_dir: str, output_dir: str | No
     files = read_files(spark, input_dir)
     lines, labels = stage_together(lines=matrix_lines(matrix_files(files)), labels=matrix_labels(files))
     labelled = lines.where("is_complete").join(labels.where("dataset IS NOT NULL"), "file_path")
-    ordered = _in_order(labelled, ["file_path", "line_no"])
+    ordered = in_order(labelled, ["file_path", "line_no"])
     readings = unpivot_matrix(ordered, [*labels.columns, "line_no", "ts"], "region_code")
     with publishing(spark, output_dir, "loaded/hourly_series") as snapshot:
         table, *_ = run_together(
@@ -104,7 +100,7 @@ def load_regional_cells(
     order = ["file_path", "sheet", "row_no", "col_no", "region_code", "item", "data_year", "week_no", "heading"]
     with publishing(spark, output_dir, "loaded/regional_cells") as snapshot:
         snapshot.report("left_out", left_out(workbooks, biomass, layouts))
-        return snapshot.write("regional_cells.parquet", _as_table(_in_order(cells, order), "regional_cells"))
+        return snapshot.write("regional_cells.parquet", _as_table(in_order(cells, order), "regional_cells"))
 
 
 def _as_regions(features: DataFrame) -> DataFrame:
@@ -127,7 +123,7 @@ def _as_regions(features: DataFrame) -> DataFrame:
 @scratch_scope()
 def _publish_regions(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
     features, unparseable = read_features(spark, input_dir)
-    ordered = _in_order(stage(_as_regions(features), "features"), ["file_path", "feature_no"])
+    ordered = in_order(stage(_as_regions(features), "features"), ["file_path", "feature_no"])
     regions = stage(ordered.withColumn("place", F.monotonically_increasing_id()), "regions")
     named = F.expr("geo_level IS NOT NULL AND region_code IS NOT NULL")
     table = number_rows(regions.where(named), "place", "feature_id").to(StructType.fromDDL(SCHEMAS["geo_regions"]))

@@ -1,11 +1,20 @@
-"""The input tables. Each is ``<input folder>/<name>.parquet``, a file or a folder, read with a declared schema."""
+"""The input tables, read with declared schemas.
+
+A table is what the loaders have published under ``<input folder>/loaded``, or else the file or folder
+``<input folder>/<name>.parquet``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridframe.operators.sets import constant_rows
-from gridframe.session import hadoop_path
+from gridframe.session import hadoop_path, run_together
+from gridframe.sources.snapshots import latest, names_in, publishing
 
 SCHEMAS = {
     "hourly_series": """reading_id bigint, dataset string, series string, region_code string, file_year int,
@@ -42,23 +51,32 @@ SCHEMAS = {
 }
 # These count as empty if the input folder lacks them.
 OPTIONAL_TABLES = ("sea_landings", "zone_sizes", "power_fuels")
+LOADED = "loaded"
 
 
 def table_path(input_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies that no loader has published."""
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+def _table_paths(spark: SparkSession, input_dir: str, name: str) -> list[str]:
+    """Where the table lies. Loaders of different sheets each bring their own part of it."""
+    loaders, table = names_in(spark, f"{input_dir}/{LOADED}"), f"{name}.parquet"
+    newest = filter(None, (latest(spark, input_dir, f"{LOADED}/{loader}") for loader in loaders))
+    return [snapshot.folder(table) for snapshot in newest if table in snapshot.schemas] or [table_path(input_dir, name)]
+
+
 def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
     """Whether the input folder holds the table."""
-    files, location = hadoop_path(spark, table_path(input_dir, name))
+    files, location = hadoop_path(spark, _table_paths(spark, input_dir, name)[0])
     return files.exists(location)
 
 
 def table_versions(spark: SparkSession, input_dir: str, *names: str) -> list[str]:
     """Place, size, file count and time of each table that exists, to tell whether work was done on this input."""
     versions = []
-    for files, location in (hadoop_path(spark, table_path(input_dir, name)) for name in names):
+    for path in (path for name in names for path in _table_paths(spark, input_dir, name)):
+        files, location = hadoop_path(spark, path)
         if files.exists(location):
             status, content = files.getFileStatus(location), files.getContentSummary(location)
             facts = status.getPath(), content.getLength(), content.getFileCount(), status.getModificationTime()
@@ -70,9 +88,20 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input table."""
     if name in OPTIONAL_TABLES and not has_table(spark, input_dir, name):
         return constant_rows(spark, SCHEMAS[name], [])
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*_table_paths(spark, input_dir, name))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, input_dir, name) for name in names]
+
+
+def publish_loaded(
+    output_dir: str | None, loader: str, tables: Mapping[str, DataFrame], reports: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """Publish input tables, with exactly their declared columns, and reports; return the tables as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    declared = {f"{name}.parquet": rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in tables.items()}
+    with publishing(spark, output_dir, f"{LOADED}/{loader}") as snapshot:
+        writing, reporting = partial(snapshot.write_together, **declared), partial(snapshot.report_together, **reports)
+        return run_together(spark, writing, reporting)[0]

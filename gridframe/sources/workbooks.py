@@ -20,6 +20,9 @@ from gridframe.sources.snapshots import publishing
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+# A cell's value as text, a whole number without its decimal point.
+CELL_TEXT = "coalesce(text_value, string(try_cast(IF(amount % 1 = 0, amount, NULL) AS bigint)), string(amount))"
+
 
 class Layout(NamedTuple):
     """Where the table lies on the sheets whose name matches a regular expression."""
@@ -68,8 +71,8 @@ def cells_to_table(cells: DataFrame, layouts: Sequence[Layout] = BIOMASS_LAYOUTS
     placed = _with_ranges(cells, layouts)
     body = placed.where("row_no > range.header AND row_no <= range.last")
     sheet = ["file_path", "sheet"]
-    heading = "coalesce(text_value, string(try_cast(IF(amount % 1 = 0, amount, NULL) AS bigint)), string(amount))"
-    headers = placed.where("row_no = range.header AND col_no > 1").selectExpr(*sheet, "col_no", f"{heading} AS heading")
+    heading = f"{CELL_TEXT} AS heading"
+    headers = placed.where("row_no = range.header AND col_no > 1").selectExpr(*sheet, "col_no", heading)
     rows = body.where("col_no = 1 AND kind = 'text'").selectExpr(*sheet, "row_no", "text_value AS region_code")
     used = body.join(rows, [*sheet, "row_no"], "left_semi").select(*sheet, "col_no").distinct()
     return (
@@ -85,7 +88,7 @@ def published_cells(spark: SparkSession, input_dir: str, output_dir: str | None)
         cells = snapshot.write("cells", workbook_cells(files_matching(read_files(spark, input_dir), "books", "xlsx")))
         failures = cells.where("kind = 'unreadable'")
         snapshot.report("unreadable_files", failures.selectExpr("file_path", "text_value AS reason"))
-    return cells.where("kind != 'unreadable'")
+    return cells.where("kind != 'unreadable'").drop("tab_no")
 
 
 def scan_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -11,12 +12,13 @@ from zipfile import ZipFile
 
 import pyarrow as pa
 
-Cell = tuple[str, int, int, str, float | None, str | None]
+Cell = tuple[int, str, int, int, str, float | None, str | None]
 
 ROWS_PER_BATCH = 50_000
 SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
+        "tab_no": pa.int32(),
         "sheet": pa.string(),
         "row_no": pa.int32(),
         "col_no": pa.int32(),
@@ -37,7 +39,9 @@ def _stream(book: ZipFile, part: str, tag: str) -> Iterator[Element]:
 
 
 def _text(string: Element) -> str:
-    return "".join(run.text or "" for run in (*string.findall("{*}t"), *string.findall("{*}r/{*}t")))
+    """The text of all runs. A workbook writes the characters that XML cannot hold as ``_x000D_``."""
+    escaped = "".join(run.text or "" for run in (*string.findall("{*}t"), *string.findall("{*}r/{*}t")))
+    return re.sub("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), escaped)
 
 
 def _column_number(address: str) -> int:
@@ -62,13 +66,13 @@ def _stored_value(cell: Element, shared: list[str]) -> tuple[str, float | None,
 
 
 def stored_cells(payload: bytes) -> Iterator[Cell]:
-    """Sheet name, row, column, kind, number and text of every cell that stores a value."""
+    """Tab number, sheet name, row, column, kind, number and text of every cell that stores a value."""
     with ZipFile(io.BytesIO(payload)) as book:
         links = list(fromstring(book.read("xl/_rels/workbook.xml.rels")))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
         string_parts = [parts[link.get("Id")] for link in links if link.get("Type").endswith("/sharedStrings")]
         shared = [_text(string) for part in string_parts for string in _stream(book, part, "si")]
-        for tab in fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+        for tab_no, tab in enumerate(fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"), 1):
             part = next(parts[value] for name, value in tab.items() if name.endswith("}id"))
             row_no = 0
             for row in _stream(book, part, "row"):
@@ -76,7 +80,7 @@ def stored_cells(payload: bytes) -> Iterator[Cell]:
                 for cell in row.iterfind("{*}c"):
                     col_no = _column_number(cell.get("r", "")) or col_no + 1
                     if value := _stored_value(cell, shared):
-                        yield tab.get("name"), row_no, col_no, *value
+                        yield tab_no, tab.get("name"), row_no, col_no, *value
 
 
 def _as_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
@@ -95,5 +99,5 @@ def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             except MemoryError:
                 raise
             except Exception as error:
-                cells = _as_batches([(path, None, None, None, "unreadable", None, f"{type(error).__name__}: {error}")])
+                cells = _as_batches([(path, *[None] * 4, "unreadable", None, f"{type(error).__name__}: {error}")])
             yield from cells

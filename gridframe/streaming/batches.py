@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.session import hadoop_path, scratch_scope
 from gridframe.sources.snapshots import Snapshot, latest, publishing
-from gridframe.sources.tables import read_table, table_path
+from gridframe.sources.tables import SCHEMAS, table_path
 
 BATCH_BYTES = 16 << 30
 FEWEST_BATCHES = 3
@@ -42,7 +42,8 @@ def table_stream(
     A folder is watched in place, so files added later are picked up. A table that is one file cannot be
     taken in parts, and is first cut up into ``work_dir``, for at least ``FEWEST_BATCHES``.
     """
-    rows, folder = read_table(spark, input_dir, table), table_path(input_dir, table)
+    folder = table_path(input_dir, table)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
     files, location = hadoop_path(spark, folder)
     status, limit = files.getFileStatus(location), {"maxBytesPerTrigger": batch_bytes}
     if status.isFile():

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import csv
-import io
 import json
 import math
 import re
 from datetime import UTC, datetime
 from pathlib import Path
-from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +21,7 @@ from gridframe.sources.snapshots import current
 from gridframe.sources.tables import read_table
 from gridframe.store import packed
 from gridframe.streaming.files import loaded, stream_matrix_files
+from tests.books import grid, workbook
 from tests.tables import INF, at, bag, cells, point, rows_of, square
 
 AWKWARD_FILES = {
@@ -278,35 +277,6 @@ def test_packed_values_parse_back_exactly(spark, folder, medium_dir, output_dir)
     }
 
 
-def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    relations = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    tabs = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(sheets))
-    links = [f'<Relationship Id="r{n}" Type="{relations}/worksheet" Target="/xl/{n}.xml"/>' for n in range(len(sheets))]
-    links.append(f'<Relationship Id="s" Type="{relations}/sharedStrings" Target="strings.xml"/>')
-    payload = io.BytesIO()
-    with ZipFile(payload, "w") as book:
-        book.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{relations}"><sheets>{tabs}</sheets></workbook>')
-        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>")
-        book.writestr("xl/strings.xml", f"<sst {main}>{shared}</sst>")
-        for n, rows in enumerate(sheets.values()):
-            book.writestr(f"xl/{n}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
-    return payload.getvalue()
-
-
-def grid(rows: dict[int, list]) -> str:
-    """Sheet XML whose cells carry no address, so their place follows from their order."""
-
-    def cell(value):
-        if isinstance(value, str):
-            return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
-        if isinstance(value, bool):
-            return f'<c t="b"><v>{int(value)}</v></c>'
-        return "<c/>" if value is None else f"<c><v>{value}</v></c>"
-
-    return "".join(f'<row r="{row_no}">{"".join(map(cell, values))}</row>' for row_no, values in rows.items())
-
-
 def test_workbook_cells(spark, folder, output_dir):
     shared = '<si><r><t>Kü</t></r><r><t xml:space="preserve">che &amp; </t></r><rPh><t>hint</t></rPh></si>'
     row = (
