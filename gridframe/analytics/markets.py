@@ -11,7 +11,7 @@ from gridframe.horizon import WEATHER_YEARS
 from gridframe.model.inputs import onshore_regions
 from gridframe.operators.daily import day_rows, each_hour, hour_rows, with_previous_day
 from gridframe.operators.regrid import crosswalk_links, regrid_days, source_counts, weighted
-from gridframe.sectors.demand import flow_days
+from gridframe.sectors.demand import flow_days, load_readings
 from gridframe.sectors.renewables import EXISTING_SOLAR, EXISTING_SOLAR_SERIES, series_of
 from gridframe.sources.sheets import sheet_table
 from gridframe.sources.tables import read_tables
@@ -26,7 +26,7 @@ def market_demand(
 ) -> DataFrame:
     """Hourly demand of each market in GW, negative as in the model, with how many of its zones reported."""
     links = crosswalk_links(crosswalk, ("zone", "market")).join(markets.toDF("target_code"), "target_code", "left_semi")
-    days = regrid_days(flow_days(hourly_series, weather_years), links, [], "population")
+    days = regrid_days(flow_days(hourly_series, weather_years), links, [], "population", load_readings(hourly_series))
     return hour_rows(days.join(source_counts(links), "target_code")).selectExpr(
         "target_code AS market",
         "ts",
@@ -38,18 +38,19 @@ def market_demand(
 
 def market_availability(hourly_series: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Wind and solar availability of markets and sea basins: existing plant by capacity, new plant by potential."""
-    days = day_rows(hourly_series.where("dataset = 'vre'"), ["series", "region_code"])
+    readings = hourly_series.where("dataset = 'vre'")
+    days = day_rows(readings, ["series", "region_code"])
     links = crosswalk_links(crosswalk, ("zone", "market"), ("sea_zone", "sea_basin"))
-    merged = regrid_days(days, links, ["series"], "IF(contains(series, 'existing'), capacity, potential)")
+    merged = regrid_days(days, links, ["series"], "IF(contains(series, 'existing'), capacity, potential)", readings)
     return hour_rows(merged).selectExpr("series", "target_code", "ts", "amount", "source_counts[hour] AS source_count")
 
 
 def subregion_series(hourly_series: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Demand divided among NUTS2 regions by population, and normalised heat profiles copied to them."""
-    series = ["dataset", "series"]
-    days = day_rows(hourly_series.where("dataset IN ('demand', 'heat')"), [*series, "region_code"])
+    series, readings = ["dataset", "series"], hourly_series.where("dataset IN ('demand', 'heat')")
+    days = day_rows(readings, [*series, "region_code"])
     links = crosswalk_links(crosswalk, ("zone", "nuts2"))
-    split = regrid_days(days, links, series, "IF(dataset = 'heat', 1D, population)")
+    split = regrid_days(days, links, series, "IF(dataset = 'heat', 1D, population)", readings)
     return hour_rows(split).select(*series, "target_code", "ts", "amount")
 
 
@@ -73,8 +74,9 @@ def market_residual_load(hourly_series: DataFrame, regional_cells: DataFrame, cr
         F.col("series").isin("load", EXISTING_WIND, EXISTING_SOLAR_SERIES)
     )
     days = day_rows(relevant, site).join(fleets, site, "left").withColumn("is_load", F.expr("series = 'load'"))
+    links = crosswalk_links(crosswalk, ("zone", "market"))
     balances = (
-        weighted(days, crosswalk_links(crosswalk, ("zone", "market")), "IF(is_load, population, area * gw_2030 * 1000)")
+        weighted(days, links, "IF(is_load, population, area * gw_2030 * 1000)", relevant)
         .groupBy(F.expr("target_code AS market"), "ts")
         .agg(
             F.expr(each_hour("sum(IF(is_load, link_weight * amounts[{hour}], NULL))")).alias("demand"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.numbers import is_finite
 from gridframe.operators.daily import each_hour
 from gridframe.operators.sets import first_per_key
+from gridframe.operators.skew import salted_join
 
 WEIGHTS = ("population", "area", "potential", "capacity")
 
@@ -32,28 +33,33 @@ def source_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("target_code").agg(F.expr("int(count(*)) AS sources"))
 
 
-def weighted(values: DataFrame, links: DataFrame, weight: str) -> DataFrame:
+def weighted(values: DataFrame, links: DataFrame, weight: str, census: DataFrame | None = None) -> DataFrame:
     """Each row once per link from its ``region_code`` that has a finite ``link_weight``.
 
-    ``weight`` is an expression over the columns of both frames.
+    ``weight`` is an expression over the columns of both frames. Regions with very many rows are spread over tasks;
+    they are looked for in ``census`` if it is given (see :func:`skew.salted_join`).
     """
-    joined = values.join(links.withColumnRenamed("source_code", "region_code"), "region_code")
+    joined = salted_join(values, links.withColumnRenamed("source_code", "region_code"), ["region_code"], census)
     return joined.withColumn("link_weight", F.expr(weight)).where(is_finite("link_weight"))
 
 
-def regrid(values: DataFrame, links: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def regrid(
+    values: DataFrame, links: DataFrame, keys: Sequence[str], weight: str, census: DataFrame | None = None
+) -> DataFrame:
     """Sum weight times ``amount`` from each ``region_code`` into its targets, per ``keys``.
 
     Missing and non-finite terms are skipped, and the weights are never renormalised.
     """
-    terms = weighted(values.where(is_finite("amount")), links, weight)
+    terms = weighted(values.where(is_finite("amount")), links, weight, census)
     return terms.groupBy(*keys, "target_code").agg(F.expr("sum(link_weight * amount) AS amount"))
 
 
-def regrid_days(days: DataFrame, links: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def regrid_days(
+    days: DataFrame, links: DataFrame, keys: Sequence[str], weight: str, census: DataFrame | None = None
+) -> DataFrame:
     """:func:`regrid` for day rows. The array ``source_counts`` tells how many terms each hour rests on."""
     return (
-        weighted(days, links, weight)
+        weighted(days, links, weight, census)
         .groupBy(*keys, "target_code", "ts")
         .agg(
             F.expr(each_hour("sum(link_weight * amounts[{hour}])")).alias("amounts"),
