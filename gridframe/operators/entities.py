@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.names import dimensions, elements, entity_of, without_last_element
@@ -45,7 +45,12 @@ def implied_entities(rows: DataFrame) -> DataFrame:
     return rows.select(*ENTITY_KEY).distinct().select("dataset", F.inline(F.array_compact(implied))).distinct()
 
 
+def uses_objects(dimension: str, names: Sequence[str]) -> Column:
+    """True for the named objects of one dimension, and for every relationship and value that uses them."""
+    uses = F.zip_with(dimensions(), elements(), lambda kind, name: (kind == dimension) & name.isin(*names))
+    return F.coalesce(F.array_contains(uses, True), F.lit(False))
+
+
 def remove_objects(rows: DataFrame, dimension: str, names: Sequence[str]) -> DataFrame:
     """Drop the named objects of one dimension with every relationship and value that uses them."""
-    uses = F.zip_with(dimensions(), elements(), lambda kind, name: (kind == dimension) & name.isin(*names))
-    return rows.where(~F.coalesce(F.array_contains(uses, True), F.lit(False)))
+    return rows.where(~uses_objects(dimension, names))

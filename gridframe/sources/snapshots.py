@@ -11,7 +11,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,25 +25,30 @@ from gridframe.session import hadoop_path, run_together, scratch_folder
 log = logging.getLogger(__name__)
 
 MARKER = "published.json"
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -3)"
 _FOLDER_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 
 
 @dataclass
 class Snapshot:
-    """One run's output: named tables with their column types, and a few ``facts`` such as the data version."""
+    """One run's output: named tables with their column types, and a few ``facts`` such as the data version.
+
+    A table may also have files that are ``carried`` over from earlier snapshots, named as :meth:`files` names them.
+    """
 
     spark: SparkSession
     path: str
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    carried: dict[str, list[str]] = field(default_factory=dict)
 
     def folder(self, table: str) -> str:
         """Where a table or an export of this snapshot lies."""
         return f"{self.path}/{table}"
 
-    def write(self, table: str, frame: DataFrame) -> DataFrame:
+    def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
-        frame.write.parquet(self.folder(table))
+        frame.write.partitionBy(*partition_by).parquet(self.folder(table))
         self.schemas[table] = dict(frame.dtypes)
         return self.read(table)
 
@@ -81,8 +86,21 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """A table of this snapshot, with the columns that it was written with."""
-        schema = ", ".join(f"{name} {kind}" for name, kind in self.schemas[table].items())
-        return self.spark.read.schema(schema).parquet(self.folder(table)).drop("part")
+        return self.read_files(table, [self._own(table), *self.carried.get(table, ())])
+
+    def files(self, table: str) -> list[str]:
+        """The files of a table without partitions, each as ``<snapshot>/<table>/<file>``, like ``FILE_OF_ROW``."""
+        written = (name for name in names_in(self.spark, self.folder(table)) if name.endswith(".parquet"))
+        return [*(f"{self._own(table)}/{name}" for name in written), *self.carried.get(table, ())]
+
+    def read_files(self, table: str, files: Iterable[str]) -> DataFrame:
+        """The rows of some of a table's :meth:`files`, or of none."""
+        columns, root = self.schemas[table], self.path.rpartition("/")[0]
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        return reader.parquet(*(f"{root}/{name}" for name in files)).select(*columns)
+
+    def _own(self, table: str) -> str:
+        return f"{self.path.rpartition('/')[2]}/{table}"
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -98,9 +116,10 @@ def _folders(spark: SparkSession, root: str) -> list[str]:
 
 def _publish(snapshot: Snapshot) -> None:
     files, pending = hadoop_path(snapshot.spark, f"{snapshot.path}/{MARKER}.pending")
+    described = {"schemas": snapshot.schemas, "facts": snapshot.facts, "carried": snapshot.carried}
     stream = files.create(pending, False)
     try:
-        stream.write(json.dumps({"schemas": snapshot.schemas, "facts": snapshot.facts}, indent=1).encode())
+        stream.write(json.dumps(described, indent=1).encode())
     finally:
         stream.close()
     if not files.rename(pending, hadoop_path(snapshot.spark, f"{snapshot.path}/{MARKER}")[1]):
@@ -135,7 +154,7 @@ def history(spark: SparkSession, output_dir: str, name: str) -> Iterator[Snapsho
                 described = json.loads(bytes(stream.readAllBytes()))
             finally:
                 stream.close()
-            yield Snapshot(spark, path, described["schemas"], described["facts"])
+            yield Snapshot(spark, path, **described)
 
 
 def read_history(snapshot: Snapshot, table: str) -> DataFrame:
@@ -152,6 +171,12 @@ def latest(spark: SparkSession, output_dir: str, name: str) -> Snapshot | None:
     return next(history(spark, output_dir, name), None)
 
 
+def up_to_date(spark: SparkSession, output_dir: str, name: str, facts: Mapping[str, Any]) -> Snapshot | None:
+    """The newest published snapshot of ``name`` if it has just these facts, so that its work need not be redone."""
+    snapshot = latest(spark, output_dir, name)
+    return snapshot if snapshot and snapshot.facts == json.loads(json.dumps(facts)) else None
+
+
 def current(spark: SparkSession, output_dir: str, name: str) -> Snapshot:
     """The newest published snapshot of ``name``, which must exist."""
     snapshot = latest(spark, output_dir, name)

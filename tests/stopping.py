@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Event, Thread
 
 import pytest
 
-from gridframe.sources.snapshots import Snapshot
+from gridframe.sources.snapshots import MARKER, Snapshot
+
+
+def publications(output_dir: str) -> Counter:
+    """How often each name has been published."""
+    return Counter(str(marker.parents[1].relative_to(output_dir)) for marker in Path(output_dir).rglob(MARKER))
 
 
 @contextmanager
@@ -16,10 +23,10 @@ def stopped_before_writing(table: str, within: str = "") -> Iterator[None]:
     """Expect the block to be interrupted when it comes to write ``table`` to a path that contains ``within``."""
     write = Snapshot.write
 
-    def failing(snapshot, name, frame):
+    def failing(snapshot, name, *arguments):
         if name == table and within in snapshot.path:
             raise InterruptedError
-        return write(snapshot, name, frame)
+        return write(snapshot, name, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Snapshot, "write", failing)
