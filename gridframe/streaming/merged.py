@@ -8,15 +8,17 @@ and a row is rewritten a logarithmic number of times.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.operators.sets import constant_rows
-from gridframe.sources.snapshots import Snapshot, names_in
+from gridframe.sources.snapshots import Snapshot
 
 PARTS_PER_GENERATION = 2
+ROWS_PER_FILE = 100_000
 
 
 def read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
@@ -30,23 +32,35 @@ def read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> Da
 class MergedTable:
     """A table's name and schema, and ``combine``: an aggregate to one row per key that may be applied in stages.
 
-    With ``bucket``, an expression of a bounded number of values, each part is written as one folder per value.
+    With ``filed_by``, a key of bounded history, each part is sorted by that key and ``ts`` into small files. It gets an
+    index of the first and last day that each file holds of each key.
     """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    bucket: str | None = None
+    filed_by: str | None = None
 
     def _generations(self, snapshot: Snapshot | None) -> dict[str, int]:
         """The generation of each part, by folder."""
         return dict(snapshot.facts[self.name]) if snapshot else {}
 
-    def in_buckets(self, spark: SparkSession, snapshot: Snapshot | None, buckets: Collection[int]) -> DataFrame:
-        """The rows that the parts hold in these buckets, not yet combined. No file of another bucket is opened."""
-        wanted, parts = {f"bucket={number}" for number in buckets}, self._generations(snapshot)
-        folders = (f"{part}/{name}" for part in parts for name in names_in(spark, part) if name in wanted)
-        return read_folders(spark, self.schema, folders)
+    def near(self, snapshot: Snapshot | None, wanted: DataFrame) -> DataFrame:
+        """The rows, not yet combined, of the files that may hold a ``wanted`` key and ``day``. No other is opened."""
+        spark, files = wanted.sparkSession, []
+        if parts := self._generations(snapshot):
+            index = spark.read.parquet(*(f"{part}_index" for part in parts))
+            holding = index.join(wanted, self.filed_by).where("day BETWEEN first_day AND last_day")
+            files = [row.file for row in holding.select("file").distinct().collect()]
+        return read_folders(spark, self.schema, files)
+
+    def _write_indexed(self, rows: DataFrame, folder: str) -> None:
+        ordered = self.combine(rows.repartitionByRange(self.filed_by)).sortWithinPartitions(self.filed_by, "ts")
+        ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")
+        spans = F.expr("date(min(ts)) AS first_day"), F.expr("date(max(ts)) AS last_day")
+        written = read_folders(rows.sparkSession, self.schema, [folder])
+        written.groupBy(self.filed_by, file).agg(*spans).write.parquet(f"{folder}_index")
 
     def read(self, spark: SparkSession, snapshot: Snapshot | None) -> DataFrame:
         """The table as of ``snapshot``, with one row per key."""
@@ -60,10 +74,8 @@ class MergedTable:
             generation += 1
         kept = {folder: age for folder, age in parts.items() if age >= generation}
         taken_in = read_folders(snapshot.spark, self.schema, sorted(parts.keys() - kept.keys()))
-        merged = self.combine(taken_in.unionByName(rows))
-        if self.bucket:
-            bucketed = merged.selectExpr("*", f"{self.bucket} AS bucket").hint("rebalance", "bucket")
-            bucketed.write.partitionBy("bucket").parquet(snapshot.folder(self.name))
+        if self.filed_by:
+            self._write_indexed(taken_in.unionByName(rows), snapshot.folder(self.name))
         else:
-            snapshot.write(self.name, merged)
+            snapshot.write(self.name, self.combine(taken_in.unionByName(rows)))
         snapshot.facts[self.name] = kept | {snapshot.folder(self.name): generation}

@@ -19,8 +19,6 @@ from gridframe.sources.tables import read_table
 from gridframe.streaming.batches import BATCH_BYTES, drain, table_stream
 from gridframe.streaming.merged import MergedTable
 
-ZONE_BUCKETS = 256
-
 _HOUR = ["dataset", "series", "region_code", "ts"]
 
 
@@ -55,7 +53,7 @@ ZONE_DAYS = MergedTable(
     "zone_days",
     "region_code string, ts timestamp_ntz, amounts array<double>, reading_ids array<bigint>",
     _combine_zone_days,
-    bucket=f"pmod(hash(region_code), {ZONE_BUCKETS})",
+    filed_by="region_code",
 )
 MARKET_DAYS = MergedTable(
     "market_days",
@@ -93,15 +91,14 @@ def update_market_days(links: DataFrame, batch: DataFrame, snapshot: Snapshot, p
     """Merge a batch of load readings into the zones' days, and recompute the market days that it touches.
 
     A late reading may displace a stored one and lower a peak, so days are recomputed rather than added to.
-    Of the stored days, only the buckets of the touched markets' zones are read.
+    Of the stored days, only the files that hold the touched markets' zones on those days are read.
     """
     spark, day = snapshot.spark, "CAST(ts AS date) AS demand_day"
     arrived = stage(day_rows(batch, ["region_code"], with_ids=True), "arrived")
     members = links.selectExpr("source_code AS region_code", "target_code AS market")
     market_days = arrived.join(members, "region_code").selectExpr("market", day).distinct()
     touched = stage(market_days.join(members, "market"), "touched")
-    buckets = touched.agg(F.collect_set(F.expr(ZONE_DAYS.bucket))).first()[0]
-    stored = ZONE_DAYS.in_buckets(spark, previous, buckets).selectExpr("*", day)
+    stored = ZONE_DAYS.near(previous, touched.selectExpr("region_code", "demand_day AS day")).selectExpr("*", day)
     known = stored.join(touched, ["region_code", "demand_day"], "left_semi")
     days = (
         daily_demand(ZONE_DAYS.combine(arrived.unionByName(known.drop("demand_day"))), links)

@@ -11,7 +11,7 @@ from gridframe.streaming import merged
 from gridframe.streaming.files import loaded, stream_matrix_files
 from gridframe.streaming.readings import stream_hourly_ingest, stream_market_demand
 from tests.comparison import assert_same_rows, duckdb_result
-from tests.tables import NAN, at, bag, link, reading, rows_of
+from tests.tables import NAN, at, bag, hours_from, link, reading, rows_of
 
 
 def test_late_readings_are_merged_without_rewriting_what_is_stored(spark, folder, output_dir):
@@ -58,22 +58,23 @@ def test_the_size_of_a_batch_does_not_depend_on_the_backlog(spark, folder, outpu
     assert [batch.read("quarantine").count() for batch in batches] == [2] * 4
 
 
-def test_a_batch_reads_only_the_stored_zones_of_the_markets_it_touches(spark, folder, output_dir, monkeypatch):
-    markets = {"A": "M", "B": "M", "C": "N", "D": "O"}
-    folder.add("crosswalk", [link(zone, market, population=1) for zone, market in markets.items()])
-    folder.add("hourly_series", [reading("2009-01-01", 1, zone) for zone in markets])
+def test_a_batch_of_many_zones_reads_only_the_stored_rows_near_its_own(spark, folder, output_dir, monkeypatch):
+    monkeypatch.setattr(merged, "ROWS_PER_FILE", 10)
+    zones, days = [f"Z{number:02d}" for number in range(30)], hours_from("2009-01-01", 24 * 20)[::24]
+    folder.add("crosswalk", [link(zone, f"M{number // 2:02d}", population=1) for number, zone in enumerate(zones)])
+    folder.add("hourly_series", [reading(day, 1, zone) for zone in zones for day in days])
     stream_market_demand(spark, folder.path, output_dir)
-    zones_read, in_buckets = [], merged.MergedTable.in_buckets
+    rows_read, near = [], merged.MergedTable.near
 
     def recording(*arguments):
-        zones_read.extend(row.region_code for row in in_buckets(*arguments).collect())
-        return in_buckets(*arguments)
+        rows_read.extend((row.region_code, row.ts) for row in near(*arguments).collect())
+        return near(*arguments)
 
-    monkeypatch.setattr(merged.MergedTable, "in_buckets", recording)
-    folder.add("hourly_series", [reading("2009-01-01 01:00", 5)])
+    monkeypatch.setattr(merged.MergedTable, "near", recording)
+    folder.add("hourly_series", [reading("2009-01-03 01:00", 5, zone) for zone in zones[:20:2]])
     found = stream_market_demand(spark, folder.path, output_dir)
-    assert rows_of(found, "market", "energy_mwh") == bag([("M", 7), ("N", 1), ("O", 1)])
-    assert sorted(zones_read) == ["A", "B"]
+    assert rows_of(found, "energy_mwh") == {(7,): 10, (2,): 15 * 20 - 10}
+    assert sorted(rows_read) == [(zone, day) for zone in zones[:20] for day in days[:10]]
 
 
 def test_a_plain_folder_is_watched_and_unpublished_batches_stay_hidden(spark, tmp_path, output_dir, monkeypatch):
