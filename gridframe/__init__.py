@@ -1 +1,3 @@
 """Energy-system data on Spark: raw sector tables in, a model of nodes, units and links out."""
+
+__version__ = "0.2.0"

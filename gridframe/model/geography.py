@@ -37,6 +37,11 @@ class Geography:
         """The tables in ``input_dir``."""
         return cls(*read_tables(spark, input_dir, *TABLES))
 
+    def content(self) -> list[DataFrame]:
+        """All that a model uses of the tables, which leaves out the regions' names and shapes."""
+        regions = self.regions.select("feature_id", "geo_level", "region_code", "country")
+        return [regions, self.crosswalk, self.zone_sizes, self.sea_landings]
+
     def with_steps(self) -> Geography:
         """The same geography, knowing between which levels it has rows."""
         pairs = self.crosswalk.select("source_level", "target_level").distinct().limit(MAX_LEVEL_PAIRS + 1).collect()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe import __version__
 from gridframe.functions.names import has_dimension
 from gridframe.model.geography import Geography
-from gridframe.model.settings import SECTORS, Resolution
+from gridframe.model.settings import NETWORKS, SECTORS, Resolution
+from gridframe.operators.fingerprints import fingerprints, row_hashes
 from gridframe.operators.joins import skew_tolerant
 from gridframe.operators.regrid import source_counts
 from gridframe.operators.sets import first_per_key
@@ -19,6 +22,7 @@ from gridframe.sources.tables import read_table
 from gridframe.store.rows import read_store
 
 CHOICE_KINDS = ("country", "commodity", "network", "technology", "storage", "vehicle")
+DATASETS = (*SECTORS, *NETWORKS, "commodities")
 
 
 def _in_chosen_countries(regions: DataFrame, config: DataFrame) -> DataFrame:
@@ -35,14 +39,16 @@ def onshore_regions(geo_regions: DataFrame, config: DataFrame, level: str) -> Da
 class ModelInputs:
     """The sector datasets, the user's choices and rules, and the geography at one resolution.
 
-    ``versions`` names the data behind these frames, so that a restarted build can tell whether it has changed.
+    ``catalogue`` is needed only to split industry. ``fingerprints`` stand for the content of these frames, so that a
+    build can tell what has changed; see :meth:`fingerprinted`.
     """
 
     store: DataFrame
     config: DataFrame
     geography: Geography
     resolution: Resolution = Resolution()
-    versions: tuple[str, ...] = ()
+    catalogue: DataFrame | None = None
+    fingerprints: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str, store: DataFrame | None = None) -> ModelInputs:
@@ -50,6 +56,27 @@ class ModelInputs:
         store = read_store(spark, input_dir) if store is None else store
         return cls(store, read_table(spark, input_dir, "model_config"), Geography.read(spark, input_dir))
 
+    def fingerprinted(self, *sources: DataFrame) -> ModelInputs:
+        """The same inputs with a fingerprint of each dataset and its rules, and of what all of them depend on.
+
+        ``sources`` are the rows, by ``dataset``, that the store was derived from; by default its own.
+        """
+        dataset = F.col("dataset")
+        rule_owner = F.when(dataset.isin(*DATASETS) & ~F.col("kind").isin(*CHOICE_KINDS), dataset).otherwise("choices")
+        hashed = [
+            *(row_hashes(rows.where(dataset.isin(*DATASETS)), dataset) for rows in sources or [self.store]),
+            *(row_hashes(table, "geography") for table in self.geography.content()),
+            row_hashes(self.config, rule_owner),
+        ]
+        if self.catalogue is not None:
+            hashed.append(row_hashes(self.catalogue.where("sheet = 'industry_products'"), "catalogue"))
+        return replace(self, fingerprints=fingerprints(*hashed))
+
+    def stamp(self, *parts: str, **settings: object) -> dict[str, object]:
+        """The facts of a result that rests on the choices, the geography, these fingerprinted parts and settings."""
+        content = {part: self.fingerprints.get(part) for part in ("choices", "geography", *parts)}
+        return {"built_by": __version__, "content": content, **settings}
+
     def choices(self, kind: str) -> DataFrame:
         """The configuration rows of one kind; ``item`` is unique among them."""
         return self.config.where(f"kind = '{kind}'")

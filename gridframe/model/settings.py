@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any, NamedTuple
 
 from gridframe.horizon import WEATHER_YEARS
 
 # Where two sectors disagree about a value that cannot be added up, the earlier one counts.
 SECTORS = ("power", "hydro", "vre", "demand", "industry", "biomass", "gas", "transport", "heat")
+# Industry is built as these two parts, in this order, if either is given a resolution of its own.
+INDUSTRY_PARTS = FINE_INDUSTRY, COARSE_INDUSTRY = "industry_fine", "industry_coarse"
 NETWORKS = ("transmission", "gas_grid", "cargo")
 # Capacities shrink by this factor, and so do costs per capacity, since GW goes with million euro.
 UNIT_FACTORS = {"MW": 1.0, "GW": 0.001}
 
 
+def with_industry_parts(sectors: Iterable[str]) -> tuple[str, ...]:
+    """The sectors with the two parts of industry next after it."""
+    return tuple(chain.from_iterable((name, *INDUSTRY_PARTS) if name == "industry" else [name] for name in sectors))
+
+
+def dataset_of(part: str) -> str:
+    """The stored dataset that a sector, or a part of one, is built from."""
+    return "industry" if part in INDUSTRY_PARTS else part
+
+
 class Resolution(NamedTuple):
     """The geographic levels that a sector's data has (``source``) and that the model wants (``target``)."""
 
@@ -43,13 +56,18 @@ PERIODS = (
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """What to build, at which resolution and in which units. The stored lines join regions of ``network_level``."""
+    """What to build, at which resolution and in which units.
+
+    ``sector_resolutions`` may name sectors and ``INDUSTRY_PARTS``. The stored lines join regions of ``network_level``;
+    ``network_resolutions`` gives a network another level to be merged into than the model's.
+    """
 
     sectors: tuple[str, ...] = SECTORS
     networks: tuple[str, ...] = NETWORKS
     resolution: Resolution = Resolution()
     sector_resolutions: Mapping[str, Resolution] = field(default_factory=dict)
     network_level: str = "market"
+    network_resolutions: Mapping[str, str] = field(default_factory=dict)
     power_unit: str = "GW"
     periods: tuple[Period, ...] = PERIODS
     weather_years: tuple[int, ...] = WEATHER_YEARS
@@ -58,7 +76,8 @@ class ModelSettings:
     co2_sequestration: float = 200_000_000.0
 
     def __post_init__(self) -> None:
-        unknown = ({*self.sectors, *self.sector_resolutions} - set(SECTORS)) | (set(self.networks) - set(NETWORKS))
+        unknown = {*self.sectors, *map(dataset_of, self.sector_resolutions)} - set(SECTORS)
+        unknown |= {*self.networks, *self.network_resolutions} - set(NETWORKS)
         if unknown:
             raise ValueError(f"Unknown sectors or networks: {sorted(unknown)}")
         if not self.sectors:
@@ -76,8 +95,19 @@ class ModelSettings:
         return cls(**values)
 
     def resolution_of(self, sector: str) -> Resolution:
-        """The sector's own resolution, else the model's."""
-        return self.sector_resolutions.get(sector, self.resolution)
+        """The own resolution of a sector or part, else that of the whole sector, else the model's."""
+        return self.sector_resolutions.get(sector) or self.sector_resolutions.get(dataset_of(sector), self.resolution)
+
+    def level_of(self, network: str) -> str:
+        """The network's own level, else the model's."""
+        return self.network_resolutions.get(network, self.resolution.target)
+
+    @property
+    def parts(self) -> tuple[str, ...]:
+        """What is built on its own: the chosen sectors, industry whole or as its two parts."""
+        if self.sector_resolutions.keys().isdisjoint(INDUSTRY_PARTS):
+            return self.sectors
+        return tuple(name for name in with_industry_parts(self.sectors) if name != "industry")
 
     @property
     def active_networks(self) -> tuple[str, ...]:

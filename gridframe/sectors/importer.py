@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,6 +16,9 @@ from gridframe.sources.snapshots import Snapshot, publishing
 from gridframe.sources.tables import read_tables, table_versions
 from gridframe.store.rows import POINT_TYPES
 
+# Values are filed by these columns, so that a reader opens only the params that it asks for.
+VALUE_FOLDERS = ("dataset", "param")
+
 
 def as_stored(rows: DataFrame, dataset: Column | str, owner: Column, stage: str | None = None) -> DataFrame:
     """Attach each row to its dataset and to the entity that owns it (see ``entity_of``), by default in ``Base``.
@@ -64,7 +67,6 @@ class SectorImport:
     build: Callable[..., SectorData]
     view: Callable[[DataFrame], DataFrame]
     hourly: bool = False
-    partition_by: tuple[str, ...] = ()
 
     def stamp(self, spark: SparkSession, input_dir: str, version: str, weather_years: Sequence[int]) -> dict:
         """The facts that tell whether a published dataset is the one asked for."""
@@ -95,7 +97,7 @@ class SectorImport:
         return snapshot
 
     def _write_dataset(self, snapshot: Snapshot, data: SectorData) -> None:
-        values = snapshot.write_parts("values", data.values, POINT_TYPES, self.partition_by)
+        values = snapshot.write_parts("values", data.values, POINT_TYPES, VALUE_FOLDERS)
         naming = data.declarations if data.fully_declared else (values, *data.declarations)
         named = union_sources(*(rows.select(*ENTITY_KEY) for rows in naming))
         # Nearly all rows are in Base. Asking for the others lets Parquet skip those rows unread.
@@ -110,3 +112,19 @@ class SectorImport:
     def run(self, *arguments: object, **options: object) -> DataFrame:
         """:meth:`publish` the dataset and return it as read back."""
         return self.read(self.publish(*arguments, **options))
+
+
+def published_rows(imports: Collection[Snapshot], wanted: Column) -> DataFrame:
+    """The entities of some published imports, and their values in the ``VALUE_FOLDERS`` that are ``wanted``.
+
+    No file of another folder is opened. One scan of all imports keeps later plans much smaller than a union would.
+    """
+    spark, columns = next(iter(imports)).spark, {"dataset": "string", **POINT_TYPES}
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+    def read(table: str) -> DataFrame:
+        # The option lets partitioned tables under different roots be read as one.
+        reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(snapshot.folder(table) for snapshot in imports)).select(*columns)
+
+    return read("values").where(wanted).union(read("entities"))
