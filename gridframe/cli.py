@@ -42,6 +42,10 @@ def jobs() -> dict[str, Job]:
     return {name: function for name, function in functions if _is_job(function)}
 
 
+def _read_json(path: str) -> object:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gridframe", description=gridframe.__doc__, argument_default=argparse.SUPPRESS)
     parser.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
@@ -53,7 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--level", help="geographic level of a model, network or map")
     parser.add_argument("--edits", dest="edits_dir", help="output folder of edits that a model build should use")
     parser.add_argument("--batch-bytes", type=int, help="most input that a stream takes in one batch")
-    parser.add_argument("--settings", type=Path, help="JSON file with the settings of a model build")
+    parser.add_argument("--settings", type=_read_json, help="JSON file with the settings of a model build")
+    parser.add_argument("--files", help="raw file or folder for a loader, from the input folder or in full")
+    parser.add_argument("--model", dest="model_dir", help="output folder of the model to export scenarios from")
+    parser.add_argument("--scenarios", type=_read_json, help="JSON file with the alternatives of each scenario")
     return parser
 
 
@@ -66,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{name} does not take {', '.join(unknown)}")
     if "settings" in options:
-        options["settings"] = ModelSettings.from_mapping(json.loads(options["settings"].read_text(encoding="utf-8")))
+        options["settings"] = ModelSettings.from_mapping(options["settings"])
 
     spark = SparkSession.getActiveSession() or build_session()
     if "output_dir" in accepted:
