@@ -3,9 +3,9 @@
 Spark's text source cuts a file into *blocks*. A line knows only its place in its block, so the lines of each block are
 counted, and a prefix sum over a file's blocks turns places into line numbers.
 
-A quoted field may hold line breaks, and a block cannot know whether it begins inside one. So it is read both ways, and
-a second pass over the blocks' outcomes, one row each, tells which reading holds. Input in which no line ends inside
-quotes skips this step.
+A quoted field may hold line breaks, and a block cannot know whether it begins inside one. So its lines with quotes
+are read both ways, and a second pass over the blocks' outcomes, one row each, tells which reading holds. Only flags
+and line numbers are sorted for this. Input in which no line ends inside quotes skips the step.
 
 Files are UTF-8 with an optional byte-order mark and LF or CRLF line ends. The first record is the header, and the
 delimiter is ``;`` if its first line holds one.
@@ -24,10 +24,12 @@ from gridframe.functions.documents import parsed_once
 from gridframe.session import stage, stage_counting
 from gridframe.sources.fields import Field, with_values
 
-# Lines that a pair of quotes would join to more than this are taken for separate records with stray quotes.
-MAX_RECORD_BYTES = 16 << 20
+# Quotes that would join more lines than this are taken for strays, and the lines for separate records.
+MAX_RECORD_LINES = 10_000
 BLOCK = ["file_path", "block"]
 
+_LINE = ["file_path", "line_no"]
+
 
 class RecordScan(NamedTuple):
     """What some CSV files hold.
@@ -48,7 +50,7 @@ def scan_records(
     paths: Sequence[str],
     fields: Sequence[Field],
     names: str = r"\.csv\z",
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> RecordScan:
     """Read the files at or below ``paths`` whose name matches the regular expression ``names``.
 
@@ -57,14 +59,12 @@ def scan_records(
     """
     may_continue = " OR ".join(ends_in_quotes("line", mark) for mark in DELIMITERS)
     lines, continued = stage_counting(_lines(spark, paths, names), "lines", may_continue)
-    blocks = _blocks(lines)
     if continued:
-        blocks = stage(blocks, "blocks")
-        lines = stage(_joined_lines(_with_record_starts(_numbered(lines, blocks)), max_record_bytes), "records")
-        headers = lines.where("line_no = 1").selectExpr("file_path", "line AS header")
-        blocks = blocks.drop("header").join(headers, "file_path")
-    layouts = stage(_with_layout(blocks, fields), "layouts")
-    parsed = stage(_parsed(_numbered(lines, layouts.where("is_usable").drop("absent")), fields), "records")
+        records, layouts = _spanning_records(lines, fields, max_record_lines)
+    else:
+        layouts = stage(_with_layout(_blocks(lines), fields), "layouts")
+        records = _numbered(lines, layouts)
+    parsed = stage(_parsed(records.where("is_usable"), fields), "records")
     return RecordScan(
         parsed.where("reason IS NULL").drop("reason", "line"),
         parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
@@ -125,25 +125,28 @@ def _chain_quoting(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("flips", flips).withColumn("fixed", fixed).withColumns(ends).drop("flips", "fixed")
 
 
-def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """The lines, staged, with the line number at which their record ``starts`` and whether they end ``inside`` quotes.
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each record whose quotes close on a later line than they open.
 
     A line whose quotes make no sense as the rest of a quoted field always starts a record.
     """
     along_block, resumed = Window.partitionBy(*BLOCK).orderBy("line_no"), """concat('"', line)"""
     steps = (
-        lines.selectExpr("*", f"{ends_in_quotes('line')} AS ends_0", f"{ends_in_quotes(resumed)} AS stays")
+        lines.where(F.col("line").contains('"'))
+        .selectExpr("*", f"{ends_in_quotes('line')} AS ends_0", f"{ends_in_quotes(resumed)} AS stays")
         .selectExpr("*", f"stays OR {is_well_quoted(resumed)} AS can_resume")
-        .selectExpr("*", "IF(can_resume, stays, ends_0) AS ends_1")
+        .selectExpr(*BLOCK, "line_no", "can_resume", "ends_0", "IF(can_resume, stays, ends_0) AS ends_1")
     )
-    both_ways = _chain_quoting(steps, along_block)
-    for state in (0, 1):
-        resumes = F.lag(f"ends_{state}", default=bool(state)).over(along_block) & F.col("can_resume")
-        starts = F.max(F.expr("IF(resumes, NULL, line_no)")).over(along_block)
-        both_ways = both_ways.withColumn("resumes", resumes).withColumn(f"starts_{state}", starts)
-    both_ways = stage(both_ways, "lines")
-
-    at_end = (F.max_by(name, "line_no").alias(name) for name in ("ends_0", "ends_1", "starts_0", "starts_1"))
+    resumes = {
+        f"resumes_{state}": F.lag(f"ends_{state}", default=bool(state)).over(along_block) & F.col("can_resume")
+        for state in (0, 1)
+    }
+    starts = {
+        f"starts_{state}": F.max(F.expr(f"IF(resumes_{state}, NULL, line_no)")).over(along_block) for state in (0, 1)
+    }
+    both_ways = stage(_chain_quoting(steps, along_block).withColumns(resumes).withColumns(starts), "quotes")
+
+    at_end = (F.max_by(name, "line_no").alias(name) for name in ("ends_0", "ends_1", *starts))
     own_start = "IF(began_inside, starts_1, starts_0)"
     earlier = _along_file().rowsBetween(Window.unboundedPreceding, -1)
     entries = (
@@ -151,30 +154,33 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
         .withColumn("began_inside", F.lag("ends_0", default=False).over(_along_file()))
         .select(*BLOCK, "began_inside", F.max(F.expr(own_start)).over(earlier).alias("earlier_start"))
     )
-    return both_ways.join(stage(entries, "blocks"), BLOCK).selectExpr(
-        *lines.columns, f"coalesce({own_start}, earlier_start) AS starts", "IF(began_inside, ends_1, ends_0) AS inside"
+    return (
+        both_ways.join(entries, BLOCK)
+        .where("IF(began_inside, resumes_1 AND NOT ends_1, resumes_0 AND NOT ends_0)")
+        .selectExpr("file_path", f"coalesce({own_start}, earlier_start) AS first_line", "line_no AS last_line")
     )
 
 
-def _joined_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """One row per record, in the place of its first line. Lines stay apart unless their quotes close soon enough."""
-    is_part, columns = F.expr("inside OR starts < line_no"), [*BLOCK, "place", "line_no", "line"]
-    members = (
-        lines.where(is_part)
-        .groupBy("file_path", "starts")
-        .agg(F.expr("max(IF(inside, NULL, line_no)) AS closes"), F.expr("sum(octet_length(line) + 1) AS bytes"))
-        .where(F.col("bytes") <= max_record_bytes)
-        .selectExpr("file_path", "starts AS record", "explode(sequence(starts, closes)) AS line_no")
-    )
-    joined = (
-        lines.where(is_part)
-        .join(members, ["file_path", "line_no"], "left")
-        .groupBy("file_path", F.coalesce("record", "line_no"))
-        .agg(F.expr("sort_array(collect_list(struct(line_no, block, place, line))) AS parts"))
-        .withColumns({name: F.col("parts")[0][name] for name in ("line_no", "block", "place")})
+def _spanning_records(lines: DataFrame, fields: Sequence[Field], max_record_lines: int) -> tuple[DataFrame, DataFrame]:
+    """The numbered records, each in the place of its first line, and the blocks' layouts, where records span lines."""
+    blocks = stage(_blocks(lines), "blocks")
+    spans = _spans(_numbered(lines, blocks)).where(f"last_line - first_line < {max_record_lines}")
+    members = spans.selectExpr("file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    members = stage(members, "members")
+    joined = stage(
+        _numbered(lines, blocks)
+        .join(members, _LINE)
+        .groupBy("file_path", "first_line")
+        .agg(F.expr("sort_array(collect_list(struct(block, place, line))) AS parts"))
         .withColumn("line", F.array_join("parts.line", "\n"))
+        .selectExpr("* EXCEPT (parts)", "parts[0].block AS block", "parts[0].place AS place"),
+        "records",
     )
-    return lines.where(~is_part).select(columns).union(joined.select(columns))
+    headers = joined.where("first_line = 1").select("file_path", "line")
+    headed = blocks.join(headers, "file_path", "left").withColumn("header", F.coalesce("line", "header")).drop("line")
+    layouts = stage(_with_layout(headed, fields), "layouts")
+    single = _numbered(lines, layouts).join(members, _LINE, "left_anti")
+    return single.unionByName(_numbered(joined, layouts)), layouts
 
 
 def _with_layout(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -86,7 +86,7 @@ def test_a_stray_quote_costs_only_its_own_line(spark, raw, splits):
     lines = ["id,a,b", '1,12" pipe,x', '2,"never closed,x', "3,plain,x", '4,"two', 'lines",x', '5,"closed"late,x']
     lines += ["6,short", "", '7,"too far,x', f"8,{'y' * 90},x", '9,apart",x', '10,x,"open at the end', "11,last,x"]
     splits(40)
-    scan = scan_records(spark, [raw({"notes.csv": "\n".join(lines)})], NOTES, max_record_bytes=80)
+    scan = scan_records(spark, [raw({"notes.csv": "\n".join(lines)})], NOTES, max_record_lines=2)
     assert rows_of(scan.records, "id", "a") == bag(
         [(1, '12" pipe'), (3, "plain"), (4, "two\nlines"), (8, "y" * 90), (9, 'apart"'), (11, "last")]
     )
