@@ -27,9 +27,11 @@ STRETCH_LINES = 32
 
 # Phrases of legal notices, consent banners and site navigation.
 CUES = (
-    "all rights reserved|copyright|©|licensed? under|released under|privacy policy|terms of (use|service)"
+    "all rights reserved|copyright|licensed? under|released under|privacy policy|terms of (use|service)"
     "|cookies|sign (in|up)|log ?in|subscribe|click here|read more|enable javascript"
 )
+# One cue speaks for this many words, so it settles a banner but hardly touches a long paragraph that mentions it.
+WORDS_PER_CUE = 40
 # The line features, each from 0 to 1, and how far each speaks for boilerplate before any training.
 PRIOR_WEIGHTS = {
     "bias": 0.0,
@@ -40,7 +42,7 @@ PRIOR_WEIGHTS = {
     "digits": 5.0,
     "repeats": 6.0,
     "duplicate": 4.0,
-    "cue": 5.0,
+    "cue": 8.0,
     "outermost": 0.5,
 }
 UNTRAINED = ChainCrf(np.outer(list(PRIOR_WEIGHTS.values()), [-0.5, 0.5]), np.eye(2) * 0.75)
@@ -94,7 +96,7 @@ def judge_quality(documents: DataFrame, labeller: ChainCrf, limits: QualityLimit
     - ``base_failed``, if the text is too short or too repetitive, whatever its lines are.
 
     A null or blank text has all measures 0 and is not kept. Rows are judged one by one, so copies get the same
-    verdict. Added columns replace their namesakes.
+    verdict. Every line of a text of any length is judged, and no rows give none. Added columns replace their namesakes.
     """
     return with_fields(documents, _judge(labeller, limits))
 
@@ -146,7 +148,7 @@ def _line_features(words: Words, lines: Lines, counts: dict[str, np.ndarray]) ->
         "digits": lines.count(is_one_of(words.data, string.digits)) / (counts["word_chars"] + 4),
         "repeats": counts["n_repeat_words"] / size,
         "duplicate": counts["n_dup_lines"],
-        "cue": lines.matching(rf"(?i){CUES}", size <= 20),
+        "cue": np.minimum(WORDS_PER_CUE * lines.matches(rf"(?i)©|\b({CUES})") / size, 1),
         "outermost": (places == lines.offsets[lines.text]) | (places + 1 == lines.offsets[lines.text + 1]),
     }
 
@@ -157,6 +159,6 @@ def _matrix(features: dict[str, np.ndarray]) -> np.ndarray:
 
 def _clear_labels(features: dict[str, np.ndarray], size: np.ndarray) -> np.ndarray:
     """Label the lines that leave no doubt."""
-    flagged = features["duplicate"] | features["cue"]
-    oddness = np.max([features[name] for name in ("symbols", "capitals", "digits", "repeats")], axis=0)
-    return np.select([flagged | (oddness > 0.75), (size >= 8) & (oddness < 0.25)], [BOILERPLATE, CONTENT], UNKNOWN)
+    signs = ("symbols", "capitals", "digits", "repeats", "duplicate", "cue")
+    oddness = np.max([features[name] for name in signs], axis=0)
+    return np.select([oddness > 0.75, (size >= 8) & (oddness < 0.25)], [BOILERPLATE, CONTENT], UNKNOWN)

@@ -139,12 +139,11 @@ class Lines:
         """How many of the marked bytes, none of them blank, each line holds."""
         return segment_sums(marked, np.append(self.starts, len(marked)))
 
-    def matching(self, pattern: str, among: np.ndarray) -> np.ndarray:
-        """Which of the lines marked in ``among`` hold the regular expression."""
+    def matches(self, pattern: str) -> np.ndarray:
+        """How often each line holds the regular expression."""
         buffers = pa.py_buffer(np.append(self.starts, len(self._data))), pa.py_buffer(self._data)
-        texts, found = pa.LargeStringArray.from_buffers(len(self.starts), *buffers), np.zeros(len(among), bool)
-        found[among] = pc.match_substring_regex(texts.filter(among), pattern)
-        return found
+        texts = pa.LargeStringArray.from_buffers(len(self.starts), *buffers)
+        return pc.count_substring_regex(texts, pattern).to_numpy()
 
     def duplicates(self) -> np.ndarray:
         """Which lines equal an earlier line of their text."""

@@ -65,12 +65,15 @@ def test_boilerplate_lines_are_marked_and_their_share_decides(spark, medium_dir,
         prose(80, 7),
         "\n".join(f"{prose(12, ('line', n))}." for n in range(8000)),
     ]
-    rows = with_clashes(documents(spark, texts), "kept n_words")
+    banner = f"We use cookies {prose(23, 8)} and accept our terms."
+    texts += [f"{prose(90, 9)}.\n{prose(150, 10)} cookies {prose(150, 11)}.\n{banner}"]
+    rows = with_clashes(documents(spark, texts), "kept n_words _fields meta.url")
     found = by_id(judge_quality(rows, labeller))
+    assert found[5]["boilerplate_lines"] == [2] and found[5]["_fields"] == found[5]["meta.url"] == "extra"
     assert found[0]["boilerplate_lines"] == [0, 4] and found[0]["content_share"] == pytest.approx(82 / 97)
     assert [found[n]["kept"] for n in range(5)] == [True, False, False, True, True]
     kept = keep_quality(rows.union(rows), labeller)
-    assert kept.columns == rows.columns and kept.count() == 6
+    assert kept.columns == rows.columns and kept.count() == 8
     assert judge_quality(rows.limit(0), labeller).isEmpty()
 
 
