@@ -24,7 +24,6 @@ from gridframe.llm.words import utf8_of
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 FEATURE_BITS = 15
-MAX_CENTROIDS = 1024
 # Texts much longer or shorter than those of the sample lie a little farther out, so a radius is widened.
 COSINE_SLACK = 0.8
 
@@ -45,18 +44,18 @@ class LanguageModel:
 
 
 def fit_languages(
-    documents: DataFrame, centroids: int = 4, sample_size: int = 1000, coverage: float = 0.99
+    documents: DataFrame, centroids: int = 4, sample_size: int = 1000, coverage: float = 0.99, max_centroids: int = 1024
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or a letter are ignored.
 
     Document frequencies are counted over all rows. Each language's centroids are fitted to at most ``sample_size``
-    of its distinct texts, and its radius is set by the share ``coverage`` of them. The model goes to every task, so
-    more than ``MAX_CENTROIDS`` in all are refused.
+    of its distinct texts, and its radius is set by the share ``coverage`` of them. The model goes to every task, at
+    128 kB a centroid, so more than ``max_centroids`` in all are refused; raise it for more languages.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_CENTROIDS + 1).collect()
-    if len(known) * centroids > MAX_CENTROIDS:
-        raise ValueError(f"{len(known)} languages of {centroids} centroids exceed the limit of {MAX_CENTROIDS}.")
+    known = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_centroids + 1).collect()
+    if len(known) * centroids > max_centroids:
+        raise ValueError(f"{len(known)} languages of {centroids} centroids exceed the limit of {max_centroids}.")
     idf = _inverse_frequencies(labelled)
 
     def vectorise(batch: pa.RecordBatch) -> Columns:
@@ -86,6 +85,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter, and any text if nothing was learned, is rejected with nearest language
     "und" and cosine 0. The first language in alphabetical order wins a tie. Added columns replace their namesakes.
+    Texts of any length are read whole, one by one, so repeated rows stay and no rows give none.
     """
 
     def nearest(texts: pa.Array, has_letter: pa.Array) -> Columns:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from gridframe.llm import jobs, language
@@ -47,7 +50,32 @@ def test_nothing_learned_and_nothing_asked(spark):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-def test_a_model_too_large_to_send_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_CENTROIDS", 7)
+def test_a_model_too_large_to_send_is_refused(spark):
     with pytest.raises(ValueError, match="exceed"):
-        fit_languages(training(spark))
+        fit_languages(training(spark), max_centroids=7)
+
+
+def test_cosines_equal_those_of_plain_tf_idf_vectors(spark):
+    def grams(text):
+        padded = f" {text}    ".encode()
+        starts = [at for at in range(len(padded) - 3) if padded[at : at + 2] != b"  "]
+        numbers = (int.from_bytes(padded[at : at + size], "little") for at in starts for size in (2, 3, 4))
+        return Counter(number * 2654435761 % 2**32 >> 32 - language.FEATURE_BITS for number in numbers)
+
+    def unit(weights):
+        return {gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()}
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams(text)}
+        return unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()})
+
+    rows, sums = training(spark).collect(), {"aa": Counter(), "bb": Counter()}
+    holders = Counter(gram for row in rows for gram in grams(row.text))
+    for row in rows:
+        sums[row.lang].update(vector(row.text))
+    centroids = {lang: unit(total) for lang, total in sums.items()}
+    texts = [f"{prose(n, n, STYLES[0][1])} {prose(9 - n, n, STYLES[1 + n % 2][1])}" for n in range(1, 9)]
+    found = by_id(identify_languages(documents(spark, texts), fit_languages(training(spark), centroids=1)))
+    for doc_id, own in enumerate(map(vector, texts)):
+        cosine, lang = max((sum(own[g] * mean.get(g, 0) for g in own), lang) for lang, mean in centroids.items())
+        assert (found[doc_id]["nearest_lang"], found[doc_id]["cosine"]) == (lang, pytest.approx(cosine, abs=1e-5))
