@@ -1,10 +1,11 @@
 """Finding benchmark items in training documents.
 
-Questions and answers are cut into *units* of bounded length and indexed with BM25 weights. The terms are word
-trigrams, so that prose in the same language does not score by its small words. Every passage of every document
-is a query, answered by block-max WAND. What it retrieves is then verified by the share of the question and of the
-answer that the document really holds. Long verbatim runs are also looked up directly, as one may be too small a part
-of its units to retrieve them. Case and punctuation do not count anywhere.
+Questions and answers are cut into overlapping *units* of bounded length and indexed with BM25 weights. The terms are
+word trigrams, so that prose in the same language does not score by its small words; a shorter text is one term. Every
+passage of every document is a query, answered by block-max WAND. Whatever it retrieves is then verified by the words
+of the question and of the answer that the document really holds.
+
+Case and punctuation do not count anywhere. In scripts that are written without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import covered, offsets_of, owners_of, places_in, ranges, run_offsets, segment_sums, tally
+from gridframe.llm.arrays import covered, from_lists, owners_of, places_in, ranges, run_offsets, segment_sums, tally
 from gridframe.llm.frames import Columns, identified, ids_of, map_slices, text_bytes
 from gridframe.llm.wand import BlockMaxIndex
-from gridframe.llm.words import Words, sequence_hashes
+from gridframe.llm.words import Words, sequence_hashes, shingles
+from gridframe.operators.skew import salted_join
 from gridframe.session import stage
 
 UNIT_TERMS = 64
@@ -33,8 +35,10 @@ PASSAGE_STRIDE = 128
 BM25_K1, BM25_B = 1.2, 0.75
 SHARD_BYTES = 8 << 20
 
-# Latin-1 signs, general punctuation and CJK punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Latin-1 signs, general punctuation, CJK punctuation and its full-width forms.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SIDES = ("question", "answer")
 _MATCHES = {
     "doc_id": "bigint",
     "item_id": "bigint",
@@ -48,11 +52,14 @@ _MATCHES = {
 class LeakSettings:
     """What counts as a leak.
 
-    A unit is retrieved if a passage gives it ``min_score`` of the BM25 score that it would give itself. An overlap
-    is the share of words that lie in runs of ``run_words`` found in the document; a shorter text must be found
-    whole. A question or answer leaks if it, or any one of its units, has an overlap of ``min_overlap`` that amounts to
-    ``min_words`` words, or if ``quote_words`` of its words are found in a row. A question under ``min_words`` leaks if
-    it is found whole, and such an answer never leaks alone.
+    A unit is retrieved if a passage gives it ``min_score`` of the BM25 score that it would give itself, or as much as
+    its weakest run of ``quote_words`` does, if that is less. An overlap is the share of words that lie in runs of
+    ``run_words`` found in the document; a shorter text must be found whole.
+
+    Runs that ``template_items`` different texts share, such as an instruction, are *template* and prove nothing.
+    Of its other words, a question or answer leaks if ``quote_words`` are found in a row, or ``min_overlap`` of all or
+    of one unit, and at least ``min_words``. A question also leaks if it is found whole, but one under ``min_words``
+    only together with its whole answer, if it has any.
     """
 
     term_words: int = 3
@@ -61,19 +68,29 @@ class LeakSettings:
     min_overlap: float = 0.5
     min_words: int = 8
     quote_words: int = 13
+    template_items: int = 20
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.unit_overlap <= PASSAGE_STRIDE - UNIT_TERMS:
+            raise ValueError(f"quote_words must exceed term_words by 0 to {PASSAGE_STRIDE - UNIT_TERMS}.")
+
+    @property
+    def unit_overlap(self) -> int:
+        """The terms that a unit shares with the next, so that every run of ``quote_words`` lies wholly in one."""
+        return self.quote_words - self.term_words
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row per leak: ``doc_id``, ``item_id``, its best ``bm25`` share, ``question_overlap`` and ``answer_overlap``.
 
     ``items`` has an integer ``item_id``, ``question`` and ``answer``; other columns of either frame are ignored. Null
-    texts are empty, and an empty part has overlap 0. An item without a term cannot be retrieved. Repeated items
-    count once, and document rows are searched one by one. The index goes to every task, so a benchmark of more than
-    ``SHARD_BYTES`` is split into shards that each take a pass over the documents; the result is the same.
-    ``bm25`` is null for a quoted run that retrieved no unit.
+    texts are empty, and an empty part has overlap 0. Only an item without any word cannot be found. Repeated items
+    count once, document rows of any length are searched whole and one by one, and either table may be empty. The index
+    goes to every task, so a benchmark of more than ``SHARD_BYTES`` is split into shards that each take a pass over the
+    documents; the result is the same.
     """
     items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
-    items = stage(items.withColumn("key", F.monotonically_increasing_id()), "items")
+    items = _with_templates(stage(items.withColumn("key", F.monotonically_increasing_id()), "items"), settings)
     shards = text_bytes(items.selectExpr("concat_ws('', question, answer) AS text")) // SHARD_BYTES + 1
     postings, schema = _postings(items, settings), ", ".join(map(" ".join, _MATCHES.items()))
 
@@ -93,111 +110,163 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, settings: LeakSett
 
 def _plain_words(texts: pa.Array) -> Words:
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return Words(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), string.punctuation)
+    spaced = pc.replace_substring_regex(folded, f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+    return Words(spaced, string.punctuation)
 
 
-def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Each ``term`` of each ``unit`` of the item ``key``, with its share of the unit's own BM25 ``score``."""
+def _with_templates(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The items, staged, with the first word of each template run as ``question_template`` and ``answer_template``."""
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            terms, _, counts = _plain_words(batch["text"]).windows(settings.term_words)
-            rows = owners_of(counts)
-            unit = ranges(0, counts) * -(-counts // UNIT_TERMS)[rows] // counts[rows]
-            sides = batch["side"].to_numpy()[rows]
-            yield {"key": batch["key"].take(rows), "unit": 2 * unit + sides, "term": terms.view(np.int64)}
+    def list_runs(batch: pa.RecordBatch) -> Columns:
+        runs, _, counts = _plain_words(batch["text"]).windows(settings.run_words)
+        owners = batch.drop_columns("text").take(owners_of(counts))
+        return dict(zip(owners.column_names, owners.columns), run=runs.view(np.int64), start=ranges(0, counts))
 
     parts = items.selectExpr("stack(2, question, 0, answer, 1) AS (text, side)", "key")
-    terms = map_slices(parts, list_terms, "key bigint, unit bigint, term bigint")
-    terms = stage(terms.groupBy("key", "unit", "term").count(), "terms")
-    units, length = terms.agg(F.count_distinct("key", "unit"), F.sum("count")).first()
-    holders = terms.groupBy("term").agg(F.count("*").alias("holders"))
+    schema = "key bigint, side int, version bigint, run bigint, start int"
+    runs = map_slices(parts.withColumn("version", F.xxhash64("text")), partial(map, list_runs), schema)
+    shared = runs.groupBy("run").agg(F.count_distinct("version").alias("texts"))
+    marked = salted_join(runs, stage(shared.where(F.col("texts") >= settings.template_items), "templates"), ["run"])
+    starts = (F.expr(f"collect_list(IF(side = {n}, start, NULL)) AS {side}_template") for n, side in enumerate(_SIDES))
+    return stage(items.join(marked.groupBy("key").agg(*starts), "key", "left"), "items")
+
+
+def _own_words(words: Words, template: pa.Array, settings: LeakSettings) -> np.ndarray:
+    """Which words lie in no template run."""
+    starts, offsets = from_lists(template)
+    starts = starts + np.repeat(words.offsets[:-1], np.diff(offsets))
+    return ~covered(starts, starts + settings.run_words, len(words.hashes))
+
+
+def _unit_terms(batch: pa.RecordBatch, settings: LeakSettings) -> Columns:
+    """The terms of each unit in order, and whether a run of ``quote_words`` without template ``begins`` at them."""
+    words = _plain_words(batch["text"])
+    terms, offsets = shingles(words.hashes, words.offsets[:-1], words.counts, settings.term_words)
+    counts, sides = np.diff(offsets), batch["side"].to_numpy()
+    # An answer too short to leak alone, such as "yes", would only retrieve its item for nothing.
+    units = -(-counts // UNIT_TERMS) * ((sides == 0) | (words.counts >= min(settings.min_words, settings.quote_words)))
+    rows, numbers = owners_of(units), ranges(0, units)
+    first, beyond = (-(-cut * counts[rows] // units[rows]) for cut in (numbers, numbers + 1))
+    sizes = np.minimum(beyond + settings.unit_overlap, counts[rows]) - first
+    rows, places = np.repeat(rows, sizes), ranges(first, sizes)
+
+    own_before = np.append(0, np.cumsum(_own_words(words, batch["template"], settings)))
+    at = words.offsets[rows] + places
+    own = own_before[np.minimum(at + settings.quote_words, words.offsets[rows + 1])] - own_before[at]
+    return {
+        "key": batch["key"].take(rows),
+        "unit": 2 * np.repeat(numbers, sizes) + sides[rows],
+        "place": places,
+        "term": terms[offsets[rows] + places].view(np.int64),
+        "begins": (own == settings.quote_words) & (places < np.repeat(beyond, sizes)),
+    }
+
+
+def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each ``term`` of each ``unit`` of the item ``key``, with its share of the unit's own BM25 ``score``.
+
+    ``bar`` is the share that retrieves the unit.
+    """
+    sides = ", ".join(f"{side}, {side}_template, {number}" for number, side in enumerate(_SIDES))
+    parts = items.selectExpr(f"stack(2, {sides}) AS (text, template, side)", "key")
+    schema = "key bigint, unit bigint, place bigint, term bigint, begins boolean"
+    terms = stage(map_slices(parts, partial(map, partial(_unit_terms, settings=settings)), schema), "terms")
+    units, length = terms.agg(F.count_distinct("key", "unit"), F.count("*")).first()
+    holders = terms.groupBy("term").agg(F.count_distinct("key", "unit").alias("holders"))
 
     unit, count = Window.partitionBy("key", "unit"), F.col("count")
     idf = F.log1p((units - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    relative_length = F.sum(count).over(unit) * units / (length or 1)
-    weight = idf * count * (BM25_K1 + 1) / (count + BM25_K1 * (1 - BM25_B + BM25_B * relative_length))
-    weighted = terms.join(holders, "term").withColumn("weight", weight)
-    score = F.col("weight") / F.sum("weight").over(unit)
-    return stage(weighted.select("key", "unit", "term", score.alias("score")), "postings")
+    weight = idf * count * (BM25_K1 + 1) / (count + BM25_K1 * (1 - BM25_B + BM25_B * F.col("relative_length")))
+    # A term's score is divided among its places, so a run's sum is at most what a passage that holds the run scores.
+    run_score = F.sum(F.col("score") / count).over(unit.orderBy("place").rowsBetween(0, settings.unit_overlap))
+    scored = (
+        terms.join(holders, "term")
+        .withColumn("relative_length", F.count("*").over(unit) * units / (length or 1))
+        .withColumn("count", F.count("*").over(Window.partitionBy("key", "unit", "term")))
+        .withColumn("score", weight / F.sum(weight / count).over(unit))
+        .withColumn("run_score", F.when(F.col("begins"), run_score))
+        .withColumn("bar", F.least(F.min("run_score").over(unit), F.lit(settings.min_score)))
+    )
+    return stage(scored.select("key", "unit", "term", "score", "bar").distinct(), "postings")
 
 
 class _Searcher:
-    """A shard of the benchmark: its index, and the words of its items for verifying."""
+    """A shard of the benchmark: its index, and the words of its items for verifying.
+
+    Scores are indexed as multiples of their unit's bar, so one threshold serves all units.
+    """
+
+    THRESHOLD = 1 - 1e-9
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> None:
-        self.settings, self.item_ids = settings, items["item_id"].to_pylist()
-        parts = [_plain_words(items[name].combine_chunks()) for name in ("question", "answer")]
-        self.parts = [(words.hashes, words.offsets) for words in parts]
+        self.settings, self.item_ids, self.parts = settings, items["item_id"].to_pylist(), []
+        self.term_widths = {settings.term_words}
+        for side in _SIDES:
+            words = _plain_words(items[side].combine_chunks())
+            self.parts.append((words.hashes, _own_words(words, items[f"{side}_template"], settings), words.offsets))
+            self.term_widths |= set(range(1, settings.term_words)).intersection(words.counts.tolist())
         owners = places_in(items["key"].to_numpy(), postings["key"].to_numpy()).astype(np.int64)
-        units, numbers = np.unique(owners << 32 | postings["unit"].to_numpy(), return_inverse=True)
-        self.unit_items = units >> 32
-        self.index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["score"].to_numpy())
-        quotes = [words.windows(settings.quote_words) for words in parts]
-        runs = np.concatenate([hashes for hashes, _, _ in quotes])
-        self.quote_items = np.concatenate([owners_of(counts) for _, _, counts in quotes])[np.argsort(runs)]
-        self.quotes, holders = tally(runs)
-        self.quote_offsets = offsets_of(holders)
+        units, first, numbers, _ = np.unique_all(owners << 32 | postings["unit"].to_numpy())
+        self.unit_items, self.bars = units >> 32, postings["bar"].to_numpy()[first]
+        scores = postings["score"].to_numpy() / self.bars[numbers]
+        self.index = BlockMaxIndex(postings["term"].to_numpy(), numbers, scores)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The verified matches in a batch of documents."""
         words, found = _plain_words(batch["text"]), []
-        retrieved, quoted = self._retrieve(words), self._find_quotes(words)
-        for row, item in sorted(retrieved.keys() | quoted.keys()):
-            question, answer = (hashes[offsets[item] : offsets[item + 1]] for hashes, offsets in self.parts)
-            hits, quotes = retrieved[row, item], quoted[row, item]
-            starts, reach = [start for start, _ in hits] + quotes, len(question) + len(answer) + UNIT_TERMS
+        for (row, item), hits in sorted(self._retrieve(words).items()):
+            spans = [slice(*offsets[item : item + 2]) for _, _, offsets in self.parts]
+            reach = sum(span.stop - span.start for span in spans) + UNIT_TERMS + self.settings.unit_overlap
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            near = text[max(min(starts) - reach, 0) : max(starts) + PASSAGE_STRIDE + reach]
-            asked, answered = self._words_found(question, near), self._words_found(answer, near)
-            if quotes or 0 < asked.sum() == len(question) or self._leaks(asked) or self._leaks(answered):
-                best = max((score for _, score in hits), default=None)
-                overlaps = asked.sum() / max(len(question), 1), answered.sum() / max(len(answer), 1)
+            near = text[max(min(hits)[0] - reach, 0) : max(hits)[0] + PASSAGE_STRIDE + reach]
+            (asked, question_leaks), (answered, answer_leaks) = (
+                self._verify(hashes[span], own[span], near) for (hashes, own, _), span in zip(self.parts, spans)
+            )
+            is_whole = len(asked) and asked.all() and (len(asked) >= self.settings.min_words or answered.all())
+            if is_whole or question_leaks or answer_leaks:
+                overlaps = asked.sum() / max(len(asked), 1), answered.sum() / max(len(answered), 1)
+                best = max(score for _, score in hits)
                 found.append((batch["doc_id"][row].as_py(), self.item_ids[item], best, *overlaps))
         return {name: [match[place] for match in found] for place, name in enumerate(_MATCHES)}
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """By text and item: the first word and the score of each passage that retrieves one of the item's units."""
-        hashes, first, _ = words.windows(self.settings.term_words)
+        hashes, first, _ = map(np.concatenate, zip(*map(words.windows, self.term_widths)))
         terms = places_in(self.index.terms, hashes.view(np.int64))
         terms, first = terms[terms >= 0], first[terms >= 0]
         place = first - words.offsets[np.searchsorted(words.offsets, first, "right") - 1]
         passage, within = np.divmod(place, PASSAGE_STRIDE)
-        starts, shared = first - within, (passage > 0) & (within < UNIT_TERMS)
+        starts, shared = first - within, (passage > 0) & (within < UNIT_TERMS + self.settings.unit_overlap)
         cells = np.append(starts, starts[shared] - PASSAGE_STRIDE) << 32 | np.append(terms, terms[shared])
         starts, terms = np.divmod(tally(cells)[0], 1 << 32)
 
         # Most passages have no pivot, as all their lists together cannot reach the threshold.
         cuts, hits = run_offsets(starts), defaultdict(list)
-        for query in np.flatnonzero(segment_sums(self.index.term_max[terms], cuts) >= self.settings.min_score):
+        for query in np.flatnonzero(segment_sums(self.index.term_max[terms], cuts) >= self.THRESHOLD):
             start = starts[cuts[query]]
             row = np.searchsorted(words.offsets, start, "right") - 1
-            for unit, score in self.index.search(terms[cuts[query] : cuts[query + 1]], self.settings.min_score):
-                hits[row, self.unit_items[unit]].append((start - words.offsets[row], score))
+            for unit, score in self.index.search(terms[cuts[query] : cuts[query + 1]], self.THRESHOLD):
+                hits[row, self.unit_items[unit]].append((start - words.offsets[row], score * self.bars[unit]))
         return hits
 
-    def _find_quotes(self, words: Words) -> dict[tuple[int, int], list[int]]:
-        """By text and item: the first word of each run of ``quote_words`` that both hold."""
-        hashes, first, counts = words.windows(self.settings.quote_words)
-        runs, quoted = places_in(self.quotes, hashes), defaultdict(list)
-        for run, row, start in zip(runs[runs >= 0], owners_of(counts)[runs >= 0], first[runs >= 0]):
-            for item in set(self.quote_items[self.quote_offsets[run] : self.quote_offsets[run + 1]]):
-                quoted[row, item].append(start - words.offsets[row])
-        return quoted
-
-    def _words_found(self, part: np.ndarray, near: np.ndarray) -> np.ndarray:
-        if not len(part):
-            return np.zeros(0, bool)
-        width = min(self.settings.run_words, len(part))
-        own, other = np.arange(len(part) - width + 1), np.arange(len(near) - width + 1)
-        own = own[np.isin(sequence_hashes(part, own, own + width), sequence_hashes(near, other, other + width))]
-        return covered(own, own + width, len(part))
-
-    def _leaks(self, found: np.ndarray) -> bool:
-        """Whether enough words are found of a whole question or answer, or of one of its units."""
+    def _verify(self, part: np.ndarray, own: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, bool]:
+        """Which words of a question or answer are found, and whether its ``own`` words among them make a leak."""
         settings = self.settings
-        terms = max(len(found) - settings.term_words + 1, 1)
+        if not len(part):
+            return own, False
+        width = min(settings.run_words, len(part))
+        runs, quotes = _shared_runs(part, near, width), _shared_runs(part, near, settings.quote_words)
+        found = covered(runs, runs + width, len(part))
+        terms = max(len(part) - settings.term_words + 1, 1)
         units = -(-terms // UNIT_TERMS)
         cuts = -(-np.arange(units + 1) * terms // units)
-        spans = [found, *(found[start : end + settings.term_words - 1] for start, end in zip(cuts[:-1], cuts[1:]))]
-        return any(span.sum() >= max(settings.min_overlap * len(span), settings.min_words) for span in spans)
+        spans = [slice(None), *map(slice, cuts[:-1], cuts[1:] + settings.term_words - 1)]
+        counts = ((np.sum(found[span] & own[span]), own[span].sum()) for span in spans)
+        overlaps = any(held >= max(settings.min_overlap * size, settings.min_words) for held, size in counts)
+        return found, overlaps or any(own[start : start + settings.quote_words].all() for start in quotes)
+
+
+def _shared_runs(part: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """The first word of each run of ``width`` words of ``part`` that ``text`` holds too."""
+    own, other = np.arange(len(part) - width + 1), np.arange(len(text) - width + 1)
+    return own[np.isin(sequence_hashes(part, own, own + width), sequence_hashes(text, other, other + width))]

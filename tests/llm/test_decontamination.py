@@ -50,15 +50,16 @@ def test_the_job_finds_what_comparing_everything_finds(spark, medium_dir):
 def test_questions_and_answers_are_found_anywhere_and_verified(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     question, answer, essay = prose(40, "question"), prose(10, "answer"), prose(900, "essay")
-    items = [(1, question, answer), (1, question, answer), (2, "Which gas is the lightest?", "hydrogen gas is")]
+    short, short_answer = "Which gas is the lightest?", "hydrogen gas is"
+    items = [(1, question, answer), (1, question, answer), (2, short, short_answer)]
     items += [(3, essay, None), (4, None, None), (5, "", "no"), (None, None, prose(9, "lost"))]
     words = question.split()
     scrambled = " stop ".join(" ".join(words[at : at + 3]) for at in range(38))
-    texts = [f"{question} {answer}", f"“{', '.join(words[:20]).upper()}”", answer, "So: which gas is the lightest"]
+    texts = [f"{question} {answer}", f"“{', '.join(words[:20]).upper()}”", answer, f"So: {short} {short_answer}"]
     texts += [f"{prose(60_000, 0)} {essay}", prose(9, "lost"), "hydrogen gas is no", " ".join(words[:19]), scrambled]
     texts += [*ODD_TEXTS, *(f"{prose(shift, shift)} {question}" for shift in range(80, 260, 7))]
     leaks = find_leaks(with_clashes(documents(spark, texts), "item_id key"), frame(spark, ITEMS, items))
-    expected = [(0, 1, 1, 1), (1, 1, 0.5, 0), (2, 1, 0, 1), (3, 2, 1, 0), (4, 3, 1, 0), (5, None, 0, 1)]
+    expected = [(0, 1, 1, 1), (1, 1, 0.5, 0), (2, 1, 0, 1), (3, 2, 1, 1), (4, 3, 1, 0), (5, None, 0, 1)]
     expected += [(7, 1, 19 / 40, 0)]
     expected += [(doc_id, 1, 1, 0) for doc_id in range(9 + len(ODD_TEXTS), len(texts))]
     assert rows_of(leaks.drop("bm25")) == bag(expected)
@@ -80,6 +81,24 @@ def test_a_long_run_or_half_a_unit_leaks_however_long_the_item(spark):
     found = by_id(find_leaks(documents(spark, texts), items))
     words = {n: round(59 * row["question_overlap"] + 900 * row["answer_overlap"]) for n, row in found.items()}
     assert words == {n: leaked for n, (_, leaked) in enumerate(cases) if leaked}
+    assert all(row["bm25"] > 0 for row in found.values())
+
+
+def test_short_and_unspaced_items_are_found_and_a_short_question_needs_its_answer(spark):
+    items = [(1, "Define entropy.", None), (2, "世界上最高的山是哪一座？", "珠峰"), (3, "What is it?", "a quokka")]
+    texts = ["Task 4: define entropy", "问题：世界上最高的山是哪一座", "so what is it that you want", "What is it? A quokka."]
+    texts += ["define the entropy", "世界上最长的河", "a quokka"]
+    found = find_leaks(documents(spark, texts), frame(spark, ITEMS, items))
+    assert rows_of(found) == bag([(0, 1, 1, 1, 0), (1, 2, 1, 1, 0), (3, 3, 1, 1, 1)])
+
+
+def test_an_instruction_that_many_items_share_is_no_leak(spark):
+    instruction, copied = prose(15, "instruction"), prose(30, "copied")
+    items = [(n, f"{instruction} {prose(4 + n % 20, n)}", None) for n in range(300)]
+    items += [(n, copied, None) for n in range(300, 330)]
+    texts = [f"{instruction} {prose(30, 'other')}", items[0][1], prose(23, 19), " ".join(copied.split()[:13])]
+    found = find_leaks(documents(spark, texts), frame(spark, ITEMS, items))
+    assert rows_of(found, "doc_id", "item_id") == bag([(1, 0), (2, 19), *((3, n) for n in range(300, 330))])
 
 
 def test_scores_are_bm25_shares(spark):
