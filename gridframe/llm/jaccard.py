@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import owners_of, segment_sums, to_lists
 from gridframe.llm.frames import Columns, identified, ids_of, map_slices
-from gridframe.llm.linking import exact_ratio, link_components, link_counts
+from gridframe.llm.linking import RANKED_SHINGLE, exact_ratio, least_overlap, link_components, link_counts
 from gridframe.llm.recurrence import shared_slots
 from gridframe.llm.words import Words, as_sets, mix, shingles
 from gridframe.session import stage, staging
@@ -98,18 +98,15 @@ def _prefixed_sets(documents: DataFrame, members: DataFrame, width: int, thresho
     sets = stage(map_slices(texts, partial(map, listed), "item bigint, shingles array<bigint>"), "sets")
     postings = sets.select("item", F.explode("shingles").alias("shingle"))
     frequencies = stage(postings.groupBy("shingle").count().where("count > 1"), "frequencies")
-    # The top byte holds the frequency on a log scale, so one sorted array gives both rarity and identity.
-    token = "shiftleft(least(floor(3 * log2(count)), 127), 56) | shiftrightunsigned(shingle, 8)"
     ranked = (
         postings.join(frequencies, "shingle")
         .groupBy("item")
-        .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"), F.expr("min(shingle) AS family"))
+        .agg(F.expr(f"sort_array(collect_list({RANKED_SHINGLE})) AS tokens"), F.expr("min(shingle) AS family"))
     )
     sizes = contenders.selectExpr("item", "copies", "n_shingles AS size")
-    least_overlap = f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     return (
         ranked.join(sizes, "item")
-        .where(f"size(tokens) >= {least_overlap}")
+        .where(f"size(tokens) >= {least_overlap(threshold)}")
         .withColumn("unshared", F.expr("size - size(tokens)"))
-        .withColumn("keys", F.expr(f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))"))
+        .withColumn("keys", F.expr(f"slice(tokens, 1, int(size(tokens) - {least_overlap(threshold)} + 1))"))
     )

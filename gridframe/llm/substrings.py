@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -41,10 +42,14 @@ from gridframe.llm.frames import (
     with_details,
     with_fields,
 )
-from gridframe.llm.linking import exact_ratio, link_components
+from gridframe.llm.linking import RANK_SHIFT, RANKED_SHINGLE, exact_ratio, least_overlap, link_components
 from gridframe.llm.recurrence import later_slots, shared_slots
 from gridframe.llm.words import Lines, Words, as_sets, mix, shingles
-from gridframe.session import stage, staging
+from gridframe.operators.skew import salted_join
+from gridframe.session import stage, stage_counting, staging
+
+# A band with more different paragraphs than this is split before they are compared.
+CROWDED_BAND = 64
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -79,6 +84,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     Spans are code point offsets into the original text, ends excluded; each takes along the blanks on one side.
     Null, empty and short texts stay as they are, and a text that is all repeat becomes blank. Rows are first reduced
     to one per ``doc_id`` (see :func:`frames.identified`); other columns pass through, unless they bear an added name.
+    Texts of any length are searched whole, and no documents give no rows.
     """
     documents = identified(documents)
     cuts = _cuts(documents.select("text", "doc_id"), settings)
@@ -161,14 +167,44 @@ def _colliding_paragraphs(texts: DataFrame, most_lines: int, settings: RepeatSet
     return map_slices(with_details(texts, collisions), partial(map, describe), schema)
 
 
+def _split_crowded_bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace the bands that very many paragraphs share, as lines from one template do, by rare-first prefixes.
+
+    Two similar sets share one of their rarest few shingles, so no link is lost. Sets that agree only in the template
+    no longer meet, and a set whose own shingles rule out the threshold gets no such key at all.
+    """
+    postings = sets.select("item", F.explode("keys").alias("key"))
+    bands, crowded = stage_counting(postings.groupBy("key").count().where(F.col("count") > CROWDED_BAND), "bands")
+    if not crowded:
+        return sets
+    members = salted_join(postings, bands, ["key"]).groupBy("item").agg(F.collect_list("key").alias("crowded"))
+    members = stage(members, "crowd")
+    crowd = stage(sets.join(members, "item"), "crowd")
+    held = crowd.select("item", F.explode("tokens").alias("shingle"))
+    shared = stage(held.groupBy("shingle").count().where("count > 1"), "frequencies")
+    ranked = salted_join(held, shared, ["shingle"]).groupBy("item")
+    ranked = ranked.agg(F.expr(f"sort_array(collect_list({RANKED_SHINGLE})) AS ranked"))
+    prefix = f"coalesce(slice(ranked, 1, int(greatest(size(ranked) - {least_overlap(threshold)} + 1, 0))), array())"
+    # Near copies agree on the first shingle of the most common rank in their prefixes.
+    family = f"get(filter(prefix, key -> (key ^ get(prefix, size(prefix) - 1)) >> {RANK_SHIFT} = 0), 0)"
+    rekeyed = (
+        crowd.join(ranked, "item", "left")
+        .withColumn("prefix", F.expr(prefix))
+        .withColumn("keys", F.concat(F.array_except("keys", "crowded"), "prefix"))
+        .where("size(keys) > 0")
+        .withColumn("family", F.expr(f"coalesce({family}, keys[0])"))
+    )
+    return stage(sets.join(members, "item", "left_anti").unionByName(rekeyed.select(sets.columns)), "sets")
+
+
 @staging
 def _repeated_paragraphs(texts: DataFrame, most_lines: int, settings: RepeatSettings) -> DataFrame:
     """Word spans of the long enough runs of adjacent paragraphs that are not the first of their component."""
     paragraphs = _colliding_paragraphs(texts, most_lines, settings)
     distinct = paragraphs.select("item", "tokens", "keys").dropDuplicates(["item"])
     traits = "bigint(size(tokens)) AS size", "keys[0] AS family", f"{settings.bands} - size(keys) AS unshared"
-    sets = stage(distinct.selectExpr("*", "1L AS copies", *traits), "sets")
-    components = link_components(sets, exact_ratio(settings.threshold))
+    sets, ratio = stage(distinct.selectExpr("*", "1L AS copies", *traits), "sets"), exact_ratio(settings.threshold)
+    components = link_components(_split_crowded_bands(sets, ratio), ratio)
     placed = paragraphs.join(components, "item", "left")
     placed = stage(placed.selectExpr("doc_id", "start", "end", "nvl(component, item) AS component"), "placed")
     keepers = stage(placed.groupBy("component").agg(F.expr("min(struct(doc_id, start)) AS keeper")), "keepers")

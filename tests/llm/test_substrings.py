@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from gridframe.llm import linking, recurrence
+from gridframe.llm import linking, recurrence, substrings
 from gridframe.llm.substrings import RepeatSettings, remove_repeats
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -40,8 +40,11 @@ def brute_force(texts):
     return [[word for at, word in enumerate(words_of(text)) if at not in out] for text, out in zip(texts, gone)]
 
 
-@pytest.mark.parametrize(("block_load", "fan_out"), [(linking.BLOCK_LOAD, recurrence.MAX_FAN_OUT), (3000, 2)])
-def test_removals_match_brute_force_however_work_is_split_and_relayed(spark, monkeypatch, block_load, fan_out):
+@pytest.mark.parametrize(
+    ("block_load", "fan_out", "band"), [(linking.BLOCK_LOAD, recurrence.MAX_FAN_OUT, 1000), (3000, 2, 5)]
+)
+def test_removals_match_brute_force_however_work_is_split_and_relayed(spark, monkeypatch, block_load, fan_out, band):
+    monkeypatch.setattr(substrings, "CROWDED_BAND", band)
     monkeypatch.setattr(linking, "BLOCK_LOAD", block_load)
     monkeypatch.setattr(recurrence, "MAX_FAN_OUT", fan_out)
     passage, verses = prose(70, "passage"), "\n".join(prose(9, ("verse", line)) for line in range(7))
@@ -59,6 +62,23 @@ def test_removals_match_brute_force_however_work_is_split_and_relayed(spark, mon
         assert text == row["text"]
 
 
+def test_lines_from_one_template_do_not_all_meet(spark, monkeypatch):
+    def footer(n):
+        return f"{prose(20, 'template')} by user{n % 1999} on day{n % 31} at {n % 1439} hours"
+
+    def counting(sets, threshold):
+        keys = sets.selectExpr("explode(keys)").groupBy("col").count()
+        pairs.append(keys.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return linking.link_components(sets, threshold)
+
+    pairs, notice = [], prose(110, "notice")
+    monkeypatch.setattr(substrings, "link_components", counting)
+    texts = [*map(footer, range(8000)), notice, notice.replace(notice.split()[55], "changed", 1)]
+    cut = remove_repeats(documents(spark, texts)).where("removed_words > 0")
+    assert [(row.doc_id, row.text) for row in cut.collect()] == [(8001, "")]
+    assert pairs[0] < 10 * len(texts)
+
+
 def test_adjacent_short_near_copies_go_once_they_are_long_enough_together(spark):
     lines = [prose(size, ("line", n)) for n, size in enumerate([40, 40, 40, 2, 10, 9])]
     a, b, c = (f"{line.rpartition(' ')[0]} changed" for line in lines[:3])
