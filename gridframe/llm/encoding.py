@@ -31,6 +31,8 @@ _STAND_IN = "\uffff"
 
 def load_model(path: str | None = None) -> PieceModel:
     """The model in a file of the submitting machine; by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give the path of a model file, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}.")
     return PieceModel(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
