@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter by quality, remove near copies, repeats and test items, and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the input folder.
+Each stage takes a session, the documents that the stage before it kept, and the input folder. Every stage reads texts
+of any length whole and gives no rows for none. All but the last keep further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,32 +19,40 @@ from gridframe.session import release, staging
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or mostly boilerplate."""
+    """Drop the documents that are null, short, repetitive or mostly boilerplate. Rows are judged one by one."""
     return keep_quality(docs, fit_line_labeller(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of copies and near copies. Rows without an id go; repeated ids count once."""
+    """Keep the lowest id of each group of copies and near copies.
+
+    Rows without an id go, and repeated ids count once. Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated paragraphs and passages and correct ``n_chars``. A document that loses all its words goes."""
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
-    cut = F.col("removed_words") > 0
+    """Cut repeated paragraphs and passages and correct ``n_chars``. A document that loses all its words goes.
+
+    Rows without an id go too, and repeated ids count once. Null and empty texts stay.
+    """
+    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    cut, row = F.col("removed_words") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(cut, F.length("text")).otherwise(F.col("rest.n_chars"))
-        cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
-    return cleaned.where(~cut | F.col("text").rlike(r"\S")).select("text", "rest.*").select(*docs.columns)
+        row = row.withField("n_chars", F.when(cut, F.length("text")).otherwise(F.col("row.n_chars")))
+    return cleaned.where(~cut | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark table. Null and empty texts stay."""
+    """Drop the documents that hold an item of the benchmark table.
+
+    Rows without an id go too, and repeated ids count once. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each row; a null or empty text has none."""
+    """The SentencePiece ids of each row, repeated or without an id as it may be; a null or empty text has none."""
     encoded = encode(docs.select("doc_id", "text"), load_model())
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
 
