@@ -6,6 +6,7 @@ import corpus_pipeline
 from gridframe.llm.encoding import decode, load_model
 from gridframe.llm.jobs import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame, prose, with_clashes
+from tests.tables import rows_of
 
 ITEM, PASSAGE = prose(30, "item"), prose(70, "passage")
 # Each made-up text, with what is left of it at the end.
@@ -39,9 +40,12 @@ def test_every_stage_takes_effect(spark, input_dir):
 
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_each_stage_copes_with_odd_rows_extra_columns_and_no_rows(spark, input_dir, name, step):
-    docs = with_clashes(spark.read.parquet(f"{input_dir}/documents.parquet"), "rest kept item removed_words ids")
+    extras = "row kept item removed_words ids _fields meta.url"
+    docs = with_clashes(spark.read.parquet(f"{input_dir}/documents.parquet"), extras)
     result = step(spark, docs, input_dir)
-    assert not result.where("doc_id = 1").isEmpty()
+    left, row_by_row = rows_of(result, "doc_id"), name in ("quality_rules", "encoding")
+    long, repeated, without_id, without_text = (left[(doc_id,)] for doc_id in (1, 0, None, CASES.index((None, None))))
+    assert (long, repeated, without_id, without_text) == (1, 1 + row_by_row, row_by_row, name != "quality_rules")
     if name != "encoding":
         assert result.dtypes == docs.dtypes
         assert result.where("n_chars != length(text) OR removed_words != 'extra'").isEmpty()
