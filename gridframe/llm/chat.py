@@ -33,7 +33,7 @@ def unescape(text: Column) -> Column:
 def linear_threads(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row replies to the one before.
 
-    Every row stays. Rows without a turn come last, and ties go by role and then by text.
+    Every row stays. Rows without a turn come last, and ties go by role and then by text. No rows give none.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     numbered = turns.withColumn("message_id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))

@@ -3,7 +3,8 @@
 A giant text is cut into chunks anywhere, even inside a word. Each chunk yields a transfer matrix: the best score
 from every state at its first cut to every state at its last (see :mod:`pieces`). The max-plus product of such
 matrices is associative, so a tree of products finds the best path's state at every cut without looking at the
-text. Each chunk is then backtraced on its own. The ids are those that the model gives for the whole text.
+text. Each chunk is then backtraced on its own. For a BPE model the ids are those that it gives for the whole text.
+For a unigram model they are a best path; of several with the same score it may be another than the model picks.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def encode(documents: DataFrame, model: PieceModel, chunk_chars: int = 32_768, v
     """Every row with the piece ``ids`` of its ``text`` and, with ``verify``, ``round_trip``: whether they decode to it.
 
     A text of up to ``chunk_chars`` is a single chunk, whose two states are known. A null or empty text has no ids.
-    Copies of a giant text are encoded once. Added columns replace their namesakes.
+    Repeated rows stay, and copies of a giant text are encoded once. No rows give none.
+    Added columns replace their namesakes.
     """
     if chunk_chars < model.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {model.longest} characters.")

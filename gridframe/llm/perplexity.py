@@ -66,6 +66,8 @@ def fit_class_model(
     """Count every token and pair of tokens of every ``text``, a null one being empty, and cluster all words.
 
     If ``clustered_words`` is given, only so many are clustered, and rarer ones share a class with the unseen words.
+    Equally frequent words are ranked by their hashes, and of equally good classes the lowest wins, so the order of
+    the rows does not matter. Repeated rows count each time. No rows give a model that knows no token.
     """
     texts, size = documents.select("text"), word_classes + FIXED
     counted = map_slices(texts, partial(map, _count_words), "word bigint, count bigint", _SLICE_BYTES)
@@ -97,6 +99,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
 
     ``score`` is the log10 probability of the text, and ``base_score`` that under an add-one unigram model. A null
     text is the end token alone. Rows are scored one by one, whatever their ids; other columns are ignored.
+    Texts of any length are scored whole, and no rows give none.
     """
     log_steps, ends, size = model.log_steps, model.texts, len(model.log_steps)
 

@@ -72,7 +72,11 @@ def fit_quality(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row with ``score``, the chance of label 1, in place of any column so named. A null text is an empty one."""
+    """Every row with ``score``, the chance of label 1, in place of any column so named.
+
+    A null text is an empty one. Texts of any length are read whole, one by one, so repeated rows stay with the same
+    score, and no rows give none.
+    """
 
     def score(texts: pa.Array, tags: pa.Array) -> Columns:
         return {"score": predict(model.parameters, *_features(texts, tags))[0]}

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.frames import lowest_reachable
+from gridframe.llm.frames import lowest_reachable, spare_name
 from gridframe.session import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -65,7 +65,10 @@ def resolve(base: Column, link: Column) -> Column:
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` for each canonical link and refresh redirect in the ``html`` of the pages."""
+    """``url`` and ``target`` for each canonical link and refresh redirect in the ``html`` of the pages.
+
+    A page is searched whole. One whose ``html`` is null or empty gives no row, and neither does an empty table.
+    """
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_HEAD_TAGS))).alias("tag"))
     link = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
     links = tags.select("url", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link")).where("link != ''")
@@ -82,6 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
 
     Where no rule fits, ``alias_rule`` is the rule of an alias that decided, and without one the verdict is allow.
     That holds for a null URL too, whose host and path are empty. Added columns replace their namesakes.
+    URLs may have any length, repeated pages stay, and any of the three tables may be empty.
     """
     ends = aliases.select(address_of(F.col("url")).alias("src"), address_of(F.col("target")).alias("dst"))
     components = stage(lowest_reachable(stage(ends.where("src != dst"), "aliases")), "components")
@@ -91,10 +95,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     inherited = components.join(ruled, "vertex").groupBy("component")
     inherited = stage(inherited.agg(F.max_by(F.struct("rule", "action"), precedence).alias("alias")), "inherited")
     decided = components.join(inherited, "component").join(ruled, "vertex", "full")
-    decided = stage(decided.select(F.struct("vertex", "rule", "action", "alias").alias("_decision")), "decisions")
+    packed = spare_name(pages, "_decision")
+    decided = stage(decided.select(F.struct("vertex", "rule", "action", "alias").alias(packed)), "decisions")
 
-    url, decision = F.col("url"), F.col("_decision")
-    judged = pages.drop("_decision").join(decided, address_of(url) == decision["vertex"], "left")
+    url, decision = F.col("url"), F.col(packed)
+    judged = pages.join(decided, address_of(url) == decision["vertex"], "left")
     columns = {
         "host": host_of(url),
         "path": path_of(url),
@@ -102,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
         "alias_rule": F.when(decision["rule"].isNull(), decision["alias"]["rule"]),
         "verdict": F.coalesce(decision["action"], decision["alias"]["action"], F.lit(ALLOW)),
     }
-    return judged.withColumns(columns).drop("_decision")
+    return judged.withColumns(columns).drop(packed)
 
 
 def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

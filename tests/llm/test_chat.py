@@ -92,3 +92,8 @@ def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
     rows, escaped = frame(spark, "text string", zip(texts)), escape(F.col("text"))
     for text, safe, back in rows.select("text", escaped, unescape(escaped)).collect():
         assert back == text and "<|" not in safe and (safe == text or re.search(r"<\\*\|", text))
+
+
+def test_no_turns_give_no_conversations(spark):
+    turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", [])
+    assert format_reply_trees(linear_threads(turns)).isEmpty()

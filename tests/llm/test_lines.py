@@ -36,7 +36,7 @@ def plain_removal(texts):
 def test_removal_equals_a_plain_version(spark, monkeypatch, hot_lines):
     monkeypatch.setattr(lines, "HOT_LINES", hot_lines)
     chance = random.Random(1)
-    frequent = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\r", f" {FOOTER}", FOOTER[1:], f" {FOOTER[1:]}", "", "😀" * 39]
+    frequent = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\r", f"\u00a0{FOOTER}", FOOTER[1:], f" {FOOTER[1:]}", "", "😀" * 39]
     rare = [f"{start}{FOOTER} {n}" for n in range(12) for start in ("É", "é", "éA", "éa", "\x1c")]
     texts = ["\n".join(chance.choices(frequent * 6 + rare, k=chance.randint(1, 9))) for _ in range(90)] + ODD_TEXTS
     assert by_id(remove_common_lines(documents(spark, texts))) == dict(plain_removal(texts))

@@ -114,6 +114,12 @@ def test_each_waiting_word_gets_its_most_likely_class():
     assert dict(zip(placed["word"], placed["word_class"])) == {word: np.argmax(of) for word, of in likelihoods.items()}
 
 
+def test_ties_do_not_depend_on_the_order_of_the_rows(spark):
+    texts = [f"{first} {second}" for first in "abcd" for second in "abcd"]
+    one, other = (fit_class_model(documents(spark, rows), word_classes=2, passes=2) for rows in (texts, texts[::-1]))
+    assert rows_of(one.vocabulary) == rows_of(other.vocabulary) and np.array_equal(one.log_steps, other.log_steps)
+
+
 def test_nothing_learned_and_odd_ids(spark):
     model = fit_class_model(documents(spark, []), passes=1)
     rows = frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, "c")])

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridframe.llm import jobs, quality_model
@@ -10,7 +12,7 @@ from gridframe.llm.crf import UNKNOWN, ChainCrf
 from gridframe.llm.quality_model import fit_quality, predict, score_quality
 from gridframe.llm.quality_rules import UNTRAINED, fit_line_labeller, judge_quality, keep_quality
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, stated_result, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, stated_result, with_clashes, words_of
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
@@ -53,6 +55,24 @@ def test_measures_match_their_statement_on_sample_and_odd_texts(spark, medium_di
     assert (labelled.kept == labelled.quality).groupby(labelled.quality).mean().min() > 0.95
 
 
+def test_measures_equal_a_plain_version(spark, small_dir):
+    texts = [*ODD_TEXTS, *(row.text for row in jobs.read_corpus(spark, small_dir).collect())]
+    for row in by_id(judge_quality(documents(spark, texts), UNTRAINED)).values():
+        words, lines = words_of(row["text"]), list(filter(words_of, (row["text"] or "").split("\n")))
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+        expected = {
+            "n_words": len(words),
+            "word_chars": len("".join(words)),
+            "n_symbols": sum(map("".join(words).count, "#*$%&|<>")),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": len(repeated),
+            "base_failed": len(words) < 50 or 2 * len(repeated) > len(words),
+        }
+        assert {name: row[name] for name in expected} == expected
+
+
 @pytest.mark.parametrize("trained", [False, True])
 def test_boilerplate_lines_are_marked_and_their_share_decides(spark, medium_dir, trained):
     labeller = fit_line_labeller(jobs.read_corpus(spark, medium_dir) if trained else documents(spark, ODD_TEXTS[:3]))
@@ -86,6 +106,18 @@ def test_the_sum_of_squares_identity_gives_all_pairwise_interactions():
     assert predict(parameters, features, values, np.array([0, 9]))[0] == pytest.approx([1 / (1 + np.exp(-margin))])
 
 
+def test_scores_of_whole_batches_equal_a_sum_over_all_pairs_of_each_text(spark):
+    texts = [*ODD_TEXTS, *(f"{prose(size, size)}.\n{prose(3, 0).upper()} 12" for size in range(0, 60, 5))]
+    shape = quality_model.WORD_FEATURES + quality_model.OTHER_FEATURES, 4
+    parameters = np.random.default_rng(3).normal(0, 0.2, shape)
+    found = by_id(score_quality(documents(spark, texts), quality_model.QualityModel(parameters, ())))
+    for doc_id, text in enumerate(texts):
+        alone = pa.array([text], pa.string()), pa.array([[]], pa.list_(pa.int64()))
+        terms = [parameters[feature] * value for feature, value in zip(*quality_model._features(*alone)[:2])]
+        margin = sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        assert found[doc_id]["score"] == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_held_out_documents_get_their_quality_label(spark, medium_dir):
     labels = jobs.read_corpus(spark, medium_dir, "labels")
     unseen = jobs.quality_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").toPandas()

@@ -36,10 +36,17 @@ def test_odd_urls(spark, monkeypatch, broadcast_bytes):
     odd = [None, "", "a.net/x", "://net/", "http:///en/", "http://a.net", "http://a.net?x/", "http://anet/"]
     odd += ["HTTP://É.Example.NET/en/?a#b", "http://example.net/EN/", "http://myexample.net/en/", "x://a.net:80/"]
     odd += ["http://a.com/?u=http://b.net/", "http://a.org/fr/\nx", f"http://{'a.' * 20_000}net/"] * 2
-    pages = with_clashes(frame(spark, "url string", zip(odd)), "host rule vertex action verdict")
+    pages = with_clashes(frame(spark, "url string", zip(odd)), "host rule vertex action verdict _decision")
     rules = frame(spark, RULES, [*jobs.URL_RULES * 2, ("block", None, "/"), ("hide", "com", "/"), (None, "com", "/")])
     found = judge_urls(pages, rules, frame(spark, ALIASES, []))
     assert rows_of(found, "host", "path", "rule", "verdict") == bag(map(plain_verdict, odd))
+    assert rows_of(found, "_decision") == {("extra",): len(odd)}
+
+
+def test_no_pages_and_no_html_give_no_rows(spark):
+    pages = frame(spark, "url string, html string", [("http://a.net/", None), (None, "")])
+    assert declared_aliases(pages).isEmpty()
+    assert judge_urls(pages.limit(0), frame(spark, RULES, []), declared_aliases(pages.limit(0))).isEmpty()
 
 
 def test_blocks_reach_aliases_unless_something_is_allowed(spark):
