@@ -2,8 +2,10 @@
 
 Spark's CSV source needs one dialect and one schema per scan, so these files are split with column
 expressions instead. Files are UTF-8 with an optional byte-order mark, LF or CRLF line ends and optionally
-quoted fields. The delimiter is ``;`` if the header holds one, and ``,`` otherwise. Each file holds one year of
-one series and arrives as one value; record files without such a bound are read by :mod:`records`.
+quoted fields. The delimiter is ``;`` if the header holds one, and ``,`` otherwise. A line is always one record.
+
+Files that arrive as rows of a table or of a stream are split as one value each. The matrices of a plain folder are
+read in splits instead (see :mod:`records`), and may have any size.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from gridframe.functions.times import parse_time_label
 from gridframe.operators.joins import spread
 from gridframe.operators.sets import first_per_key
 from gridframe.session import run_together, stage
-from gridframe.sources.files import files_matching, read_files
+from gridframe.sources.files import files_matching, find_path, path_within, read_files
+from gridframe.sources.records import numbered_lines
 from gridframe.sources.snapshots import publishing
+from gridframe.sources.tables import has_table
 
 LINES_PER_BLOCK = 512
 
@@ -43,13 +47,18 @@ def scan_lines(files: DataFrame) -> DataFrame:
         .selectExpr("file_path", "lines[0] AS first_line", f"IF(size(lines) > 1, {blocks}, NULL) AS blocks")
         .selectExpr("file_path", "first_line", "inline_outer(blocks)")
     )
-    return (
+    return _with_fields(
         spread(cut, "file_path", "start")
         .selectExpr("*", "contains(first_line, ';') AS has_semicolons")
         .selectExpr("*", f"{split_fields('first_line')} AS header")
         .selectExpr("file_path", "has_semicolons", "header", "start", "posexplode(block) AS (offset, line)")
-        .where(r"trim(BOTH ' \t\r' FROM line) != ''")
         .selectExpr("file_path", "start + offset AS line_no", "line", "header", "has_semicolons")
+    )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return (
+        lines.where(r"trim(BOTH ' \t\r' FROM line) != ''")
         .withColumn("fields", parsed_once(F.expr(split_fields("line"))))
         .drop("has_semicolons")
         .selectExpr("*", "size(fields) = size(header) AS is_complete")
@@ -78,6 +87,16 @@ def matrix_lines(files: DataFrame) -> DataFrame:
     return scan_lines(files).withColumn("ts", parse_time_label("fields[0]"))
 
 
+def read_matrix_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The :func:`matrix_lines` of an input folder, from its table of files or else from the files themselves."""
+    folder = find_path(spark, input_dir, "matrix")
+    if not folder or has_table(spark, input_dir, "source_files"):
+        return matrix_lines(matrix_files(read_files(spark, input_dir)))
+    lines = numbered_lines(spark, [folder], r"\.csv\z").where("line_no > 1")
+    place = {"file_path": path_within(spark, input_dir, "file_path"), "line_no": F.expr("int(line_no)")}
+    return _with_fields(matrix_files(lines.withColumns(place))).withColumn("ts", parse_time_label("fields[0]"))
+
+
 def matrix_cells(lines: DataFrame) -> DataFrame:
     """The cells of the complete :func:`matrix_lines`, as long rows."""
     cells = unpivot_matrix(lines.where("is_complete"), ["file_path", "line_no", "ts"], "region_code")
@@ -120,7 +139,7 @@ def skipped_weekly_lines(lines: DataFrame) -> DataFrame:
 
 def scan_csv_matrices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of the files ``matrix/*.csv`` in one schema. Malformed lines go to a published report."""
-    lines = stage(matrix_lines(matrix_files(read_files(spark, input_dir))), "lines")
+    lines = stage(read_matrix_lines(spark, input_dir), "lines")
     with publishing(spark, output_dir, "matrix_scan") as snapshot:
         snapshot.report("malformed_lines", malformed_matrix_lines(lines))
     return matrix_cells(lines)

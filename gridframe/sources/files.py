@@ -15,12 +15,17 @@ from gridframe.sources.tables import has_table, read_table
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def path_within(spark: SparkSession, input_dir: str, path: str) -> Column:
+    """A column of full paths of files below ``input_dir``, without that folder."""
+    files, location = hadoop_path(spark, input_dir)
+    return F.substr(path, F.lit(len(files.makeQualified(location).toString()) + 2))
+
+
 def _as_source_files(binary_files: DataFrame, input_dir: str) -> DataFrame:
-    files, location = hadoop_path(binary_files.sparkSession, input_dir)
-    return binary_files.selectExpr(
-        f"substr(path, {len(files.makeQualified(location).toString()) + 2}) AS file_path",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
-        "content AS payload",
+    return binary_files.select(
+        path_within(binary_files.sparkSession, input_dir, "path").alias("file_path"),
+        F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at"),
+        F.col("content").alias("payload"),
     )
 
 

@@ -18,13 +18,7 @@ from gridframe.operators.ordering import in_order, number_rows
 from gridframe.operators.sets import union_sources
 from gridframe.sectors.plant_register import plant_regions
 from gridframe.session import run_together, scratch_scope, stage, stage_together
-from gridframe.sources.delimited import (
-    malformed_matrix_lines,
-    matrix_files,
-    matrix_lines,
-    scan_file_set,
-    unpivot_matrix,
-)
+from gridframe.sources.delimited import malformed_matrix_lines, read_matrix_lines, scan_file_set, unpivot_matrix
 from gridframe.sources.files import read_files
 from gridframe.sources.polygons import read_features
 from gridframe.sources.snapshots import publishing
@@ -70,7 +64,7 @@ def matrix_labels(files: DataFrame) -> DataFrame:
 def load_hourly_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the time-by-region files as the table ``hourly_series``; report misnamed files and malformed lines."""
     files = read_files(spark, input_dir)
-    lines, labels = stage_together(lines=matrix_lines(matrix_files(files)), labels=matrix_labels(files))
+    lines, labels = stage_together(lines=read_matrix_lines(spark, input_dir), labels=matrix_labels(files))
     labelled = lines.where("is_complete").join(labels.where("dataset IS NOT NULL"), "file_path")
     ordered = in_order(labelled, ["file_path", "line_no"])
     readings = unpivot_matrix(ordered, [*labels.columns, "line_no", "ts"], "region_code")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.csv_text import DELIMITERS, ends_in_quotes, is_well_quoted, split_fields
 from gridframe.functions.documents import parsed_once
-from gridframe.session import stage, stage_counting
+from gridframe.session import release, stage, stage_counting
 from gridframe.sources.fields import Field, with_values
 
 # Quotes that would join more lines than this are taken for strays, and the lines for separate records.
@@ -44,6 +44,13 @@ class RecordScan(NamedTuple):
     malformed: DataFrame
     absent_columns: DataFrame
 
+    def with_all(self, *columns: str) -> RecordScan:
+        """The same scan, in which the records that lack any of these values count as malformed."""
+        reason = F.coalesce(*(F.when(F.isnull(column), f"unreadable {column}") for column in columns))
+        values = F.to_json(F.struct(*self.records.drop(*BLOCK, "line_no", "is_empty").columns))
+        lacking = self.records.where(reason.isNotNull()).select(*_LINE, values, reason)
+        return self._replace(records=self.records.where(reason.isNull()), malformed=self.malformed.union(lacking))
+
 
 def scan_records(
     spark: SparkSession,
@@ -65,6 +72,7 @@ def scan_records(
         layouts = stage(_with_layout(_blocks(lines), fields), "layouts")
         records = _numbered(lines, layouts)
     parsed = stage(_parsed(records.where("is_usable"), fields), "records")
+    release(lines)
     return RecordScan(
         parsed.where("reason IS NULL").drop("reason", "line"),
         parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
@@ -72,6 +80,15 @@ def scan_records(
     )
 
 
+def numbered_lines(spark: SparkSession, paths: Sequence[str], names: str) -> DataFrame:
+    """Each ``line``, whatever its quotes, with ``file_path``, ``line_no`` and the file's ``header`` fields."""
+    lines = stage(_lines(spark, paths, names), "lines")
+    blocks = _blocks(lines).withColumn("header", _without_return("header"))
+    blocks = stage(blocks.withColumn("headings", F.expr(split_fields("header"))), "blocks")
+    numbered = _numbered(lines, blocks).withColumn("line", _without_return("line"))
+    return numbered.selectExpr(*_LINE, "line", "headings AS header", "has_semicolons")
+
+
 def _decoded(uri: str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 

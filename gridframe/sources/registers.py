@@ -71,13 +71,6 @@ _PROFILE_NAME = r"(?:^|/)([^_/]*)_([^_/]*)_(-?\d{1,9})_profile\.csv\z"
 _PROFILE = ["region_code", "vehicle", "plan_year"]
 
 
-def _without(records: DataFrame, column: str) -> DataFrame:
-    """The records that lack a value which their table must have, as a report that shows their other values."""
-    values = records.drop(*BLOCK, "line_no", "is_empty").columns
-    shown = F.to_json(F.struct(*values)).alias("line"), F.lit(f"unreadable {column}").alias("reason")
-    return records.where(F.col(column).isNull()).select("file_path", "line_no", *shown)
-
-
 def load_plant_register(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files: str = "plants"
 ) -> DataFrame:
@@ -86,10 +79,10 @@ def load_plant_register(
     Returns its rows, copies included, with a ``record_no`` that counts from 1 through the files in path order.
     Records that are malformed or have no id go to ``quarantine``, with their file and line.
     """
-    scan = scan_records(spark, [existing_path(spark, input_dir, files)], PLANT_FIELDS)
-    plants = scan.records.where("plant_id IS NOT NULL")
+    scan = scan_records(spark, [existing_path(spark, input_dir, files)], PLANT_FIELDS).with_all("plant_id")
+    plants = scan.records
     reports = {
-        "quarantine": scan.malformed.union(_without(scan.records, "plant_id")),
+        "quarantine": scan.malformed,
         "absent_columns": scan.absent_columns,
         "unreadable_values": unreadable_values(plants),
     }
@@ -164,26 +157,23 @@ def load_ev_profiles(
     and absent ones are never filled. Returns the table with ``complete``: whether the year has all of its hours.
     """
     path = existing_path(spark, input_dir, files)
-    scan = scan_records(spark, [path], PROFILE_FIELDS, _PROFILE_NAME)
+    scan = scan_records(spark, [path], PROFILE_FIELDS, _PROFILE_NAME).with_all("hour_no")
     region, vehicle, year = (F.regexp_extract("file_path", _PROFILE_NAME, group) for group in (1, 2, 3))
     measures = F.struct(*(field.name for field in PROFILE_FIELDS[1:]))
-    hours = (
-        scan.records.where("hour_no IS NOT NULL")
-        .groupBy(region.alias("region_code"), vehicle.alias("vehicle"), year.cast("int").alias("plan_year"), "hour_no")
-        .agg(
-            F.min_by(measures, F.struct("file_path", "line_no")).alias("first"),
-            (F.min(measures) != F.max(measures)).alias("disputed"),
-        )
+    named = scan.records.withColumns({"region_code": region, "vehicle": vehicle, "plan_year": year.cast("int")})
+    hours = named.groupBy(*_PROFILE, "hour_no").agg(
+        F.min_by(measures, F.struct("file_path", "line_no")).alias("first"),
+        (F.min(measures) != F.max(measures)).alias("disputed"),
     )
     hours = stage(hours.select(*_PROFILE, "hour_no", "first.*", "disputed"), "hours")
     suspects = files_at(spark, [path], "*[Pp]rofile*").select("file_path")
     reports = {
         "misnamed_files": suspects.where(~F.col("file_path").rlike(_PROFILE_NAME)),
-        "malformed_lines": scan.malformed.union(_without(scan.records, "hour_no")),
+        "malformed_lines": scan.malformed,
         "incomplete_years": _absent_hours(hours).where("absent_hours > 0"),
         "disputed_hours": hours.where("disputed").select(*_PROFILE, "hour_no"),
         "absent_columns": scan.absent_columns,
-        "unreadable_values": unreadable_values(scan.records.where("hour_no IS NOT NULL")),
+        "unreadable_values": unreadable_values(scan.records),
     }
     table = publish_loaded(output_dir, "ev_profiles", {"ev_profiles": hours}, reports)[0]
     return table.join(_absent_hours(table), _PROFILE).selectExpr(*table.columns, "absent_hours = 0 AS complete")

@@ -178,6 +178,16 @@ def test_a_plain_folder_is_read_like_the_table(spark, tmp_path):
     assert rows_of(result) == bag([("matrix/load 1.csv", 2, "A", at("2009-01-01"), 1.5)])
 
 
+def test_matrices_read_in_splits_equal_those_read_whole(spark, folder, files, tmp_path, session_settings):
+    for path, body in files.items():
+        (tmp_path / "raw" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / path).write_bytes(body)
+    shown = "file_path", "line_no", "line", "to_json(header)", "is_complete", "ts"
+    whole = rows_of(delimited.read_matrix_lines(spark, folder.path).selectExpr(*shown))
+    session_settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    assert rows_of(delimited.read_matrix_lines(spark, str(tmp_path / "raw")).selectExpr(*shown)) == whole
+
+
 def test_polygons(spark, folder, files, output_dir):
     collections, unparseable = documents(files, r"shapes/.*\.geojson")
     expected = []

@@ -13,6 +13,7 @@ import pytest
 from gridframe.sectors.cargo import import_cargo
 from gridframe.sectors.gas import gas_technologies
 from gridframe.sources.fields import Field
+from gridframe.sources.lookups import load_lookup_tables
 from gridframe.sources.records import scan_records
 from gridframe.sources.registers import PROFILE_FIELDS, load_ev_profiles, load_network_lines, load_plant_register
 from gridframe.sources.sector_sheets import REGIONAL, SHEETS, Sheet, load_sector_sheets
@@ -67,7 +68,7 @@ def test_records_with_line_breaks_across_blocks_equal_those_of_the_csv_module(sp
     rows = [[n, *("".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in "ab")] for n in range(150)]
     rows[70][1] = "1,looks,like a record\n" * 60
     files = {
-        "a 100%+.csv": "﻿" + as_csv([["id", "a", "b"], *rows]),
+        "a 100%+.csv": "\ufeff" + as_csv([["id", "a", "b"], *rows]),
         "more/é.csv": as_csv([["b", "two\nlines", "a", "id"], *([b, "", a, n] for n, a, b in rows)], delimiter=";"),
     }
     splits(400)
@@ -176,10 +177,11 @@ def test_sheets_with_several_labels_text_and_repeats(spark, raw, output_dir, rep
         3: [6, "2030", "A", "car", "low", None, "stray"],
         4: [7, "soon", "A", "", "low"],
     }
+    without_scenario = {1: ["Zone", "item", "data_year", "total"], 2: ["A", "car", 2030, 4]}
     types = {1: ["item", "main_category", "typical _x000D_\n(GJ)"], 2: [2141, " förest", "12"]}
     files = {
         "sheets/b.xlsx": workbook({"fleet": grid(fleet), "biomass_types": grid(types), "notes": grid({1: ["x"]})}),
-        "sheets/a.xlsx": workbook({"fleet": grid({1: ["Zone", "item", "data_year", "total"], 2: ["A", "car", 2030, 4]})}),
+        "sheets/a.xlsx": workbook({"fleet": grid(without_scenario)}),
         "sheets/cut.xlsx": b"PK",
         "sheets/costs_2030.csv": "item,heading,value\nCCGT,FOM,1e1\nCCGT,FOM,n/a\nCCGT,FOM,\n,FOM,inf\n",
         "sheets/costs.csv": "item,heading,value\nCCGT,FOM,1\n",
@@ -209,6 +211,22 @@ def test_sheets_with_several_labels_text_and_repeats(spark, raw, output_dir, rep
     assert report("sector_sheets", "unreadable_values", "text") == bag([("b.xlsx", "soon")])
 
 
+def test_lookup_tables_are_numbered_in_reading_order(spark, raw, output_dir, report):
+    links = "source_level,target_level,source_code,target_code,area\nzone,market,A,M,0.5\nzone,market,,M,1\n"
+    files = {
+        "lookups/crosswalk.csv/b.csv": links,
+        "lookups/crosswalk.csv/a.csv": "target_code;source_code;target_level;source_level\nM;A;market;zone\n",
+        "lookups/model_config.csv": 'kind,item,enabled,positions\nentity,r,yes,"[[1],[2]]"\nentity,r,no,\n',
+    }
+    found = load_lookup_tables(spark, raw(files), output_dir)
+    assert rows_of(found, "target", "row_id", "source_code", "area", "enabled", "positions") == bag(
+        [("crosswalk", 1, "A", None, None, None), ("crosswalk", 2, "A", 0.5, None, None)]
+        + [("model_config", None, None, None, True, "[[1],[2]]")]
+    )
+    assert report("crosswalk", "quarantine", "line_no", "reason") == bag([("b.csv", 3, "unreadable source_code")])
+    assert read_table(spark, output_dir, "zone_sizes").isEmpty()
+
+
 def test_the_imports_read_the_output_folder_of_several_loaders(spark, raw, output_dir):
     tabs = {
         "gas_conversion": {
@@ -216,7 +234,10 @@ def test_the_imports_read_the_output_folder_of_several_loaders(spark, raw, outpu
             2: ["elec", "PEM", "H2", 0.6, 0.7, 0.8],
             3: ["elec", "PEM", "H2", 0.1],
         },
-        "gas_costs": {1: ["item", "capex_2030", "capex_2040", "lifetime", "price_year"], 2: ["PEM", 2, "n/a", 25, 2020]},
+        "gas_costs": {
+            1: ["item", "capex_2030", "capex_2040", "lifetime", "price_year"],
+            2: ["PEM", 2, "n/a", 25, 2020],
+        },
         "inflation": {1: ["data_year", "rate_pct"], 2: [2020, 5], 3: [2021, 50]},
         "tariffs": {1: ["item", "road", "maritime"], 2: ["bio", 1, 0.5], 3: ["bio", 3]},
     }
