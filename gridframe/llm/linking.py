@@ -27,9 +27,6 @@ from gridframe.session import stage, stage_counting, staging
 BLOCK_LOAD = 300_000
 # A set weighs its tokens and this much more, which bounds the number of small sets in a block.
 SET_LOAD = 200
-# A ``shingle`` with its ``count`` on a log scale in the top byte, so one sorted array gives both rarity and identity.
-RANK_SHIFT = 56
-RANKED_SHINGLE = f"shiftleft(least(floor(3 * log2(count)), 127), {RANK_SHIFT}) | shiftrightunsigned(shingle, 8)"
 
 
 def exact_ratio(threshold: float) -> Fraction:
@@ -39,11 +36,6 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def least_overlap(threshold: Fraction) -> str:
-    """SQL for the fewest tokens that a set of some ``size`` shares with any set that is similar enough."""
-    return f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
-
-
 @staging
 def link_counts(sets: DataFrame, threshold: Fraction, keys_are_prefix: bool = False) -> DataFrame:
     """For each linked ``item`` of the staged sets: its ``component``, and ``links``, the copies of its partners.
