@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 

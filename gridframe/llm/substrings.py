@@ -42,14 +42,14 @@ from gridframe.llm.frames import (
     with_details,
     with_fields,
 )
-from gridframe.llm.linking import RANK_SHIFT, RANKED_SHINGLE, exact_ratio, least_overlap, link_components
+from gridframe.llm.linking import exact_ratio, link_components
 from gridframe.llm.recurrence import later_slots, shared_slots
 from gridframe.llm.words import Lines, Words, as_sets, mix, shingles
-from gridframe.operators.skew import salted_join
-from gridframe.session import stage, stage_counting, staging
+from gridframe.session import release, stage, staging
 
 # A band with more different paragraphs than this is split before they are compared.
 CROWDED_BAND = 64
+COMMON_HASHES = 1 << 18
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -167,34 +167,54 @@ def _colliding_paragraphs(texts: DataFrame, most_lines: int, settings: RepeatSet
     return map_slices(with_details(texts, collisions), partial(map, describe), schema)
 
 
+def _most_common(counted: DataFrame, above: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``COMMON_HASHES`` of the ``hash`` values whose ``count`` sums to most, in rising order, and these sums."""
+    totals = counted.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") > above)
+    table = totals.orderBy(F.desc("count"), "hash").limit(COMMON_HASHES).toArrow().sort_by("hash")
+    return table["hash"].to_numpy(), table["count"].to_numpy()
+
+
+def _counts_of(hashes: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(common, hashes)
+    return np.append(counts, 0)[places] * (np.append(common, 0)[places] == hashes)
+
+
 def _split_crowded_bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Replace the bands that very many paragraphs share, as lines from one template do, by rare-first prefixes.
 
-    Two similar sets share one of their rarest few shingles, so no link is lost. Sets that agree only in the template
-    no longer meet, and a set whose own shingles rule out the threshold gets no such key at all.
+    Under any one order of all shingles, two similar sets share one of their first few. So no link is lost, whichever
+    bands and shingles fit into the bounded tables of common ones. Sets that agree only in a template no longer meet.
     """
-    postings = sets.select("item", F.explode("keys").alias("key"))
-    bands, crowded = stage_counting(postings.groupBy("key").count().where(F.col("count") > CROWDED_BAND), "bands")
-    if not crowded:
+    bands = _most_common(sets.selectExpr("explode(keys) AS hash", "1L AS count"), CROWDED_BAND)
+    if not len(bands[0]):
         return sets
-    members = salted_join(postings, bands, ["key"]).groupBy("item").agg(F.collect_list("key").alias("crowded"))
-    members = stage(members, "crowd")
-    crowd = stage(sets.join(members, "item"), "crowd")
-    held = crowd.select("item", F.explode("tokens").alias("shingle"))
-    shared = stage(held.groupBy("shingle").count().where("count > 1"), "frequencies")
-    ranked = salted_join(held, shared, ["shingle"]).groupBy("item")
-    ranked = ranked.agg(F.expr(f"sort_array(collect_list({RANKED_SHINGLE})) AS ranked"))
-    prefix = f"coalesce(slice(ranked, 1, int(greatest(size(ranked) - {least_overlap(threshold)} + 1, 0))), array())"
-    # Near copies agree on the first shingle of the most common rank in their prefixes.
-    family = f"get(filter(prefix, key -> (key ^ get(prefix, size(prefix) - 1)) >> {RANK_SHIFT} = 0), 0)"
-    rekeyed = (
-        crowd.join(ranked, "item", "left")
-        .withColumn("prefix", F.expr(prefix))
-        .withColumn("keys", F.concat(F.array_except("keys", "crowded"), "prefix"))
-        .where("size(keys) > 0")
-        .withColumn("family", F.expr(f"coalesce({family}, keys[0])"))
-    )
-    return stage(sets.join(members, "item", "left_anti").unionByName(rekeyed.select(sets.columns)), "sets")
+
+    def count_shingles(batch: pa.RecordBatch) -> Columns:
+        keys, offsets = from_lists(batch["keys"])
+        crowd = batch["tokens"].filter(segment_sums(_counts_of(keys, *bands), offsets) > 0)
+        return dict(zip(("hash", "count"), tally(from_lists(crowd)[0])))
+
+    def rekey(batch: pa.RecordBatch) -> Columns:
+        keys, offsets = from_lists(batch["keys"])
+        crowded = _counts_of(keys, *bands) > 0
+        rows = np.flatnonzero(segment_sums(crowded, offsets))
+        tokens, starts = from_lists(batch["tokens"].take(rows))
+        sizes, ranks = np.diff(starts), (3 * np.log2(_counts_of(tokens, *common) + 1)).astype(np.int64)
+        lengths = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+        prefix = np.lexsort((tokens, ranks, owners_of(sizes)))[ranges(starts[:-1], lengths)]
+        # Near copies agree on the first shingle of the most common rank in their prefixes.
+        tiers, families = owners_of(lengths) << 8 | ranks[prefix], batch["family"].to_numpy().copy()
+        families[rows] = tokens[prefix[np.searchsorted(tiers, tiers[np.cumsum(lengths) - 1])]]
+        holders = np.append(owners_of(np.diff(offsets))[~crowded], np.repeat(rows, lengths))
+        keys = np.append(keys[~crowded], tokens[prefix])[np.argsort(holders, kind="stable")]
+        changed = {"keys": to_lists(keys, offsets_of(np.bincount(holders))), "family": families}
+        return dict(zip(batch.column_names, batch.columns)) | changed
+
+    counted = map_slices(sets.select("tokens", "keys"), partial(map, count_shingles), "hash bigint, count bigint")
+    common, ordered = _most_common(counted, 1), sets.selectExpr("tokens", "* EXCEPT (tokens)")
+    rekeyed = stage(map_slices(ordered, partial(map, rekey), ", ".join(map(" ".join, ordered.dtypes))), "sets")
+    release(sets)
+    return rekeyed
 
 
 @staging
