@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ class ModelInputs:
     geography: Geography
     resolution: Resolution = Resolution()
     catalogue: DataFrame | None = None
-    fingerprints: Mapping[str, str] = field(default_factory=dict)
+    fingerprints: Mapping[str, str] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str, store: DataFrame | None = None) -> ModelInputs:
@@ -74,6 +74,8 @@ class ModelInputs:
 
     def stamp(self, *parts: str, **settings: object) -> dict[str, object]:
         """The facts of a result that rests on the choices, the geography, these fingerprinted parts and settings."""
+        if self.fingerprints is None:
+            raise ValueError("Fingerprint the inputs first, or results of other inputs would pass for theirs.")
         content = {part: self.fingerprints.get(part) for part in ("choices", "geography", *parts)}
         return {"built_by": __version__, "content": content, **settings}
 
