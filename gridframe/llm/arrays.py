@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,6 +48,17 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], np.diff(runs)
 
 
+def summed_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a stream of keys and counts, in rising order, and the total of each."""
+    keys = totals = np.zeros(0, np.int64)
+    for more_keys, counts in parts:
+        keys = np.append(keys, more_keys)
+        order = np.argsort(keys)
+        runs = run_offsets(keys[order])
+        keys, totals = keys[order[runs[:-1]]], np.diff(offsets_of(np.append(totals, counts)[order])[runs])
+    return keys, totals
+
+
 def times_at_first(values: np.ndarray) -> np.ndarray:
     """How often each value occurs, given at its first place; zero at its later places."""
     order = np.argsort(values)
@@ -77,6 +90,17 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), offsets_of(counts)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The raw bytes of each segment as a binary column."""
+    borders = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, borders, pa.py_buffer(values)])
+
+
+def packed_offsets(blobs: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """Where each row of a binary column begins in :func:`unpacked`."""
+    return offsets_of(pc.binary_length(blobs).to_numpy() // np.dtype(kind).itemsize)
+
+
 def unpacked(blobs: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """The arrays that a binary column holds as raw bytes, joined into one."""
     return np.frombuffer(b"".join(blobs.to_pylist()), kind)

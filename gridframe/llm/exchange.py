@@ -5,9 +5,7 @@ dealt into shards that move at the same time, each against its own copy of the c
 words may move in a pass so that the shards do not chase each other (Uszkoreit and Brants, 2008).
 
 Words are numbered from 0. The last ``FIXED`` numbers are symbols that each keep a class of their own.
-
-:func:`exchange` forms the classes from numbered words. :func:`place_words` then moves any number of further words,
-known by their hashes, out of the first fixed class, in which they waited together.
+The classes of all words go to every task, so this is for a bounded number of them; :mod:`settling` takes any number.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import places_in, run_offsets, tally, unpacked
+from gridframe.llm.arrays import run_offsets, tally, unpacked
 from gridframe.llm.frames import Columns, map_groups, map_slices
 from gridframe.llm.words import mix
 from gridframe.operators.joins import shuffle_width
@@ -30,9 +28,6 @@ FIXED = 2
 WORDS_PER_SHARD = 128
 # A shard counts, for each of its words, every word that follows it and every word that precedes it.
 NEIGHBOUR_COUNTS = "cells binary, counts binary, shard int"
-WORDS_PER_BUCKET = 50_000
-# A bucket counts, for each of its words, every class after it, every class before it, and its pairs with itself.
-CONTACT_COUNTS = "words binary, sizes binary, cells binary, counts binary, bucket int"
 
 
 def count_neighbours(left: np.ndarray, right: np.ndarray, words: int) -> Columns:
@@ -48,12 +43,12 @@ def count_neighbours(left: np.ndarray, right: np.ndarray, words: int) -> Columns
     return packed | {"shard": shards[order[cuts[:-1]]]}
 
 
-def exchange(partial_counts: DataFrame, classes: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the words' ``classes``. Gives the best assignment met and the counts of its class pairs."""
+def exchange(partial_counts: DataFrame, classes: np.ndarray, passes: int) -> np.ndarray:
+    """The best ``classes`` met in so many passes, from the ``NEIGHBOUR_COUNTS`` of each ``block`` of a corpus."""
     merge, salts = partial(_merge, len(classes)), shuffle_width(partial_counts) // -(-len(classes) // WORDS_PER_SHARD)
     if salts > 1:
         # The number of shards is fixed, so a wider cluster first merges each of them in several parts.
-        salted = partial_counts.withColumn("part", F.expr(f"shard * {salts} + pmod(hash(cells), {salts})"))
+        salted = partial_counts.withColumn("part", F.expr(f"shard * {salts} + pmod(hash(block), {salts})"))
         partial_counts = map_groups(salted, "part", merge, NEIGHBOUR_COUNTS)
     shards = stage(map_groups(partial_counts, "shard", merge, NEIGHBOUR_COUNTS), "neighbours")
     pairs = _class_pairs(shards, classes)
@@ -65,34 +60,7 @@ def exchange(partial_counts: DataFrame, classes: np.ndarray, passes: int) -> tup
         pairs = _class_pairs(shards, classes)
         best = max(best, (classes, pairs), key=lambda found: log_likelihood(found[1]))
     release(shards)
-    return best
-
-
-def count_contacts(words: np.ndarray, classes: np.ndarray, size: int, buckets: int) -> Columns:
-    """The waiting ones of a row of tokens, in ``size`` classes, as partial ``CONTACT_COUNTS``, one row per bucket."""
-    at, width = np.flatnonzero(classes == size - FIXED), 2 * size + 1
-    distinct, numbers = np.unique(words[at].view(np.uint64), return_inverse=True)
-    after = numbers * width + np.where(words[at + 1] == words[at], 2 * size, classes[at + 1])
-    before = (numbers * width + size + classes[at - 1])[words[at - 1] != words[at]]
-    cells, counts = tally(np.append(after, before))
-    homes = (distinct >> 32) * buckets >> 32
-    offsets, cuts = run_offsets(cells // width), run_offsets(homes)
-    columns = {
-        "words": (distinct, cuts),
-        "sizes": (np.diff(offsets).astype(np.uint16), cuts),
-        "cells": ((cells % width).astype(np.uint16), offsets[cuts]),
-        "counts": (counts.astype(np.uint32), offsets[cuts]),
-    }
-    packed = {
-        name: [values[begin:end].tobytes() for begin, end in zip(borders[:-1], borders[1:])]
-        for name, (values, borders) in columns.items()
-    }
-    return packed | {"bucket": homes[cuts[:-1]]}
-
-
-def place_words(partial_counts: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """Each waiting ``word``, its ``count``, and the ``word_class`` where it most raises the likelihood of ``pairs``."""
-    return map_groups(partial_counts, "bucket", partial(_place, pairs), "word bigint, count bigint, word_class int")
+    return best[0]
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -156,46 +124,6 @@ def _moves(
         yield {"word": moved, "target": classes[moved]}
 
 
-def _place(pairs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    size = len(pairs)
-    words, totals = np.empty(0, np.int64), np.zeros((0, 2 * size + 1))
-    for batch in batches:
-        sent = unpacked(batch["words"], np.int64)
-        words = np.append(words, tally(sent[places_in(words, sent) < 0])[0])
-        totals = np.pad(totals, ((0, len(words) - len(totals)), (0, 0)))
-        rows = np.repeat(places_in(words, sent).astype(np.int64), unpacked(batch["sizes"], np.uint16))
-        cells = rows * totals.shape[1] + unpacked(batch["cells"], np.uint16)
-        totals += np.bincount(cells, unpacked(batch["counts"], np.uint32), totals.size).reshape(totals.shape)
-    after, before, loops = totals[:, :size], totals[:, size:-1], totals[:, -1]
-    # An empty class is the best for any word alone, so all of them would crowd into it at once.
-    targets = np.where(pairs[:-FIXED].any(axis=1), _waiting_gains(pairs, after, before, loops), -np.inf).argmax(axis=1)
-    yield {"word": words, "count": (after.sum(axis=1) + loops).astype(np.int64), "word_class": targets}
-
-
-def _waiting_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray) -> np.ndarray:
-    """:func:`_gains` of the open classes for many words at once, each taken alone out of the waiting class."""
-
-    def growth(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
-        amounts, places = np.unique(added, return_inverse=True)
-        return (_n_log_n(cells + amounts[:, None]) - _n_log_n(cells))[places]
-
-    waiting = len(pairs) - FIXED
-    gains = -2 * growth(pairs.sum(axis=1)[:waiting], after.sum(axis=1) + loops)
-    for cells, own, opposite in ((pairs, after, before), (pairs.T, before, after)):
-        for neighbour in range(len(pairs)):
-            rows = np.flatnonzero(own[:, neighbour])
-            if neighbour == waiting:
-                others = cells[:waiting, waiting] - opposite[rows, :waiting]
-                gains[rows] += _n_log_n(others + own[rows, waiting, None]) - _n_log_n(others)
-            else:
-                gains[rows] += growth(cells[:waiting, neighbour], own[rows, neighbour])
-    rows, targets = np.nonzero(after[:, :waiting] * before[:, :waiting] + loops[:, None])
-    inner, ahead, behind = pairs.diagonal()[targets], after[rows, targets], before[rows, targets]
-    apart = _n_log_n(inner + ahead) + _n_log_n(inner + behind) - _n_log_n(inner)
-    gains[rows, targets] += _n_log_n(inner + ahead + behind + loops[rows]) - apart
-    return gains
-
-
 def _shift(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
     """Add a word to class ``target``: the classes that come ``after`` and ``before`` it, and its pairs with itself."""
     pairs[target] += after

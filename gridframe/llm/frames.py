@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -23,6 +25,7 @@ BROADCAST_IDS = 2_000_000
 # What a row weighs besides its first column, so that a slice of short rows is bounded too.
 _ROW_BYTES = 64
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -55,6 +58,22 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, so a loop of written steps piles up none."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def with_nulls(columns: Columns, *names: str) -> Columns:
+    """``columns`` and further ones that hold only nulls, for a table with several kinds of row."""
+    return {**columns, **dict.fromkeys(names, pa.nulls(len(next(iter(columns.values())))))}
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     target = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_pydict(columns, target)
@@ -105,6 +124,24 @@ def map_groups(frame: DataFrame, key: str, kernel: Kernel, schema: str) -> DataF
     return frame.groupBy(key).applyInArrow(apply, schema)
 
 
+def map_ordered_groups(frame: DataFrame, key: str, phase: str, kernel: Kernel, schema: str) -> DataFrame:
+    """Like :func:`map_groups`, but a group streams by in the order of ``phase``, and no batch holds two phases."""
+    _bound_batches(frame.sparkSession)
+    as_batch = _batch_maker(schema)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.union1d(*(run_offsets(batch[name].to_numpy(zero_copy_only=False)) for name in (key, phase)))
+            yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(runs(batches), lambda run: run[key][0].as_py()):
+            yield from map(as_batch, kernel(group))
+        pa.default_memory_pool().release_unused()
+
+    return frame.repartition(key).sortWithinPartitions(key, phase).mapInArrow(apply, schema)
+
+
 def ids_of(staged: DataFrame) -> DataFrame:
     """The ``doc_id`` of a staged frame as a join side: broadcast up to ``BROADCAST_IDS`` rows, else shuffled."""
     ids = staged.select("doc_id")

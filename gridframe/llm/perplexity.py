@@ -3,42 +3,34 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words of a text, lower-cased from A to Z, and then an end token, whose class also starts a text.
-Exchange clustering forms the classes from the most frequent words, and one more exchange step gives every other word
-its best class. An unseen word counts as one more word with count 0, which the classes share by their numbers of words.
+Exchange clustering moves every word between the classes until the likelihood settles. An unseen word counts as one
+more word with count 0, which the classes share by their numbers of words.
 Emissions are smoothed by adding one, and transitions by the Witten-Bell method, so the probabilities after any word
 add up to one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextvars import copy_context
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import from_lists, offsets_of, places_in, segment_sums, tally, to_lists, unpacked
-from gridframe.llm.exchange import (
-    CONTACT_COUNTS,
-    FIXED,
-    NEIGHBOUR_COUNTS,
-    WORDS_PER_BUCKET,
-    count_contacts,
-    count_neighbours,
-    exchange,
-    place_words,
-)
-from gridframe.llm.frames import Columns, map_slices
-from gridframe.llm.words import Words
-from gridframe.operators.joins import shuffle_width
-from gridframe.session import release, scratch_scope, stage
+from gridframe.llm.arrays import from_lists, offsets_of, places_in, segment_sums, to_lists, unpacked
+from gridframe.llm.exchange import FIXED, NEIGHBOUR_COUNTS, count_neighbours, exchange
+from gridframe.llm.frames import Columns, freeing_shuffles, map_slices
+from gridframe.llm.settling import settle
+from gridframe.llm.word_blocks import PARCELS, Block, NumberedCorpus, number_words, reclassified, word_hashes
+from gridframe.session import scratch_scope, stage
 
 HEAD_WORDS = 1 << 18
 SEED_WORDS = 8192
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -47,7 +39,7 @@ class ClassModel:
 
     The most frequent words are also held as ``head``, ``head_counts`` and ``classes``. ``log_steps[a, b]`` is the log10
     probability of class b after class a, less that of the denominator of b's emissions. Its last two classes stand
-    for the words without a learned class and for the end.
+    for unseen words and for the end. ``likelihoods`` shows how the clustering settled, in nats a token plus a constant.
     """
 
     vocabulary: DataFrame
@@ -58,40 +50,37 @@ class ClassModel:
     texts: int
     tokens: int
     distinct_tokens: int
+    likelihoods: list[float]
 
 
 def fit_class_model(
-    documents: DataFrame, word_classes: int = 32, clustered_words: int | None = None, passes: int = 8
+    documents: DataFrame, word_classes: int = 32, tolerance: float = 0.01, passes: int = 8
 ) -> ClassModel:
     """Count every token and pair of tokens of every ``text``, a null one being empty, and cluster all words.
 
-    If ``clustered_words`` is given, only so many are clustered, and rarer ones share a class with the unseen words.
+    The exchange goes on over all words until a turn for each lowers the training perplexity by at most the share
+    ``tolerance``. It starts from classes that the ``SEED_WORDS`` most frequent words form in some cheap ``passes``.
     Equally frequent words are ranked by their hashes, and of equally good classes the lowest wins, so the order of
-    the rows does not matter. Repeated rows count each time. No rows give a model that knows no token.
+    the rows does not matter. Repeated rows count each time, texts of any length count whole, and other columns are
+    ignored. No rows give a model that knows no token.
     """
-    texts, size = documents.select("text"), word_classes + FIXED
-    counted = map_slices(texts, partial(map, _count_words), "word bigint, count bigint", _SLICE_BYTES)
-    counted = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    seeds = _most_frequent(counted, SEED_WORDS if clustered_words is None else clustered_words)
-    seeds, pairs = _cluster_seeds(texts, seeds, word_classes, passes)
-    seeded = documents.sparkSession.createDataFrame(seeds)
-    if clustered_words is None:
-        others = _cluster_others(texts, seeds, pairs, counted.count())
-    else:
-        others = counted.join(seeded, "word", "left_anti").withColumn("word_class", F.lit(word_classes))
-    vocabulary = stage(others.unionByName(seeded), "vocabulary")
-    release(counted)
+    if not tolerance >= 0:
+        raise ValueError("The tolerance must not be negative.")
+    size, outside = word_classes + FIXED, copy_context()
+    with scratch_scope(), freeing_shuffles(documents.sparkSession):
+        corpus, counts = number_words(documents)
+        seeds = _most_frequent(counts, SEED_WORDS)["word"].to_numpy()
+        corpus, pairs, likelihoods = settle(_seeded(corpus, seeds, word_classes, passes), size, tolerance)
+        vocabulary = outside.run(stage, counts.join(corpus.word_classes().hint("shuffle_hash"), "word"), "vocabulary")
 
     top = _most_frequent(vocabulary, HEAD_WORDS)
     head = [top[name].to_numpy() for name in ("word", "count", "word_class")]
-    with scratch_scope():
-        pairs = _count_class_pairs(_look_up(texts.withColumn("doc_id", F.expr("0L")), vocabulary, *head, size), size)
     members = np.zeros(size, np.int64)
     for word_class, words in vocabulary.groupBy("word_class").count().collect():
         members[word_class] = words
     ends = int(pairs[:, -1].sum())
-    distinct_tokens = int(members.sum()) + (ends > 0)
-    return ClassModel(vocabulary, *head, _log_steps(pairs, members), ends, int(pairs.sum()), distinct_tokens)
+    totals = ends, int(pairs.sum()), int(members.sum()) + (ends > 0)
+    return ClassModel(vocabulary, *head, _log_steps(pairs, members), *totals, likelihoods)
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -125,34 +114,22 @@ def _most_frequent(words: DataFrame, number: int) -> pa.Table:
     return words.orderBy(F.desc("count"), "word").limit(number).toArrow()
 
 
-def _cluster_seeds(texts: DataFrame, seeds: pa.Table, word_classes: int, passes: int) -> tuple[pa.Table, np.ndarray]:
-    """The seeds with their ``word_class``, and the counts of class pairs while all other words wait in one class."""
+def _seeded(corpus: NumberedCorpus, seeds: np.ndarray, word_classes: int, passes: int) -> NumberedCorpus:
+    """The corpus with first classes for the ``seeds``, which come by falling count. All other words wait in one."""
     # In the order of their hashes, frequent and rare words spread evenly over the shards.
-    ranks = np.argsort(seeds["word"].to_numpy())
-    words = seeds["word"].to_numpy()[ranks]
+    ranks = np.argsort(seeds)
+    words = seeds[ranks]
 
-    def count_pairs(batch: pa.RecordBatch) -> Columns:
-        hashes, offsets = _word_hashes(batch)
-        places = places_in(words, hashes).astype(np.int64)
-        symbols = np.where(places < 0, len(words), places)
-        return count_neighbours(*_pairs(symbols, offsets, len(words) + 1), len(words) + FIXED)
+    def count_pairs(block: Block) -> Iterator[Columns]:
+        places = places_in(words, block.words).astype(np.int64)
+        symbols = np.append(np.where(places < 0, len(words), places), len(words) + 1)[block.tokens]
+        counted = count_neighbours(np.roll(symbols, 1), symbols, len(words) + FIXED)
+        yield {**counted, "block": np.full(len(counted["shard"]), block.number)}
 
-    partial_counts = map_slices(texts, partial(map, count_pairs), NEIGHBOUR_COUNTS, _SLICE_BYTES)
-    classes, pairs = exchange(partial_counts, np.append(ranks % word_classes, word_classes + np.arange(FIXED)), passes)
-    return seeds.take(ranks).append_column("word_class", pa.array(classes[:-FIXED], pa.int32())), pairs
-
-
-def _cluster_others(texts: DataFrame, seeds: pa.Table, pairs: np.ndarray, distinct_words: int) -> DataFrame:
-    """The vocabulary rows of all words but the seeds, each placed by the classes next to all its occurrences."""
-    size, buckets = len(pairs), max(-(-distinct_words // WORDS_PER_BUCKET), shuffle_width(texts))
-    words, classes = seeds["word"].to_numpy(), np.append(seeds["word_class"].to_numpy(), size - FIXED)
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        hashes, offsets = _word_hashes(batch)
-        token_classes = np.insert(classes[places_in(words, hashes)], offsets, size - 1)
-        return count_contacts(np.insert(hashes, offsets, 0), token_classes, size, buckets)
-
-    return place_words(map_slices(texts, partial(map, count), CONTACT_COUNTS, _SLICE_BYTES), pairs)
+    partial_counts = corpus.map_blocks(count_pairs, f"{NEIGHBOUR_COUNTS}, block bigint")
+    classes = exchange(partial_counts, np.append(ranks % word_classes, word_classes + np.arange(FIXED)), passes)
+    classify = partial(reclassified, words, classes[:-FIXED], others=word_classes)
+    return replace(corpus, parcels=stage(map_slices(corpus.parcels, partial(map, classify), PARCELS), "parcels"))
 
 
 def _look_up(
@@ -167,7 +144,7 @@ def _look_up(
     classes = np.append(classes, size - FIXED).astype(np.min_scalar_type(size))
 
     def look_up_head(batch: pa.RecordBatch) -> Columns:
-        hashes, offsets = _word_hashes(batch)
+        hashes, offsets = word_hashes(batch["text"])
         places = places_in(head, hashes)
         found, tail, tail_sizes = classes[places], np.flatnonzero(places < 0), segment_sums(places < 0, offsets)
         return {
@@ -208,24 +185,6 @@ def _token_classes(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.nda
     return _pairs(classes, offsets, size - 1)
 
 
-def _count_class_pairs(rows: DataFrame, size: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> Columns:
-        left, right = _token_classes(batch, size)
-        return {"cell": np.arange(size * size), "count": np.bincount(left * size + right, minlength=size * size)}
-
-    totals = map_slices(rows, partial(map, count), "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size * size).reshape(size, size)
-
-
-def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(pc.ascii_lower(batch["text"]))
-    return words.hashes.view(np.int64), words.offsets
-
-
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    return dict(zip(("word", "count"), tally(_word_hashes(batch)[0])))
-
-
 def _pairs(symbols: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbol before each token and the token's own."""
     return np.insert(symbols, offsets[:-1], end), np.insert(symbols, offsets[1:], end)
@@ -234,7 +193,7 @@ def _pairs(symbols: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarr
 def _log_steps(pairs: np.ndarray, members: np.ndarray) -> np.ndarray:
     """``ClassModel.log_steps`` from the counts of class pairs and the number of words in each class."""
     unclustered, end = np.eye(len(pairs))[-FIXED:]
-    unseen = unclustered if members[-FIXED] or not members.any() else members / members.sum()
+    unseen = members / members.sum() if members.any() else unclustered
     members = members + unseen + end
     steps = _transitions(pairs, members > 0) / np.maximum(pairs.sum(axis=0) + members, 1)
     steps[:, -FIXED] = steps @ unseen

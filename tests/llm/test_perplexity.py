@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridframe.llm import exchange, jobs, perplexity
+from gridframe.llm import exchange, jobs, perplexity, settling, word_blocks
 from gridframe.llm.perplexity import fit_class_model, score_texts
 from gridframe.llm.words import Words
 from tests.comparison import assert_same_rows
@@ -36,13 +36,13 @@ def test_the_job_matches_the_unigram_statement_and_beats_it(spark, medium_dir, m
 def test_exchange_finds_word_classes_and_probabilities_add_up(spark):
     chance = random.Random(7)
     texts = [sentence(chance) for _ in range(400)] + ["rare words", None]
-    model = fit_class_model(documents(spark, texts), word_classes=3, clustered_words=10)
+    model = fit_class_model(documents(spark, texts), word_classes=3)
     class_of = dict(zip(model.head, model.classes[:10]))
     groups = {frozenset(class_of[word] for word in Words(pa.array(kind)).hashes.view(np.int64)) for kind in KINDS}
     assert groups == {frozenset([number]) for number in range(3)}
 
     # Every known word, one unknown word and the end.
-    classes = [*model.classes[:10], 3, 3, 3, 4]
+    classes = [*model.classes, 3, 4]
     weights = np.append(model.head_counts, [0, model.texts]) + 1
     assert (10 ** model.log_steps[:, classes] * weights).sum(axis=1) == pytest.approx(1)
 
@@ -100,18 +100,45 @@ def test_scores_follow_the_final_classes_of_all_words(spark, monkeypatch):
     assert model.log_steps == pytest.approx(perplexity._log_steps(pairs, np.bincount(classes, minlength=5)))
 
 
-def test_each_waiting_word_gets_its_most_likely_class():
-    tokens = np.concatenate([[0], np.random.default_rng(5).integers(1, 30, 900), [0]])
-    classes = np.array([5, *range(4), *range(4), *[4] * 21])
-
-    def pairs_with(word, target):
-        path = np.where(tokens == word, target, classes[tokens])
-        return np.bincount(path[:-1] * 6 + path[1:], minlength=36).reshape(6, 6)
-
-    parcels = pa.record_batch(exchange.count_contacts(tokens, classes[tokens], 6, 1))
-    (placed,) = exchange._place(2 * pairs_with(0, 5), [parcels, parcels])
-    likelihoods = {word: [exchange.log_likelihood(pairs_with(word, to)) for to in range(4)] for word in range(9, 30)}
-    assert dict(zip(placed["word"], placed["word_class"])) == {word: np.argmax(of) for word, of in likelihoods.items()}
+def likelihood_of(path, size):
+    pairs = np.bincount(np.roll(path, 1) * size + path, minlength=size * size)
+    return exchange.log_likelihood(pairs.reshape(size, size))
+
+
+@pytest.mark.parametrize(("steps", "rare_classes"), [([0], [4] * 21), ([1, 2], [0, 1, 2] * 7)])
+def test_each_word_gets_its_most_likely_class_in_its_turn(steps, rare_classes):
+    tokens = np.append(np.random.default_rng(5).integers(0, 29, 900), 29).astype(np.uint32)
+    classes, moves = np.array([*range(4), *range(4), *rare_classes, 5]), {}
+    parcel = {"words": np.arange(29).tobytes(), "classes": classes[:-1].astype(np.uint16).tobytes(), "bucket": 0}
+    rows = [parcel | {"tokens": None, "block": 0}, {"tokens": tokens.tobytes(), "block": 0}]
+    for step in steps:
+        contacts, totals = settling.count_contacts(6, step, word_blocks.Block([pa.RecordBatch.from_pylist(rows)]))
+        moves.update(zip(*settling.best_moves(2 * totals["pairs"][0].reshape(6, 6), [pa.record_batch(contacts)] * 2)))
+
+    def best_class(word):
+        return np.argmax([likelihood_of(np.where(tokens == word, to, classes[tokens]), 6) for to in range(4)])
+
+    due = range(8 if steps == [0] else 0, 29)
+    assert moves == {word: best_class(word) for word in due if best_class(word) != classes[word]}
+
+
+def test_the_exchange_goes_on_until_no_word_can_do_better_however_the_corpus_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "SEED_WORDS", 3)
+    chance = random.Random(8)
+    texts = [sentence(chance) for _ in range(200)]
+    model = fit_class_model(documents(spark, texts).coalesce(1), word_classes=3, tolerance=0, passes=0)
+    assert model.likelihoods[-1] == model.likelihoods[-3] == max(model.likelihoods)
+    words = Words(pa.array(texts))
+    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], 0)
+    class_of = {0: 4} | dict(zip(model.head, model.classes))
+    path = np.array([class_of[token] for token in tokens])
+    assert likelihood_of(path, 5) / len(path) == pytest.approx(model.likelihoods[-1])
+    rivals = (np.where(tokens == word, target, path) for word in model.head for target in range(3))
+    assert max(likelihood_of(rival, 5) for rival in rivals) == likelihood_of(path, 5)
+
+    monkeypatch.setattr(word_blocks, "BUCKET_BYTES", 500)
+    scattered = fit_class_model(documents(spark, texts).repartition(7), word_classes=3, tolerance=0, passes=0)
+    assert rows_of(scattered.vocabulary) == rows_of(model.vocabulary)
 
 
 def test_ties_do_not_depend_on_the_order_of_the_rows(spark):
