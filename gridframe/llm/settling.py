@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import packed, places_in, run_offsets, summed_by_key, tally, unpacked
+from gridframe.llm.arrays import offsets_of, packed, places_in, run_offsets, summed_by_key, tally, unpacked
 from gridframe.llm.exchange import FIXED, log_likelihood
 from gridframe.llm.frames import Columns, map_ordered_groups, with_nulls
 from gridframe.llm.word_blocks import CLASS_TYPE, PARCELS, Block, NumberedCorpus, reclassified
@@ -28,7 +28,7 @@ from gridframe.session import release, stage
 
 # A word stays unless a move gains more than rounding could.
 MIN_GAIN = 1e-6
-_WORDS_AT_ONCE = 8192
+_WORDS_AT_ONCE = 4096
 _CONTACTS = "words binary, classes binary, sizes binary, cells binary, counts binary, bucket bigint"
 
 
@@ -115,46 +115,72 @@ def best_moves(pairs: np.ndarray, contacts: Iterable[pa.RecordBatch]) -> tuple[n
     for first in range(0, len(words), _WORDS_AT_ONCE):
         own = classes[first : first + _WORDS_AT_ONCE]
         part = slice(*np.searchsorted(cells, [first * width, (first + len(own)) * width]))
-        totals = np.bincount(cells[part] - first * width, counts[part], len(own) * width).reshape(-1, width)
-        gains = move_gains(pairs, own, totals[:, :size], totals[:, size:-1], totals[:, -1])
+        gains = move_gains(pairs, own, cells[part] - first * width, counts[part])
         gains[np.arange(len(own)), own] += MIN_GAIN
-        targets[first : first + len(own)] = np.where(is_open, gains, -np.inf).argmax(axis=1)
+        gains[:, ~is_open] = -np.inf
+        targets[first : first + len(own)] = gains.argmax(axis=1)
     moved = np.flatnonzero(targets != classes)
     moved = moved[np.argsort(words[moved])]
     return words[moved], targets[moved]
 
 
-def move_gains(
-    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
-) -> np.ndarray:
-    """By word and class: what the log likelihood gains if that word alone, taken out of its ``own`` class, joins it."""
+def move_gains(pairs: np.ndarray, own: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By word and class: what the log likelihood gains if that word alone, taken out of its ``own`` class, joins it.
 
-    def rises(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
-        amounts, places = np.unique(added, return_inverse=True)
-        return _rise(cells, amounts[:, None])[places]
+    ``counts`` are the rising ``cells`` of a table with a row per word: classes after, classes before, and itself.
+    """
+    size, words = len(pairs), np.arange(len(own))
+    table = np.zeros((len(own), 2 * size + 1), np.int64)
+    table.ravel()[cells] = counts
+    after, before, loops = table[:, :size], table[:, size:-1], table[:, -1]
+    rows = cells // table.shape[1]
+    kinds = cells - rows * table.shape[1]
+    rows, kinds, counts = (part[kinds < 2 * size] for part in (rows, kinds, counts))
+    is_after = kinds < size
+    neighbours, homes = np.where(is_after, kinds, kinds - size), own[rows]
+    occurrences = np.bincount(rows, counts * is_after, len(own)).astype(np.int64) + loops
+    # For each kind of contact and each class, the count that grows when the word joins that class.
+    grown, sizes, diagonal = np.vstack([pairs.T, pairs]), pairs.sum(axis=1), pairs.diagonal()
+
+    amounts, places = _numbered(occurrences)
+    gains = (-2 * _rise(sizes, amounts[:, None])).take(places, axis=0)
+    contacts, places = _numbered(counts * len(grown) + kinds)
+    rises = _rise(grown[contacts % len(grown)], contacts[:, None] // len(grown))
+    gains += _summed_rows(rises, places, np.bincount(rows, minlength=len(own)))
+
+    # The cell between a class and the word's own has lost the word's pairs in the opposite direction.
+    opposite = homes + size * is_after
+    at = np.flatnonzero(table[rows, opposite])
+    cell, added = grown[opposite[at], neighbours[at]], table[rows[at], opposite[at]]
+    np.add.at(gains, (rows[at], neighbours[at]), _rise(cell - counts[at], added) - _rise(cell, added))
+    # Both directions and the pairs with itself fall into one cell of the class that the word joins.
+    at = np.flatnonzero(is_after & (before[rows, neighbours] > 0))
+    cell, added = diagonal[neighbours[at]], before[rows[at], neighbours[at]]
+    gains[rows[at], neighbours[at]] += _rise(cell + counts[at], added) - _rise(cell, added)
+    at = np.flatnonzero(loops)
+    gains[at] += _rise(diagonal + after[at] + before[at], loops[at, None])
 
-    words, sizes, counts = np.arange(len(own)), pairs.sum(axis=1), after.sum(axis=1) + loops
     inner = after[words, own] + before[words, own] + loops
-    staying = _rise(pairs[own, own] - inner, inner) - 2 * _rise(sizes[own] - counts, counts)
-    gains = -2 * rises(sizes, counts)
-    for cells, near, opposite in ((pairs, after, before), (pairs.T, before, after)):
-        for neighbour, touches in enumerate(np.ascontiguousarray((near > 0).T)):
-            rows = np.flatnonzero(touches)
-            added = near[rows, neighbour]
-            gains[rows] += rises(cells[:, neighbour], added)
-            staying[rows] += _rise(cells[own[rows], neighbour] - added, added) * (own[rows] != neighbour)
-        # The cell between a class and the word's own has lost the word's pairs in the opposite direction.
-        rows = np.flatnonzero(near[words, own])
-        cell, added = cells.T[own[rows]], near[rows, own[rows], None]
-        gains[rows] += _rise(cell - opposite[rows], added) - _rise(cell, added)
-    # Both directions and the pairs with itself fall into one cell of the class that the word joins.
-    rows, targets = np.nonzero((after > 0) & (before > 0) | (loops > 0)[:, None])
-    cell, ahead, behind = pairs[targets, targets], after[rows, targets], before[rows, targets]
-    gains[rows, targets] += _rise(cell, ahead + behind + loops[rows]) - _rise(cell, ahead) - _rise(cell, behind)
-    gains[words, own] = staying
+    outer = np.bincount(rows, _rise(grown[kinds, homes] - counts, counts) * (neighbours != homes), len(own))
+    gains[words, own] = outer + _rise(diagonal[own] - inner, inner) - 2 * _rise(sizes[own] - occurrences, occurrences)
     return gains
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the place of each value among them. Rare words share the same few small counts."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _summed_rows(table: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For segments of ``places`` of these ``sizes``, the sum of those rows: all first rows, then all second ones."""
+    order = np.argsort(-sizes)
+    sums, starts = np.zeros((len(sizes), table.shape[1])), offsets_of(sizes)[order]
+    for depth, longer in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
+        sums[:longer] += table.take(places[starts[:longer] + depth], axis=0)
+    return sums.take(np.argsort(order), axis=0)
+
+
 def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     """How much n log n grows, in a form that stays precise when little is added to a huge count."""
     return added * np.log(np.maximum(counts + added, 1)) + counts * np.log1p(added / np.maximum(counts, 1))
