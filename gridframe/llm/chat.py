@@ -3,6 +3,9 @@
 A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. In a text, one backslash is put into every ``<|`` and
 into every such pair that holds backslashes already. No text can then spell a control string, all other text stays
 as it is, and the change can be undone. Roles are percent-encoded.
+
+Paths, ranks and the positions of the mask are found on ids and lengths alone. The texts are then joined to the chosen
+paths once, and put together in one aggregate.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.session import stage, stage_counting
+from gridframe.llm.frames import freeing_shuffles
+from gridframe.session import stage, stage_counting, staging
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Decoding drops one leading byte order mark, so one is supplied and a text keeps its own.
@@ -34,9 +38,16 @@ def linear_threads(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row replies to the one before.
 
     Every row stays. Rows without a turn come last, and ties go by role and then by text. No rows give none.
+    Turns are numbered without their texts, which are sorted only within a tie.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = turns.withColumn("message_id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    rows = turns.selectExpr("struct(conv_id, turn) AS slot", "conv_id", "role", "text")
+    last = F.sum("count").over(Window.partitionBy("slot.conv_id").orderBy(F.asc_nulls_last("slot.turn")))
+    slots, ties = stage_counting(rows.groupBy("slot").count().withColumn("last", last), "slots", "count > 1")
+    numbered = rows.join(slots.where("count = 1"), "slot").withColumn("message_id", F.col("last"))
+    if ties:
+        within = F.row_number().over(Window.partitionBy("slot").orderBy(*map(F.asc_nulls_last, ("role", "text"))))
+        tied = rows.join(slots.where("count > 1"), "slot")
+        numbered = numbered.union(tied.withColumn("message_id", F.col("last") - F.col("count") + within))
     return numbered.selectExpr(
         "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
@@ -53,13 +64,27 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     parent is null or absent is a root. Messages without an id, or whose ancestors run in a circle, are on no path.
     Of rows that share an id, the one with the highest score counts. Only a chosen path is ever held in one row.
     """
-    fields = "nanvl(nvl(double(score), 0D), 0D) AS score, parent_id, nvl(role, '') AS role, nvl(text, '') AS text"
-    named = messages.where("message_id IS NOT NULL")
-    nodes = named.groupBy(F.expr("named_struct('tree_id', tree_id, 'id', message_id) AS node"))
-    nodes = stage(nodes.agg(F.expr(f"max(struct({fields})) AS best")).select("node", "best.*"), "messages")
-    jumps = _jump_tables(nodes)
-    turns = _paths(_best_leaves(jumps, branches), jumps).join(nodes.select("node", "role", "text"), "node")
-    return _render(turns, trained_role)
+    role, body = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
+    written = messages.where("message_id IS NOT NULL").select(
+        F.expr("named_struct('tree_id', tree_id, 'id', message_id) AS node"),
+        F.expr("xxhash64(nvl(role, ''), nvl(text, '')) AS version"),
+        F.expr("nanvl(nvl(double(score), 0D), 0D) AS score"),
+        "parent_id",
+        F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"), body, F.lit(TURN_END)).alias("turn"),
+        F.when(role == trained_role, F.length(body)).alias("masked"),
+    )
+    with freeing_shuffles(messages.sparkSession):
+        layout = _layout(written.withColumn("length", F.length("turn")).drop("turn"), branches)
+    # Sets, because copies of a message all meet its place on the path.
+    conversations = (
+        layout.join(written.select("node", "version", "turn"), ["node", "version"])
+        .groupBy("leaf", "rank", "score")
+        .agg(
+            F.expr("array_join(sort_array(collect_set(struct(end, turn))).turn, '') AS text"),
+            F.expr("sort_array(collect_set(span)) AS loss_spans"),
+        )
+    )
+    return conversations.selectExpr("leaf.tree_id", "leaf.id AS leaf_id", "rank", "score", "text", "loss_spans")
 
 
 def read_turns(text: Column) -> Column:
@@ -124,17 +149,13 @@ def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return paths
 
 
-def _render(turns: DataFrame, trained_role: str) -> DataFrame:
-    head, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), escape(F.col("text"))
-    turns = turns.withColumns({"turn": F.concat(head, body, F.lit(TURN_END)), "length": F.length(body)})
-    end = F.sum(F.length("turn")).over(Window.partitionBy("leaf").orderBy(F.desc("height")))
-    span = F.struct((F.col("end") - len(TURN_END) - F.col("length")).cast("int").alias("start"), "length")
-    conversations = (
-        turns.withColumn("end", end)
-        .groupBy("leaf", "rank", "score")
-        .agg(
-            F.expr("array_join(sort_array(collect_list(struct(end, turn))).turn, '') AS text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
-        )
-    )
-    return conversations.selectExpr("leaf.tree_id", "leaf.id AS leaf_id", "rank", "score", "text", "loss_spans")
+@staging
+def _layout(messages: DataFrame, branches: int) -> DataFrame:
+    """Each ``node`` of each chosen path: the ``version`` that counts, where its turn will ``end``, and its ``span``."""
+    best = F.max(F.struct("score", "parent_id", "version", "length", "masked")).alias("best")
+    nodes = stage(messages.groupBy("node").agg(best).select("node", "best.*"), "messages")
+    jumps = _jump_tables(nodes)
+    turns = _paths(_best_leaves(jumps, branches), jumps).join(nodes.drop("score", "parent_id"), "node")
+    end = F.sum("length").over(Window.partitionBy("leaf").orderBy(F.desc("height")))
+    span = f"IF(masked IS NULL, NULL, struct(int(end - {len(TURN_END)} - masked) AS start, masked AS length)) AS span"
+    return turns.withColumn("end", end).selectExpr("node", "version", "leaf", "rank", "score", "end", span)
