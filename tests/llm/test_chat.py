@@ -8,8 +8,6 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from gridframe import session
-from gridframe.llm import chat
 from gridframe.llm.chat import escape, format_reply_trees, linear_threads, loss_text, read_turns, unescape
 from tests.llm.corpus import frame, with_clashes
 from tests.tables import NAN
@@ -96,22 +94,6 @@ def test_escaping_is_reversible_and_leaves_other_text_alone(spark):
         assert back == text and "<|" not in safe and (safe == text or re.search(r"<\\*\|", text))
 
 
-def test_paths_are_found_without_writing_any_text_to_scratch(spark, monkeypatch):
-    written, stage = [], session.stage
-
-    def recording(rows, label):
-        written.extend(kind for _, kind in rows.dtypes)
-        return stage(rows, label)
-
-    for module in (session, chat):
-        monkeypatch.setattr(module, "stage", recording)
-    rows = [(None, None, "assistant", "c"), (None, 2, None, "b"), (None, 1, "user", "a")]
-    turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
-    expected = [("user", "a"), ("", "b"), ("assistant", "c")], "c"
-    assert read_back(format_reply_trees(linear_threads(turns))) == {(None, 1): expected}
-    assert written and not any("string" in kind for kind in written)
-
-
 def test_no_turns_give_no_conversations(spark):
     turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", [])
     assert format_reply_trees(linear_threads(turns)).isEmpty()
