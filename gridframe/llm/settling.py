@@ -19,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.arrays import offsets_of, packed, places_in, run_offsets, summed_by_key, tally, unpacked
+from gridframe.llm.arrays import from_lists, offsets_of, packed, places_in, run_offsets, summed_by_key, tally, unpacked
 from gridframe.llm.exchange import FIXED, log_likelihood
-from gridframe.llm.frames import Columns, map_ordered_groups, with_nulls
+from gridframe.llm.frames import Columns, map_ordered_groups, map_slices, with_nulls
 from gridframe.llm.word_blocks import CLASS_TYPE, PARCELS, Block, NumberedCorpus, reclassified
 from gridframe.llm.words import mix
+from gridframe.operators.joins import shuffle_width
 from gridframe.session import release, stage
 
 # A word stays unless a move gains more than rounding could.
 MIN_GAIN = 1e-6
 _WORDS_AT_ONCE = 4096
+# The class pairs are one small cell per block, so one task adds up those of many.
+_PARTITIONS_PER_SUM = 32
 _CONTACTS = "words binary, classes binary, sizes binary, cells binary, counts binary, bucket bigint"
 
 
@@ -187,7 +190,12 @@ def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 
 def _class_pairs(contacts: DataFrame, size: int) -> np.ndarray:
-    totals = contacts.select(F.posexplode("pairs").alias("cell", "count")).groupBy("cell").sum("count").toArrow()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (from_lists(batch["pairs"])[0].reshape(-1, size * size).sum(axis=0) for batch in batches)
+        yield {"cell": np.arange(size * size), "count": sum(parts, np.zeros(size * size, np.int64))}
+
+    blocks = contacts.select("pairs").dropna().coalesce(shuffle_width(contacts) // _PARTITIONS_PER_SUM + 1)
+    totals = map_slices(blocks, add_up, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size * size).reshape(size, size)
 
 

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from gridframe.llm.arrays import offsets_of, packed, packed_offsets, run_offsets, summed_by_key, unpacked
 from gridframe.llm.frames import Columns, map_groups, map_slices, text_bytes, with_nulls
 from gridframe.llm.words import Words
+from gridframe.operators.joins import shuffle_width
 from gridframe.session import stage
 
 BLOCK_TOKENS = 1 << 21
-# There is one bucket for every so many bytes of text.
+# There is one bucket for every so many bytes of text, and at least one per shuffle partition.
 BUCKET_BYTES = 16 << 20
 CLASS_TYPE = np.uint16
 PARCELS = "words binary, classes binary, block bigint, bucket bigint"
@@ -77,7 +78,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def number_words(documents: DataFrame) -> tuple[NumberedCorpus, DataFrame]:
     """The corpus of every ``text``, with all words in class 0, and the ``count`` of each ``word``."""
-    cut = partial(_block_rows, text_bytes(documents) // BUCKET_BYTES + 1)
+    cut = partial(_block_rows, max(text_bytes(documents) // BUCKET_BYTES, shuffle_width(documents)))
     rows = stage(map_slices(documents.select("text"), cut, f"{PARCELS}, counts binary, tokens binary"), "word-blocks")
     texts, parcels = rows.where("bucket IS NULL").select("tokens", "block"), rows.where("bucket IS NOT NULL")
 

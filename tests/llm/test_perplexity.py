@@ -136,7 +136,7 @@ def test_the_exchange_goes_on_until_no_word_can_do_better_however_the_corpus_is_
     rivals = (np.where(tokens == word, target, path) for word in model.head for target in range(3))
     assert max(likelihood_of(rival, 5) for rival in rivals) == likelihood_of(path, 5)
 
-    monkeypatch.setattr(word_blocks, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(word_blocks, "BUCKET_BYTES", 150)
     scattered = fit_class_model(documents(spark, texts).repartition(7), word_classes=3, tolerance=0, passes=0)
     assert rows_of(scattered.vocabulary) == rows_of(model.vocabulary)
 
