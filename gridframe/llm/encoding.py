@@ -4,7 +4,9 @@ A giant text is cut into chunks anywhere, even inside a word. Each chunk yields
 from every state at its first cut to every state at its last (see :mod:`pieces`). The max-plus product of such
 matrices is associative, so a tree of products finds the best path's state at every cut without looking at the
 text. Each chunk is then backtraced on its own. For a BPE model the ids are those that it gives for the whole text.
-For a unigram model they are a best path; of several with the same score it may be another than the model picks.
+For a unigram model they are the best path, and ties go by the model's own rule wherever the cuts fall: the longest
+last piece wins, then the longest before it. The model sums scores in single precision, so where those sums are not
+exact its rounding may prefer another of the tied paths.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.frames import Columns, map_groups, map_slices, row_function, with_fields
-from gridframe.llm.pieces import PieceModel
+from gridframe.llm.pieces import PieceModel, Reached, Span
 from gridframe.operators.joins import spread
 from gridframe.session import stage
 
@@ -70,16 +74,42 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return row_function(lambda lists: {"text": model.decode(lists)}, "text string")(ids)["text"]
 
 
-def best_states(matrices: list[np.ndarray]) -> list[int]:
-    """The best path's state before each matrix and after the last, by multiplying neighbours level by level."""
-    if len(matrices) == 1:
-        return [int(state) for state in np.unravel_index(matrices[0].argmax(), matrices[0].shape)]
-    pairs = list(zip(matrices[0::2], matrices[1::2]))
-    outer = best_states([(left[:, :, None] + right).max(axis=1) for left, right in pairs] + matrices[2 * len(pairs) :])
-    states = []
-    for (left, right), entry, leave in zip(pairs, outer, outer[1:]):
-        states += [entry, int((left[entry] + right[:, leave]).argmax())]
-    return states + outer[len(pairs) :]
+class Transfer(NamedTuple):
+    """The ``scores`` of the best paths from each entry (row) to each exit (column).
+
+    ``ranks`` orders the paths of each column: of two that tie, the one with the lower rank is taken.
+    """
+
+    scores: np.ndarray
+    ranks: np.ndarray
+
+    def then(self, later: Transfer) -> tuple[Transfer, np.ndarray]:
+        """The max-plus product, and the state in between for each entry and exit. The later part decides ties first."""
+        sums = self.scores[:, :, None] + later.scores
+        scores = sums.max(axis=1)
+        between = np.where(sums == scores[:, None], later.ranks, len(later.ranks)).argmin(axis=1)
+        ranks = np.take_along_axis(self.ranks, between, axis=1), np.take_along_axis(later.ranks, between, axis=0)
+        return Transfer(scores, np.lexsort(ranks, axis=0).argsort(axis=0)), between
+
+
+def best_states(transfers: list[Transfer]) -> list[int]:
+    """The best path's state before each transfer and after the last, by multiplying neighbours level by level."""
+    if len(transfers) == 1:
+        scores, ranks = transfers[0]
+        leave = int(scores.max(axis=0).argmax())
+        return [int(np.lexsort((ranks[:, leave], -scores[:, leave]))[0]), leave]
+    products, betweens = zip(*map(Transfer.then, transfers[0::2], transfers[1::2]))
+    outer, states = best_states([*products, *transfers[2 * len(products) :]]), []
+    for between, entry, leave in zip(betweens, outer, outer[1:]):
+        states += [entry, int(between[entry, leave])]
+    return states + outer[len(products) :]
+
+
+def _backwards(reached: Reached, last: Span | None) -> Iterator[Span]:
+    """The pieces of the best path to ``last``, from that one back to the entry; none if it was not reached."""
+    while last in reached:
+        yield last
+        last = reached[last][1]
 
 
 class _Chunk:
@@ -97,19 +127,23 @@ class _Chunk:
         self.last_cut = last_cut + len(self.rim) - len(text)
         self.entries, self.exits = model.states(self.rim, first_cut), model.states(self.rim, self.last_cut)
 
-    def transfer(self) -> list[list[float]]:
-        """The best score from each entry to each exit, up to a constant for the core."""
-        searches = (self.model.best_paths(self.rim, entry, self.last_cut) for entry in self.entries)
-        return [[reached.get(state, (-np.inf,))[0] for state in self.exits] for reached in searches]
+    def transfer(self) -> dict[str, list]:
+        """The fields of this chunk's :class:`Transfer` as lists. Scores leave out a constant for the core."""
+        scores, starts = [], []
+        for entry in self.entries:
+            reached = self.model.best_paths(self.rim, entry, self.last_cut)
+            scores.append([reached.get(state, (-np.inf,))[0] for state in self.exits])
+            # Big-endian bytes sort as the lists of numbers would, in far less memory.
+            paths = ([start for start, _ in _backwards(reached, state)] for state in self.exits)
+            starts.append([np.array(path, ">u4").tobytes() for path in paths])
+        return {"scores": scores, "ranks": np.array(starts, object).argsort(axis=0).argsort(axis=0).tolist()}
 
     def backtrace(self, core_ids: pa.Array, entry: int, leave: int) -> np.ndarray:
         """The ids after the entry piece, up to and including the exit piece."""
-        reached = self.model.best_paths(self.rim, self.entries[entry], self.last_cut)
-        parts, span = [], self.exits[leave]
-        while (previous := reached[span][1]) is not None:
+        reached, parts = self.model.best_paths(self.rim, self.entries[entry], self.last_cut), []
+        for span, previous in pairwise(_backwards(reached, self.exits[leave])):
             pieces = self.rim[slice(*previous)], self.rim[slice(*span)]
             parts.append(core_ids if span[0] == self.seam else self.model.piece_ids(*pieces))
-            span = previous
         return np.concatenate([[], *reversed(parts)]).astype(np.int32)
 
 
@@ -134,7 +168,7 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         text = pa.Table.from_batches(batches).sort_by("place").combine_chunks().to_batches()[0]
-        states = best_states([np.array(matrix.as_py()) for matrix in text["matrix"]])
+        states = best_states([Transfer(*map(np.array, matrix.as_py().values())) for matrix in text["matrix"]])
         yield {"digest": text["digest"], "place": text["place"], "route": list(zip(states, states[1:]))}
 
     def backtrace(*columns: pa.Array) -> Columns:
@@ -145,7 +179,8 @@ def _scan(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     schema, stretch = "digest string, place int, text string, first_cut int, last_cut int", ("first_cut", "last_cut")
     chunks = map_slices(giants.select("text", F.sha1("text").alias("digest")), split, schema)
     chunks = stage(spread(chunks, "digest", "place").distinct(), "chunks")
-    matrices = with_fields(chunks, row_function(transfer, "matrix array<array<double>>")("text", *stretch))
+    matrix = "matrix struct<scores: array<array<double>>, ranks: array<array<int>>>"
+    matrices = with_fields(chunks, row_function(transfer, matrix)("text", *stretch))
     routes = map_groups(matrices.drop("text"), "digest", combine, "digest string, place int, route array<int>")
     routed = chunks.join(routes, ["digest", "place"])
     parts = with_fields(routed, row_function(backtrace, "ids array<int>")("text", *stretch, "route"))

@@ -25,8 +25,11 @@ _PIECES, _TRAINER, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE, _USER_DEFINED = 1, 2, 4
 # Appended to a model, this turns off add_dummy_prefix and remove_extra_whitespaces, for encoding parts of a text.
 _LEAVE_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+# How far an unknown character scores below a unigram model's worst piece.
+_UNKNOWN_PENALTY = 10
 
 Span = tuple[int, int]
+Reached = dict[Span, tuple[float, Span | None]]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -67,6 +70,7 @@ class PieceModel:
         self._spellings = pa.array([self._spelling(number, name) for number, name in enumerate(names)], pa.binary())
         self._prefix = " " if self._whole.normalize("a").startswith(SPACE) else ""
         self._joints = {name[place : place + 2] for name in self._ids for place in range(len(name) - 1)}
+        self._unknown_score = min(self._whole.get_score(list(self._ids.values()))) - _UNKNOWN_PENALTY
         self._neighbours: dict[tuple[str, str], bool] = {}
 
     def normalise(self, texts: pa.Array) -> list[str]:
@@ -101,7 +105,7 @@ class PieceModel:
         starts = range(max(cut - self.longest, 0), cut)
         return [(start, end) for start in starts for end in self._ends(text, start) if end >= cut] or [(0, 0)]
 
-    def best_paths(self, text: str, entry: Span, cut: int) -> dict[Span, tuple[float, Span | None]]:
+    def best_paths(self, text: str, entry: Span, cut: int) -> Reached:
         """Viterbi search from ``entry`` up to ``cut``: each piece reached, its path's score, and the piece before."""
         reached, ending_at = {entry: (0.0, None)}, defaultdict(list, {entry[1]: [entry]})
         for start in range(entry[1], cut):
@@ -127,7 +131,7 @@ class PieceModel:
     def _score(self, piece: str) -> float:
         if self._is_bpe:
             return 0.0
-        return self._whole.get_score(self._ids[piece]) if piece in self._ids else -1000.0
+        return self._whole.get_score(self._ids[piece]) if piece in self._ids else self._unknown_score
 
     def _may_follow(self, before: str, piece: str) -> bool:
         if not self._is_bpe:

@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from gridframe.llm import jobs
-from gridframe.llm.encoding import DEFAULT_MODEL, best_states, decode, encode, load_model
+from gridframe.llm.encoding import DEFAULT_MODEL, Transfer, best_states, decode, encode, load_model
 from gridframe.llm.pieces import PieceModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes
 
@@ -32,14 +32,15 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     return b"".join(field(1, entry) for entry in entries) + field(2, b"\x18\x01") + field(3, field(1, b"identity"))
 
 
-def test_the_scan_finds_the_best_path_through_the_matrices():
+@pytest.mark.parametrize("decimals", [15, 0], ids=["distinct", "ties"])
+def test_the_scan_finds_the_best_path_through_the_matrices(decimals):
     chance = np.random.default_rng(0)
     for count in range(1, 8):
         sizes = chance.integers(1, 4, count + 1)
-        matrices = [chance.normal(size=shape) for shape in zip(sizes, sizes[1:])]
-        paths = product(*map(range, sizes))
+        matrices = [chance.normal(size=shape).round(decimals) for shape in zip(sizes, sizes[1:])]
+        paths = sorted(product(*map(range, sizes)), key=lambda path: path[::-1])
         best = max(paths, key=lambda path: sum(matrix[a, b] for matrix, a, b in zip(matrices, path, path[1:])))
-        assert best_states(matrices) == list(best)
+        assert best_states([Transfer(matrix, np.indices(matrix.shape)[0]) for matrix in matrices]) == list(best)
 
 
 @pytest.mark.parametrize("chunk_chars", [16, 61, 32_768])
@@ -69,6 +70,19 @@ def test_a_unigram_model_gets_its_viterbi_path(spark):
         assert sorted(ids) == sorted(expected) and library.decode(ids) == library.decode(expected)
 
 
+@pytest.mark.parametrize("chunk_chars", [3, 11])
+def test_unigram_ties_fall_as_in_the_library_wherever_a_text_is_cut(spark, chunk_chars):
+    chance = random.Random(7)
+    names = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
+    # Whole scores tie all the time and add up without rounding. "d" occurs only inside longer pieces.
+    model_file = unigram_model({name: -chance.randint(2, 4) for name in [*names, "▁", "▁a", "▁bc", "ad", "dbc"]})
+    library = SentencePieceProcessor(model_proto=model_file)
+    texts = ["".join(chance.choices("abcd ?", [9, 9, 9, 1, 1, 1], k=chance.randrange(120))) for _ in range(80)]
+    texts += ["a" * size for size in range(30, 40)]
+    found = by_id(encode(documents(spark, texts), PieceModel(model_file), chunk_chars))
+    assert [found[doc_id]["ids"] for doc_id in range(len(texts))] == library.encode(texts)
+
+
 def test_decoding_follows_the_library_on_ids_that_no_text_gives(spark, library):
     lists = [[1, 415, 2], [0, 415], [229, 415], [28705, 28705, 415], [35, 415], [198, 172]]
     rows = frame(spark, "doc_id bigint, ids array<int>", enumerate([*lists, None, [32_000], [-1], [None], []]))
