@@ -13,7 +13,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridframe.llm.arrays import covered, from_lists, owners_of, places_in, ranges, run_offsets, segment_sums, tally
 from gridframe.llm.frames import Columns, identified, ids_of, map_slices, text_bytes
+from gridframe.llm.routing import find_routes, search_shards
 from gridframe.llm.wand import BlockMaxIndex
 from gridframe.llm.words import Words, sequence_hashes, shingles
 from gridframe.operators.skew import salted_join
@@ -85,20 +86,23 @@ def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings =
     ``items`` has an integer ``item_id``, ``question`` and ``answer``; other columns of either frame are ignored. Null
     texts are empty, and an empty part has overlap 0. Only an item without any word cannot be found. Repeated items
     count once, document rows of any length are searched whole and one by one, and either table may be empty. The index
-    goes to every task, so a benchmark of more than ``SHARD_BYTES`` is split into shards that each take a pass over the
-    documents; the result is the same.
+    of a benchmark of up to ``SHARD_BYTES`` goes to every task. A larger one is split into shards, to which the
+    documents are sent (see :mod:`routing`); the result is the same.
     """
     items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
     items = _with_templates(stage(items.withColumn("key", F.monotonically_increasing_id()), "items"), settings)
     shards = text_bytes(items.selectExpr("concat_ws('', question, answer) AS text")) // SHARD_BYTES + 1
     postings, schema = _postings(items, settings), ", ".join(map(" ".join, _MATCHES.items()))
+    texts = documents.select("text", "doc_id")
+    if shards == 1:
+        search = _Searcher(items.toArrow(), postings.toArrow(), settings)
+        return stage(map_slices(texts, partial(map, search.leaks), schema), "leaks")
 
-    def search_shard(number: int) -> DataFrame:
-        own = F.pmod(F.xxhash64("key"), F.lit(shards)) == number
-        search = _Searcher(items.where(own).toArrow(), postings.where(own).toArrow(), settings)
-        return stage(map_slices(documents.select("text", "doc_id"), partial(map, search.leaks), schema), "leaks")
-
-    return reduce(DataFrame.union, map(search_shard, range(shards)))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    items, postings = (rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))) for rows in (items, postings))
+    scores = postings.withColumn("score", F.col("score") / F.col("bar"))
+    routes = find_routes(_query_terms(texts, items, settings), scores, _Searcher.THRESHOLD)
+    return search_shards(texts, routes, [items, postings], lambda *shard: _Searcher(*shard, settings).leaks, schema)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -189,6 +193,43 @@ def _postings(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return stage(scored.select("key", "unit", "term", "score", "bar").distinct(), "postings")
 
 
+def _in_passages(
+    words: Words, terms: np.ndarray, first: np.ndarray, settings: LeakSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """From numbered terms and their ``first`` words: each passage's first word beside each of its distinct terms."""
+    place = first - words.offsets[np.searchsorted(words.offsets, first, "right") - 1]
+    passage, within = np.divmod(place, PASSAGE_STRIDE)
+    starts, shared = first - within, (passage > 0) & (within < UNIT_TERMS + settings.unit_overlap)
+    cells = np.append(starts, starts[shared] - PASSAGE_STRIDE) << 32 | np.append(terms, terms[shared])
+    return np.divmod(tally(cells)[0], 1 << 32)
+
+
+def _query_terms(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each distinct ``term`` of each ``passage`` of each ``row``, in all widths that the terms of the items have."""
+
+    def list_widths(batch: pa.RecordBatch) -> Columns:
+        return {"width": np.unique(np.minimum(_plain_words(batch["text"]).counts, settings.term_words))}
+
+    parts = items.selectExpr("explode(array(question, answer)) AS text")
+    used = map_slices(parts, partial(map, list_widths), "width bigint").where("width > 0").distinct()
+    widths = {settings.term_words, *(row.width for row in used.collect())}
+
+    def list_terms(batch: pa.RecordBatch) -> Columns:
+        words = _plain_words(batch["text"])
+        hashes, first, _ = map(np.concatenate, zip(*map(words.windows, widths)))
+        distinct, numbers = np.unique_inverse(hashes.view(np.int64))
+        starts, numbers = _in_passages(words, numbers, first, settings)
+        rows = np.searchsorted(words.offsets, starts, "right") - 1
+        return {
+            "row": batch["row"].take(rows),
+            "bytes": np.diff(words.text_offsets)[rows],
+            "passage": starts - words.offsets[rows],
+            "term": distinct[numbers],
+        }
+
+    return map_slices(texts, partial(map, list_terms), "row bigint, bytes bigint, passage bigint, term bigint")
+
+
 class _Searcher:
     """A shard of the benchmark: its index, and the words of its items for verifying.
 
@@ -232,12 +273,7 @@ class _Searcher:
         """By text and item: the first word and the score of each passage that retrieves one of the item's units."""
         hashes, first, _ = map(np.concatenate, zip(*map(words.windows, self.term_widths)))
         terms = places_in(self.index.terms, hashes.view(np.int64))
-        terms, first = terms[terms >= 0], first[terms >= 0]
-        place = first - words.offsets[np.searchsorted(words.offsets, first, "right") - 1]
-        passage, within = np.divmod(place, PASSAGE_STRIDE)
-        starts, shared = first - within, (passage > 0) & (within < UNIT_TERMS + self.settings.unit_overlap)
-        cells = np.append(starts, starts[shared] - PASSAGE_STRIDE) << 32 | np.append(terms, terms[shared])
-        starts, terms = np.divmod(tally(cells)[0], 1 << 32)
+        starts, terms = _in_passages(words, terms[terms >= 0], first[terms >= 0], self.settings)
 
         # Most passages have no pivot, as all their lists together cannot reach the threshold.
         cuts, hits = run_offsets(starts), defaultdict(list)

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridframe.llm import decontamination, jobs, wand
+from gridframe.llm import decontamination, jobs, routing, wand
 from gridframe.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes
 from tests.tables import bag, rows_of
@@ -66,6 +66,31 @@ def test_questions_and_answers_are_found_anywhere_and_verified(spark, monkeypatc
     assert set(rows_of(leaks.where("doc_id NOT IN (1, 7)"), "bm25")) == {(1,)}
 
 
+def test_many_shards_give_the_same_leaks_from_two_readings_of_the_texts(spark, monkeypatch):
+    questions = [*(prose(30, f"item {n}") for n in range(60)), "Define entropy."]
+    texts = [f"{prose(150, n)} {questions[n if n % 3 else 0]}" for n in range(61)] + ["define entropy", "clean", None]
+    items, read = frame(spark, ITEMS, enumerate(questions)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = frame(spark, "doc_id bigint, text string", [*enumerate(texts), (1, texts[1]), (None, texts[2])])
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 500)
+    monkeypatch.setattr(routing, "TASK_BYTES", 3000)
+    found = rows_of(find_leaks(rows.mapInArrow(counted, rows.schema), items))
+    leaks = [*((n, n if n % 3 else 0) for n in range(61)), (61, 60), (1, 1), (None, 2)]
+    assert found == bag((*leak, 1, 1, 0) for leak in leaks) and read.value == 2 * (len(texts) + 2)
+
+
+def test_a_text_goes_only_to_shards_where_one_passage_can_reach_the_threshold(spark):
+    postings = frame(spark, "term bigint, shard bigint, score double", [(1, 0, 0.6), (2, 0, 0.4), (2, 1, 0.9)])
+    terms = [(7, 10, 0, 1), (7, 10, 0, 2), (8, 10, 0, 1), (8, 10, 128, 2), (9, 10, 0, 3)]
+    terms = frame(spark, "row bigint, bytes bigint, passage bigint, term bigint", terms)
+    assert rows_of(routing.find_routes(terms, postings, 1)) == bag([(7, 10, 0)])
+
+
 def test_a_long_run_or_half_a_unit_leaks_however_long_the_item(spark):
     short, essay = prose(59, "short").split(), prose(900, "essay").split()
     items = frame(spark, ITEMS, [(1, " ".join(short), None), (2, None, " ".join(essay))])
