@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gridframe.operators.entities import ENTITY_KEY, implied_entities
 from gridframe.operators.sets import constant_rows, union_sources
 from gridframe.session import run_together, scratch_scope
+from gridframe.sources.portions import portion_labels, read_portions
 from gridframe.sources.snapshots import Snapshot, publishing
-from gridframe.sources.tables import read_tables, table_versions
+from gridframe.sources.tables import table_versions
 from gridframe.store.rows import POINT_TYPES
 
 # Values are filed by these columns, so that a reader opens only the params that it asks for.
@@ -60,13 +61,17 @@ class SectorData:
 
 @dataclass(frozen=True)
 class SectorImport:
-    """One import job: the tables it reads, what it builds from them and how its stored values are shown."""
+    """One import job: the tables it reads, what it builds from them and how its stored values are shown.
+
+    Of the tables that sectors share it gets only its ``portions``: these sheets, networks and kinds of hourly series.
+    """
 
     name: str
     tables: tuple[str, ...]
     build: Callable[..., SectorData]
     view: Callable[[DataFrame], DataFrame]
     hourly: bool = False
+    portions: tuple[str, ...] = ()
 
     def stamp(self, spark: SparkSession, input_dir: str, version: str, weather_years: Sequence[int]) -> dict:
         """The facts that tell whether a published dataset is the one asked for."""
@@ -76,6 +81,10 @@ class SectorImport:
             "inputs": table_versions(spark, input_dir, *self.tables),
         }
 
+    def own_content(self, content: Mapping[str, str]) -> dict[str, str]:
+        """Those of some :func:`portions.portion_fingerprints` that this import's result rests on."""
+        return {label: content[label] for label in sorted(portion_labels(self.tables, self.portions) & set(content))}
+
     @scratch_scope()
     def publish(
         self,
@@ -84,13 +93,19 @@ class SectorImport:
         output_dir: str | None,
         version: str,
         weather_years: Sequence[int] = (),
+        content: Mapping[str, str] | None = None,
         **options: object,
     ) -> Snapshot:
-        """Replace the dataset by new tables ``values``, ``entities`` and ``alternatives`` and the job's reports."""
+        """Replace the dataset by new tables ``values``, ``entities`` and ``alternatives`` and the job's reports.
+
+        With the fingerprints of the input as ``content``, a refresh can later know the same input in other files.
+        """
         if self.hourly:
             options["weather_years"] = weather_years
         stamp = self.stamp(spark, input_dir, version, weather_years)
-        data = self.build(*read_tables(spark, input_dir, *self.tables), **options)
+        if content is not None:
+            stamp["content"] = self.own_content(content)
+        data = self.build(*(read_portions(spark, input_dir, table, self.portions) for table in self.tables), **options)
         with publishing(spark, output_dir, self.name, **stamp) as snapshot:
             reports = (partial(snapshot.report, name, findings) for name, findings in data.reports.items())
             run_together(spark, partial(self._write_dataset, snapshot, data), *reports)

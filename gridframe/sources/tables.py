@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridframe.operators.fingerprints import fingerprints, row_hashes
+from gridframe.operators.joins import shuffle_width
 from gridframe.operators.sets import constant_rows
 from gridframe.session import hadoop_path, run_together
 from gridframe.sources.snapshots import latest, names_in, publishing
@@ -72,16 +74,22 @@ def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
     return files.exists(location)
 
 
-def table_versions(spark: SparkSession, input_dir: str, *names: str) -> list[str]:
-    """Place, size, file count and time of each table that exists, to tell whether work was done on this input."""
-    versions = []
+def table_versions(spark: SparkSession, input_dir: str, *names: str) -> dict[str, str]:
+    """By place, a mark that changes with the name, size or time of any file of these tables. No file is opened.
+
+    A folder's own time says nothing of files that were replaced in it, so Spark lists and fingerprints them.
+    """
+    versions, listings = {}, []
     for path in (path for name in names for path in _table_paths(spark, input_dir, name)):
         files, location = hadoop_path(spark, path)
-        if files.exists(location):
-            status, content = files.getFileStatus(location), files.getContentSummary(location)
-            facts = status.getPath(), content.getLength(), content.getFileCount(), status.getModificationTime()
-            versions.append(" ".join(map(str, facts)))
-    return versions
+        place = files.makeQualified(location).toString()
+        if files.isDirectory(location):
+            listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).drop("content")
+            listings.append(row_hashes(listed.coalesce(shuffle_width(listed)), place))
+        elif files.exists(location):
+            status = files.getFileStatus(location)
+            versions[place] = f"{status.getLen()}-{status.getModificationTime()}"
+    return versions | fingerprints(*listings) if listings else versions
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

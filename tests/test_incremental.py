@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from gridframe.model.settings import ModelSettings
 from gridframe.operators.fingerprints import fingerprints, row_hashes
 from gridframe.plans.build import build_model, is_used_param
+from gridframe.plans.refresh import refresh_sectors
 from gridframe.sectors import hydro, transmission
 from gridframe.sectors.importer import published_rows
 from gridframe.sources.snapshots import current
+from gridframe.sources.tables import table_versions
 from gridframe.store.edits import cascade_delete, upsert_values
 from tests.stopping import publications, stopped_before_writing
-from tests.tables import bag, point, rows_of, rule
+from tests.tables import InputFolder, bag, cells, point, rows_of, rule
 
 
 def test_a_fingerprint_ignores_order_and_notices_any_change(spark):
@@ -50,6 +52,41 @@ def test_an_edit_to_power_rebuilds_power_alone_and_gives_the_model_of_a_full_bui
     assert before != after == rows_of(build_model(spark, small_dir, None, settings, output_dir))
 
 
+def test_a_file_replaced_by_one_of_the_same_size_makes_a_new_table_version(spark, folder):
+    file = folder.root / "plants.parquet/country=DE/rows.parquet"
+    file.parent.mkdir()
+    file.write_text("old rows, made up for the test")
+    before = table_versions(spark, folder.path, "plants", "crosswalk")
+    assert before == table_versions(spark, folder.path, "plants", "crosswalk")
+    file.write_text("new rows, made up for the test")
+    assert before != table_versions(spark, folder.path, "plants", "crosswalk")
+
+
+def test_a_refresh_imports_only_the_sectors_whose_own_sheets_changed(spark, folder, tmp_path, output_dir):
+    def imported(source, version="1"):
+        before = publications(output_dir)
+        refresh_sectors(spark, source.path, output_dir, version, sectors=["cargo", "commodities"])
+        return set(publications(output_dir) - before) - {"manifest"}
+
+    moved = InputFolder(spark, tmp_path / "moved")
+    sheets = [*cells("commodities", {"co2": 1}, item="peat"), *cells("tariffs", {"road": 2}, item="peat")]
+    route = {"network": "cargo", "from_code": "A", "to_code": "B", "length_km": 10}
+    folder.add("catalogue_cells", sheets)
+    folder.add("network_lines", [route])
+    assert imported(folder) == {"cargo", "commodities"}
+
+    for cell in [*sheets, *cells("vre_costs", {"lifetime": 25}, item="solar")]:
+        moved.add("catalogue_cells", [cell])
+    moved.add("network_lines", [route, route | {"network": "power"}])
+    assert imported(moved) == set()
+    moved.add("catalogue_cells", cells("tariffs", {"road": 4}, item="peat"))
+    assert imported(moved) == {"cargo"}
+    assert rows_of(current(spark, output_dir, "cargo").read("values"), "amount") == bag([(30,)])
+    moved.add("catalogue_cells", cells("inflation", {"rate_pct": 2}, data_year=2020))
+    assert imported(moved) == {"commodities"}
+    assert imported(moved, "2") == {"cargo", "commodities"}
+
+
 def test_only_the_files_of_params_that_a_rule_or_gate_names_are_opened(spark, small_dir, folder, output_dir):
     imports = [job.IMPORT.publish(spark, small_dir, output_dir, "1", [1995]) for job in (hydro, transmission)]
     rules = [rule("regional", "hydro", f"storage__region.{name}", "node.x", "[[1]]") for name in ("inflow", "profile")]
