@@ -32,3 +32,9 @@ def passing(rows: DataFrame, keys: Sequence[str], bloom: DataFrame) -> DataFrame
     """All rows whose ``keys`` went into one filter, and a few others. Nothing is shuffled."""
     probed = _probes(rows, keys).join(F.broadcast(bloom.select("_word", "_bits")), "_word")
     return probed.where("_bits & _mask = _mask").select(*rows.columns)
+
+
+def failing(rows: DataFrame, keys: Sequence[str], bloom: DataFrame) -> DataFrame:
+    """The rows that are not :func:`passing`: their ``keys`` certainly did not go into the filter."""
+    probed = _probes(rows, keys).join(F.broadcast(bloom.select("_word", "_bits")), "_word", "left")
+    return probed.where("coalesce(_bits, 0L) & _mask != _mask").select(*rows.columns)

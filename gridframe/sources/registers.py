@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from gridframe.horizon import HOURS_PER_YEAR
 from gridframe.operators.ordering import in_order, number_in_blocks
+from gridframe.operators.repeats import split_repeats
 from gridframe.operators.sets import constant_rows, union_sources
-from gridframe.session import run_together, scratch_scope, stage
+from gridframe.session import run_together, scratch_folder, scratch_scope, stage
 from gridframe.sources.fields import Field, unreadable_values
 from gridframe.sources.files import existing_path, files_at, find_path
 from gridframe.sources.records import BLOCK, scan_records
-from gridframe.sources.tables import publish_loaded
+from gridframe.sources.snapshots import current
+from gridframe.sources.tables import LOADED, publish_loaded
 from gridframe.sources.tabs import scan_tabs
 
 # The headings of the plant register, of each network's line list and of a vehicle profile.
@@ -160,23 +162,29 @@ def load_ev_profiles(
     scan = scan_records(spark, [path], PROFILE_FIELDS, _PROFILE_NAME).with_all("hour_no")
     region, vehicle, year = (F.regexp_extract("file_path", _PROFILE_NAME, group) for group in (1, 2, 3))
     measures = F.struct(*(field.name for field in PROFILE_FIELDS[1:]))
-    named = scan.records.withColumns({"region_code": region, "vehicle": vehicle, "plan_year": year.cast("int")})
-    hours = named.groupBy(*_PROFILE, "hour_no").agg(
+    labels = {"region_code": region, "vehicle": vehicle, "plan_year": year.cast("int")}
+    names = stage(scan.records.select("file_path").distinct().withColumns(labels), "names")
+    named = scan.records.join(names, "file_path")
+    single, doubtful = split_repeats(named, [*_PROFILE, F.shiftright("hour_no", 5)], F.expr("hour_no & 31"))
+    settled = doubtful.groupBy(*_PROFILE, "hour_no").agg(
         F.min_by(measures, F.struct("file_path", "line_no")).alias("first"),
         (F.min(measures) != F.max(measures)).alias("disputed"),
     )
-    hours = stage(hours.select(*_PROFILE, "hour_no", "first.*", "disputed"), "hours")
+    settled = stage(settled.select(*_PROFILE, "hour_no", "first.*", "disputed"), "hours")
+    hours = union_sources(settled, single).select(*settled.columns)
     suspects = files_at(spark, [path], "*[Pp]rofile*").select("file_path")
     reports = {
         "misnamed_files": suspects.where(~F.col("file_path").rlike(_PROFILE_NAME)),
         "malformed_lines": scan.malformed,
         "incomplete_years": _absent_hours(hours).where("absent_hours > 0"),
-        "disputed_hours": hours.where("disputed").select(*_PROFILE, "hour_no"),
+        "disputed_hours": settled.where("disputed").select(*_PROFILE, "hour_no"),
         "absent_columns": scan.absent_columns,
         "unreadable_values": unreadable_values(scan.records),
     }
+    output_dir = output_dir or scratch_folder(spark, "output")
     table = publish_loaded(output_dir, "ev_profiles", {"ev_profiles": hours}, reports)[0]
-    return table.join(_absent_hours(table), _PROFILE).selectExpr(*table.columns, "absent_hours = 0 AS complete")
+    incomplete = current(spark, output_dir, f"{LOADED}/ev_profiles").read("incomplete_years")
+    return table.join(incomplete, _PROFILE, "left").selectExpr(*table.columns, "absent_hours IS NULL AS complete")
 
 
 def _absent_hours(profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -27,3 +31,23 @@ def rows_shuffled(node) -> list[int]:
     own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
     children = node.children()
     return own + [rows for index in range(children.size()) for rows in rows_shuffled(children.apply(index))]
+
+
+def shuffles_of(frame: DataFrame) -> list[int]:
+    """Run a frame and return its :func:`rows_shuffled`."""
+    frame.toArrow()
+    return rows_shuffled(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """The :func:`shuffles_of` all frames that the block writes as Parquet."""
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        shuffled.extend(shuffles_of(writer._df))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield shuffled
