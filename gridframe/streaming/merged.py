@@ -34,12 +34,15 @@ class MergedTable:
 
     With ``filed_by``, a key of bounded history, each part is sorted by that key and ``ts`` into small files. It gets an
     index of the first and last day that each file holds of each key.
+
+    ``split`` parts the rows that are alone with their key from the others. They are then stored without a shuffle.
     """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     filed_by: str | None = None
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None
 
     def _generations(self, snapshot: Snapshot | None) -> dict[str, int]:
         """The generation of each part, by folder."""
@@ -76,6 +79,9 @@ class MergedTable:
         taken_in = read_folders(snapshot.spark, self.schema, sorted(parts.keys() - kept.keys()))
         if self.filed_by:
             self._write_indexed(taken_in.unionByName(rows), snapshot.folder(self.name))
+        elif self.split:
+            single, doubtful = self.split(taken_in.unionByName(rows))
+            snapshot.write(self.name, single.unionByName(self.combine(doubtful)))
         else:
             snapshot.write(self.name, self.combine(taken_in.unionByName(rows)))
         snapshot.facts[self.name] = kept | {snapshot.folder(self.name): generation}

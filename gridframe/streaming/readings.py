@@ -11,6 +11,7 @@ from gridframe.functions.numbers import finite
 from gridframe.functions.times import to_utc
 from gridframe.operators.daily import HOURS_PRESENT, array_total, day_rows, each_hour, usable_readings
 from gridframe.operators.regrid import crosswalk_links, regrid_days
+from gridframe.operators.repeats import split_repeats
 from gridframe.operators.sets import first_per_key
 from gridframe.sectors.demand import load_readings
 from gridframe.session import run_together, scratch_folder, stage
@@ -31,6 +32,10 @@ def _combine_hours(rows: DataFrame) -> DataFrame:
     )
 
 
+def _split_hours(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_repeats(rows, [*_HOUR[:-1], F.expr("ts - hour(ts) * INTERVAL 1 HOUR")], F.hour("ts"))
+
+
 def _combine_zone_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("region_code", "ts").agg(
         F.expr(each_hour("min_by(amounts[{hour}], reading_ids[{hour}])")).alias("amounts"),
@@ -48,6 +53,7 @@ HOURS = MergedTable(
     "dataset string, series string, region_code string, ts timestamp_ntz, reading_id bigint, amount double, "
     "deliveries bigint, last_received timestamp_ntz",
     _combine_hours,
+    split=_split_hours,
 )
 ZONE_DAYS = MergedTable(
     "zone_days",

@@ -11,6 +11,7 @@ from gridframe.streaming import merged
 from gridframe.streaming.files import loaded, stream_matrix_files
 from gridframe.streaming.readings import stream_hourly_ingest, stream_market_demand
 from tests.comparison import assert_same_rows, duckdb_result
+from tests.execution import shuffles_of_writes
 from tests.tables import NAN, at, bag, hours_from, link, reading, rows_of
 
 
@@ -118,3 +119,12 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, small_dir, outpu
         job(spark, small_dir, output_dir)
     expected = duckdb_result(specifications.statement(job.__name__), small_dir)
     assert_same_rows(job(spark, small_dir, output_dir), expected)
+
+
+def test_only_days_with_a_repeated_hour_are_shuffled(spark, folder, output_dir):
+    again = reading("2009-01-02 01:00", 2, reading_id=0, utc_offset_min=120)
+    folder.add("hourly_series", [*(reading(hour, 1) for hour in hours_from("2009-01-01", 480)), again])
+    with shuffles_of_writes() as shuffled:
+        table = stream_hourly_ingest(spark, folder.path, output_dir)
+    assert rows_of(table, "amount", "deliveries") == {(1, 1): 479, (2, 2): 1}
+    assert 0 < max(shuffled) <= 24
