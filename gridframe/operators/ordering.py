@@ -20,9 +20,10 @@ MAX_BLOCKS = 1024
 PLACE_BITS = 33
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The rows sorted across and within partitions, so that ``monotonically_increasing_id`` rises with ``order``."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def quantile_blocks(frame: DataFrame, order: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.names import recode
 from gridframe.functions.numbers import finite, parse_decimal
 from gridframe.operators.ordering import PLACE_BITS, in_order, running_total
+from gridframe.operators.repeats import split_repeats
 from gridframe.operators.sets import union_sources
 from gridframe.session import run_together, scratch_scope, stage
 from gridframe.sources.fields import Field, unreadable_values
@@ -80,11 +81,12 @@ def with_repeat_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The cells of loaded tables with their ``target``, and a ``repeat_no`` from 1 among equal labels and headings."""
     cells = union_sources(*(table.withColumn("target", F.lit(name)) for name, table in tables.items()))
     keyed = cells.withColumn("repeat", F.struct("target", "sheet", *LABEL_TYPES, "heading"))
-    numbered = running_total(keyed, ["repeat"], "cell_id", F.shiftright("cell_id", PLACE_BITS), F.lit(1), "repeat_no")
+    single, doubtful = split_repeats(keyed, ["repeat"])
+    counted = running_total(doubtful, ["repeat"], "cell_id", F.shiftright("cell_id", PLACE_BITS), F.lit(1), "repeat_no")
+    numbered = union_sources(counted, single.withColumn("repeat_no", F.lit(1)))
     return numbered.selectExpr("repeat.*", "int(repeat_no) AS repeat_no", "amount", "text_value")
 
 
-@scratch_scope()
 def load_sector_sheets(
     spark: SparkSession,
     input_dir: str,
@@ -99,7 +101,13 @@ def load_sector_sheets(
     Numbers fill ``amount``, and text fills ``text_value`` unchanged. Ids rise in reading order. An empty or absent
     label is null. Unreadable files, unknown sheets, absent columns and cells without a heading are reported.
     """
-    paths = [existing_path(spark, input_dir, files)]
+    return with_repeat_numbers(_publish_cells(spark, [existing_path(spark, input_dir, files)], output_dir, sheets))
+
+
+@scratch_scope()
+def _publish_cells(
+    spark: SparkSession, paths: Sequence[str], output_dir: str | None, sheets: Mapping[str, Sheet]
+) -> dict[str, DataFrame]:
     catalogues, books = run_together(
         spark,
         partial(scan_records, spark, paths, CATALOGUE_FIELDS, _CATALOGUE_NAME),
@@ -109,7 +117,8 @@ def load_sector_sheets(
     cells = union_sources(_catalogue_cells(catalogues.records), _workbook_cells(rows, sheets))
 
     def table(target: str) -> DataFrame:
-        ordered = in_order(cells.where(F.col("target") == target), ["file_path", "tab_no", "line_no", "col_no"])
+        own = cells.where(F.col("target") == target)
+        ordered = in_order(own, ["file_path", "tab_no", "line_no", "col_no"], books.tasks)
         return ordered.withColumn("cell_id", F.monotonically_increasing_id())
 
     undated = files_at(spark, paths, "*.csv").where(~F.col("file_path").rlike(_CATALOGUE_NAME))
@@ -122,4 +131,4 @@ def load_sector_sheets(
         "unreadable_values": unreadable_values(rows),
     }
     tables = {target: table(target) for target in (CATALOGUE, REGIONAL)}
-    return with_repeat_numbers(dict(zip(tables, publish_loaded(output_dir, "sector_sheets", tables, reports))))
+    return dict(zip(tables, publish_loaded(output_dir, "sector_sheets", tables, reports)))

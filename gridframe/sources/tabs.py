@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.operators.joins import tasks_for
 from gridframe.operators.sets import constant_rows
 from gridframe.session import stage
 from gridframe.sources.fields import Field, with_values
@@ -18,6 +19,8 @@ from gridframe.sources.files import files_at
 from gridframe.sources.workbooks import CELL_TEXT, workbook_cells
 
 TAB = ["file_path", "tab_no", "sheet"]
+# Each cell carries its file's path, which takes no room in a file or a shuffle but much in a sort.
+CELLS_PER_TASK = 250_000
 
 
 class TabScan(NamedTuple):
@@ -26,6 +29,7 @@ class TabScan(NamedTuple):
     ``records`` has a row for each row of a known tab that holds anything: its ``TAB`` and ``line_no``, the fields of
     all sheets (null where its own has none), ``unreadable`` (see :func:`fields.with_values`), and ``others``, its
     cells under all further headings. The rest are reports; ``stray_cells`` stand in a column without a heading.
+    ``tasks`` is the number of tasks over which a sort of all cells should be spread.
     """
 
     records: DataFrame
@@ -33,6 +37,7 @@ class TabScan(NamedTuple):
     unknown_sheets: DataFrame
     absent_columns: DataFrame
     stray_cells: DataFrame
+    tasks: int
 
 
 def scan_tabs(spark: SparkSession, paths: Sequence[str], layouts: Mapping[str, Sequence[Field]]) -> TabScan:
@@ -54,12 +59,14 @@ def scan_tabs(spark: SparkSession, paths: Sequence[str], layouts: Mapping[str, S
     columns = headers.where(is_known).join(absent.where("required"), TAB, "left_anti")
     filled = cells.where(is_known).where("text_value IS DISTINCT FROM ''")
     fields = list({field.name: field for fields in layouts.values() for field in fields}.values())
+    tasks = tasks_for(scanned, CELLS_PER_TASK)
     return TabScan(
-        with_values(pivot_rows(filled, columns, [field.name for field in fields]), fields),
+        with_values(pivot_rows(filled, columns, [field.name for field in fields], tasks), fields),
         failures.selectExpr("file_path", "text_value AS reason"),
         tabs.where(~is_known).drop("tab_no"),
         absent.select("file_path", "sheet", "heading", "required"),
         filled.join(headers, [*TAB, "col_no"], "left_anti").drop("tab_no", "kind"),
+        tasks,
     )
 
 
@@ -75,7 +82,7 @@ def _headers(cells: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def pivot_rows(cells: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+def pivot_rows(cells: DataFrame, headers: DataFrame, names: Sequence[str], tasks: int) -> DataFrame:
     """Pivot the cells below the headers: per row, the text of each named field, and the ``others`` as an array.
 
     One aggregate does both, so a cell meets the labels of its row without a join. A row has at most 16,384 cells.
@@ -83,4 +90,5 @@ def pivot_rows(cells: DataFrame, headers: DataFrame, names: Sequence[str]) -> Da
     texts = (F.expr(f"max(IF(field = '{name}', {CELL_TEXT}, NULL)) AS {name}") for name in names)
     others = F.expr("collect_list(IF(field IS NULL, struct(col_no, heading, amount, text_value), NULL)) AS others")
     body = cells.join(headers, [*TAB, "col_no"]).where("row_no > header_no")
-    return body.groupBy(*TAB, F.expr("bigint(row_no) AS line_no")).agg(*texts, others)
+    lines = body.withColumn("line_no", F.expr("bigint(row_no)")).repartition(tasks, "line_no", *TAB)
+    return lines.groupBy("line_no", *TAB).agg(*texts, others).select(*TAB, "line_no", *names, "others")
